@@ -26,10 +26,15 @@ def equals_ignoring_case(text: Column, word: str) -> Column:
     return matches(text, "(?i)" + re.escape(word))
 
 
-def contains_ignoring_case(text: Column, word: str) -> Column:
-    """Whether the text contains `word`, ignoring the case of ASCII letters only."""
-    # The first test is several times faster but also folds other letters; the second confirms it.
-    return F.lower(text).contains(word.lower()) & text.rlike("(?i)" + re.escape(word))
+def searchable(text: Column) -> Column:
+    """The text in lower case, in which to look for a lower-case keyword.
+
+    This is several times faster than `ascii_lower` or a pattern. The two other letters that
+    lower-case to ASCII ones are masked, so an ASCII keyword still matches ASCII letters only.
+    """
+    for letter in ("\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"):
+        text = F.replace(text, F.lit(letter), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.lower(text)
 
 
 def ascii_lower(text: Column) -> Column:

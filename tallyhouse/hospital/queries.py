@@ -44,6 +44,11 @@ def readmissions_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmissions.readmissions_by_class(clean_visits(spark, data_dir))
 
 
+def readmissions_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often does each patient return within 30 days?"""
+    return readmissions.readmissions_by_patient(clean_visits(spark, data_dir))
+
+
 def admissions_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients are admitted and readmitted each month?"""
     return readmissions.admissions_over_time(clean_visits(spark, data_dir))

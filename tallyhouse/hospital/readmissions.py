@@ -10,8 +10,6 @@ readmission, and the windows that settle this see as many rows as there are days
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -37,18 +35,33 @@ def visit_order() -> Column:
 def readmissions_by_class(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """The number of readmissions in each class that has any. Each further copy of a row counts."""
     return (
-        _daily_readmissions(visits, days)
+        _daily_readmissions(visits, days, "encounter_class")
         .groupBy("encounter_class")
         .agg(F.sum("n_readmissions").alias("readmission_count"))
         .where(F.col("readmission_count") > 0)
     )
 
 
+def readmissions_by_patient(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Each patient's visits and readmissions, and the days of the first and the last visit."""
+    distinct = each_visit_once(visits, "patient_id", "start_ts")
+    return (
+        _daily_readmissions(distinct, days)
+        .groupBy("patient_id")
+        .agg(
+            F.sum("n_visits").alias("n_visits"),
+            F.sum("n_readmissions").alias("n_readmissions"),
+            F.min("visit_day").alias("first_day"),
+            F.max("visit_day").alias("last_day"),
+        )
+    )
+
+
 def admissions_over_time(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Visits, readmissions and the patients behind each, per month and class."""
     distinct = each_visit_once(visits, "patient_id", "encounter_class", "start_ts")
     per_patient = (
-        _daily_readmissions(distinct, days)
+        _daily_readmissions(distinct, days, "encounter_class")
         .withColumn("visit_month", month_start(F.col("visit_day")))
         .groupBy("patient_id", "visit_month", "encounter_class")
         .agg(F.sum("n_visits").alias("visits"), F.sum("n_readmissions").alias("readmissions"))
@@ -88,28 +101,15 @@ def care_episodes(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     )
 
 
-def readmission_alerts(
-    visits: DataFrame, days: int = READMISSION_DAYS, carry: Sequence[str] = ()
-) -> DataFrame:
-    """Each readmission, with the visit before it and the calendar days between the two.
+def with_previous_visit(distinct_visits: DataFrame, *details: str) -> DataFrame:
+    """Add to each dated visit the patient's `previous` one and the `gap_days` since its start.
 
-    `carry` names further columns of the visits to keep.
+    `previous` holds that visit's start, its id and the columns named in `details`.
     """
-    distinct = dated(each_visit_once(visits, "patient_id", "encounter_class", "start_ts", *carry))
     hour = F.unix_date("visit_day") * 24 + F.hour("start_ts")
-    return (
-        with_predecessor(distinct, "patient_id", ["start_ts", "encounter_id"], stretch=hour)
-        .select(
-            "encounter_id",
-            "patient_id",
-            "encounter_class",
-            "start_ts",
-            F.col("previous.encounter_id").alias("previous_encounter_id"),
-            F.datediff("visit_day", "previous.start_ts").alias("gap_days"),
-            *carry,
-        )
-        .where(F.col("gap_days") <= days)
-    )
+    order_by = ["start_ts", "encounter_id", *details]
+    paired = with_predecessor(dated(distinct_visits), "patient_id", order_by, stretch=hour)
+    return paired.withColumn("gap_days", F.datediff("visit_day", "previous.start_ts"))
 
 
 def _history() -> WindowSpec:
@@ -122,11 +122,11 @@ def _n_admissions(days: int) -> Column:
     return F.when(gap <= days, 0).otherwise(1)
 
 
-def _daily_readmissions(visits: DataFrame, days: int) -> DataFrame:
-    """`n_visits` and `n_readmissions` per patient, day and class."""
+def _daily_readmissions(visits: DataFrame, days: int, *by: str) -> DataFrame:
+    """`n_visits` and `n_readmissions` per patient, day and the columns in `by`."""
     daily = (
         dated(visits)
-        .groupBy("patient_id", "visit_day", "encounter_class")
+        .groupBy("patient_id", "visit_day", *by)
         .agg(F.min(visit_order()).alias("first_visit"), F.count("*").alias("n_visits"))
     )
     return daily.withColumn("n_readmissions", F.col("n_visits") - _n_admissions(days))

@@ -19,6 +19,9 @@ from tallyhouse.sources.scratch import materialize
 TRAIN_BEFORE = date(2021, 12, 1)
 SCORE_FROM = date(2022, 1, 1)
 
+# Pulls the weights toward 0. It is divided by the number of visits, so it matters only for few.
+PRIOR_STRENGTH = 30
+
 VISIT_CLASSES = ("ambulatory", "emergency", "inpatient", "outpatient", "urgentcare", "wellness")
 
 
@@ -50,10 +53,11 @@ def readmission_risk(
     )
     scored = examples.where(F.col("visit_day") >= score_from)
 
-    rate = training.agg(F.avg("label")).first()[0] or 0.0
+    n_training, rate = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     risk = F.lit(rate)
     if 0 < rate < 1:
-        scored = LogisticRegression(regParam=0.005, tol=1e-4).fit(training).transform(scored)
+        regression = LogisticRegression(regParam=PRIOR_STRENGTH / n_training, tol=1e-4)
+        scored = regression.fit(training).transform(scored)
         risk = vector_to_array(F.col("probability"))[1]
     return scored.select("encounter_id", "patient_id", "readmitted", risk.alias("risk"))
 

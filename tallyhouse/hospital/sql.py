@@ -105,6 +105,11 @@ READMISSIONS_BY_CLASS = f"""{_VISITS}
     FROM (SELECT encounter_class FROM visits WHERE start_ts IS NOT NULL QUALIFY {_GAP_DAYS} <= 30)
     GROUP BY encounter_class"""
 
+READMISSIONS_BY_PATIENT = f"""{_VISITS}
+    SELECT patient_id, count(*) AS n_visits, count(*) FILTER (gap_days <= 30) AS n_readmissions,
+        CAST(min(start_ts) AS DATE) AS first_day, CAST(max(start_ts) AS DATE) AS last_day
+    FROM histories GROUP BY patient_id"""
+
 ADMISSIONS_OVER_TIME = f"""{_VISITS}
     SELECT CAST(date_trunc('month', start_ts) AS DATE) AS visit_month, encounter_class,
         count(*) AS n_visits, count(DISTINCT patient_id) AS n_patients,

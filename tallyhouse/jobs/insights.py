@@ -9,6 +9,7 @@ from tallyhouse.functions.measures import exact_mean, ratio
 from tallyhouse.functions.text import distinct_items, matches
 from tallyhouse.jobs.reports import SKILL_SEPARATOR
 from tallyhouse.operators.baskets import frequent_item_sets
+from tallyhouse.operators.labels import apply_standard_spellings
 from tallyhouse.operators.summaries import overall
 
 # Commas, spaces and no-break spaces mean nothing in a salary. What remains must be one amount, or
@@ -60,6 +61,21 @@ def salary_levels(jobs: DataFrame) -> DataFrame:
     return levels.select("currency", "grain", group_label, "n_postings", "avg_salary")
 
 
+def competition_by(jobs: DataFrame, label: str) -> DataFrame:
+    """Postings, applications and applications per posting for each value of a label column.
+
+    Unlike in the standard reports, spellings that differ only in case, accents or outer spaces are
+    counted together, under the most frequent one. The mean is over postings that have a count.
+    """
+    standardized = apply_standard_spellings(jobs.select(label, "applicants"), [label])
+    groups = standardized.groupBy(label).agg(
+        F.count("*").alias("n_postings"),
+        F.sum("applicants").alias("applicants"),
+        exact_mean("applicants").alias("applicants_per_posting"),
+    )
+    return groups.orderBy(F.desc("applicants"))
+
+
 def skill_applicant_correlation(jobs: DataFrame) -> DataFrame:
     """Mean applicants with and without each skill, and the skill's correlation with applicants.
 

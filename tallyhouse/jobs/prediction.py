@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.insights import skill_set
+from tallyhouse.jobs.reports import SKILL_SEPARATOR
 
 PREDICT_FROM = date(2024, 10, 1)
 
@@ -38,6 +38,11 @@ class ApplicantModel:
     encoder: CountVectorizerModel
     regression: LinearRegressionModel
 
+    def factors(self) -> dict[str, float]:
+        """The factor of each trait that the model knows."""
+        weights = self.regression.coefficients.toArray()
+        return {trait: math.exp(weight) for trait, weight in zip(self.encoder.vocabulary, weights)}
+
     def predict(self, jobs: DataFrame) -> DataFrame:
         """Add `predicted_applicants`, the typical (median) count for such a posting."""
         encoded = self.encoder.transform(jobs.withColumn("traits", _traits()))
@@ -71,12 +76,20 @@ def applicant_prediction(jobs: DataFrame, predict_from: date = PREDICT_FROM) ->
     return model.predict(later) if model else later.withColumn("predicted_applicants", F.lit(0.0))
 
 
-def _traits() -> Column:
-    """A posting's traits, such as 'remote=yes' and 'skill=sql', without regard to case."""
+def applicant_factors(jobs: DataFrame) -> DataFrame:
+    """By what factor each common trait multiplies the applications, other things being equal."""
+    model = fit_applicant_model(jobs)
+    factors = list(model.factors().items()) if model else []
+    ranked = jobs.sparkSession.createDataFrame(factors, "trait string, factor double")
+    return ranked.orderBy(F.desc("factor"), "trait")
 
-    def trait(kind: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{kind}="), F.coalesce(F.lower(F.trim(value)), F.lit("")))
 
-    labels = F.array(*(trait(name, F.col(name)) for name in TRAIT_COLUMNS))
-    skills = F.transform(skill_set(), lambda skill: trait("skill", skill))
-    return F.concat(labels, F.coalesce(F.array_distinct(skills), F.array()))
+def _traits() -> Column:
+    """A posting's traits, such as 'remote=Yes' and 'skill=SQL'.
+
+    They are put together as one text and split once, which is far cheaper than mapping an array.
+    """
+    values = {name: F.trim(name) for name in TRAIT_COLUMNS}
+    values["skill"] = F.replace("required_skills", F.lit(SKILL_SEPARATOR), F.lit("\nskill="))
+    traits = [F.concat(F.lit(f"{kind}="), value) for kind, value in values.items()]
+    return F.split(F.concat_ws("\n", *traits), "\n")

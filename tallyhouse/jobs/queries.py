@@ -111,3 +111,18 @@ def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many applications will each recent posting draw?"""
     return prediction.applicant_prediction(clean_postings(spark, data_dir))
+
+
+def applicant_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What about a posting attracts applicants, and what puts them off?"""
+    return prediction.applicant_factors(clean_postings(spark, data_dir))
+
+
+def competition_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sought after is each employer, however its name is spelled?"""
+    return insights.competition_by(clean_postings(spark, data_dir), "company")
+
+
+def competition_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do postings for more experienced people draw fewer applications each?"""
+    return insights.competition_by(clean_postings(spark, data_dir), "experience_level")

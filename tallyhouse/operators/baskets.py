@@ -33,28 +33,28 @@ def companions(lines: DataFrame, basket: str, item: str, is_anchor: Column) -> D
 def association_rules(lines: DataFrame, basket: str, item: str) -> DataFrame:
     """Every ordered pair of different items that share a basket.
 
-    The columns are `item`, `partner`, `n_baskets`, `line_pairs`, `confidence` and `lift`. Lines
-    are first reduced to a count per basket and item, so a basket yields no more pairs than the
-    result has rows, however many lines it holds. Each pair is counted once and then mirrored.
+    The columns are `item`, `partner`, `n_baskets`, `line_pairs`, `confidence` and `lift`. Neither
+    lines nor baskets are paired up. Each basket is reduced to a line count per item, at most as
+    long as the catalogue; equal baskets are merged; and only these few kinds of basket are expanded.
     """
-    contents = _basket_contents(lines, basket, item).toDF("basket", "item", "n_lines")
-    partners = contents.toDF("basket", "partner", "partner_lines")
-    # An item paired with itself carries the number of baskets that hold it.
-    counts = materialize(
-        contents.join(partners, "basket")
-        .where(F.col("item") <= F.col("partner"))
-        .groupBy("item", "partner")
-        .agg(
-            F.count("*").alias("n_baskets"),
-            F.sum(F.col("n_lines") * F.col("partner_lines")).alias("line_pairs"),
-        )
-        .withColumn("all_baskets", overall(contents, F.count_distinct("basket")))
+    kinds = materialize(
+        _basket_contents(lines, basket, item)
+        .repartition(basket)
+        .groupBy(basket)
+        .agg(F.collect_list(F.struct(F.col(item).alias("name"), "n_lines")).alias("contents"))
+        .transform(_merge_equal, F.col("contents"))
+    )
+    singles = _extend(kinds, "one")
+    holding = singles.groupBy("one.name").agg(F.sum("weight"))
+    line_pairs = F.col("weight") * F.col("one.n_lines") * F.col("other.n_lines")
+    pairs = (
+        _extend(singles, "other")
+        .groupBy(F.col("one.name").alias("item"), F.col("other.name").alias("partner"))
+        .agg(F.sum("weight").alias("n_baskets"), F.sum(line_pairs).alias("line_pairs"))
     )
-    holding = counts.where(F.col("item") == F.col("partner")).select("item", "n_baskets")
-    pairs = counts.where(F.col("item") != F.col("partner"))
     mirrored = pairs.withColumns({"item": F.col("partner"), "partner": F.col("item")})
     confidence = ratio(F.col("n_baskets"), F.col("item_baskets"))
-    partner_share = ratio(F.col("partner_baskets"), F.col("all_baskets"))
+    partner_share = ratio(F.col("partner_baskets"), overall(kinds, F.sum("weight")))
     return (
         pairs.unionByName(mirrored)
         .join(holding.toDF("item", "item_baskets"), "item")
@@ -90,11 +90,7 @@ def frequent_item_sets(
     frequent_items = overall(
         item_counts.toDF("item", "n_rows").where(is_frequent), F.collect_list("item")
     )
-    baskets = materialize(
-        rows.select(F.sort_array(F.array_intersect(frequent_items, items)).alias("remaining"))
-        .groupBy("remaining")
-        .agg(F.count("*").alias("weight"))
-    )
+    baskets = materialize(_merge_equal(rows, F.array_intersect(frequent_items, items)))
 
     levels = []
     candidates = _extend(baskets, "item_1")
@@ -113,8 +109,14 @@ def frequent_item_sets(
 
 def _basket_contents(lines: DataFrame, basket: str, item: str) -> DataFrame:
     """The number of lines of each item in each basket. Lines lacking either never pair."""
-    complete = lines.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
-    return complete.groupBy(basket, item).agg(F.count("*").alias("n_lines"))
+    is_complete = F.col(basket).isNotNull() & F.col(item).isNotNull()
+    contents = lines.groupBy(basket, item).agg(F.count_if(is_complete).alias("n_lines"))
+    return contents.where(F.col("n_lines") > 0)
+
+
+def _merge_equal(rows: DataFrame, items: Column) -> DataFrame:
+    """Each different basket once, as the sorted array `remaining` with its `weight`."""
+    return rows.groupBy(F.sort_array(items).alias("remaining")).agg(F.count("*").alias("weight"))
 
 
 def _extend(candidates: DataFrame, member: str) -> DataFrame:

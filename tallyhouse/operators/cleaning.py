@@ -137,7 +137,7 @@ def repair_currency_text(
 
 def city_of(address: Column, trim: bool = True) -> Column:
     """The second comma-separated field of an address, or all of it if it has no comma."""
-    city = F.coalesce(F.get(F.split(address, ",", 3), 1), address)
+    city = F.substring_index(F.substring_index(address, ",", 2), ",", -1)
     return F.trim(city) if trim else city
 
 
@@ -146,19 +146,25 @@ def extract_city(rows: DataFrame, column: str, trim: bool = True) -> DataFrame:
     return rows.withColumn("city", city_of(F.col(column), trim)).drop(column)
 
 
-def category_of(name: Column, rules: Sequence[CategoryRule]) -> Column:
-    """The category that the first matching rule gives a name; null if no rule matches."""
-    last_word = F.substring_index(name, " ", -1)
-    category = F.when(name.isNull(), name)
+def categorize_products(
+    rows: DataFrame, column: str, rules: Sequence[CategoryRule], into: str | None = None
+) -> DataFrame:
+    """Give each product name the category of the first rule that matches it, or null.
+
+    The category replaces the name unless `into` names another column for it.
+    """
+    # A column of its own makes sure that a name is lower-cased once, not once per rule.
+    searched = F.col("searched_name")
+    last_word = F.substring_index(column, " ", -1)
+    category = F.when(searched.isNull(), searched)
     for rule in rules:
-        outcome = last_word if rule.category is None else F.lit(rule.category)
-        category = category.when(text.contains_ignoring_case(name, rule.keyword), outcome)
-    return category
-
-
-def categorize_products(rows: DataFrame, column: str, rules: Sequence[CategoryRule]) -> DataFrame:
-    """Replace product names by their categories."""
-    return rows.withColumn(column, category_of(F.col(column), rules))
+        outcome = last_word if rule.category is None else rule.category
+        category = category.when(searched.contains(rule.keyword.lower()), outcome)
+    return (
+        rows.withColumn("searched_name", text.searchable(F.col(column)))
+        .withColumn(into or column, category)
+        .drop("searched_name")
+    )
 
 
 def _parse(rows: DataFrame, columns: Iterable[str], parser: Rewrite, strict: bool) -> DataFrame:

@@ -27,13 +27,12 @@ def merge_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
 def unseen_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """One copy of every row that `known` lacks.
 
-    Copies are removed before the join, where `subtract` would send them all to one task.
+    Copies are removed before the join, where `subtract` would send them all to one task. Packing a
+    row into one value makes its nulls comparable, and lets both steps share a shuffle.
     """
-    offered, known = rows.distinct().alias("offered"), known.alias("known")
-    same_row = [
-        F.col(f"offered.`{name}`").eqNullSafe(F.col(f"known.`{name}`")) for name in rows.columns
-    ]
-    return offered.join(known, same_row, "left_anti")
+    whole_row = F.struct(*rows.columns).alias("row")
+    offered = rows.select(whole_row).distinct()
+    return offered.join(known.select(whole_row), "row", "left_anti").select("row.*")
 
 
 def duplicate_audit(

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_label
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.sources.scratch import materialize
 
 
 def standard_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,3 +34,20 @@ def standard_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "n_rows",
         F.count("*").over(variants).alias("n_variants"),
     )
+
+
+def apply_standard_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each label in the columns by its standard spelling. Blank values stay as they are."""
+    spellings = standard_spellings(rows, columns)
+    corrections = materialize(spellings.where(F.col("spelling") != F.col("standard_spelling")))
+    standardized = rows
+    for name in columns:
+        lookup = corrections.where(F.col("field_name") == name).select(
+            F.col("spelling").alias(name), "standard_spelling"
+        )
+        standardized = (
+            skew_join(standardized, lookup, [name], "left", keys_from=rows)
+            .withColumn(name, F.coalesce("standard_spelling", name))
+            .select(*rows.columns)
+        )
+    return standardized

@@ -95,9 +95,8 @@ def date_format_violations(merged: DataFrame) -> DataFrame:
 def category_preview(typed: DataFrame, rules: Sequence[CategoryRule] = PRODUCT_RULES) -> DataFrame:
     """Each product name beside the category it would get, and its number of lines."""
     names = typed.groupBy("product").agg(F.count("*").alias("n_lines"))
-    return cleaning.preview_changes(
-        names, {"product": lambda name: cleaning.category_of(name, rules)}
-    )
+    proposed = cleaning.categorize_products(names, "product", rules, into="product_new")
+    return proposed.select("product", "product_new", "n_lines")
 
 
 def line_outcomes(extracts: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES) -> DataFrame:

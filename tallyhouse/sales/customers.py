@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.measures import MONEY_TOTAL
+from tallyhouse.functions.measures import MONEY_TOTAL, ratio
 from tallyhouse.operators.cleaning import city_of
 from tallyhouse.operators.clustering import assign_clusters
 from tallyhouse.sales.reports import line_value
@@ -29,13 +29,13 @@ def approx_customers(typed: DataFrame) -> DataFrame:
     """
     month = month_start(F.col("order_ts")).alias("order_month")
     cities = (
-        typed.where(F.col("order_ts").isNotNull())
-        .groupBy(month, city_of(F.col("purchase_address")).alias("city"))
+        typed.groupBy(month, city_of(F.col("purchase_address")).alias("city"))
         .agg(
-            F.count("*").alias("n_lines"),
+            F.count("order_ts").alias("n_lines"),
             F.theta_sketch_agg("order_id", SKETCH_SIZE_LOG2).alias("orders"),
             F.theta_sketch_agg(buyer(), SKETCH_SIZE_LOG2).alias("buyers"),
         )
+        .where(F.col("n_lines") > 0)
     )
 
     def estimate(sketches: str) -> Column:
@@ -65,6 +65,37 @@ def buyer_totals(typed: DataFrame) -> DataFrame:
     )
 
 
+def buyer_value(typed: DataFrame) -> DataFrame:
+    """One row: the buyers, how many of them came back, and the revenue per buyer and per order."""
+    return buyer_totals(typed).agg(
+        F.count("*").alias("n_buyers"),
+        F.count_if(F.col("n_orders") > 1).alias("n_repeat_buyers"),
+        ratio(F.sum("revenue"), F.count("*")).alias("revenue_per_buyer"),
+        ratio(F.sum("revenue"), F.sum("n_orders")).alias("revenue_per_order"),
+    )
+
+
+def monthly_buyers(typed: DataFrame) -> DataFrame:
+    """The exact number of buyers in each month, divided into new and returning ones.
+
+    Lines are first reduced to one row per buyer and month, so no buyer has more rows than the
+    calendar has months.
+    """
+    month = month_start(F.col("order_ts")).alias("order_month")
+    active = typed.select(buyer().alias("buyer"), month).dropna().distinct()
+    is_new = F.col("order_month") == F.min("order_month").over(Window.partitionBy("buyer"))
+    return (
+        active.withColumn("is_new", is_new)
+        .groupBy("order_month")
+        .agg(
+            F.count("*").alias("n_buyers"),
+            F.count_if("is_new").alias("n_new"),
+            F.count_if(~F.col("is_new")).alias("n_returning"),
+        )
+        .orderBy("order_month")
+    )
+
+
 def customer_segments(typed: DataFrame, n_segments: int = 5) -> DataFrame:
     """Group the buyers by how often they order and how much they spend.
 

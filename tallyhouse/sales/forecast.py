@@ -57,11 +57,12 @@ def demand_forecast(
 
 def _daily_units(sales: DataFrame, first: date, forecast_start: date, last: date) -> DataFrame:
     """Units on every day from first to last, 0 without sales, for categories with a history."""
+    counts = F.col("product").isNotNull() & F.col("order_day").between(first, last)
     sold = (
-        sales.groupBy("product", F.col("order_ts").cast("date").alias("order_day"))
-        .agg(F.sum("quantity").alias("units"))
-        .dropna()
-        .where(F.col("order_day").between(first, last))
+        sales.withColumn("order_day", F.col("order_ts").cast("date"))
+        .groupBy("product", "order_day")
+        .agg(F.sum(F.when(counts, F.col("quantity"))).alias("units"))
+        .where(F.col("units").isNotNull())
     )
     calendars = sold.groupBy("product").agg(
         F.map_from_entries(F.collect_list(F.struct("order_day", "units"))).alias("units_on"),

@@ -86,6 +86,12 @@ def price_quantity_stats(sales: DataFrame) -> DataFrame:
     )
 
 
+def orders_by_product(sales: DataFrame) -> DataFrame:
+    """The categories ranked by the number of different orders that hold them."""
+    products = sales.groupBy("product").agg(F.count_distinct("order_id").alias("n_orders"))
+    return products.orderBy(F.desc("n_orders"))
+
+
 def underperforming_products(sales: DataFrame) -> DataFrame:
     """The categories whose units and revenue are both below those of the median category."""
     products = (
@@ -106,13 +112,13 @@ def underperforming_products(sales: DataFrame) -> DataFrame:
 
 def month_drivers(sales: DataFrame) -> DataFrame:
     """The best and the worst month, each with the category and the city that earned most in it."""
-    priced = sales.select(
-        F.month("order_ts").alias("month"), "product", "city", line_value().alias("value")
-    ).dropna(subset=["month", "value"])
+    value = F.when(F.col("month").isNotNull(), F.col("value"))
     earners = (
-        priced.unpivot(["month", "value"], ["product", "city"], "driver_kind", "driver")
+        sales.select(F.month("order_ts").alias("month"), "product", "city", line_value().alias("value"))
+        .unpivot(["month", "value"], ["product", "city"], "driver_kind", "driver")
         .groupBy("month", "driver_kind", "driver")
-        .agg(money_sum("value").alias("driver_revenue"))
+        .agg(money_sum(value).alias("driver_revenue"))
+        .where(F.col("driver_revenue").isNotNull())
     )
     top_earner = F.min_by(
         F.struct("driver", "driver_revenue"), F.struct(-F.col("driver_revenue"), "driver")

@@ -221,3 +221,18 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many units of each category will each day of December sell?"""
     return forecast.demand_forecast(clean_lines(spark, data_dir))
+
+
+def orders_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories are in the most orders?"""
+    return insights.orders_by_product(clean_lines(spark, data_dir))
+
+
+def buyer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much does the average buyer, and the average order, bring in?"""
+    return customers.buyer_value(typed_lines(spark, data_dir))
+
+
+def monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers order each month, and how many of them are new?"""
+    return customers.monthly_buyers(typed_lines(spark, data_dir))

@@ -228,6 +228,39 @@ BASKET_PAIRS = f"""{_TABLES},
     FROM pairs
     JOIN holding a ON a.product = main_product JOIN holding b ON b.product = associated_product"""
 
+ORDERS_BY_PRODUCT = f"""{_TABLES}
+    SELECT product, count(DISTINCT order_id) AS n_orders FROM sales GROUP BY product"""
+
+BUYER_TOTALS = f"""{_TABLES}
+    SELECT purchase_address, count(DISTINCT order_id) AS n_orders,
+        {sql.money_sum(f"coalesce({_VALUE}, 0)")} AS revenue
+    FROM typed WHERE order_id IS NOT NULL AND purchase_address <> '' GROUP BY ALL"""
+
+BUYER_VALUE = f"""
+    SELECT count(*) AS n_buyers, count(*) FILTER (n_orders > 1) AS n_repeat_buyers,
+        avg(revenue) AS revenue_per_buyer,
+        {sql.ratio("sum(revenue)", "sum(n_orders)")} AS revenue_per_order
+    FROM ({BUYER_TOTALS})"""
+
+_DATED_LINES = f"""{_TABLES},
+    dated AS (
+        SELECT CAST(date_trunc('month', order_ts) AS DATE) AS order_month, order_id,
+            nullif(purchase_address, '') AS buyer, {_CITY} AS city
+        FROM typed WHERE order_ts IS NOT NULL)
+"""
+
+MONTHLY_BUYERS = f"""{_DATED_LINES},
+    firsts AS (SELECT buyer, min(order_month) AS first_month FROM dated GROUP BY buyer)
+    SELECT order_month, count(DISTINCT buyer) AS n_buyers,
+        count(DISTINCT buyer) FILTER (order_month = first_month) AS n_new,
+        n_buyers - n_new AS n_returning
+    FROM dated JOIN firsts USING (buyer) GROUP BY order_month"""
+
+EXACT_CUSTOMERS = f"""{_DATED_LINES}
+    SELECT order_month, grouping(city) = 1 AS all_cities, city, count(*) AS n_lines,
+        count(DISTINCT order_id) AS n_orders, count(DISTINCT buyer) AS n_buyers
+    FROM dated GROUP BY order_month, ROLLUP (city)"""
+
 _REPORTS_WITH_REVENUE = {
     "sales_revenue_by_city": REVENUE_BY_CITY,
     "sales_order_totals": ORDER_TOTALS,

@@ -27,33 +27,32 @@ def numbered_lines(files: DataFrame, text_column: str, header: Sequence[str]) ->
     but they count in the numbering. No field may span lines.
     """
     file_columns = [name for name in files.columns if name != text_column]
-    text, line, lines = F.col(text_column), F.col("line"), F.col("lines")
-    file_reason = F.col("file_reason")
+    text, line, file_reason = F.col(text_column), F.col("line"), F.col("file_reason")
 
     def is_header(candidate: Column) -> Column:
         return equals_ignoring_case(candidate, ",".join(header))
 
-    line_reason = (
+    first_line = F.regexp_replace(F.substring_index(text, "\n", 1), LEADING_BYTE_ORDER_MARK, "")
+    file_check = F.when(is_blank(text), "empty_file").when(~is_header(first_line), "bad_header")
+    line_check = (
         F.when(matches(line, f"{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}"), None)
         .when(matches(line, f"{_FIELD}(?:,{_FIELD})*+"), "wrong_field_count")
         .otherwise("stray_quote")
     )
-    checked = files.withColumn(
-        "lines", F.split(F.regexp_replace(text, LEADING_BYTE_ORDER_MARK, ""), r"\r?\n")
-    ).withColumn(
-        "file_reason", F.when(is_blank(text), "empty_file").when(~is_header(lines[0]), "bad_header")
-    )
-    to_examine = F.when(file_reason.isNull(), lines).otherwise(F.array(lines[0]))
+    lines = F.when(file_reason.isNull(), F.split(text, "\n")).otherwise(F.array(first_line))
+    holds_data = (F.col("index") > 0) & (line != "") & ~is_header(line)
     return (
-        checked.select(*file_columns, file_reason, F.posexplode(to_examine).alias("index", "line"))
+        files.withColumn(text_column, F.replace(text, F.lit("\r\n"), F.lit("\n")))
+        .withColumn("file_reason", file_check)
+        .select(*file_columns, file_reason, F.posexplode(lines).alias("index", "line"))
+        .where(file_reason.isNotNull() | holds_data)
         # Spread the lines, so that one very large file is not parsed by one task.
         .repartition(*file_columns, "index")
-        .where(file_reason.isNotNull() | ((line != "") & ~is_header(line)))
         .select(
             *file_columns,
             (F.col("index") + 1).alias("line_number"),
             line,
-            F.coalesce(file_reason, line_reason).alias("reason"),
+            F.coalesce(file_reason, line_check).alias("reason"),
         )
     )
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.sources.tables import Table
 
@@ -24,6 +25,7 @@ class KeyedTable:
     def __init__(self, table: Table, key: Sequence[str], compact_after: int = 24):
         self._table = table
         self._key = list(key)
+        self._note = {"key": self._key}
         self._compact_after = compact_after
 
     def exists(self) -> bool:
@@ -32,15 +34,16 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which hold each key once, the whole table."""
-        self._table.replace(self._stamped(rows), part_by=F.lit(_SETTLED))
+        self._table.replace(self._stamped(rows), F.lit(_SETTLED), self._note)
 
-    def start_empty(self, like: DataFrame) -> None:
-        """Make this an empty table with the columns of `like`."""
-        self._table.start_empty(self._stamped(like).schema)
+    def start_empty(self, schema: StructType) -> None:
+        """Make this an empty table with the given columns."""
+        stamped = StructType([*schema, StructField(_WRITTEN_IN, LongType())])
+        self._table.start_empty(stamped, self._note)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key once. Doing it twice changes nothing."""
-        self._table.append(self._stamped(rows), part_by=F.lit(_CHANGED))
+        self._table.append(self._stamped(rows), F.lit(_CHANGED), self._note)
         if list(self._table.current().folders.values()).count(_CHANGED) >= self._compact_after:
             self.replace(self.read())
 
@@ -62,3 +65,10 @@ class KeyedTable:
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_WRITTEN_IN, F.lit(self._table.current().number + 1).cast("long"))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the stored table at a path, whether or not it is keyed."""
+    table = Table(spark, path)
+    key = table.published().note.get("key")
+    return KeyedTable(table, key).read() if key else table.read()

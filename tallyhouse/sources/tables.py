@@ -130,9 +130,9 @@ class Table:
         folders = {**current.folders, **added.folders}
         return self._publish(replace(added, folders=folders, note=note or {}))
 
-    def start_empty(self, schema: StructType) -> DataFrame:
+    def start_empty(self, schema: StructType, note: Mapping[str, Any] | None = None) -> DataFrame:
         """Make this an empty table with the given columns."""
-        return self._publish(Version(self.current().number + 1, schema))
+        return self._publish(Version(self.current().number + 1, schema, note=note or {}))
 
     def snapshot_of(self, source: Table) -> DataFrame:
         """Make this a copy of `source` as it is now. Files never change, so the two share them."""
@@ -148,6 +148,12 @@ class Table:
         kept = {folder: held for folder, held in version.folders.items() if held != part}
         return self._publish(Version(version.number + 1, version.schema, kept))
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the latest version does not use, for a retention job to remove."""
+        in_use = {folder.removeprefix(_DATA).split("/")[0] for folder in self.current().folders}
+        written = Folder(self.spark, self._locate(_DATA)).names()
+        return [self._locate(_DATA + name) for name in written if name not in in_use]
+
     def _publish(self, version: Version) -> DataFrame:
         text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
         if not self._versions.publish_text(f"{version.number:010d}.json", text):

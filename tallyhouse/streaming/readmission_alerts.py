@@ -10,18 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import day_number
 from tallyhouse.hospital.cleaning import clean_encounters
-from tallyhouse.hospital.readmissions import READMISSION_DAYS, readmission_alerts
+from tallyhouse.hospital.readmissions import READMISSION_DAYS, with_previous_visit
 from tallyhouse.sources.keyed_tables import KeyedTable
-from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.raw import read_all
 from tallyhouse.sources.schemas import ENCOUNTERS, ORGANIZATIONS, PATIENTS, PAYERS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.arrivals import replay
 from tallyhouse.streaming.running import run_batches
 
 ALERTS = "hospital_readmission_alerts"
+ALERT_COLUMNS = (
+    "encounter_id string, patient_id string, encounter_class string, start_ts timestamp_ntz, "
+    "previous_encounter_id string, gap_days int"
+)
+STATIC_INPUTS = (PATIENTS, ORGANIZATIONS, PAYERS)
+
+# Every batch adds a folder to the stored visits. At this many, they are rewritten as one.
+MAX_HISTORY_FOLDERS = 64
 
 
 def maintain_alerts(
@@ -40,46 +49,62 @@ def maintain_alerts(
     warehouse = Warehouse(encounters.sparkSession, output_dir, "hospital")
     history = warehouse.table(f"{ALERTS}_visits")
     alerts = KeyedTable(warehouse.table(ALERTS), ["encounter_id"])
+    if not alerts.exists():
+        alerts.start_empty(StructType.fromDDL(ALERT_COLUMNS))
 
-    def visits_in(batch: DataFrame) -> DataFrame:
-        return _with_periods(clean_encounters(batch, patients, organizations, payers))
-
-    def handle(batch: DataFrame, _: int) -> None:
-        arrived = history.prepare(visits_in(batch))
+    def handle(batch: DataFrame) -> None:
+        visits = clean_encounters(batch, patients, organizations, payers)
+        arrived = history.prepare(_as_history(visits))
         all_visits = history.append_prepared(arrived)
-        alerts.upsert(affected_alerts(all_visits, history.rows_of(arrived)))
+        alerts.upsert(changed_alerts(all_visits, history.rows_of(arrived)))
+        if len(history.current().folders) >= MAX_HISTORY_FOLDERS:
+            by_time = all_visits.distinct().repartitionByRange("start_ts", "encounter_id")
+            history.replace(by_time.sortWithinPartitions("period"))
 
-    if not alerts.exists():
-        no_rows = warehouse.spark.createDataFrame([], ENCOUNTERS.schema)
-        alerts.start_empty(like=readmission_alerts(visits_in(no_rows)))
     run_batches(encounters, handle, warehouse.stream_checkpoint(ALERTS), poll)
     return alerts.read()
 
 
-def affected_alerts(all_visits: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The alerts of every period in which the arrived visits may have changed one.
+def changed_alerts(all_visits: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The alerts in which an arrived visit is the readmission or the visit before it.
 
-    A period is longer than the readmission limit. So a visit can affect alerts only in its own
-    period and the next, and these depend on nothing earlier than the period before its own.
+    A period is longer than the readmission limit, so the other visit of such an alert lies in the
+    same period or a neighbouring one. The list of those periods is bounded by the calendar, and
+    lets the scan skip the rest of the history.
     """
     period = F.col("period")
-    nearby = (
-        arrived.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("patient_id", (period + F.col("offset")).alias("period"))
-        .agg((F.max("offset") >= 0).alias("is_affected"))
+    nearby = arrived.select(
+        "patient_id", F.explode(F.sequence(period - 1, period + 1)).alias("period")
+    ).distinct()
+    periods = [row.period for row in nearby.select(period).distinct().collect()]
+    around = all_visits.where(period.isin(periods)).join(nearby, nearby.columns, "left_semi")
+    candidates = (
+        around.withColumn("is_new", F.lit(False))
+        .unionByName(arrived.withColumn("is_new", F.lit(True)))
+        .groupBy(*arrived.columns)
+        .agg(F.bool_or("is_new").alias("is_new"))
+    )
+    return (
+        with_previous_visit(candidates, "is_new")
+        .where(F.col("gap_days") <= READMISSION_DAYS)
+        .where(F.col("is_new") | F.col("previous.is_new"))
+        .withColumn("previous_encounter_id", F.col("previous.encounter_id"))
+        .select(*StructType.fromDDL(ALERT_COLUMNS).names)
     )
-    candidates = all_visits.join(nearby, ["patient_id", "period"])
-    return readmission_alerts(candidates, carry=["is_affected"]).where("is_affected").drop("is_affected")
 
 
 def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts after streaming all the visits of a data folder."""
-    static = [read_raw(spark, data_dir, table) for table in (PATIENTS, ORGANIZATIONS, PAYERS)]
+    static = read_all(spark, data_dir, STATIC_INPUTS)
     return maintain_alerts(replay(spark, data_dir, ENCOUNTERS), *static)
 
 
-def _with_periods(visits: DataFrame) -> DataFrame:
+def _as_history(visits: DataFrame) -> DataFrame:
+    """Each dated visit once, with only what alerts need, sorted by its `period`."""
     period = F.floor(day_number(F.col("start_ts")) / (READMISSION_DAYS + 1))
-    return visits.where(F.col("start_ts").isNotNull()).select(
-        "encounter_id", "patient_id", "encounter_class", "start_ts", period.alias("period")
+    return (
+        visits.where(F.col("start_ts").isNotNull())
+        .select("encounter_id", "patient_id", "encounter_class", "start_ts", period.alias("period"))
+        .distinct()
+        .sortWithinPartitions("period")
     )

@@ -30,23 +30,23 @@ def maintain_totals(
     """
     table = KeyedTable(warehouse.table(name), key)
     if not table.exists():
-        table.start_empty(like=totals)
-    run_batches(totals, lambda batch, _: table.upsert(batch), warehouse.stream_checkpoint(name), poll)
+        table.start_empty(totals.schema)
+    run_batches(totals, table.upsert, warehouse.stream_checkpoint(name), poll)
     return table.read()
 
 
 def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, poll: str | None
+    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, poll: str | None
 ) -> None:
-    """Pass each batch and its id to `handle`.
+    """Pass each batch to `handle`, which may see the last batch again after a stop.
 
     Without `poll`, this returns once everything that has arrived is handled. With an interval such
     as '1 minute', it goes on looking for new files until the stream is stopped.
     """
     trigger = {"processingTime": poll} if poll else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
     with _state_defaults(stream.sparkSession):
-        query = writer.option("checkpointLocation", checkpoint).start()
+        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
