@@ -40,8 +40,8 @@ class ApplicantModel:
 
     def factors(self) -> dict[str, float]:
         """The factor of each trait that the model knows."""
-        weights = self.regression.coefficients.toArray()
-        return {trait: math.exp(weight) for trait, weight in zip(self.encoder.vocabulary, weights)}
+        weights = zip(self.encoder.vocabulary, self.regression.coefficients.toArray())
+        return {trait: math.exp(weight) for trait, weight in weights if trait}
 
     def predict(self, jobs: DataFrame) -> DataFrame:
         """Add `predicted_applicants`, the typical (median) count for such a posting."""
@@ -85,7 +85,7 @@ def applicant_factors(jobs: DataFrame) -> DataFrame:
 
 
 def _traits() -> Column:
-    """A posting's traits, such as 'remote=Yes' and 'skill=SQL'.
+    """A posting's traits, such as 'remote=Yes' and 'skill=SQL'; [''] if it has none.
 
     They are put together as one text and split once, which is far cheaper than mapping an array.
     """
