@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.hospital import queries as hospital_queries
 from tallyhouse.jobs import queries as jobs_queries
 from tallyhouse.plans import hospital, jobs, sales
-from tallyhouse.plans.refresh import DOMAINS, refresh_domains
+from tallyhouse.plans.refresh import DOMAINS, refresh_domains, register_views
 from tallyhouse.sales import queries as sales_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import child_path
@@ -93,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
         query.add_argument("query", choices=_queries_in(module))
         query.add_argument("data_dir", help="the folder of raw tables")
     add("table", _table).add_argument("path", help="the table's folder")
+    sql = add("sql", _sql)
+    sql.add_argument("output_dir", help="the folder of stored tables")
+    sql.add_argument("statement")
     return parser
 
 
@@ -133,3 +136,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read a stored table."""
     return read_table(spark, options.path)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement over the stored clean tables."""
+    register_views(spark, options.output_dir)
+    return spark.sql(options.statement)

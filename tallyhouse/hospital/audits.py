@@ -16,7 +16,7 @@ from tallyhouse.hospital.cleaning import (
     VISIT_TIMES,
     join_parties,
 )
-from tallyhouse.operators.duplicates import number_surplus, repeated_rows
+from tallyhouse.operators.duplicates import duplicate_audit, number_surplus, repeated_rows
 from tallyhouse.operators.joins import skew_join
 
 # A visit may be exported twice without being reported.
@@ -33,6 +33,11 @@ AUDITED_COLUMNS = (
 )
 
 
+def joined_duplicates(facts: DataFrame, allowed: int = ALLOWED_COPIES) -> DataFrame:
+    """The copies of joined raw visits beyond the first `allowed`, with their `copy_number`."""
+    return duplicate_audit(facts, AUDITED_COLUMNS, allowed)
+
+
 def visit_duplicates(
     encounters: DataFrame,
     patients: DataFrame,
@@ -40,7 +45,7 @@ def visit_duplicates(
     payers: DataFrame,
     allowed: int = ALLOWED_COPIES,
 ) -> DataFrame:
-    """The copies of joined raw visits beyond the first `allowed`, with their `copy_number`.
+    """The same rows as `joined_duplicates`, for tables that have not been joined yet.
 
     The joins give every copy the same details, so the copies are counted first and only the few
     repeated visits are joined.

@@ -106,9 +106,8 @@ def with_previous_visit(distinct_visits: DataFrame, *details: str) -> DataFrame:
 
     `previous` holds that visit's start, its id and the columns named in `details`.
     """
-    hour = F.unix_date("visit_day") * 24 + F.hour("start_ts")
     order_by = ["start_ts", "encounter_id", *details]
-    paired = with_predecessor(dated(distinct_visits), "patient_id", order_by, stretch=hour)
+    paired = with_predecessor(dated(distinct_visits), "patient_id", order_by)
     return paired.withColumn("gap_days", F.datediff("visit_day", "previous.start_ts"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.hospital.cleaning import each_visit_once
 from tallyhouse.hospital.readmissions import READMISSION_DAYS, dated, visit_order
 from tallyhouse.hospital.reports import stay_hours
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.scratch import materialize
 
 # The month between the two lets every training outcome become known before scoring starts.
@@ -68,7 +69,7 @@ def _with_history(visits: DataFrame, days: int) -> DataFrame:
     The windows run over one row per patient and day, so a hot patient does not fill a task.
     """
     details = ("encounter_class", "birth_date", "start_ts", "stop_ts", "total_claim_cost")
-    distinct = dated(each_visit_once(visits, "patient_id", *details))
+    distinct = materialize(dated(each_visit_once(visits, "patient_id", *details)))
     history = Window.partitionBy("patient_id").orderBy("day_number")
     day = F.col("day_number")
 
@@ -96,7 +97,7 @@ def _with_history(visits: DataFrame, days: int) -> DataFrame:
         )
     )
     returns = (visit_order() < F.col("last_of_day")) | (F.col("days_to_next") <= days)
-    joined = distinct.join(patient_days, ["patient_id", "visit_day"])
+    joined = skew_join(distinct, patient_days, ["patient_id", "visit_day"])
     return joined.withColumn("readmitted", F.coalesce(returns, F.lit(False)))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
 from tallyhouse.operators import cleaning
+from tallyhouse.operators.duplicates import duplicate_audit
 from tallyhouse.operators.labels import standard_spellings
 
 LABEL_COLUMNS = ("job_title", "company", "job_location", "experience_level")
@@ -37,6 +38,11 @@ def unreadable_dates(postings: DataFrame) -> DataFrame:
     return offending.groupBy("date_posted").agg(F.count("*").alias("n_postings"))
 
 
+def surplus_postings(postings: DataFrame) -> DataFrame:
+    """The postings that repeat another once cleaned, with their `copy_number`."""
+    return duplicate_audit(clean_jobs(postings))
+
+
 def salary_repair_preview(postings: DataFrame) -> DataFrame:
     """Each raw salary text beside its repaired form, and its number of postings."""
     salaries = postings.groupBy("salary").agg(F.count("*").alias("n_postings"))

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import cleaning, insights, prediction, reports
-from tallyhouse.operators import duplicates
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.schemas import JOB_POSTINGS
 
@@ -30,7 +29,7 @@ def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clean postings are surplus copies?"""
-    return duplicates.duplicate_audit(clean_postings(spark, data_dir))
+    return cleaning.surplus_postings(read_raw(spark, data_dir, JOB_POSTINGS))
 
 
 def applicants_by_company(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import require_columns
+from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.sources.scratch import materialize
 
 COPIES_PER_BLOCK = 50_000
 
@@ -35,6 +38,21 @@ def unseen_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     return offered.join(known.select(whole_row), "row", "left_anti").select("row.*")
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together in a partition, without a shuffle.
+
+    A table's `distinct` does this by itself. A stream's does not, and would send every copy of a
+    row to the one task that keeps its state.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows
+
+
 def duplicate_audit(
     rows: DataFrame, columns: Sequence[str] | None = None, allowed: int = 1
 ) -> DataFrame:
@@ -46,6 +64,19 @@ def duplicate_audit(
     return number_surplus(repeated_rows(rows, columns, allowed), allowed)
 
 
+def possible_copies(rows: DataFrame) -> DataFrame:
+    """A subset of the rows that includes every repeated one, for tables expected to have none.
+
+    Only a hash of each row is shuffled to find it. If too many hashes repeat to broadcast them,
+    the subset is the whole table.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    suspects = materialize(repeated_rows(rows.select(row_hash.alias("row_hash"))))
+    if not fits_broadcast(suspects):
+        return rows
+    return rows.join(suspects, row_hash == suspects["row_hash"], "left_semi")
+
+
 def repeated_rows(
     rows: DataFrame, columns: Sequence[str] | None = None, allowed: int = 1
 ) -> DataFrame:

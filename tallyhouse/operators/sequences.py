@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
 
-def with_predecessor(
-    rows: DataFrame, entity: str, order_by: Sequence[str], stretch: Column
-) -> DataFrame:
+
+def with_predecessor(rows: DataFrame, entity: str, order_by: Sequence[str]) -> DataFrame:
     """Add `previous`: the `order_by` columns of the entity's preceding row, null for its first.
 
-    `stretch` cuts the histories into pieces and must not decrease along `order_by`; the hour of a
-    time will do. Each piece is sorted on its own, after receiving the last row of the piece before
-    it. Only one row per piece is ever sorted per entity.
+    `order_by` must tell an entity's rows apart. The rows are cut into consecutive stretches of
+    about equal size, so a long history spans many tasks even if it all falls on one instant. Each
+    stretch is sorted on its own, after receiving the last row of the stretch before it.
     """
-    placed = rows.withColumns({"stretch": stretch, "position": F.struct(*order_by)})
+    # Stored, because the cuts come from a sample and both uses below must see the same ones.
+    stretches = materialize(
+        rows.repartitionByRange(entity, *order_by).withColumn("stretch", F.spark_partition_id())
+    )
+    placed = stretches.withColumn("position", F.struct(*order_by))
     next_stretch = F.lead("stretch").over(Window.partitionBy(entity).orderBy("stretch"))
     handed_on = (
         placed.groupBy(entity, "stretch")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.hospital import audits, cleaning, deliveries, readmissions, reports
-from tallyhouse.operators.duplicates import duplicate_audit
 from tallyhouse.plans import steps
 from tallyhouse.sources.csv_text import rejected_lines
 from tallyhouse.sources.keyed_tables import KeyedTable
@@ -21,6 +20,7 @@ DOMAIN = "hospital"
 CLEAN_ENCOUNTERS = "hospital_clean_encounters"
 CLEAN_PROCEDURES = "hospital_clean_procedures"
 
+VISIT_AUDITS = {"hospital_duplicate_audit": audits.joined_duplicates}
 VISIT_REPORTS = {
     "hospital_readmissions": readmissions.readmissions_by_class,
     "hospital_length_of_stay": reports.length_of_stay,
@@ -49,10 +49,8 @@ def store_clean_encounters(
     raw = steps.read_checked(spark, data_dir, VISIT_INPUTS)
     warehouse = Warehouse(spark, output_dir, DOMAIN)
     staged = steps.stage_snapshot(warehouse, "encounters_joined", cleaning.encounter_facts(*raw))
-    surplus = duplicate_audit(staged, audits.AUDITED_COLUMNS, audits.ALLOWED_COPIES)
-    visits = cleaning.type_encounters(staged)
     return steps.publish_audited(
-        warehouse, CLEAN_ENCOUNTERS, visits, {"hospital_duplicate_audit": surplus}, note=note
+        warehouse, CLEAN_ENCOUNTERS, staged, cleaning.type_encounters, VISIT_AUDITS, note=note
     )
 
 
@@ -76,12 +74,8 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     visits, procedures = steps.run_together(
         spark, [partial(build, spark, data_dir, warehouse.output_dir) for build in builds]
     )
-    stored, _ = steps.run_together(
-        spark,
-        [
-            partial(steps.store_reports, warehouse, visits, VISIT_REPORTS),
-            partial(steps.store_reports, warehouse, procedures, PROCEDURE_REPORTS),
-        ],
+    stored = steps.store_reports(
+        warehouse, (visits, VISIT_REPORTS), (procedures, PROCEDURE_REPORTS)
     )
     summary = reports.class_summary(
         visits,

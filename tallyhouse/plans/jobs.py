@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import UnreadableValueError
 from tallyhouse.jobs import cleaning, reports
-from tallyhouse.operators.duplicates import duplicate_audit
 from tallyhouse.plans import steps
 from tallyhouse.sources.schemas import JOB_POSTINGS
 from tallyhouse.sources.warehouse import Warehouse
@@ -21,6 +21,11 @@ CLEAN = "jobs_clean"
 DATED = "jobs_dated"
 UNREADABLE_DATES = "jobs_unreadable_dates"
 
+AUDITS = {
+    UNREADABLE_DATES: cleaning.unreadable_dates,
+    "jobs_duplicate_audit": cleaning.surplus_postings,
+}
+
 REPORTS = {
     "jobs_applicants_by_company": reports.applicants_by_company,
     "jobs_postings_by_location": reports.postings_by_location,
@@ -59,19 +64,15 @@ def store_clean(
         raise UnreadableValueError(f"Unreadable posting date: {offender.date_posted!r}")
     warehouse = Warehouse(spark, output_dir, DOMAIN)
     staged = warehouse.table(STAGED).replace(postings)
-    jobs = cleaning.clean_jobs(staged, strict_dates)
-    audits = {
-        UNREADABLE_DATES: cleaning.unreadable_dates(staged),
-        "jobs_duplicate_audit": duplicate_audit(jobs),
-    }
-    return steps.publish_audited(warehouse, CLEAN, jobs, audits, note=note)
+    clean = partial(cleaning.clean_jobs, strict_dates=strict_dates)
+    return steps.publish_audited(warehouse, CLEAN, staged, clean, AUDITS, note=note)
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean table and its eleven reports; return each report's rows and totals."""
     warehouse = Warehouse(spark, output_dir, DOMAIN)
     jobs = store_clean(spark, data_dir, warehouse.output_dir)
-    return steps.control_totals(steps.store_reports(warehouse, jobs, REPORTS), CONTROL_TOTALS)
+    return steps.control_totals(steps.store_reports(warehouse, (jobs, REPORTS)), CONTROL_TOTALS)
 
 
 def check_posted_dates(

@@ -71,6 +71,17 @@ def refresh_domains(
     return reduce(DataFrame.unionByName, summaries)
 
 
+def register_views(spark: SparkSession, output_dir: str) -> list[str]:
+    """Make each stored clean table available to `spark.sql` under its name; return the names."""
+    registered = []
+    for clean in CLEAN_TABLES:
+        table = Warehouse(spark, output_dir, clean.domain).table(clean.name)
+        if table.exists():
+            table.read().createOrReplaceTempView(clean.name)
+            registered.append(clean.name)
+    return registered
+
+
 def _refresh(
     spark: SparkSession, data_dir: str, output_dir: str, force: bool, clean: CleanTable
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.duplicates import duplicate_audit, repeated_rows, unseen_rows
+from tallyhouse.operators.duplicates import duplicate_audit, unseen_rows
 from tallyhouse.plans import steps
 from tallyhouse.sales import cleaning, reports
 from tallyhouse.sales.cleaning import in_scope
@@ -26,6 +26,11 @@ LOAD_LOG_SCHEMA = (
     "extract_month string, n_read bigint, n_inserted bigint, n_skipped bigint, n_stored bigint"
 )
 
+AUDITS = {
+    "sales_staged_duplicates": cleaning.remaining_copies,
+    "sales_date_format_violations": cleaning.date_format_violations,
+}
+
 REPORTS = {
     "sales_revenue_by_city": reports.revenue_by_city,
     "sales_order_totals": reports.order_totals,
@@ -72,22 +77,15 @@ def store_clean(
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
     staged = steps.stage_snapshot(warehouse, MERGED, cleaning.merge_lines(extracts))
-    audits = {
-        "sales_staged_duplicates": duplicate_audit(staged),
-        "sales_date_format_violations": cleaning.date_format_violations(staged),
-    }
-    sales = cleaning.classify_lines(cleaning.type_lines(staged))
-    return steps.publish_audited(warehouse, CLEAN, sales, audits, F.year("order_ts"), note)
+    year = F.year("order_ts")
+    return steps.publish_audited(warehouse, CLEAN, staged, cleaning.clean_merged, AUDITS, year, note)
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean table and its 25 reports; return each report's rows and revenue total."""
     warehouse = Warehouse(spark, output_dir, DOMAIN)
     sales = store_clean(spark, data_dir, warehouse.output_dir)
-    stored = {
-        **steps.store_reports(warehouse, sales, REPORTS),
-        **steps.store_reports(warehouse, in_scope(sales), IN_SCOPE_REPORTS),
-    }
+    stored = steps.store_reports(warehouse, (sales, REPORTS), (in_scope(sales), IN_SCOPE_REPORTS))
     return steps.control_totals(stored, {"revenue_total": ["revenue"]})
 
 
@@ -160,14 +158,16 @@ def audit_duplicates(
 ) -> DataFrame:
     """Return the surplus copies in the raw extracts, having checked that merging leaves none.
 
-    The stored merged table is checked if there is one. Nothing is written.
+    The stored merged table is checked if there is one. No table is changed.
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
-    stored = warehouse.table(MERGED)
-    merged = stored.read() if stored.exists() else cleaning.merge_lines(extracts)
-    n_repeated = repeated_rows(merged).count()
-    if n_repeated:
-        raise ValueError(f"The merged sales table holds {n_repeated} lines more than once")
+    merged = warehouse.table(MERGED)
+    if merged.exists():
+        n_surplus = cleaning.remaining_copies(merged.read()).count()
+    else:
+        n_surplus = duplicate_audit(cleaning.merge_lines(extracts)).count()
+    if n_surplus:
+        raise ValueError(f"The merged sales table holds {n_surplus} surplus copies")
     return duplicate_audit(cleaning.raw_lines(extracts))
 
 

@@ -20,6 +20,7 @@ from tallyhouse.sources.warehouse import Warehouse
 MAX_CONCURRENT_STEPS = 8
 
 Result = TypeVar("Result")
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -48,29 +49,40 @@ def stage_snapshot(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFram
 def publish_audited(
     warehouse: Warehouse,
     name: str,
-    rows: DataFrame,
-    audits: Mapping[str, DataFrame],
+    staged: DataFrame,
+    clean: Transform,
+    audits: Mapping[str, Transform],
     part_by: Column | None = None,
     note: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Store each audit as a table, and only then let readers see `rows` as the table `name`."""
+    """Store each audit of a staged table, and only then publish its cleaned rows as `name`."""
     table = warehouse.table(name)
-    store_audits = [partial(warehouse.table(key).replace, audit) for key, audit in audits.items()]
-    prepared, *_ = run_together(
-        warehouse.spark, [partial(table.prepare, rows, part_by), *store_audits]
-    )
+
+    def store(audit: str) -> DataFrame:
+        return warehouse.table(audit).replace(audits[audit](staged))
+
+    writes = [partial(table.prepare, clean(staged), part_by), *(partial(store, x) for x in audits)]
+    prepared, *_ = run_together(warehouse.spark, writes)
     return table.replace_prepared(prepared, note)
 
 
 def store_reports(
-    warehouse: Warehouse, clean: DataFrame, reports: Mapping[str, Callable[[DataFrame], DataFrame]]
+    warehouse: Warehouse, *sections: tuple[DataFrame, Mapping[str, Transform]]
 ) -> dict[str, DataFrame]:
-    """Store each report of a clean table as a table of its own, and return them as read back."""
+    """Store every report as a table of its own, and return them by name as read back.
+
+    Each section is a clean table and the reports that are computed from it.
+    """
 
-    def store(name: str) -> DataFrame:
-        return warehouse.report(name).replace(reports[name](clean))
+    def store(name: str, report: Transform, clean: DataFrame) -> tuple[str, DataFrame]:
+        return name, warehouse.report(name).replace(report(clean))
 
-    return dict(zip(reports, run_together(warehouse.spark, [partial(store, x) for x in reports])))
+    writes = [
+        partial(store, name, report, clean)
+        for clean, reports in sections
+        for name, report in reports.items()
+    ]
+    return dict(run_together(warehouse.spark, writes))
 
 
 def control_totals(

@@ -15,7 +15,7 @@ from tallyhouse.functions import parsing
 from tallyhouse.functions.text import matches
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import CategoryRule
-from tallyhouse.operators.duplicates import merge_extracts
+from tallyhouse.operators.duplicates import duplicate_audit, merge_extracts, possible_copies
 from tallyhouse.operators.summaries import with_required_rows
 from tallyhouse.sources.schemas import SALES_LINE_COLUMNS
 
@@ -44,7 +44,12 @@ KEPT_OUTCOMES = ("kept_without_time", "kept")
 
 def clean_sales(extracts: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES) -> DataFrame:
     """The clean lines: order_id, product (the category), quantity, price_each, order_ts, city."""
-    return classify_lines(type_lines(merge_lines(extracts), excluded_times))
+    return clean_merged(merge_lines(extracts), excluded_times)
+
+
+def clean_merged(merged: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES) -> DataFrame:
+    """The clean lines, from extracts that have already been merged."""
+    return classify_lines(type_lines(merged, excluded_times))
 
 
 def raw_lines(extracts: DataFrame) -> DataFrame:
@@ -86,6 +91,11 @@ def in_scope(sales: DataFrame, excluded_year: int = OUT_OF_SCOPE_YEAR) -> DataFr
     return cleaning.exclude_year(sales, "order_ts", excluded_year)
 
 
+def remaining_copies(merged: DataFrame) -> DataFrame:
+    """The surplus copies in a stored merged table, which should have none."""
+    return duplicate_audit(possible_copies(merged))
+
+
 def date_format_violations(merged: DataFrame) -> DataFrame:
     """The order dates of the non-blank lines that cleaning drops for their shape."""
     lines = cleaning.drop_blank_rows(merged, SALES_LINE_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY_TOTAL
 from tallyhouse.functions.parsing import money
+from tallyhouse.operators.duplicates import thin_copies
 from tallyhouse.sources.schemas import ENCOUNTERS, PROCEDURES
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.arrivals import replay
@@ -30,6 +31,7 @@ def claim_checks(encounters: DataFrame, procedures: DataFrame) -> DataFrame:
     )
     items = (
         procedures.where(F.col("encounter").isNotNull())
+        .transform(thin_copies)
         .distinct()
         .select(
             F.col("encounter").alias("encounter_id"),

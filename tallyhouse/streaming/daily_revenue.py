@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.duplicates import thin_copies
 from tallyhouse.sales.cleaning import clean_sales
 from tallyhouse.sales.reports import revenue
 from tallyhouse.sources.schemas import SALES_EXTRACTS
@@ -20,8 +21,12 @@ def daily_revenue(extracts: DataFrame) -> DataFrame:
 
     In a stream, the lines seen so far are remembered, so a line that comes again counts once.
     """
-    sales = clean_sales(extracts).withColumn("order_day", F.col("order_ts").cast("date"))
-    return sales.groupBy(*KEY).agg(F.count("*").alias("n_lines"), revenue())
+    return (
+        clean_sales(thin_copies(extracts))
+        .withColumn("order_day", F.col("order_ts").cast("date"))
+        .groupBy(*KEY)
+        .agg(F.count("*").alias("n_lines"), revenue())
+    )
 
 
 def maintain_daily_revenue(

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import day_number
 from tallyhouse.hospital.cleaning import clean_encounters
 from tallyhouse.hospital.readmissions import READMISSION_DAYS, with_previous_visit
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.keyed_tables import KeyedTable
 from tallyhouse.sources.raw import read_all
 from tallyhouse.sources.schemas import ENCOUNTERS, ORGANIZATIONS, PATIENTS, PAYERS
@@ -77,7 +78,7 @@ def changed_alerts(all_visits: DataFrame, arrived: DataFrame) -> DataFrame:
         "patient_id", F.explode(F.sequence(period - 1, period + 1)).alias("period")
     ).distinct()
     periods = [row.period for row in nearby.select(period).distinct().collect()]
-    around = all_visits.where(period.isin(periods)).join(nearby, nearby.columns, "left_semi")
+    around = skew_join(all_visits.where(period.isin(periods)), nearby, nearby.columns, "left_semi")
     candidates = (
         around.withColumn("is_new", F.lit(False))
         .unionByName(arrived.withColumn("is_new", F.lit(True)))

@@ -24,10 +24,12 @@ def test_a_stored_report_is_exported(awkward_dir, output_dir, tmp_path):
     assert pd.read_csv(export).shape == (10, 2)
 
 
-def test_one_domain_is_refreshed(awkward_dir, output_dir, capsys):
+def test_one_domain_is_refreshed_and_queried(awkward_dir, output_dir, capsys):
     main(["refresh", awkward_dir, output_dir, "--domains", "jobs"])
     shown = capsys.readouterr().out
     assert "jobs_clean" in shown and "sales_clean" not in shown
+    main(["sql", output_dir, "SELECT max(applicants) FROM jobs_clean"])
+    assert "2147483647" in capsys.readouterr().out
 
 
 def test_a_stream_takes_up_where_it_left_off(tmp_path, output_dir, capsys):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ColumnMismatchError
 from tallyhouse.operators import duplicates
-from tests.support import bag, frame
+from tests.support import bag, frame, session_settings
 
 SCHEMA = "a string, b string"
 
@@ -42,6 +42,16 @@ def test_audit_numbers_the_surplus(spark, allowed, expected):
     assert bag(duplicates.duplicate_audit(rows, allowed=allowed)) == Counter(expected)
 
 
+@pytest.mark.parametrize(("broadcast_limit", "n_candidates"), [("10m", 3), ("-1", 4)])
+def test_hashes_only_narrow_down_the_audit(spark, broadcast_limit, n_candidates):
+    # The last two rows differ but have the same hash, because hashing skips nulls.
+    rows = frame(spark, [("x", "y"), ("1", None), ("1", None), (None, "1")], SCHEMA)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        candidates = duplicates.possible_copies(rows)
+    assert candidates.count() == n_candidates
+    assert bag(duplicates.duplicate_audit(candidates)) == Counter([("1", None, 2)])
+
+
 def test_a_huge_group_of_copies_is_numbered_by_all_tasks(spark):
     n_copies = 100_003
     repeated = duplicates.repeated_rows(spark.range(n_copies).select(F.lit("same").alias("a")))

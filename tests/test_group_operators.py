@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import baskets, components, labels, sequences, summaries
-from tests.support import assert_same_rows, bag, frame, tuples
+from tests.support import assert_same_rows, bag, frame, session_settings, tuples
 
 
 def test_rankings_put_null_lowest_and_break_ties_by_label(spark):
@@ -24,16 +24,19 @@ def test_required_rows_are_added_once(spark):
     assert bag(completed) == Counter([("a", 3, -1.5), ("b", 0, None)])
 
 
-def test_predecessor_crosses_empty_stretches(spark):
+def test_predecessors_across_stretches(spark):
     pick = random.Random(2)
-    events = [(pick.choice(["hot", "hot", "b", None]), pick.randrange(400), n) for n in range(300)]
+    events = [(pick.choice(["hot", "b", None]), pick.randrange(400), n) for n in range(400)]
+    events += [("hot", 200, n) for n in range(400, 800)]
     expected, last = [], {}
     for entity, time, number in sorted(events, key=lambda event: event[1:]):
         expected.append((entity, time, number, last.get(entity)))
         last[entity] = (time, number)
     rows = frame(spark, events, "entity string, time int, number int")
-    found = sequences.with_predecessor(rows, "entity", ["time", "number"], F.floor(rows.time / 5))
-    assert bag(found) == Counter(expected)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = sequences.with_predecessor(rows, "entity", ["time", "number"])
+        assert len(found.inputFiles()) == 8
+        assert bag(found) == Counter(expected)
 
 
 def smallest_connected(edges):

@@ -123,7 +123,7 @@ def test_a_stopped_purge_leaves_every_row(spark, inputs, output_dir, stored):
 def test_the_audit_notices_copies_in_the_merged_table(spark, inputs, output_dir, stored):
     merged = sales.store_merged(spark, inputs, output_dir)
     stored("sales/sales_merged").append(merged.limit(2))
-    with pytest.raises(ValueError, match="2 lines more than once"):
+    with pytest.raises(ValueError, match="2 surplus copies"):
         sales.audit_duplicates(spark, inputs, output_dir)
 
 

@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from tallyhouse.cli import STREAMS
+from tallyhouse.operators.duplicates import thin_copies
 from tallyhouse.sources import schemas
 from tallyhouse.sources.raw import read_all
 from tallyhouse.streaming import readmission_alerts, sql
@@ -115,3 +116,12 @@ def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, n_files):
     stream = replay(spark, tmp_path, schemas.JOB_POSTINGS, n_batches=3)
     run_batches(stream, lambda batch: sizes.append(batch.count()), str(tmp_path / "progress"), None)
     assert len(sizes) == 3 and sum(sizes) == len(rows)
+
+
+def test_copies_in_a_stream_are_thinned_before_any_shuffle(spark, tmp_path):
+    rows = [("same", None)] * 5000 + [("same", ""), (None, None)]
+    write_rows(tmp_path / "in" / "0.parquet", schemas.PAYERS, rows)
+    seen = []
+    stream = thin_copies(read_arrivals(spark, tmp_path / "in", schemas.PAYERS))
+    run_batches(stream, lambda batch: seen.extend(tuples(batch)), str(tmp_path / "progress"), None)
+    assert len(seen) == 3 and {row[:2] for row in seen} == set(rows)
