@@ -49,6 +49,14 @@ STREAMS = {
     "readmission-alerts": (maintain_alerts, [ENCOUNTERS], STATIC_INPUTS),
 }
 
+# Labels that differ only in outer spaces are different labels, so the spaces must survive.
+CSV_EXPORT_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 QUERY_MODULES = {"sales": sales_queries, "hospital": hospital_queries, "jobs": jobs_queries}
 
 
@@ -57,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     result = options.command(SparkSession.getActiveSession() or build_session(), options)
     if options.save_to:
-        result.write.options(header=True, escape='"').save(options.save_to, options.format)
+        result.write.options(**CSV_EXPORT_OPTIONS).save(options.save_to, options.format)
     else:
         result.show(options.rows, truncate=60)
 

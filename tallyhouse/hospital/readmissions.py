@@ -86,7 +86,8 @@ def care_episodes(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
             F.sum("total_claim_cost").alias("claim"),
         )
     )
-    episode_number = F.sum("n_admissions").over(_history()).cast("int")
+    so_far = _history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    episode_number = F.sum("n_admissions").over(so_far).cast("int")
     return (
         daily.withColumn("n_admissions", _n_admissions(days))
         .withColumn("episode_number", episode_number)

@@ -60,9 +60,9 @@ def cost_coverage_trend(visits: DataFrame) -> DataFrame:
     claim, covered = F.col("total_claim_cost"), F.col("payer_coverage")
     has_both = claim.isNotNull() & covered.isNotNull()
     grain = F.lit(["year_payer", "year", "payer", "all"])[F.grouping_id()]
+    yearly = visits.withColumn("visit_year", F.year("start_ts"))
     trend = (
-        visits.withColumn("visit_year", F.year("start_ts"))
-        .transform(each_visit_once, "visit_year", "payer_name", "total_claim_cost", "payer_coverage")
+        each_visit_once(yearly, "visit_year", "payer_name", "total_claim_cost", "payer_coverage")
         .cube("visit_year", "payer_name")
         .agg(
             grain.alias("grain"),

@@ -132,7 +132,7 @@ LENGTH_OF_STAY = f"""{_VISITS}
     FROM visits GROUP BY encounter_class"""
 
 AVERAGE_COST = f"""{_VISITS}
-    SELECT encounter_class, avg(total_claim_cost) AS avg_cost FROM visits GROUP BY encounter_class"""
+    SELECT encounter_class, avg(total_claim_cost) AS avg_cost FROM visits GROUP BY ALL"""
 
 COST_COVERAGE_TREND = f"""{_VISITS},
     amounts AS (
@@ -218,7 +218,8 @@ _HEADER = f"'{','.join(DELIVERY_HEADER).lower()}'"
 _FIELD_LIST = ", ".join(VISIT_FIELDS)
 _RECORD = "'^" + ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(VISIT_FIELDS)) + "$'"
 _UNQUOTED_FIELDS = ", ".join(
-    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}"""
+    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '')
+    AS {name}"""
     for name in VISIT_FIELDS
 )
 

@@ -35,7 +35,7 @@ def association_rules(lines: DataFrame, basket: str, item: str) -> DataFrame:
 
     The columns are `item`, `partner`, `n_baskets`, `line_pairs`, `confidence` and `lift`. Neither
     lines nor baskets are paired up. Each basket is reduced to a line count per item, at most as
-    long as the catalogue; equal baskets are merged; and only these few kinds of basket are expanded.
+    long as the catalogue; equal baskets are merged; and only the different kinds are expanded.
     """
     kinds = materialize(
         _basket_contents(lines, basket, item)

@@ -104,7 +104,7 @@ def parse_iso_times(rows: DataFrame, columns: Iterable[str], strict: bool = Fals
 
 
 def parse_order_time(rows: DataFrame, column: str, strict: bool = False) -> DataFrame:
-    """Turn MM/dd/yy HH:mm text into times. Other text becomes null, or fails the job if `strict`."""
+    """Turn MM/dd/yy HH:mm into times. Other text becomes null, or fails the job if `strict`."""
     return _parse(rows, [column], parsing.month_first_time, strict)
 
 

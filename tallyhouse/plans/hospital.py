@@ -111,13 +111,13 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     new_files = not_in("delivered_files", files)
 
-    def add_lines(name: str) -> DataFrame:
+    def add_lines(name: str) -> None:
         lines = deliveries.delivered_lines(not_in(name, new_files))
-        return warehouse.table(name).append(DELIVERY_TABLES[name](lines))
+        warehouse.table(name).append(DELIVERY_TABLES[name](lines))
 
-    visits, _ = steps.run_together(warehouse.spark, [partial(add_lines, x) for x in DELIVERY_TABLES])
+    steps.run_together(warehouse.spark, [partial(add_lines, name) for name in DELIVERY_TABLES])
     warehouse.table("delivered_files").append(new_files.drop("csv_text"))
-    return visits
+    return warehouse.table("delivered_visits").read()
 
 
 def upsert_encounters(
@@ -136,7 +136,8 @@ def upsert_encounters(
         if not current.exists():
             current.replace(deliveries.exported_versions(encounters))
 
-    changes, _ = steps.run_together(spark, [partial(load_files, warehouse, files), start_from_export])
+    load_changes = partial(load_files, warehouse, files)
+    changes, _ = steps.run_together(spark, [load_changes, start_from_export])
     without_id = changes.where(F.col("encounter_id").isNull())
     steps.run_together(
         spark,

@@ -77,8 +77,9 @@ def store_clean(
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
     staged = steps.stage_snapshot(warehouse, MERGED, cleaning.merge_lines(extracts))
-    year = F.year("order_ts")
-    return steps.publish_audited(warehouse, CLEAN, staged, cleaning.clean_merged, AUDITS, year, note)
+    return steps.publish_audited(
+        warehouse, CLEAN, staged, cleaning.clean_merged, AUDITS, F.year("order_ts"), note
+    )
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +96,8 @@ def store_merged(spark: SparkSession, data_dir: str, output_dir: str | None = No
     merged = warehouse.table(MERGED).replace(cleaning.merge_lines(extracts))
     staged = warehouse.table(f"{MERGED}_staged")
     staged.start_empty(merged.schema)
-    return staged.append(merged)
+    staged.append(merged)
+    return staged.read()
 
 
 def load_incrementally(
@@ -191,7 +193,7 @@ def _open(
 def _order_month() -> Column:
     """'01' to '12' from the start of the raw order date, or 'other'."""
     month = F.substring("order_date", 1, 2)
-    return F.when(month.isin([f"{number:02d}" for number in range(1, 13)]), month).otherwise("other")
+    return F.when(month.isin([f"{n:02d}" for n in range(1, 13)]), month).otherwise("other")
 
 
 def _load_log(table: Table) -> DataFrame:

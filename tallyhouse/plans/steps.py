@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.summaries import with_required_rows
 from tallyhouse.sources.raw import check_columns, read_all
 from tallyhouse.sources.schemas import RawTable
-from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 MAX_CONCURRENT_STEPS = 8

@@ -114,7 +114,7 @@ def month_drivers(sales: DataFrame) -> DataFrame:
     """The best and the worst month, each with the category and the city that earned most in it."""
     value = F.when(F.col("month").isNotNull(), F.col("value"))
     earners = (
-        sales.select(F.month("order_ts").alias("month"), "product", "city", line_value().alias("value"))
+        sales.withColumns({"month": F.month("order_ts"), "value": line_value()})
         .unpivot(["month", "value"], ["product", "city"], "driver_kind", "driver")
         .groupBy("month", "driver_kind", "driver")
         .agg(money_sum(value).alias("driver_revenue"))

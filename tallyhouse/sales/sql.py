@@ -11,9 +11,8 @@ _FIELDS = "order_id, product, quantity_ordered, price_each, order_date, purchase
 _IS_BLANK = f"concat({_FIELDS}) = ''"
 _WELL_SHAPED = r"regexp_full_match(order_date, '\d\d/\d\d/\d\d \d\d:\d\d')"
 _EXCLUDED_TIME = "'01/28/19 14:15'"
-_ORDER_TS = """try_strptime(
-    left(order_date, 6) || if(substr(order_date, 7, 2) <= '69', '20', '19') || substr(order_date, 7),
-    '%m/%d/%Y %H:%M')"""
+_CENTURY = "if(substr(order_date, 7, 2) <= '69', '20', '19')"
+_ORDER_TS = f"try_strptime(order_date[:6] || {_CENTURY} || order_date[7:], '%m/%d/%Y %H:%M')"
 _CITY = sql.trimmed(
     "if(contains(purchase_address, ','), split_part(purchase_address, ',', 2), purchase_address)"
 )
@@ -217,7 +216,7 @@ MONTH_DRIVERS = f"""{_TABLES},
         PARTITION BY extreme, driver_kind ORDER BY earners.revenue DESC, driver NULLS FIRST) = 1"""
 
 BASKET_PAIRS = f"""{_TABLES},
-    lines AS (SELECT order_id, product FROM sales WHERE order_id IS NOT NULL AND product IS NOT NULL),
+    lines AS (SELECT * FROM sales WHERE order_id IS NOT NULL AND product IS NOT NULL),
     holding AS (SELECT product, count(DISTINCT order_id) AS n FROM lines GROUP BY product),
     pairs AS (
         SELECT a.product AS main_product, b.product AS associated_product,

@@ -34,6 +34,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._hadoop_path(self._path, name))
@@ -44,7 +48,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a small file appear with all its content at once. False if the name is taken."""
-        draft = self._hadoop_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        draft = self._hadoop_path(self._path, f".draft-{uuid.uuid4().hex}")
         target = self._hadoop_path(self._path, name)
         stream = self._files.create(draft, False)
         try:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +52,17 @@ def check_columns(spark: SparkSession, data_dir: str, table: RawTable) -> None:
     """Refuse an input whose columns are not the declared ones.
 
     Spark fills a declared column that a Parquet file lacks with nulls, so whatever stores its
-    results calls this first.
+    results calls this first. In a table of stacked extracts, a file of each extract is checked.
     """
     path = locate(spark, data_dir, table)
-    found = spark.read.parquet(path) if is_parquet(path) else ingest_csv(spark, [path], table)
-    require_columns(found, table.schema, path)
+    rows = read_raw(spark, data_dir, table)
+    if not is_parquet(path):
+        return
+    require_columns(spark.read.parquet(path, mergeSchema=True), table.schema, path)
+    if table.extract_column and len(rows.inputFiles()) > 1:
+        first_files = rows.groupBy(table.extract_column).agg(F.min("_metadata.file_path"))
+        for file in {unquote(file) for _, file in first_files.collect()}:
+            require_columns(spark.read.option("basePath", path).parquet(file), table.schema, file)
 
 
 def ingest_csv(spark: SparkSession, paths: Sequence[str], table: RawTable) -> DataFrame:
@@ -80,9 +87,8 @@ def _read_export(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
     export = spark.read.options(**CSV_OPTIONS).csv(str(path))
     file_stem = F.regexp_replace(export.metadataColumn("_metadata")["file_name"], r"\.csv.*", "")
     export = normalize_headers(export, names)
-    if table.file_column and table.file_column not in export.columns:
-        export = export.withColumn(table.file_column, file_stem)
-    export = export.withColumns(
-        {name: F.col(name).cast(table.types[name]) for name in export.columns if name in table.types}
-    )
+    if table.extract_column and table.extract_column not in export.columns:
+        export = export.withColumn(table.extract_column, file_stem)
+    for name in table.types.keys() & export.columns:
+        export = export.withColumn(name, F.col(name).cast(table.types[name]))
     return require_columns(export, table.schema, str(path))

@@ -20,14 +20,15 @@ class RawTable:
     """The name and columns of an input.
 
     `headers` translates those CSV headers that differ from their column by more than case, spaces
-    and underscores. `file_column`, if a CSV export lacks it, is filled with the file's name.
+    and underscores. `extract_column` says which extract brought a row; if a CSV export lacks it,
+    it is filled with the file's name.
     """
 
     name: str
     columns: tuple[str, ...]
     headers: Mapping[str, str] = field(default_factory=dict)
     types: Mapping[str, DataType] = field(default_factory=dict)
-    file_column: str | None = None
+    extract_column: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -47,7 +48,7 @@ SALES_LINE_COLUMNS = (
 )
 
 SALES_EXTRACTS = RawTable(
-    "sales_extracts", (*SALES_LINE_COLUMNS, "extract_month"), file_column="extract_month"
+    "sales_extracts", (*SALES_LINE_COLUMNS, "extract_month"), extract_column="extract_month"
 )
 
 ENCOUNTERS = RawTable(

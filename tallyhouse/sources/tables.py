@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -54,14 +55,14 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return bool(self._version_files())
+        return self._has_version(1)
 
     def current(self) -> Version:
         """The latest version, or an empty version 0 if there is none."""
-        files = self._version_files()
-        if not files:
+        latest = self._latest_number()
+        if not latest:
             return Version()
-        stored = json.loads(self._versions.read_text(files[-1]))
+        stored = json.loads(self._versions.read_text(_version_file(latest)))
         return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -97,9 +98,9 @@ class Table:
 
     def append(
         self, rows: DataFrame, part_by: Column | None = None, note: Mapping[str, Any] | None = None
-    ) -> DataFrame:
-        """Add `rows`, creating the table if need be, and return the whole table."""
-        return self.append_prepared(self.prepare(rows, part_by), note)
+    ) -> None:
+        """Add `rows`, creating the table if need be."""
+        self.append_prepared(self.prepare(rows, part_by), note)
 
     def prepare(self, rows: DataFrame, part_by: Column | None = None) -> Version:
         """Write rows without showing them to readers."""
@@ -119,26 +120,27 @@ class Table:
 
     def replace_prepared(self, new: Version, note: Mapping[str, Any] | None = None) -> DataFrame:
         """Make rows written by `prepare` the whole table, and return them."""
-        return self._publish(replace(new, note=note or {}))
+        self._publish(replace(new, note=note or {}))
+        return self.rows_of(new)
 
-    def append_prepared(self, added: Version, note: Mapping[str, Any] | None = None) -> DataFrame:
-        """Add rows written by `prepare`, and return the whole table."""
+    def append_prepared(self, added: Version, note: Mapping[str, Any] | None = None) -> None:
+        """Add rows written by `prepare`."""
         current = self.current()
         stored, offered = current.schema.simpleString(), added.schema.simpleString()
         if current.number and stored != offered:
             raise ColumnMismatchError(f"Cannot append {offered} to {self.path}, which has {stored}")
         folders = {**current.folders, **added.folders}
-        return self._publish(replace(added, folders=folders, note=note or {}))
+        self._publish(replace(added, folders=folders, note=note or {}))
 
-    def start_empty(self, schema: StructType, note: Mapping[str, Any] | None = None) -> DataFrame:
+    def start_empty(self, schema: StructType, note: Mapping[str, Any] | None = None) -> None:
         """Make this an empty table with the given columns."""
-        return self._publish(Version(self.current().number + 1, schema, note=note or {}))
+        self._publish(Version(self.current().number + 1, schema, note=note or {}))
 
     def snapshot_of(self, source: Table) -> DataFrame:
         """Make this a copy of `source` as it is now. Files never change, so the two share them."""
         version, root = source.published(), Folder(self.spark, source.path).uri()
         folders = {_locate(root, folder): part for folder, part in version.folders.items()}
-        return self._publish(Version(self.current().number + 1, version.schema, folders))
+        return self.replace_prepared(Version(self.current().number + 1, version.schema, folders))
 
     def drop_part(self, part: str) -> DataFrame:
         """Take one part out of the table without rewriting the others; return what remains."""
@@ -146,27 +148,41 @@ class Table:
         if None in version.folders.values():
             raise ValueError(f"{self.path} is not stored in parts")
         kept = {folder: held for folder, held in version.folders.items() if held != part}
-        return self._publish(Version(version.number + 1, version.schema, kept))
+        return self.replace_prepared(Version(version.number + 1, version.schema, kept))
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the latest version does not use, for a retention job to remove."""
+        """The data folders that the latest version does not use.
+
+        A retention job may remove them once no writer, reader or snapshot needs them any more.
+        """
         in_use = {folder.removeprefix(_DATA).split("/")[0] for folder in self.current().folders}
         written = Folder(self.spark, self._locate(_DATA)).names()
         return [self._locate(_DATA + name) for name in written if name not in in_use]
 
-    def _publish(self, version: Version) -> DataFrame:
+    def _publish(self, version: Version) -> None:
         text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        if not self._versions.publish_text(f"{version.number:010d}.json", text):
+        if not self._versions.publish_text(_version_file(version.number), text):
             raise ConcurrentChangeError(f"{self.path} was changed by another writer")
-        return self.rows_of(version)
 
-    def _version_files(self) -> list[str]:
-        return [name for name in self._versions.names() if name.endswith(".json")]
+    def _has_version(self, number: int) -> bool:
+        return self._versions.holds(_version_file(number))
+
+    def _latest_number(self) -> int:
+        """Versions have no gaps, so a stream's many thousands can be searched instead of listed."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, lo=beyond // 2, key=lambda n: not self._has_version(n))
 
     def _locate(self, folder: str) -> str:
         return _locate(self.path, folder)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _locate(table_path: str, folder: str) -> str:
     """A table's own folders are named relative to it, those of another table in full."""
     return child_path(table_path, folder) if folder.startswith(_DATA) else folder

@@ -56,7 +56,8 @@ def maintain_alerts(
     def handle(batch: DataFrame) -> None:
         visits = clean_encounters(batch, patients, organizations, payers)
         arrived = history.prepare(_as_history(visits))
-        all_visits = history.append_prepared(arrived)
+        history.append_prepared(arrived)
+        all_visits = history.read()
         alerts.upsert(changed_alerts(all_visits, history.rows_of(arrived)))
         if len(history.current().folders) >= MAX_HISTORY_FOLDERS:
             by_time = all_visits.distinct().repartitionByRange("start_ts", "encounter_id")

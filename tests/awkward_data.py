@@ -43,9 +43,11 @@ ODD_ORDER_DATES = [
     "11/04/18 00:30",
 ]
 PRODUCTS = ["USB Cable", "Long Cable", "AA Batteries (8-pack)", "Monitor Stand", "Wide TV", "Lamp"]
-ODD_PRODUCTS = [*MISSING, "usb cable", "iPhone", "Laptop ", "Phone batteries", "x" * 1200 + " Dryer"]
+LONG_NAME = "x" * 1200 + " Dryer"
+ODD_PRODUCTS = [*MISSING, "usb cable", "iPhone", "Laptop ", "Phone batteries", LONG_NAME]
 ADDRESSES = ["1 Depot Rd, Aston, XX 1"] * 3 + ["2 A St, Brill, XX 2", "3 B St, Brill, YY 3"]
 ODD_ADDRESSES = [*MISSING, " nocomma ", "4 C St,,XX", "5 D St, aston", f"6,{NO_BREAK_SPACE}Aston"]
+ODD_COMPANIES = [*MISSING, "cafe ltd", "Cafe\N{COMBINING ACUTE ACCENT} Ltd", " "]
 SKILLS = ["SQL", "Charts", "Scripting", "Statistics", "Q++", "Naïve Models"]
 ODD_SKILLS = ["", " SQL ", "sql", "A,B", 'say "hi"', "back\\slash", "tab\t", "y" * 300, "end,"]
 SALARIES = ["Â£30k - Â£40k", "â‚¬40,000 - â‚¬55,000", "$40K - $55k", "€35k", "£30k-£41"]
@@ -173,7 +175,8 @@ def _files(pick):
     def line():
         good = ",".join(map(field, _visit(pick, N_VISITS - 15 + pick.randrange(30))))
         without_id = good[good.index(",") :]
-        return pick.mostly(good, ["", header.lower(), good + ",x", good[:30], '"' + good, without_id])
+        broken = [good + ",x", good[:30], '"' + good]
+        return pick.mostly(good, ["", header.lower(), *broken, without_id])
 
     def text():
         odd_headers = [BYTE_ORDER_MARK + header, "ï»¿" + header.upper(), header[::-1], " " + header]
@@ -194,7 +197,7 @@ def _postings(pick):
         day = datetime(2024, 1, 1) + timedelta(pick.randrange(366))
         return (
             pick.mostly("Online Data Analyst", [*MISSING, "ONLINE data analyst", "Risk Analyst "]),
-            pick.mostly("Café Ltd", [*MISSING, "cafe ltd", "Cafe\N{COMBINING ACUTE ACCENT} Ltd", " "]),
+            pick.mostly("Café Ltd", ODD_COMPANIES),
             pick.mostly(pick.choice(["Aston", "Brill"]), [*MISSING, " ASTON", "As ton"]),
             pick.mostly(pick.choice(["Senior", "Lead"]), [*MISSING, "senior"]),
             pick.mostly(pick.choice(SALARIES), ODD_SALARIES),

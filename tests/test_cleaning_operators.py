@@ -23,7 +23,8 @@ def last_column(rows):
 
 
 def test_headers_lose_byte_order_marks_and_are_renamed(spark):
-    rows = spark.sql("SELECT 1, 2, 3").toDF("ï»¿Id", "\N{ZERO WIDTH NO-BREAK SPACE}Other", "PAY NAME")
+    headers = ["ï»¿Id", "\N{ZERO WIDTH NO-BREAK SPACE}Other", "PAY NAME"]
+    rows = spark.sql("SELECT 1, 2, 3").toDF(*headers)
     renamed = normalize_headers(rows, {"id": "payer_id", "pay_name": "payer_name"})
     assert renamed.columns == ["payer_id", "Other", "payer_name"]
 
@@ -42,8 +43,9 @@ def test_reported_and_kept_rows_make_up_the_input(texts):
 
 
 def test_exclusions_keep_nulls(spark, texts):
-    assert last_column(cleaning.exclude_values(texts("a", "b", None), "value", ["a"])) == ["b", None]
-    assert last_column(cleaning.exclude_values(texts("a", None), "value", [])) == ["a", None]
+    labels = texts("a", "b", None)
+    assert last_column(cleaning.exclude_values(labels, "value", ["a"])) == ["b", None]
+    assert last_column(cleaning.exclude_values(labels, "value", [])) == ["a", "b", None]
     times = [datetime(2020, 1, 1), datetime(2019, 12, 31, 23, 59), datetime(2021, 1, 1), None]
     rows = frame(spark, [(time,) for time in times], "time timestamp_ntz")
     assert last_column(cleaning.exclude_year(rows, "time", 2020)) == times[1:]

@@ -66,10 +66,14 @@ def parse(spark, *texts):
 
 @pytest.mark.parametrize("mark", BYTE_ORDER_MARKS)
 def test_lines_are_numbered_and_read_or_rejected(spark, mark):
-    lines = [f"{mark}ID,name", '007," a,""b"""', "", "id,NAME", '"",', "1", "1,2,3", '1,a"b', "2,x\r"]
-    records, rejected = parse(spark, "\r\n".join(lines))
+    lines = [f"{mark}ID,name", '007," a,""b"""', "", "id,NAME", '"",', "1", "1,2,3", '1,a"b']
+    records, rejected = parse(spark, "\r\n".join([*lines, "2,x\r"]))
     assert records == [(0, 2, "007", ' a,"b"'), (0, 5, None, None), (0, 9, "2", "x\r")]
-    assert rejected == [(0, 6, "wrong_field_count"), (0, 7, "wrong_field_count"), (0, 8, "stray_quote")]
+    assert rejected == [
+        (0, 6, "wrong_field_count"),
+        (0, 7, "wrong_field_count"),
+        (0, 8, "stray_quote"),
+    ]
 
 
 def test_whole_files_are_rejected(spark):

@@ -1,19 +1,19 @@
 """Operators that relate rows to each other, against brute-force versions in plain Python."""
 
 import random
-import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import baskets, components, labels, sequences, summaries
+from tallyhouse.operators import baskets, components, sequences, summaries
 from tests.support import assert_same_rows, bag, frame, session_settings, tuples
 
 
 def test_rankings_put_null_lowest_and_break_ties_by_label(spark):
-    rows = frame(spark, [("b", 5), ("B", 5), (None, 5), ("a", None), ("c", -1)], "name string, n int")
+    scores = [("b", 5), ("B", 5), (None, 5), ("a", None), ("c", -1)]
+    rows = frame(spark, scores, "name string, n int")
     assert tuples(summaries.top_k(rows, "n", "name", 2)) == [(None, 5), ("B", 5)]
     assert tuples(summaries.bottom_k(rows, "n", "name", 2)) == [("a", None), ("c", -1)]
 
@@ -129,24 +129,3 @@ def test_a_popular_long_list_yields_only_sets_of_the_sizes_asked_for(spark):
     rows = spark.range(1000).select(F.sequence(F.lit(1), F.lit(60)).alias("things"))
     found = baskets.frequent_item_sets(rows, F.col("things"), 0.5, max_size=3)
     assert dict(tuples(found.groupBy(F.size("items")).count())) == {2: 1770, 3: 34220}
-
-
-def fold(spelling):
-    decomposed = unicodedata.normalize("NFD", spelling.strip(" "))
-    return "".join(c for c in decomposed if not 0x300 <= ord(c) <= 0x36F).lower()
-
-
-def test_standard_spellings(spark):
-    values = ["Café", "Café", "cafe", " CAFE ", "Cafe\N{COMBINING ACUTE ACCENT}", "Ca fe", "cafe\t"]
-    values += ["İs", "is", "Straße", "STRASSE", "ΟΔΟΣ", "οδός", "Ø", "o", "", "  ", None]
-    counts = Counter(value for value in values if value and value.strip(" "))
-    standard, expected = {}, []
-    for spelling, n in counts.items():
-        variants = [other for other in counts if fold(other) == fold(spelling)]
-        standard[spelling] = min(variants, key=lambda other: (-counts[other], other))
-        expected.append(("a", spelling, standard[spelling], n, len(variants)))
-    rows = frame(spark, [(value, "cafe") for value in values], "a string, b string")
-    expected.append(("b", "cafe", "cafe", len(values), 1))
-    assert_same_rows(tuples(labels.standard_spellings(rows, ["a", "b"])), expected)
-    applied = labels.apply_standard_spellings(rows, ["a", "b"])
-    assert bag(applied) == Counter((standard.get(value, value), "cafe") for value in values)

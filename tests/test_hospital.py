@@ -32,8 +32,9 @@ def test_joins_drop_unknown_keys_and_multiply_repeats(spark):
     )
     assert tuples(clean.select("encounter_id", "first_name")) == [("e1", "Ana")] * 2
 
-    performed = [{"patient": "p", "encounter": visit} for visit in ("e1", "e2", "e3", None)]
-    procedures = cleaning.clean_procedures(raw(schemas.PROCEDURES, *performed), patients, encounters)
+    visit_ids = ["e1", "e2", "e3", None]
+    performed = raw(schemas.PROCEDURES, *({"patient": "p", "encounter": x} for x in visit_ids))
+    procedures = cleaning.clean_procedures(performed, patients, encounters)
     assert sorted(row.encounter_id for row in procedures.collect()) == ["e1", "e1", "e2"]
     assert tuples(reports.covered_total(procedures)) == [(300,)]
 

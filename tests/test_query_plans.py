@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.hospital import queries as hospital
 from tallyhouse.hospital import readmissions
@@ -61,7 +60,9 @@ def test_the_input_is_scanned_once(spark, awkward_dir, query):
     assert len(executed(query(spark, awkward_dir), "FileSourceScanExec")) == 1
 
 
-@pytest.mark.parametrize(("query", "n_shuffles"), [(sales.clean_lines, 1), (jobs.clean_postings, 0)])
+@pytest.mark.parametrize(
+    ("query", "n_shuffles"), [(sales.clean_lines, 1), (jobs.clean_postings, 0)]
+)
 def test_cleaning_shuffles_only_to_merge(spark, awkward_dir, query, n_shuffles):
     assert len(executed(query(spark, awkward_dir), "ShuffleExchangeExec")) == n_shuffles
 
@@ -76,7 +77,12 @@ def test_only_the_columns_in_use_are_read(spark, awkward_dir, as_if_large):
 
 @pytest.mark.parametrize(
     "report",
-    [readmissions.readmissions_by_class, readmissions.admissions_over_time, readmissions.care_episodes],
+    [
+        readmissions.readmissions_by_class,
+        readmissions.readmissions_by_patient,
+        readmissions.admissions_over_time,
+        readmissions.care_episodes,
+    ],
 )
 def test_a_hot_patient_reaches_its_task_as_one_row_per_day(spark, report):
     visits = spark.range(50_000).selectExpr(
@@ -89,6 +95,6 @@ def test_a_hot_patient_reaches_its_task_as_one_row_per_day(spark, report):
     [by_patient] = [
         shuffle
         for shuffle in executed(report(visits), "ShuffleExchangeExec")
-        if re.match(r"hashpartitioning\(patient_id#\d+, \d", shuffle.outputPartitioning().toString())
+        if re.search(r"\(patient_id#\d+, \d", shuffle.outputPartitioning().toString())
     ]
     assert by_patient.metrics().apply("shuffleRecordsWritten").value() == 2 * 9

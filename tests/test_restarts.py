@@ -17,7 +17,14 @@ from tallyhouse.sources import schemas
 from tallyhouse.sources.keyed_tables import read_table
 from tallyhouse.sources.tables import Table
 from tests.awkward_data import rows_of
-from tests.support import assert_matches_sql, bag, stopped_before_publishing, tuples, write_raw
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    stopped_before_publishing,
+    tuples,
+    write_raw,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -81,11 +88,13 @@ def test_refresh_builds_only_what_is_unfinished_or_has_new_input(spark, inputs,
     with stopped_before_publishing("hospital_duplicate_audit"):
         refresh_domains(spark, inputs, output_dir)
     assert versions() == [1, 0, 1, 1]
-    assert_matches_sql(refresh_domains(spark, inputs, output_dir), inputs, plans_sql.REFRESH_SUMMARY)
+    summary = refresh_domains(spark, inputs, output_dir)
+    assert_matches_sql(summary, inputs, plans_sql.REFRESH_SUMMARY)
     assert versions() == [1, 1, 1, 1]
 
     write_raw(inputs, schemas.PAYERS, rows_of(schemas.PAYERS)[:1])
-    assert_matches_sql(refresh_domains(spark, inputs, output_dir), inputs, plans_sql.REFRESH_SUMMARY)
+    summary = refresh_domains(spark, inputs, output_dir)
+    assert_matches_sql(summary, inputs, plans_sql.REFRESH_SUMMARY)
     assert versions() == [1, 2, 1, 1]
     assert refresh_domains(spark, inputs, output_dir, ["jobs"], force=True).count() == 1
     assert versions() == [1, 2, 1, 2]
@@ -98,6 +107,19 @@ def test_refresh_checks_all_inputs_before_writing(spark, inputs, output_dir):
     assert not Path(output_dir).exists()
 
 
+@pytest.mark.parametrize("missing", [None, "product"])
+def test_every_extract_must_have_all_columns(spark, tmp_path, output_dir, missing):
+    for month, left_out in {"2019-01": None, "2019 02": missing, "2019-03": None}.items():
+        columns = tuple(name for name in schemas.SALES_LINE_COLUMNS if name != left_out)
+        path = tmp_path / "sales_extracts.parquet" / f"extract_month={month}" / "0.parquet"
+        write_rows(path, schemas.RawTable("extract", columns), [(month,)])
+    if missing:
+        with pytest.raises(ColumnMismatchError, match="2019 02"):
+            sales.store_merged(spark, tmp_path, output_dir)
+    else:
+        assert sales.store_merged(spark, tmp_path, output_dir).count() == 3
+
+
 def test_loading_resumes_with_the_first_unfinished_extract(spark, inputs, output_dir, stored):
     table = stored(f"sales/{sales.LOADED}")
     with stopped_before_publishing(sales.LOADED, version=4):

@@ -42,7 +42,8 @@ def test_lines_that_become_identical_both_stay(spark):
     ]
     clean = cleaning.clean_sales(frame(spark, extracts, SALES_EXTRACTS.schema))
     assert clean.dtypes == frame(spark, [], CLEAN_COLUMNS).dtypes
-    assert tuples(clean) == [(1, "Cable", 2, Decimal("1.5"), datetime(2019, 3, 7, 9, 5), "Rome")] * 2
+    line = (1, "Cable", 2, Decimal("1.5"), datetime(2019, 3, 7, 9, 5), "Rome")
+    assert tuples(clean) == [line, line]
 
 
 def test_evening_and_morning_include_their_last_hour(sales):
@@ -69,9 +70,8 @@ def test_shares_are_null_when_returns_cancel_the_sales(sales):
 
 
 def test_ties_between_months_and_earners(sales):
-    lines = sales(
-        *({"order_ts": datetime(2019, month, 1), "city": x} for month in (3, 4) for x in ("A", None))
-    )
+    days = [datetime(2019, 3, 1), datetime(2019, 4, 1)]
+    lines = sales(*({"order_ts": day, "city": city} for day in days for city in ("A", None)))
     assert tuples(reports.best_month(lines)) == [("April", 20)]
     assert sorted(tuples(insights.month_drivers(lines))) == [
         (extreme, *earner)

@@ -28,13 +28,21 @@ def test_replace_and_append(spark, table):
     table.replace(spark.range(3))
     before = table.read()
     assert ids(table.replace(spark.range(5, 7))) == [5, 6]
-    assert ids(table.append(spark.range(6, 8))) == [5, 6, 6, 7]
+    table.append(spark.range(6, 8))
+    assert ids(table.read()) == [5, 6, 6, 7]
     assert ids(before) == [0, 1, 2]
     assert len(table.superseded_folders()) == 1
 
 
+def test_the_latest_of_many_versions_is_found(spark, table):
+    for number in range(1, 40):
+        table.start_empty(spark.range(1).schema, note={"step": number})
+        assert (table.current().number, table.current().note) == (number, {"step": number})
+
+
 def test_append_refuses_other_columns(spark, table):
-    assert table.start_empty(spark.range(1).schema).count() == 0
+    table.start_empty(spark.range(1).schema)
+    assert ids(table.read()) == []
     with pytest.raises(ColumnMismatchError):
         table.append(spark.range(1).toDF("other"))
 
