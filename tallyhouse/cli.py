@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.hospital import queries as hospital_queries
 from tallyhouse.jobs import queries as jobs_queries
-from tallyhouse.plans import hospital, jobs, sales
-from tallyhouse.plans.refresh import DOMAINS, refresh_domains, register_views
+from tallyhouse.plans import hospital, jobs, sales, sales_loads
+from tallyhouse.plans.refresh import refresh_domains, register_views
 from tallyhouse.sales import queries as sales_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import child_path
 from tallyhouse.sources.keyed_tables import read_table
 from tallyhouse.sources.raw import read_all
 from tallyhouse.sources.schemas import ENCOUNTERS, JOB_POSTINGS, PROCEDURES, SALES_EXTRACTS
+from tallyhouse.sources.warehouse import DOMAINS
 from tallyhouse.streaming.arrivals import read_arrivals
 from tallyhouse.streaming.claim_check import maintain_claim_checks
 from tallyhouse.streaming.daily_revenue import maintain_daily_revenue
@@ -30,7 +31,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 PLANS = {
     "sales-reports": sales.run_reports,
     "sales-merge": sales.store_merged,
-    "sales-load": sales.load_incrementally,
+    "sales-load": sales_loads.load_incrementally,
     "sales-purge-year": sales.purge_year,
     "sales-duplicates": sales.audit_duplicates,
     "sales-reconcile": sales.reconcile_cleaning,

@@ -1,15 +1,18 @@
 """Tests and repairs of text. Throughout, trimming removes spaces (U+0020) and nothing else."""
 
+from __future__ import annotations
+
 import re
 import string
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 COMBINING_MARKS = r"[\u0300-\u036f]"
 
+# Spark has no function for Unicode normalization, but it ships ICU for its collations.
+UNICODE_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null or empty. Text made of spaces is not blank."""
@@ -58,12 +61,12 @@ def distinct_items(text: Column, separator: str) -> Column:
     return F.array_remove(F.array_distinct(items), "")
 
 
-@F.pandas_udf(StringType())
-def _decomposed(texts: pd.Series) -> pd.Series:
-    """Canonical Unicode decomposition, for which Spark has no built-in function."""
-    return texts.str.normalize("NFD")
+def decomposed(text: Column) -> Column:
+    """The canonical Unicode decomposition (NFD), in which accents are characters of their own."""
+    call = F.java_method(F.lit(UNICODE_NORMALIZER), F.lit("decompose"), text, F.lit(False))
+    return F.when(text.isNotNull(), call)
 
 
 def fold_label(text: Column) -> Column:
     """A form that all spellings share which differ only in case, accents or outer spaces."""
-    return F.lower(F.regexp_replace(_decomposed(F.trim(text)), COMBINING_MARKS, ""))
+    return F.lower(F.regexp_replace(decomposed(F.trim(text)), COMBINING_MARKS, ""))

@@ -1,7 +1,7 @@
-"""Hospital questions answered straight from the raw tables in a data folder, publishing nothing.
+"""The hospital questions, each as a function of a session and a folder. None publishes anything.
 
-Each call joins and cleans the tables anew. To answer many questions, store the clean tables once
-with `plans.hospital` and pass them to the functions in `reports` and `readmissions`.
+Given a folder of raw tables, a question joins and cleans them first. Given the output folder of a
+refresh, it starts from the stored clean tables instead. Audits and linkage need the raw tables.
 """
 
 from __future__ import annotations
@@ -11,16 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.hospital import audits, cleaning, linkage, readmissions, reports, risk
 from tallyhouse.sources.raw import read_all, read_raw
 from tallyhouse.sources.schemas import PATIENTS, PROCEDURE_INPUTS, PROCEDURES, VISIT_INPUTS
+from tallyhouse.sources.warehouse import CLEAN_ENCOUNTERS, CLEAN_PROCEDURES, HOSPITAL, Warehouse
 
 
 def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined and typed visits."""
-    return cleaning.clean_encounters(*read_all(spark, data_dir, VISIT_INPUTS))
+    return Warehouse(spark, data_dir, HOSPITAL).stored_or(
+        CLEAN_ENCOUNTERS,
+        lambda: cleaning.clean_encounters(*read_all(spark, data_dir, VISIT_INPUTS)),
+    )
 
 
 def clean_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined and typed procedures."""
-    return cleaning.clean_procedures(*read_all(spark, data_dir, PROCEDURE_INPUTS))
+    return Warehouse(spark, data_dir, HOSPITAL).stored_or(
+        CLEAN_PROCEDURES,
+        lambda: cleaning.clean_procedures(*read_all(spark, data_dir, PROCEDURE_INPUTS)),
+    )
 
 
 def missing_date_labels(spark: SparkSession, data_dir: str) -> DataFrame:

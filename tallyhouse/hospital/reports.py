@@ -60,25 +60,23 @@ def cost_coverage_trend(visits: DataFrame) -> DataFrame:
     claim, covered = F.col("total_claim_cost"), F.col("payer_coverage")
     has_both = claim.isNotNull() & covered.isNotNull()
     grain = F.lit(["year_payer", "year", "payer", "all"])[F.grouping_id()]
+    measures = ["n_visits", "total_claim", "total_covered"]
     yearly = visits.withColumn("visit_year", F.year("start_ts"))
     trend = (
         each_visit_once(yearly, "visit_year", "payer_name", "total_claim_cost", "payer_coverage")
-        .cube("visit_year", "payer_name")
+        .groupBy("visit_year", "payer_name")
         .agg(
-            grain.alias("grain"),
             F.count("*").alias("n_visits"),
             money_sum(F.when(has_both, claim)).alias("total_claim"),
             money_sum(F.when(has_both, covered)).alias("total_covered"),
         )
+        .cube("visit_year", "payer_name")
+        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in measures))
     )
     key = ["grain", "visit_year", "payer_name"]
-    return with_required_rows(trend, key, ["all"], ["n_visits"]).select(
-        *key,
-        "n_visits",
-        "total_claim",
-        "total_covered",
-        percent(F.col("total_covered"), F.col("total_claim")).alias("covered_pct"),
-    )
+    covered_pct = percent(F.col("total_covered"), F.col("total_claim")).alias("covered_pct")
+    complete = with_required_rows(trend, key, ["all"], ["n_visits"])
+    return complete.select(*key, *measures, covered_pct)
 
 
 def _is_covered() -> Column:

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +11,13 @@ from tallyhouse.hospital.cleaning import each_visit_once
 from tallyhouse.hospital.readmissions import READMISSION_DAYS, dated, visit_order
 from tallyhouse.hospital.reports import stay_hours
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.regression import fit_chance
 from tallyhouse.sources.scratch import materialize
 
 # The month between the two lets every training outcome become known before scoring starts.
 TRAIN_BEFORE = date(2021, 12, 1)
 SCORE_FROM = date(2022, 1, 1)
 
-# Pulls the weights toward 0. It is divided by the number of visits, so it matters only for few.
-PRIOR_STRENGTH = 30
-
 VISIT_CLASSES = ("ambulatory", "emergency", "inpatient", "outpatient", "urgentcare", "wellness")
 
 
@@ -38,47 +33,39 @@ def readmission_risk(
     days, and `readmitted` is whether it did. If training lacks either outcome, the risk is the
     training rate.
     """
-    features = _features(days)
-    examples = materialize(
-        _with_history(visits, days).select(
-            "encounter_id",
-            "patient_id",
-            "visit_day",
-            "readmitted",
-            *(F.coalesce(x.cast("double"), F.lit(0.0)).alias(name) for name, x in features.items()),
+    details = ("encounter_class", "birth_date", "start_ts", "stop_ts", "total_claim_cost")
+    distinct = materialize(dated(each_visit_once(visits, "patient_id", *details)))
+    patient_days = materialize(_patient_days(distinct))
+
+    def examples(in_period: Column) -> DataFrame:
+        joined = skew_join(
+            distinct.where(in_period), patient_days.where(in_period), ["patient_id", "visit_day"]
         )
-    )
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    training = examples.where(F.col("visit_day") < train_before).select(
-        "features", F.col("readmitted").cast("double").alias("label")
-    )
-    scored = examples.where(F.col("visit_day") >= score_from)
-
-    n_training, rate = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    risk = F.lit(rate)
-    if 0 < rate < 1:
-        regression = LogisticRegression(regParam=PRIOR_STRENGTH / n_training, tol=1e-4)
-        scored = regression.fit(training).transform(scored)
-        risk = vector_to_array(F.col("probability"))[1]
+        returns = (visit_order() < F.col("last_of_day")) | (F.col("days_to_next") <= days)
+        return joined.withColumn("readmitted", F.coalesce(returns, F.lit(False)))
+
+    training = examples(F.col("visit_day") < train_before)
+    risk = fit_chance(training, _features(days), F.col("readmitted"))
+    scored = examples(F.col("visit_day") >= score_from)
     return scored.select("encounter_id", "patient_id", "readmitted", risk.alias("risk"))
 
 
-def _with_history(visits: DataFrame, days: int) -> DataFrame:
-    """Each dated visit once, with its outcome and a summary of the patient's earlier days.
+def _patient_days(distinct_visits: DataFrame) -> DataFrame:
+    """One row per patient and day with a visit, with what came before and the gap to the next.
 
-    The windows run over one row per patient and day, so a hot patient does not fill a task.
+    The windows run over these rows, not over visits, so a hot patient does not fill a task.
     """
-    details = ("encounter_class", "birth_date", "start_ts", "stop_ts", "total_claim_cost")
-    distinct = materialize(dated(each_visit_once(visits, "patient_id", *details)))
     history = Window.partitionBy("patient_id").orderBy("day_number")
+    earlier_days = history.rowsBetween(Window.unboundedPreceding, -1)
     day = F.col("day_number")
 
     def visit_days_in_last(n_days: int) -> Column:
-        return F.count("*").over(history.rangeBetween(-n_days, -1))
+        # Two running counts cost one step per row, where a sliding one rereads its whole frame.
+        older_days = history.rangeBetween(Window.unboundedPreceding, -n_days - 1)
+        return F.count("*").over(earlier_days) - F.count("*").over(older_days)
 
-    earlier_days = history.rowsBetween(Window.unboundedPreceding, -1)
-    patient_days = (
-        distinct.groupBy("patient_id", "visit_day")
+    return (
+        distinct_visits.groupBy("patient_id", "visit_day")
         .agg(
             F.min(visit_order()).alias("first_of_day"),
             F.max(visit_order()).alias("last_of_day"),
@@ -96,34 +83,31 @@ def _with_history(visits: DataFrame, days: int) -> DataFrame:
             }
         )
     )
-    returns = (visit_order() < F.col("last_of_day")) | (F.col("days_to_next") <= days)
-    joined = skew_join(distinct, patient_days, ["patient_id", "visit_day"])
-    return joined.withColumn("readmitted", F.coalesce(returns, F.lit(False)))
 
 
 def _features(days: int) -> dict[str, Column]:
-    """What is known of a visit at discharge. None of it looks at later visits; null counts as 0."""
+    """What is known of a visit at discharge, in coarse steps. None of it looks at later visits."""
 
-    def log_size(amount: Column) -> Column:
-        return F.log1p(F.greatest(amount.cast("double"), F.lit(0.0)))
+    def magnitude(amount: Column) -> Column:
+        return F.rint(F.log1p(F.greatest(amount.cast("double"), F.lit(0.0))))
 
     visit_class = F.lower(F.trim("encounter_class"))
     years = F.datediff("visit_day", "birth_date") / 365.25
-    age = F.when(years.between(0, 120), years)
+    decades = F.when(years.between(0, 120), F.floor(years / 10))
     gap = F.when(visit_order() > F.col("first_of_day"), 0).otherwise(F.col("days_since_last"))
-    visits_per_year = F.col("earlier_visits") * 365 / (F.col("days_since_first") + 365)
+    visits_per_day = F.col("earlier_visits") / (F.col("days_since_first") + 365)
     return {
         **{f"is_{name}": visit_class == name for name in VISIT_CLASSES},
-        "age_unknown": age.isNull(),
-        "age": age,
-        "years_over_50": F.greatest(age - 50, F.lit(0)),
-        "stay": log_size(stay_hours()),
-        "claim": log_size(F.col("total_claim_cost")),
+        "age_unknown": decades.isNull(),
+        "age": decades,
+        "age_over_50": F.greatest(decades - 5, F.lit(0)),
+        "stay": magnitude(stay_hours()),
+        "claim": magnitude(F.col("total_claim_cost")),
         "is_first_visit": gap.isNull(),
         "is_readmission": gap <= days,
-        "gap": log_size(gap),
-        "recent_visit_days": log_size(F.col("days_in_quarter")),
-        "yearly_visit_days": log_size(F.col("days_in_year")),
-        "visit_rate": log_size(visits_per_year),
-        "chance_at_visit_rate": 1 - F.exp(-visits_per_year * days / 365),
+        "gap": magnitude(gap),
+        "recent_visit_days": magnitude(F.col("days_in_quarter")),
+        "yearly_visit_days": magnitude(F.col("days_in_year")),
+        "visit_rate": magnitude(visits_per_day * 365),
+        "chance_at_visit_rate": F.rint(10 * (1 - F.exp(-visits_per_day * days))),
     }

@@ -11,6 +11,7 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -79,9 +80,10 @@ def applicant_prediction(jobs: DataFrame, predict_from: date = PREDICT_FROM) ->
 def applicant_factors(jobs: DataFrame) -> DataFrame:
     """By what factor each common trait multiplies the applications, other things being equal."""
     model = fit_applicant_model(jobs)
-    factors = list(model.factors().items()) if model else []
-    ranked = jobs.sparkSession.createDataFrame(factors, "trait string, factor double")
-    return ranked.orderBy(F.desc("factor"), "trait")
+    factors = model.factors() if model else {}
+    schema = pa.schema({"trait": pa.string(), "factor": pa.float64()})
+    table = pa.table([list(factors), list(factors.values())], schema=schema)
+    return jobs.sparkSession.createDataFrame(table).orderBy(F.desc("factor"), "trait")
 
 
 def _traits() -> Column:

@@ -1,6 +1,7 @@
-"""Job-market questions answered straight from the raw postings in a data folder.
+"""The job-market questions, each as a function of a session and a folder. None publishes anything.
 
-Nothing is published. Cleaning postings needs no shuffle, so it merges into each question's scan.
+Given a folder of raw tables, a question cleans the postings as it scans them. Given the output
+folder of a refresh, it starts from the stored clean table. Audits and previews need the raw table.
 """
 
 from __future__ import annotations
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import cleaning, insights, prediction, reports
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.schemas import JOB_POSTINGS
+from tallyhouse.sources.warehouse import CLEAN_POSTINGS, JOBS, Warehouse
 
 
 def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired and typed postings."""
-    return cleaning.clean_jobs(read_raw(spark, data_dir, JOB_POSTINGS))
+    return Warehouse(spark, data_dir, JOBS).stored_or(
+        CLEAN_POSTINGS, lambda: cleaning.clean_jobs(read_raw(spark, data_dir, JOB_POSTINGS))
+    )
 
 
 def salary_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:

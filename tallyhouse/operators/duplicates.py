@@ -1,4 +1,8 @@
-"""Merging extracts and finding copies. Rows compare exactly, and nulls equal each other."""
+"""Merging extracts and finding copies. Rows compare exactly, and nulls equal each other.
+
+Rows are packed into one struct before they are compared. That makes their nulls comparable in a
+join, and Spark groups a struct faster than several text columns when nearly every key is new.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import require_columns
@@ -24,18 +28,19 @@ def merge_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
         require_columns(extract, extracts[0].schema, f"Extract {number}")
         for number, extract in enumerate(extracts, start=1)
     ]
-    return reduce(DataFrame.union, aligned).distinct()
+    stacked = reduce(DataFrame.union, aligned)
+    return stacked.select(_packed(stacked.columns)).distinct().select("row.*")
 
 
-def unseen_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """One copy of every row that `known` lacks.
+def unseen_rows(rows: DataFrame, known: DataFrame, arrival: str) -> DataFrame:
+    """One copy of every row that `known` lacks, with the earliest `arrival` among its copies.
 
-    Copies are removed before the join, where `subtract` would send them all to one task. Packing a
-    row into one value makes its nulls comparable, and lets both steps share a shuffle.
+    `known` has every column but `arrival`. Copies are removed before the join, where `subtract`
+    would send them all to one task, and the two steps share one shuffle.
     """
-    whole_row = F.struct(*rows.columns).alias("row")
-    offered = rows.select(whole_row).distinct()
-    return offered.join(known.select(whole_row), "row", "left_anti").select("row.*")
+    whole_row = _packed(known.columns)
+    offered = rows.groupBy(whole_row).agg(F.min(arrival).alias(arrival))
+    return offered.join(known.select(whole_row), "row", "left_anti").select("row.*", arrival)
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:
@@ -77,12 +82,17 @@ def possible_copies(rows: DataFrame) -> DataFrame:
     return rows.join(suspects, row_hash == suspects["row_hash"], "left_semi")
 
 
+def count_copies(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each combination of `columns` (by default all there are) once, with `n_copies`."""
+    counted = rows.groupBy(_packed(columns or rows.columns)).agg(F.count("*").alias("n_copies"))
+    return counted.select("row.*", "n_copies")
+
+
 def repeated_rows(
     rows: DataFrame, columns: Sequence[str] | None = None, allowed: int = 1
 ) -> DataFrame:
     """Each combination of `columns` that occurs more than `allowed` times, with `n_copies`."""
-    counted = rows.groupBy(*(columns or rows.columns)).agg(F.count("*").alias("n_copies"))
-    return counted.where(F.col("n_copies") > allowed)
+    return count_copies(rows, columns).where(F.col("n_copies") > allowed)
 
 
 def number_surplus(
@@ -102,3 +112,7 @@ def number_surplus(
     )
     numbers = F.sequence(first, F.least(first + (block_size - 1), n_copies))
     return blocks.select(*columns, F.explode(numbers).alias("copy_number"))
+
+
+def _packed(columns: Sequence[str]) -> Column:
+    return F.struct(*columns).alias("row")

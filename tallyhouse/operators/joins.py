@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as hot above this many rows. The session setting overrides the default.
+from tallyhouse.operators.summaries import overall
+
+# A key is hot if it has more than this many rows and would fill half a task. The session setting
+# overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
+DEFAULT_HOT_KEY_ROWS = 10_000
+
+# The smallest hot key is expected to show up this often in the sample that looks for it.
+SAMPLED_ROWS_PER_HOT_KEY = 50
 
-# A key at that threshold is expected to show up this often in the sample that looks for it.
-SAMPLED_ROWS_PER_HOT_KEY = 100
+# The pieces of a hot key are hashed to tasks, so they must be small to fill the tasks evenly.
+PIECES_PER_TASK = 8
 
 # Only the hottest keys are salted. Any other holds under a thousandth of the rows, and is joined
 # as usual.
 MAX_SALTED_KEYS = 1_000
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of the keys to spread, and the number of tasks to spread each one over."""
-
-    hashes: tuple[int, ...] = ()
-    n_salts: int = 1
-
-
 def skew_join(
     rows: DataFrame,
     other: DataFrame,
@@ -54,12 +50,12 @@ def skew_join(
         return rows.join(other, keys, how)
 
     hot_in_rows = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    hot_in_other = find_hot_keys(other, keys) if other_repeats else HotKeys()
+    hot_in_other = find_hot_keys(other, keys) if other_repeats else {}
     salts = []
-    if hot_in_rows.hashes:
+    if hot_in_rows:
         salts.append("salt_of_rows")
         rows, other = _salt(rows, other, keys, hot_in_rows, salts[-1])
-    if hot_in_other.hashes:
+    if hot_in_other:
         salts.append("salt_of_other")
         other, rows = _salt(other, rows, keys, hot_in_other, salts[-1])
     return rows.join(other, keys + salts, how).drop(*salts)
@@ -71,36 +67,41 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate the hot keys from a sample. It steers the partitioning and never the result."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key, and the number of pieces to cut its rows into.
+
+    The figures come from a sample, which steers the partitioning and never the result. A key gets
+    pieces in proportion to its rows, so their total depends on the number of tasks alone.
+    """
     settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    min_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     sampled = rows.select(*keys).sample(fraction, seed=0)
-    counts = sampled.groupBy(_key_hash(keys).alias("key_hash")).agg(
-        (F.count("*") / fraction).alias("n_rows")
+    counts = sampled.groupBy(_key_hash(keys).alias("key_hash")).count()
+    tasks_filled = F.try_divide(F.col("count") * n_tasks, overall(counts, F.sum("count")))
+    hot = (
+        counts.where(F.col("count") > min_rows * fraction)
+        .select("key_hash", F.ceil(tasks_filled * PIECES_PER_TASK).alias("n_pieces"))
+        .where(F.col("n_pieces") > PIECES_PER_TASK / 2)
     )
-    hot = counts.where(F.col("n_rows") > hot_rows).orderBy(F.desc("n_rows")).take(MAX_SALTED_KEYS)
-    if not hot:
-        return HotKeys()
-    # Salted keys are hashed to tasks, so it takes a few salts per task to fill them evenly.
-    useful_salts = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-    n_salts = min(math.ceil(hot[0].n_rows / hot_rows), useful_salts)
-    return HotKeys(tuple(key.key_hash for key in hot), n_salts)
+    return dict(hot.orderBy(F.desc("n_pieces")).take(MAX_SALTED_KEYS))
 
 
 def _salt(
-    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Mapping[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot row of `spread` one salt, and its partners in `copied` every salt.
 
     The salt is the row's input partition. That separates identical rows, which a hash would not,
     and unlike a random number it comes out the same when a lost task is run again.
     """
-    is_hot = _key_hash(keys).isin(*hot.hashes)
-    one_salt = F.when(is_hot, F.spark_partition_id() % hot.n_salts).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, hot.n_salts - 1).otherwise(0))
-    return spread.withColumn(name, one_salt), copied.withColumn(name, F.explode(all_salts))
+    key_hash = _key_hash(keys)
+    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    n_salts = F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)
+    one_salt = F.spark_partition_id() % n_salts
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return spread.withColumn(name, one_salt), copied.withColumn(name, every_salt)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -14,11 +14,7 @@ from tallyhouse.plans import steps
 from tallyhouse.sources.csv_text import rejected_lines
 from tallyhouse.sources.keyed_tables import KeyedTable
 from tallyhouse.sources.schemas import ENCOUNTER_FILES, ENCOUNTERS, PROCEDURE_INPUTS, VISIT_INPUTS
-from tallyhouse.sources.warehouse import Warehouse
-
-DOMAIN = "hospital"
-CLEAN_ENCOUNTERS = "hospital_clean_encounters"
-CLEAN_PROCEDURES = "hospital_clean_procedures"
+from tallyhouse.sources.warehouse import CLEAN_ENCOUNTERS, CLEAN_PROCEDURES, HOSPITAL, Warehouse
 
 VISIT_AUDITS = {"hospital_duplicate_audit": audits.joined_duplicates}
 VISIT_REPORTS = {
@@ -47,7 +43,7 @@ def store_clean_encounters(
 ) -> DataFrame:
     """Join, stage, audit and clean the visits; return the stored table, published with `note`."""
     raw = steps.read_checked(spark, data_dir, VISIT_INPUTS)
-    warehouse = Warehouse(spark, output_dir, DOMAIN)
+    warehouse = Warehouse(spark, output_dir, HOSPITAL)
     staged = steps.stage_snapshot(warehouse, "encounters_joined", cleaning.encounter_facts(*raw))
     return steps.publish_audited(
         warehouse, CLEAN_ENCOUNTERS, staged, cleaning.type_encounters, VISIT_AUDITS, note=note
@@ -62,14 +58,14 @@ def store_clean_procedures(
 ) -> DataFrame:
     """Join, stage and clean the procedures; return the stored table, published with `note`."""
     raw = steps.read_checked(spark, data_dir, PROCEDURE_INPUTS)
-    warehouse = Warehouse(spark, output_dir, DOMAIN)
+    warehouse = Warehouse(spark, output_dir, HOSPITAL)
     staged = steps.stage_snapshot(warehouse, "procedures_joined", cleaning.procedure_facts(*raw))
     return warehouse.table(CLEAN_PROCEDURES).replace(cleaning.type_procedures(staged), note=note)
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both clean tables, their six reports and a summary per class; return the summary."""
-    warehouse = Warehouse(spark, output_dir, DOMAIN)
+    warehouse = Warehouse(spark, output_dir, HOSPITAL)
     builds = (store_clean_encounters, store_clean_procedures)
     visits, procedures = steps.run_together(
         spark, [partial(build, spark, data_dir, warehouse.output_dir) for build in builds]
@@ -92,7 +88,7 @@ def ingest_deliveries(
 ) -> DataFrame:
     """Load the delivered CSV files that are new; return every visit delivered so far, as text."""
     [files] = steps.read_checked(spark, data_dir, [ENCOUNTER_FILES])
-    visits = load_files(Warehouse(spark, output_dir, DOMAIN), files)
+    visits = load_files(Warehouse(spark, output_dir, HOSPITAL), files)
     return visits.select("file_id", "line_number", *deliveries.VISIT_FIELDS)
 
 
@@ -129,7 +125,7 @@ def upsert_encounters(
     applied and are stored apart.
     """
     encounters, files = steps.read_checked(spark, data_dir, [ENCOUNTERS, ENCOUNTER_FILES])
-    warehouse = Warehouse(spark, output_dir, DOMAIN)
+    warehouse = Warehouse(spark, output_dir, HOSPITAL)
     current = KeyedTable(warehouse.table("encounters_current"), ["encounter_id"])
 
     def start_from_export() -> None:

@@ -13,11 +13,9 @@ from tallyhouse.errors import UnreadableValueError
 from tallyhouse.jobs import cleaning, reports
 from tallyhouse.plans import steps
 from tallyhouse.sources.schemas import JOB_POSTINGS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import CLEAN_POSTINGS, JOBS, Warehouse
 
-DOMAIN = "jobs"
 STAGED = "jobs_staged"
-CLEAN = "jobs_clean"
 DATED = "jobs_dated"
 UNREADABLE_DATES = "jobs_unreadable_dates"
 
@@ -62,15 +60,15 @@ def store_clean(
     [postings] = steps.read_checked(spark, data_dir, [JOB_POSTINGS])
     if strict_dates and (offender := cleaning.unreadable_dates(postings).first()):
         raise UnreadableValueError(f"Unreadable posting date: {offender.date_posted!r}")
-    warehouse = Warehouse(spark, output_dir, DOMAIN)
+    warehouse = Warehouse(spark, output_dir, JOBS)
     staged = warehouse.table(STAGED).replace(postings)
     clean = partial(cleaning.clean_jobs, strict_dates=strict_dates)
-    return steps.publish_audited(warehouse, CLEAN, staged, clean, AUDITS, note=note)
+    return steps.publish_audited(warehouse, CLEAN_POSTINGS, staged, clean, AUDITS, note=note)
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean table and its eleven reports; return each report's rows and totals."""
-    warehouse = Warehouse(spark, output_dir, DOMAIN)
+    warehouse = Warehouse(spark, output_dir, JOBS)
     jobs = store_clean(spark, data_dir, warehouse.output_dir)
     return steps.control_totals(steps.store_reports(warehouse, (jobs, REPORTS)), CONTROL_TOTALS)
 
@@ -80,7 +78,7 @@ def check_posted_dates(
 ) -> DataFrame:
     """Return the unreadable posting dates; only if there are none, publish a date-typed table."""
     [postings] = steps.read_checked(spark, data_dir, [JOB_POSTINGS])
-    warehouse = Warehouse(spark, output_dir, DOMAIN)
+    warehouse = Warehouse(spark, output_dir, JOBS)
     staged = warehouse.table(STAGED).replace(postings)
     offenders = warehouse.table(UNREADABLE_DATES).replace(cleaning.unreadable_dates(staged))
     if offenders.isEmpty():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -10,10 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import hospital, jobs, sales, steps
-from tallyhouse.sources import schemas
 from tallyhouse.sources.raw import fingerprint, read_raw
+from tallyhouse.sources.schemas import (
+    JOB_POSTINGS,
+    PROCEDURE_INPUTS,
+    SALES_EXTRACTS,
+    VISIT_INPUTS,
+    RawTable,
+)
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import (
+    CLEAN_ENCOUNTERS,
+    CLEAN_POSTINGS,
+    CLEAN_PROCEDURES,
+    CLEAN_SALES,
+    DOMAINS,
+    HOSPITAL,
+    JOBS,
+    SALES,
+    Warehouse,
+)
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -22,30 +41,21 @@ class CleanTable:
 
     domain: str
     name: str
-    inputs: Sequence[schemas.RawTable]
+    inputs: Sequence[RawTable]
     build: Callable[..., DataFrame]
     time_column: str
 
 
 CLEAN_TABLES = (
-    CleanTable(sales.DOMAIN, sales.CLEAN, [schemas.SALES_EXTRACTS], sales.store_clean, "order_ts"),
+    CleanTable(SALES, CLEAN_SALES, [SALES_EXTRACTS], sales.store_clean, "order_ts"),
     CleanTable(
-        hospital.DOMAIN,
-        hospital.CLEAN_ENCOUNTERS,
-        schemas.VISIT_INPUTS,
-        hospital.store_clean_encounters,
-        "start_ts",
+        HOSPITAL, CLEAN_ENCOUNTERS, VISIT_INPUTS, hospital.store_clean_encounters, "start_ts"
     ),
     CleanTable(
-        hospital.DOMAIN,
-        hospital.CLEAN_PROCEDURES,
-        schemas.PROCEDURE_INPUTS,
-        hospital.store_clean_procedures,
-        "start_ts",
+        HOSPITAL, CLEAN_PROCEDURES, PROCEDURE_INPUTS, hospital.store_clean_procedures, "start_ts"
     ),
-    CleanTable(jobs.DOMAIN, jobs.CLEAN, [schemas.JOB_POSTINGS], jobs.store_clean, "date_posted"),
+    CleanTable(JOBS, CLEAN_POSTINGS, [JOB_POSTINGS], jobs.store_clean, "date_posted"),
 )
-DOMAINS = (sales.DOMAIN, hospital.DOMAIN, jobs.DOMAIN)
 
 
 def refresh_domains(
@@ -90,6 +100,8 @@ def _refresh(
     if force or table.current().note.get("inputs") != inputs:
         raw_rows = read_raw(spark, data_dir, clean.inputs[0]).count()
         clean.build(spark, data_dir, output_dir, note={"inputs": inputs, "raw_rows": raw_rows})
+    else:
+        log.info("%s is up to date", clean.name)
     day = F.col(clean.time_column).cast("date")
     return table.read().agg(
         F.lit(clean.name).alias("table_name"),

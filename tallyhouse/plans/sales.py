@@ -5,26 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.duplicates import duplicate_audit, unseen_rows
+from tallyhouse.operators.duplicates import duplicate_audit
 from tallyhouse.plans import steps
 from tallyhouse.sales import cleaning, reports
 from tallyhouse.sales.cleaning import in_scope
 from tallyhouse.sources.schemas import SALES_EXTRACTS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
-from tallyhouse.sources.warehouse import Warehouse
-
-DOMAIN = "sales"
-MERGED = "sales_merged"
-LOADED = "sales_loaded"
-CLEAN = "sales_clean"
-
-LOAD_LOG_SCHEMA = (
-    "extract_month string, n_read bigint, n_inserted bigint, n_skipped bigint, n_stored bigint"
-)
+from tallyhouse.sources.warehouse import CLEAN_SALES, MERGED_SALES, SALES, Warehouse
 
 AUDITS = {
     "sales_staged_duplicates": cleaning.remaining_copies,
@@ -76,15 +67,15 @@ def store_clean(
     clean table is published with the given `note`. The clean table has one part per year.
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
-    staged = steps.stage_snapshot(warehouse, MERGED, cleaning.merge_lines(extracts))
+    staged = steps.stage_snapshot(warehouse, MERGED_SALES, cleaning.merge_lines(extracts))
     return steps.publish_audited(
-        warehouse, CLEAN, staged, cleaning.clean_merged, AUDITS, F.year("order_ts"), note
+        warehouse, CLEAN_SALES, staged, cleaning.clean_merged, AUDITS, F.year("order_ts"), note
     )
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean table and its 25 reports; return each report's rows and revenue total."""
-    warehouse = Warehouse(spark, output_dir, DOMAIN)
+    warehouse = Warehouse(spark, output_dir, SALES)
     sales = store_clean(spark, data_dir, warehouse.output_dir)
     stored = steps.store_reports(warehouse, (sales, REPORTS), (in_scope(sales), IN_SCOPE_REPORTS))
     return steps.control_totals(stored, {"revenue_total": ["revenue"]})
@@ -93,52 +84,13 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def store_merged(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one copy of every raw line, and return a working copy that has files of its own."""
     extracts, warehouse = _open(spark, data_dir, output_dir)
-    merged = warehouse.table(MERGED).replace(cleaning.merge_lines(extracts))
-    staged = warehouse.table(f"{MERGED}_staged")
+    merged = warehouse.table(MERGED_SALES).replace(cleaning.merge_lines(extracts))
+    staged = warehouse.table(f"{MERGED_SALES}_staged")
     staged.start_empty(merged.schema)
     staged.append(merged)
     return staged.read()
 
 
-def load_incrementally(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Add the extracts not loaded yet to a stored table of distinct lines; return its load log."""
-    extracts, warehouse = _open(spark, data_dir, output_dir)
-    return load_extracts(warehouse.table(LOADED), extracts)
-
-
-def load_extracts(table: Table, extracts: DataFrame) -> DataFrame:
-    """Load each extract that the table's log lacks, in order of `extract_month`; return the log.
-
-    A load's rows and its log entry are published together, so a stopped load leaves no trace.
-    Copies have the same order date, so the table is kept in parts by order month, and a load is
-    compared only with the months that its extract touches.
-    """
-    if not table.exists():
-        table.start_empty(cleaning.raw_lines(extracts).schema)
-    pending = (
-        extracts.groupBy("extract_month")
-        .agg(F.count("*").alias("n_read"), F.collect_set(_order_month()).alias("order_months"))
-        .join(_load_log(table), "extract_month", "left_anti")
-    )
-    n_stored = table.current().note.get("n_stored", 0)
-    for extract_month, n_read, order_months in sorted(pending.collect()):
-        lines = cleaning.raw_lines(extracts.where(F.col("extract_month") == extract_month))
-        added = table.prepare(unseen_rows(lines, table.read(order_months)), _order_month())
-        n_inserted = table.rows_of(added).count()
-        n_stored += n_inserted
-        entry = {
-            "extract_month": extract_month,
-            "n_read": n_read,
-            "n_inserted": n_inserted,
-            "n_skipped": n_read - n_inserted,
-            "n_stored": n_stored,
-        }
-        table.append_prepared(added, entry)
-    return _load_log(table)
-
-
 def purge_year(
     spark: SparkSession,
     data_dir: str,
@@ -163,12 +115,8 @@ def audit_duplicates(
     The stored merged table is checked if there is one. No table is changed.
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
-    merged = warehouse.table(MERGED)
-    if merged.exists():
-        n_surplus = cleaning.remaining_copies(merged.read()).count()
-    else:
-        n_surplus = duplicate_audit(cleaning.merge_lines(extracts)).count()
-    if n_surplus:
+    merged = warehouse.stored_or(MERGED_SALES, lambda: cleaning.merge_lines(extracts))
+    if n_surplus := cleaning.remaining_copies(merged).count():
         raise ValueError(f"The merged sales table holds {n_surplus} surplus copies")
     return duplicate_audit(cleaning.raw_lines(extracts))
 
@@ -187,14 +135,4 @@ def _open(
     spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> tuple[DataFrame, Warehouse]:
     [extracts] = steps.read_checked(spark, data_dir, [SALES_EXTRACTS])
-    return extracts, Warehouse(spark, output_dir, DOMAIN)
-
-
-def _order_month() -> Column:
-    """'01' to '12' from the start of the raw order date, or 'other'."""
-    month = F.substring("order_date", 1, 2)
-    return F.when(month.isin([f"{n:02d}" for n in range(1, 13)]), month).otherwise("other")
-
-
-def _load_log(table: Table) -> DataFrame:
-    return table.notes(LOAD_LOG_SCHEMA).where(F.col("extract_month").isNotNull())
+    return extracts, Warehouse(spark, output_dir, SALES)

@@ -15,7 +15,12 @@ from tallyhouse.functions import parsing
 from tallyhouse.functions.text import matches
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import CategoryRule
-from tallyhouse.operators.duplicates import duplicate_audit, merge_extracts, possible_copies
+from tallyhouse.operators.duplicates import (
+    count_copies,
+    duplicate_audit,
+    merge_extracts,
+    possible_copies,
+)
 from tallyhouse.operators.summaries import with_required_rows
 from tallyhouse.sources.schemas import SALES_LINE_COLUMNS
 
@@ -115,9 +120,10 @@ def line_outcomes(extracts: DataFrame, excluded_times: Sequence[str] = EXCLUDED_
     Each different dropped line has a row per outcome. The kept lines, which are most of the input,
     are only counted: their fields are null, so that they collapse before the second shuffle.
     """
-    copies = raw_lines(extracts).groupBy(*SALES_LINE_COLUMNS).count()
+    copies = count_copies(extracts, SALES_LINE_COLUMNS)
     first_copy = F.struct(_outcome(excluded_times).alias("outcome"), F.lit(1).alias("n_rows"))
-    surplus = F.struct(F.lit("duplicate").alias("outcome"), (F.col("count") - 1).alias("n_rows"))
+    n_surplus = F.col("n_copies") - 1
+    surplus = F.struct(F.lit("duplicate").alias("outcome"), n_surplus.alias("n_rows"))
     outcomes = copies.select(*SALES_LINE_COLUMNS, F.inline(F.array(first_copy, surplus)))
     is_dropped = F.col("outcome").isin(*DROPPED_OUTCOMES)
     return (

@@ -65,21 +65,27 @@ def city_profile(sales: DataFrame) -> DataFrame:
 
 def price_quantity_stats(sales: DataFrame) -> DataFrame:
     """Mean quantity, price spread and their correlation, per category and (`is_total`) overall."""
-    price, quantity = F.col("price_each"), F.col("quantity")
+    has_both = F.col("price_each").isNotNull() & F.col("quantity").isNotNull()
+    pairs = sales.select(
+        "product",
+        F.when(has_both, F.col("price_each").cast("double")).alias("price"),
+        F.when(has_both, F.col("quantity")).alias("quantity"),
+    )
+    price, quantity = F.col("price"), F.col("quantity")
     # Rounding can leave a constant column with a tiny variance, so constancy is tested exactly.
     price_varies, quantity_varies = F.min(price) < F.max(price), F.min(quantity) < F.max(quantity)
-    spread = F.when(price_varies, F.stddev_samp(price)).when(F.count("*") > 1, 0.0)
+    spread = F.when(price_varies, F.stddev_samp(price)).when(F.count(price) > 1, 0.0)
     correlation = ratio(F.covar_samp(price, quantity), spread * F.stddev_samp(quantity))
     stats = (
-        sales.where(price.isNotNull() & quantity.isNotNull())
-        .rollup("product")
+        pairs.rollup("product")
         .agg(
             (F.grouping("product") == 1).alias("is_total"),
-            F.count("*").alias("n_lines"),
+            F.count(price).alias("n_lines"),
             exact_mean(quantity).alias("avg_quantity"),
             spread.alias("price_stddev"),
             F.when(quantity_varies, correlation).alias("price_quantity_corr"),
         )
+        .where(F.col("n_lines") > 0)
     )
     return with_required_rows(stats, ["is_total", "product"], [True], ["n_lines"]).select(
         "is_total", "product", "n_lines", "avg_quantity", "price_stddev", "price_quantity_corr"
@@ -112,12 +118,14 @@ def underperforming_products(sales: DataFrame) -> DataFrame:
 
 def month_drivers(sales: DataFrame) -> DataFrame:
     """The best and the worst month, each with the category and the city that earned most in it."""
-    value = F.when(F.col("month").isNotNull(), F.col("value"))
+    month = F.month("order_ts").alias("month")
+    dated_revenue = F.when(F.col("month").isNotNull(), F.col("revenue"))
     earners = (
-        sales.withColumns({"month": F.month("order_ts"), "value": line_value()})
-        .unpivot(["month", "value"], ["product", "city"], "driver_kind", "driver")
+        sales.groupBy(month, "product", "city")
+        .agg(revenue())
+        .unpivot(["month", "revenue"], ["product", "city"], "driver_kind", "driver")
         .groupBy("month", "driver_kind", "driver")
-        .agg(money_sum(value).alias("driver_revenue"))
+        .agg(money_sum(dated_revenue).alias("driver_revenue"))
         .where(F.col("driver_revenue").isNotNull())
     )
     top_earner = F.min_by(

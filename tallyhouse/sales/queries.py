@@ -1,7 +1,7 @@
-"""Sales questions answered straight from the raw extracts in a data folder, publishing nothing.
+"""The sales questions, each as a function of a session and a folder. None publishes anything.
 
-Each call merges and cleans the extracts anew. To answer many questions, store the clean table once
-with `plans.sales.store_clean` and pass it to the functions in `reports` and `insights`.
+Given a folder of raw tables, a question merges and cleans the extracts first. Given the output
+folder of a refresh, it starts from the stored tables instead, which saves a shuffle of every line.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sales import cleaning, customers, forecast, insights, reports
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.schemas import SALES_EXTRACTS
+from tallyhouse.sources.warehouse import CLEAN_SALES, MERGED_SALES, SALES, Warehouse
 
 
 def merged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of each raw line."""
-    return cleaning.merge_lines(read_raw(spark, data_dir, SALES_EXTRACTS))
+    return Warehouse(spark, data_dir, SALES).stored_or(
+        MERGED_SALES, lambda: cleaning.merge_lines(read_raw(spark, data_dir, SALES_EXTRACTS))
+    )
 
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +28,9 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of all years."""
-    return cleaning.classify_lines(typed_lines(spark, data_dir))
+    return Warehouse(spark, data_dir, SALES).stored_or(
+        CLEAN_SALES, lambda: cleaning.classify_lines(typed_lines(spark, data_dir))
+    )
 
 
 def in_scope_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,16 @@ class Folder:
             stream.close()
         return not self._files.exists(target) and self._files.rename(draft, target)
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Create a uniquely named folder inside this one, removed when the application ends."""
-        child = self._hadoop_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, child_path(parent, f"tallyhouse-{uuid.uuid4().hex}"))
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder, child_path
+from tallyhouse.sources.folders import TemporaryFolder, child_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in spark.checkpoint.dir. Only a local session may do without one."""
@@ -25,8 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder in the shared folder. It lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary_child("tallyhouse")
+    """A new empty folder in the shared folder.
+
+    It lasts as long as the application or, if made inside `scratch_scope`, as long as that block.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.uri()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block when the block ends.
+
+    A stream would otherwise pile up the intermediate results of all its batches. No DataFrame that
+    was materialized inside may be used afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

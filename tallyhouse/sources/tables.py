@@ -13,6 +13,7 @@ Nothing is ever overwritten or deleted. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
@@ -29,6 +30,8 @@ from tallyhouse.sources.folders import Folder, child_path
 _DATA = "data/"
 _PART = "table_part"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -118,6 +121,21 @@ class Table:
         }
         return Version(number, rows.schema, parts)
 
+    def prepare_series(self, rows: DataFrame, position: str, length: int) -> list[Version]:
+        """Write the rows of several appends in one job. They must then be added in this order.
+
+        The column `position` says to which append a row belongs, counting from 0. It is not stored.
+        """
+        first_number, schema = self.current().number + 1, rows.drop(position).schema
+        folder = _DATA + uuid.uuid4().hex
+        rows.write.partitionBy(position).parquet(self._locate(folder))
+        written = Folder(self.spark, self._locate(folder)).names()
+        names = [f"{position}={index}" for index in range(length)]
+        return [
+            Version(number, schema, {child_path(folder, name): None} if name in written else {})
+            for number, name in enumerate(names, start=first_number)
+        ]
+
     def replace_prepared(self, new: Version, note: Mapping[str, Any] | None = None) -> DataFrame:
         """Make rows written by `prepare` the whole table, and return them."""
         self._publish(replace(new, note=note or {}))
@@ -126,6 +144,8 @@ class Table:
     def append_prepared(self, added: Version, note: Mapping[str, Any] | None = None) -> None:
         """Add rows written by `prepare`."""
         current = self.current()
+        if added.number != current.number + 1:
+            raise ConcurrentChangeError(f"{self.path} is not at the version these rows follow")
         stored, offered = current.schema.simpleString(), added.schema.simpleString()
         if current.number and stored != offered:
             raise ColumnMismatchError(f"Cannot append {offered} to {self.path}, which has {stored}")
@@ -163,6 +183,7 @@ class Table:
         text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
         if not self._versions.publish_text(_version_file(version.number), text):
             raise ConcurrentChangeError(f"{self.path} was changed by another writer")
+        log.info("Published version %d of %s", version.number, self.path)
 
     def _has_version(self, number: int) -> bool:
         return self._versions.holds(_version_file(number))

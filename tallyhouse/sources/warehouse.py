@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import child_path
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
+SALES, HOSPITAL, JOBS = "sales", "hospital", "jobs"
+DOMAINS = (SALES, HOSPITAL, JOBS)
+
+# The tables that a refresh stores and that the questions of a domain can start from.
+MERGED_SALES = "sales_merged"
+CLEAN_SALES = "sales_clean"
+CLEAN_ENCOUNTERS = "hospital_clean_encounters"
+CLEAN_PROCEDURES = "hospital_clean_procedures"
+CLEAN_POSTINGS = "jobs_clean"
+
 
 class Warehouse:
     """The folder `<output_dir>/<domain>`, which holds one folder per table.
@@ -24,6 +36,11 @@ class Warehouse:
         """The table of that name, whether or not it exists yet."""
         return Table(self.spark, child_path(self.path, name))
 
+    def stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of a table if it has been published, otherwise those that `compute` returns."""
+        table = self.table(name)
+        return table.read() if table.exists() else compute()
+
     def report(self, name: str) -> Table:
         """The table that holds one stored report."""
         return self.table(child_path("reports", name))

@@ -9,7 +9,7 @@ from tallyhouse.functions.measures import MONEY_TOTAL
 from tallyhouse.functions.parsing import money
 from tallyhouse.operators.duplicates import thin_copies
 from tallyhouse.sources.schemas import ENCOUNTERS, PROCEDURES
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import HOSPITAL, Warehouse
 from tallyhouse.streaming.arrivals import replay
 from tallyhouse.streaming.running import maintain_totals
 
@@ -69,7 +69,7 @@ def maintain_claim_checks(
     poll: str | None = None,
 ) -> DataFrame:
     """Feed streams of raw visits and procedures into the stored checks, and return them."""
-    warehouse = Warehouse(encounters.sparkSession, output_dir, "hospital")
+    warehouse = Warehouse(encounters.sparkSession, output_dir, HOSPITAL)
     checks = claim_checks(encounters, procedures)
     return maintain_totals(checks, KEY, warehouse, "hospital_claim_checks", poll)
 

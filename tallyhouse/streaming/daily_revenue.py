@@ -9,7 +9,7 @@ from tallyhouse.operators.duplicates import thin_copies
 from tallyhouse.sales.cleaning import clean_sales
 from tallyhouse.sales.reports import revenue
 from tallyhouse.sources.schemas import SALES_EXTRACTS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import SALES, Warehouse
 from tallyhouse.streaming.arrivals import replay
 from tallyhouse.streaming.running import maintain_totals
 
@@ -33,7 +33,7 @@ def maintain_daily_revenue(
     extracts: DataFrame, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Feed a stream of raw extracts into the stored daily totals, and return them."""
-    warehouse = Warehouse(extracts.sparkSession, output_dir, "sales")
+    warehouse = Warehouse(extracts.sparkSession, output_dir, SALES)
     return maintain_totals(daily_revenue(extracts), KEY, warehouse, "sales_daily_revenue", poll)
 
 

@@ -19,7 +19,7 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.keyed_tables import KeyedTable
 from tallyhouse.sources.raw import read_all
 from tallyhouse.sources.schemas import ENCOUNTERS, ORGANIZATIONS, PATIENTS, PAYERS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import HOSPITAL, Warehouse
 from tallyhouse.streaming.arrivals import replay
 from tallyhouse.streaming.running import run_batches
 
@@ -47,7 +47,7 @@ def maintain_alerts(
     The other three tables are static. A batch that is repeated after a stop stores its visits
     again, which does no harm, since every visit counts once.
     """
-    warehouse = Warehouse(encounters.sparkSession, output_dir, "hospital")
+    warehouse = Warehouse(encounters.sparkSession, output_dir, HOSPITAL)
     history = warehouse.table(f"{ALERTS}_visits")
     alerts = KeyedTable(warehouse.table(ALERTS), ["encounter_id"])
     if not alerts.exists():

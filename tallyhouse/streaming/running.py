@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.keyed_tables import KeyedTable
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 # Without a watermark, state grows with the data, so it is kept on disk instead of on the heap.
@@ -19,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 def maintain_totals(
     totals: DataFrame, key: Sequence[str], warehouse: Warehouse, name: str, poll: str | None
@@ -43,8 +47,14 @@ def run_batches(
     Without `poll`, this returns once everything that has arrived is handled. With an interval such
     as '1 minute', it goes on looking for new files until the stream is stopped.
     """
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch)
+        log.info("Finished batch %d of %s", number, checkpoint)
+
     trigger = {"processingTime": poll} if poll else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
     with _state_defaults(stream.sparkSession):
         query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     try:

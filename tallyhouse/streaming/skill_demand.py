@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import week_start
 from tallyhouse.jobs.cleaning import clean_jobs
 from tallyhouse.jobs.reports import skill_demand
 from tallyhouse.sources.schemas import JOB_POSTINGS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import JOBS, Warehouse
 from tallyhouse.streaming.arrivals import replay
 from tallyhouse.streaming.running import maintain_totals
 
@@ -25,7 +25,7 @@ def maintain_skill_demand(
     postings: DataFrame, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Feed a stream of raw postings into the stored weekly totals, and return them."""
-    warehouse = Warehouse(postings.sparkSession, output_dir, "jobs")
+    warehouse = Warehouse(postings.sparkSession, output_dir, JOBS)
     totals = weekly_skill_demand(postings)
     return maintain_totals(totals, KEY, warehouse, "jobs_weekly_skill_demand", poll)
 

@@ -15,7 +15,9 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.shuffle.partitions": "8",

@@ -11,9 +11,10 @@ from tallyhouse.plans import jobs as jobs_plans
 from tallyhouse.plans import sales as sales_plans
 from tallyhouse.plans import sql as plans_sql
 from tallyhouse.plans.refresh import refresh_domains
+from tallyhouse.plans.sales_loads import load_incrementally
 from tallyhouse.sales import queries as sales
 from tallyhouse.sales import sql as sales_sql
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import HOSPITAL, JOBS, SALES, Warehouse
 from tallyhouse.streaming import claim_check, daily_revenue, readmission_alerts, skill_demand
 from tallyhouse.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql
@@ -34,7 +35,7 @@ QUERIES = stated_queries(sales, sales_sql) + HOSPITAL_QUERIES + stated_queries(j
 STORED_RESULTS = {
     sales_plans.store_clean: sales_sql.CLEAN_LINES,
     sales_plans.store_merged: sales_sql.MERGED_LINES,
-    sales_plans.load_incrementally: sales_sql.LOAD_LOG,
+    load_incrementally: sales_sql.LOAD_LOG,
     sales_plans.purge_year: sales_sql.IN_SCOPE_LINES,
     sales_plans.audit_duplicates: sales_sql.DUPLICATE_AUDIT,
     sales_plans.reconcile_cleaning: sales_sql.CLEANING_OUTCOMES,
@@ -67,17 +68,17 @@ def test_stored_result(spark, data_dir, plan):
     assert_matches_sql(plan(spark, data_dir), data_dir, STORED_RESULTS[plan])
 
 
-@pytest.mark.parametrize(
-    ("plans", "summary", "reports"),
-    [
-        (sales_plans, sales_sql.CONTROL_TOTALS, sales_sql.STORED_REPORTS),
-        (hospital_plans, hospital_sql.CLASS_SUMMARY, hospital_sql.STORED_REPORTS),
-        (jobs_plans, jobs_sql.CONTROL_TOTALS, jobs_sql.STORED_REPORTS),
-    ],
-    ids=["sales", "hospital", "jobs"],
-)
-def test_report_run_and_each_stored_report(spark, data_dir, output_dir, plans, summary, reports):
-    assert_matches_sql(plans.run_reports(spark, data_dir, output_dir), data_dir, summary)
-    warehouse = Warehouse(spark, output_dir, plans.DOMAIN)
+REPORT_RUNS = {
+    SALES: (sales_plans.run_reports, sales_sql.CONTROL_TOTALS, sales_sql.STORED_REPORTS),
+    HOSPITAL: (hospital_plans.run_reports, hospital_sql.CLASS_SUMMARY, hospital_sql.STORED_REPORTS),
+    JOBS: (jobs_plans.run_reports, jobs_sql.CONTROL_TOTALS, jobs_sql.STORED_REPORTS),
+}
+
+
+@pytest.mark.parametrize("domain", REPORT_RUNS)
+def test_report_run_and_each_stored_report(spark, data_dir, output_dir, domain):
+    run_reports, summary, reports = REPORT_RUNS[domain]
+    assert_matches_sql(run_reports(spark, data_dir, output_dir), data_dir, summary)
+    warehouse = Warehouse(spark, output_dir, domain)
     for name, statement in reports.items():
         assert_matches_sql(warehouse.report(name).read(), data_dir, statement)

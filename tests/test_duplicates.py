@@ -25,8 +25,9 @@ def test_merge_refuses_other_columns(spark, other):
 
 def test_unseen_rows_tell_null_from_empty(spark):
     known = frame(spark, [("1", None), (None, None)], SCHEMA)
-    rows = frame(spark, [("1", None), (None, None), ("1", ""), ("1", ""), (None, "1")], SCHEMA)
-    assert bag(duplicates.unseen_rows(rows, known)) == Counter([("1", ""), (None, "1")])
+    offered = [("1", None, 1), (None, None, 1), ("1", "", 3), ("1", "", 2), (None, "1", 3)]
+    unseen = duplicates.unseen_rows(frame(spark, offered, f"{SCHEMA}, load int"), known, "load")
+    assert bag(unseen) == Counter([("1", "", 2), (None, "1", 3)])
 
 
 @pytest.mark.parametrize(

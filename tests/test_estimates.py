@@ -17,6 +17,7 @@ from tallyhouse.jobs import queries as jobs
 from tallyhouse.jobs import sql as jobs_sql
 from tallyhouse.jobs.cleaning import clean_jobs
 from tallyhouse.operators.clustering import assign_clusters
+from tallyhouse.operators.regression import fit_chance
 from tallyhouse.sales import customers
 from tallyhouse.sales import queries as sales
 from tallyhouse.sales import sql as sales_sql
@@ -166,6 +167,15 @@ def test_risk_is_the_training_rate_if_training_has_one_outcome(spark, sample_dir
     assert {row.risk for row in untrained.collect()} == {0.0}
 
 
+def test_planted_chances_are_found(spark):
+    exposed = F.col("id") % 2 == 0
+    outcome = F.col("id") % 200 < F.when(exposed, 160).otherwise(20)
+    features = {"exposed": exposed, "constant": F.lit(3), "unknown": F.lit(None)}
+    chance = fit_chance(spark.range(100_000), features, outcome)
+    found = [row.chance for row in spark.range(2).select(chance.alias("chance")).collect()]
+    assert found == pytest.approx([0.8, 0.1], abs=0.005)
+
+
 def test_every_later_posting_gets_a_prediction(spark, data_dir):
     predicted = jobs.applicant_prediction(spark, data_dir)
     statement = f"{jobs_sql.CLEAN_POSTINGS} WHERE date_posted >= '2024-10-01'"

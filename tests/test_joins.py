@@ -66,3 +66,9 @@ def test_joins_that_salting_would_change_are_refused(lookup):
         joins.skew_join(lookup, lookup, ["key"], "full")
     with pytest.raises(ValueError):
         joins.skew_join(lookup, lookup, ["key"], "left", other_repeats=True)
+
+
+def test_a_key_is_cut_into_pieces_in_proportion_to_its_rows(spark, as_if_large):
+    key = F.when(F.col("id") < 500, -1).when(F.col("id") < 750, -2).otherwise(F.col("id") % 10)
+    rows = spark.range(1000).select(key.alias("key"))
+    assert sorted(joins.find_hot_keys(rows, ["key"]).values()) == [16, 32]

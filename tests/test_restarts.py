@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ColumnMismatchError, UnreadableValueError
+from tallyhouse.hospital import queries as hospital_queries
 from tallyhouse.hospital import sql as hospital_sql
+from tallyhouse.jobs import queries as jobs_queries
 from tallyhouse.jobs import sql as jobs_sql
-from tallyhouse.plans import hospital, jobs, sales
+from tallyhouse.plans import hospital, jobs, sales, sales_loads
 from tallyhouse.plans import sql as plans_sql
 from tallyhouse.plans.refresh import CLEAN_TABLES, refresh_domains
+from tallyhouse.sales import queries as sales_queries
 from tallyhouse.sales import sql as sales_sql
 from tallyhouse.sources import schemas
 from tallyhouse.sources.keyed_tables import read_table
+from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.tables import Table
 from tests.awkward_data import rows_of
 from tests.support import (
@@ -121,19 +125,35 @@ def test_every_extract_must_have_all_columns(spark, tmp_path, output_dir, missin
 
 
 def test_loading_resumes_with_the_first_unfinished_extract(spark, inputs, output_dir, stored):
-    table = stored(f"sales/{sales.LOADED}")
-    with stopped_before_publishing(sales.LOADED, version=4):
-        sales.load_incrementally(spark, inputs, output_dir)
+    table = stored(f"sales/{sales_loads.LOADED}")
+    with stopped_before_publishing(sales_loads.LOADED, version=4):
+        sales_loads.load_incrementally(spark, inputs, output_dir)
     finished = {row[:-1] for row in rows_of(schemas.SALES_EXTRACTS) if row[-1] <= "2019-02"}
     assert bag(table.read()) == dict.fromkeys(finished, 1)
 
     for _ in range(2):
-        log = sales.load_incrementally(spark, inputs, output_dir)
+        log = sales_loads.load_incrementally(spark, inputs, output_dir)
         assert_matches_sql(log, inputs, sales_sql.LOAD_LOG)
         assert_matches_sql(table.read(), inputs, sales_sql.MERGED_LINES)
         assert table.current().number == 5
 
 
+@pytest.mark.parametrize(("kind", "extracts_per_pass"), [("awkward", 1), ("sample", 5)])
+def test_the_size_of_a_pass_changes_no_load(spark, request, stored, kind, extracts_per_pass):
+    data_dir, table = request.getfixturevalue(f"{kind}_dir"), stored("loaded")
+    extracts = read_raw(spark, data_dir, schemas.SALES_EXTRACTS)
+    log = sales_loads.load_extracts(table, extracts, extracts_per_pass)
+    assert_matches_sql(log, data_dir, sales_sql.LOAD_LOG)
+    assert_matches_sql(table.read(), data_dir, sales_sql.MERGED_LINES)
+
+
+def test_an_extract_without_new_lines_is_logged(spark, inputs, output_dir):
+    line = ("1", "TV", "1", "5", "01/02/19 10:00", None)
+    write_raw(inputs, schemas.SALES_EXTRACTS, [(*line, ""), (*line, "a/b"), (*line, "a/b")])
+    log = sales_loads.load_incrementally(spark, inputs, output_dir)
+    assert sorted(tuples(log)) == [("", 1, 1, 0, 1), ("a/b", 2, 0, 2, 1)]
+
+
 def test_a_stopped_purge_leaves_every_row(spark, inputs, output_dir, stored):
     with stopped_before_publishing("sales_in_scope", version=2):
         sales.purge_year(spark, inputs, output_dir)
@@ -208,3 +228,15 @@ def test_readable_dates_pass_strict_conversion(spark, inputs, output_dir, stored
     assert jobs.check_posted_dates(spark, inputs, output_dir).isEmpty()
     dated = stored("jobs/jobs_dated").read()
     assert dated.count() == 2 and ("date_posted", "date") in dated.dtypes
+
+
+def test_questions_start_from_the_tables_of_a_refresh(spark, inputs, output_dir):
+    refresh_domains(spark, inputs, output_dir)
+    for question, statement in {
+        sales_queries.by_month: sales_sql.BY_MONTH,
+        sales_queries.monthly_buyers: sales_sql.MONTHLY_BUYERS,
+        hospital_queries.care_episodes: hospital_sql.CARE_EPISODES,
+        hospital_queries.covered_total: hospital_sql.COVERED_TOTAL,
+        jobs_queries.top_skills: jobs_sql.TOP_SKILLS,
+    }.items():
+        assert_matches_sql(question(spark, output_dir), inputs, statement)

@@ -10,7 +10,7 @@ from tallyhouse.errors import ColumnMismatchError, ConcurrentChangeError
 from tallyhouse.sources import scratch
 from tallyhouse.sources.keyed_tables import KeyedTable, read_table
 from tallyhouse.sources.tables import Table
-from tests.support import bag, frame, stopped_before_publishing, tuples
+from tests.support import Stopped, bag, frame, stopped_before_publishing, tuples
 
 
 @pytest.fixture
@@ -64,6 +64,19 @@ def test_the_slower_of_two_writers_is_refused(spark, table):
     assert ids(table.read()) == [5]
 
 
+def test_a_series_is_written_at_once_and_published_in_order(spark, table):
+    rows = frame(spark, [(5, 0), (6, 2), (7, 2)], "id bigint, step int")
+    first, empty, last = table.prepare_series(rows, "step", 3)
+    assert not table.exists()
+    table.append_prepared(first)
+    with pytest.raises(ConcurrentChangeError):
+        table.append_prepared(last)
+    table.append_prepared(empty)
+    assert tuples(table.read()) == [(5,)]
+    table.append_prepared(last)
+    assert ids(table.read()) == [5, 6, 7]
+
+
 def test_parts_are_read_and_dropped_alone(spark, table):
     table.replace(spark.range(5), F.when(F.col("id") < 2, "a/b").when(F.col("id") < 4, "c"))
     files = set(table.read().inputFiles())
@@ -119,6 +132,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert ids(rows) == [0, 1, 2] and all(path.startswith(shared) for path in rows.inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    def new_folder():
+        return Path(scratch.scratch_folder(spark).removeprefix("file:"))
+
+    before = new_folder()
+    with pytest.raises(Stopped), scratch.scratch_scope():
+        inside = new_folder()
+        assert inside.exists()
+        raise Stopped
+    assert before.exists() and new_folder().exists() and not inside.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
