@@ -44,6 +44,11 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def months_apart(earlier: Column, later: Column) -> Column:
+    """The number of calendar months between two days: 1 from any day in May to any in June."""
+    return 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)
+
+
 def week_start(time: Column) -> Column:
     """The Monday on or before the day."""
     return F.trunc(time.cast("date"), "week")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Mapping
 
 
 def trimmed(text: str) -> str:
@@ -60,3 +61,15 @@ def surplus_copies(relation: str, columns: str, allowed: int) -> str:
     return f"""
         SELECT {columns}, row_number() OVER (PARTITION BY {columns}) AS copy_number
         FROM {relation} QUALIFY copy_number > {allowed}"""
+
+
+def conversion_losses(relation: str, converted: Mapping[str, str]) -> str:
+    """A statement for the missing and the unreadable values of each converted column."""
+    return " UNION ALL ".join(
+        f"""SELECT '{column}' AS column_name, count(*) AS n_rows,
+            count(*) FILTER (coalesce(text, '') = '') AS n_missing,
+            count(*) FILTER (text <> '' AND value IS NULL) AS n_unreadable,
+            min(text) FILTER (text <> '' AND value IS NULL) AS example
+        FROM (SELECT {column} AS text, {value} AS value FROM {relation})"""
+        for column, value in converted.items()
+    )

@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import count_sum
-from tallyhouse.functions.parsing import iso_time
+from tallyhouse.functions.parsing import iso_date, iso_time, money
 from tallyhouse.hospital.cleaning import (
     DEMOGRAPHICS,
+    LIFE_DATES,
     VISIT_COSTS,
     VISIT_KEYS,
     VISIT_TIMES,
     join_parties,
 )
+from tallyhouse.operators import quality
+from tallyhouse.operators.cleaning import Rewrite
 from tallyhouse.operators.duplicates import duplicate_audit, number_surplus, repeated_rows
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.sources.schemas import ENCOUNTERS, PATIENTS, PROCEDURES, RawTable
 
 # A visit may be exported twice without being reported.
 ALLOWED_COPIES = 2
@@ -55,6 +59,23 @@ def visit_duplicates(
     return number_surplus(joined.select(*AUDITED_COLUMNS, "n_copies"), allowed)
 
 
+def conversion_losses(
+    encounters: DataFrame, procedures: DataFrame, patients: DataFrame
+) -> DataFrame:
+    """How many raw times, amounts and dates of each table are missing or unreadable."""
+
+    def losses(table: RawTable, rows: DataFrame, parsers: Mapping[str, Rewrite]) -> DataFrame:
+        columns = quality.conversion_losses(rows, parsers)
+        return columns.select(F.lit(table.name).alias("table_name"), "*")
+
+    times = dict.fromkeys(VISIT_TIMES, iso_time)
+    return (
+        losses(ENCOUNTERS, encounters, times | dict.fromkeys(VISIT_COSTS, money))
+        .union(losses(PROCEDURES, procedures, times | {"base_cost": money}))
+        .union(losses(PATIENTS, patients, dict.fromkeys(LIFE_DATES, iso_date)))
+    )
+
+
 def integrity_audit(
     encounters: DataFrame,
     patients: DataFrame,

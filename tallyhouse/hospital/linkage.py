@@ -51,6 +51,20 @@ def link_patients(patients: DataFrame) -> DataFrame:
     )
 
 
+def merge_records(rows: DataFrame, persons: DataFrame) -> DataFrame:
+    """Replace each `patient_id` by its person's id, as given by `link_patients`.
+
+    Any question about patients can then be asked about people, whose visits before and after a new
+    registration form one history. Only the records that get another id take part in the join.
+    """
+    renamed = materialize(
+        persons.where(F.col("patient_id") != F.col("person_id")).select("patient_id", "person_id")
+    )
+    joined = skew_join(rows, renamed, ["patient_id"], "left")
+    merged = joined.withColumn("patient_id", F.coalesce("person_id", "patient_id"))
+    return merged.select(*rows.columns)
+
+
 def _comparable(text: Column) -> Column:
     return ascii_lower(F.trim(text))
 

@@ -8,9 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.hospital import audits, cleaning, linkage, readmissions, reports, risk
+from tallyhouse.hospital import audits, cleaning, linkage, readmissions, reports, risk, stays
 from tallyhouse.sources.raw import read_all, read_raw
-from tallyhouse.sources.schemas import PATIENTS, PROCEDURE_INPUTS, PROCEDURES, VISIT_INPUTS
+from tallyhouse.sources.schemas import (
+    ENCOUNTERS,
+    PATIENTS,
+    PROCEDURE_INPUTS,
+    PROCEDURES,
+    VISIT_INPUTS,
+)
 from tallyhouse.sources.warehouse import CLEAN_ENCOUNTERS, CLEAN_PROCEDURES, HOSPITAL, Warehouse
 
 
@@ -46,6 +52,11 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.integrity_audit(*read_all(spark, data_dir, [*VISIT_INPUTS, PROCEDURES]))
 
 
+def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw times, amounts and dates are missing, and how many cannot be read?"""
+    return audits.conversion_losses(*read_all(spark, data_dir, [ENCOUNTERS, PROCEDURES, PATIENTS]))
+
+
 def readmissions_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits of each class are returns within 30 days?"""
     return readmissions.readmissions_by_class(clean_visits(spark, data_dir))
@@ -71,6 +82,16 @@ def readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.readmission_risk(clean_visits(spark, data_dir))
 
 
+def returns_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hospital's discharged inpatients are back within 30 days?"""
+    return stays.returns_after_discharge(clean_visits(spark, data_dir))
+
+
+def daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many beds does each hospital have in use each night?"""
+    return stays.daily_census(clean_visits(spark, data_dir))
+
+
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long do patients stay on average?"""
     return reports.length_of_stay(clean_visits(spark, data_dir))
@@ -109,3 +130,9 @@ def procedure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which patient records belong to one person?"""
     return linkage.link_patients(read_raw(spark, data_dir, PATIENTS))
+
+
+def readmissions_across_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many returns does each class have once the records of one person are taken together?"""
+    visits = linkage.merge_records(clean_visits(spark, data_dir), patient_linkage(spark, data_dir))
+    return readmissions.readmissions_by_class(visits)

@@ -100,6 +100,18 @@ INTEGRITY_AUDIT = " UNION ALL ".join(
     ]
 )
 
+_TIMES = {name: sql.iso_time(name) for name in ("start_time", "stop_time")}
+_COSTS = ("base_encounter_cost", "total_claim_cost", "payer_coverage")
+
+CONVERSION_LOSSES = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, * FROM ({sql.conversion_losses(table, converted)})"
+    for table, converted in {
+        "encounters": _TIMES | {name: sql.money(name) for name in _COSTS},
+        "patient_procedures": _TIMES | {"base_cost": sql.money("base_cost")},
+        "patients": {name: sql.iso_date(name) for name in ("birth_date", "death_date")},
+    }.items()
+)
+
 READMISSIONS_BY_CLASS = f"""{_VISITS}
     SELECT encounter_class, count(*) AS readmission_count
     FROM (SELECT encounter_class FROM visits WHERE start_ts IS NOT NULL QUALIFY {_GAP_DAYS} <= 30)
@@ -127,6 +139,34 @@ CARE_EPISODES = f"""{_VISITS},
         {sql.money_sum("total_claim_cost")} AS total_claim
     FROM numbered GROUP BY ALL"""
 
+_STAYS = f"""{_VISITS},
+    stays AS (
+        SELECT patient_id, org_name, encounter_class, CAST(start_ts AS DATE) AS first_day,
+            CAST(stop_ts AS DATE) AS last_day
+        FROM distinct_visits WHERE start_ts <= stop_ts)
+"""
+
+DAILY_CENSUS = f"""{_STAYS},
+    days AS (
+        SELECT *, first_day + CAST(unnest(range(last_day - first_day + 1)) AS INTEGER) AS census_day
+        FROM stays)
+    SELECT org_name, census_day, count(*) FILTER (census_day = first_day) AS n_admitted,
+        count(*) FILTER (census_day = last_day) AS n_discharged,
+        count(*) FILTER (census_day < last_day) AS n_present
+    FROM days GROUP BY ALL"""
+
+RETURNS_AFTER_DISCHARGE = f"""{_STAYS},
+    inpatient AS (
+        FROM stays WHERE {sql.ascii_lower(sql.trimmed("encounter_class"))} = 'inpatient'),
+    discharges AS (
+        SELECT org_name, EXISTS (
+            FROM inpatient later WHERE later.patient_id = stay.patient_id
+                AND later.first_day - stay.last_day BETWEEN 1 AND 30) AS returned
+        FROM inpatient stay)
+    SELECT org_name, count(*) AS n_discharges, count(*) FILTER (returned) AS n_returns,
+        100 * n_returns / n_discharges AS return_pct
+    FROM discharges GROUP BY org_name"""
+
 LENGTH_OF_STAY = f"""{_VISITS}
     SELECT encounter_class, avg(date_sub('hour', start_ts, stop_ts)) / 24 AS avg_stay_days
     FROM visits GROUP BY encounter_class"""
@@ -214,6 +254,14 @@ PATIENT_LINKAGE = f"""
     SELECT id AS patient_id, min(other) AS person_id, count(*) AS n_records
     FROM reachable GROUP BY id"""
 
+READMISSIONS_ACROSS_RECORDS = f"""
+    WITH merged AS (
+        SELECT encounter_id, person_id AS patient_id, encounter_class, start_ts
+        FROM ({CLEAN_VISITS}) JOIN ({PATIENT_LINKAGE}) USING (patient_id))
+    SELECT encounter_class, count(*) AS readmission_count
+    FROM (SELECT encounter_class FROM merged WHERE start_ts IS NOT NULL QUALIFY {_GAP_DAYS} <= 30)
+    GROUP BY encounter_class"""
+
 _HEADER = f"'{','.join(DELIVERY_HEADER).lower()}'"
 _FIELD_LIST = ", ".join(VISIT_FIELDS)
 _RECORD = "'^" + ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(VISIT_FIELDS)) + "$'"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import exact_mean, ratio
+from tallyhouse.functions.dates import day_number
+from tallyhouse.functions.measures import exact_mean, percent, ratio
 from tallyhouse.functions.text import distinct_items, matches
 from tallyhouse.jobs.reports import SKILL_SEPARATOR
 from tallyhouse.operators.baskets import frequent_item_sets
@@ -61,6 +62,19 @@ def salary_levels(jobs: DataFrame) -> DataFrame:
     return levels.select("currency", "grain", group_label, "n_postings", "avg_salary")
 
 
+def skill_pay(jobs: DataFrame) -> DataFrame:
+    """Mean pay per currency and skill, and by what percentage it exceeds the currency's mean."""
+    paid = with_pay(jobs)
+    currencies = paid.groupBy("currency").agg(exact_mean("pay").alias("mean"))
+    mean_pay = overall(currencies, F.map_from_entries(F.collect_list(F.struct("currency", "mean"))))
+    return (
+        paid.withColumn("skill", F.explode(skill_set()))
+        .groupBy("currency", "skill")
+        .agg(F.count("*").alias("n_postings"), exact_mean("pay").alias("avg_salary"))
+        .withColumn("premium_pct", percent(F.col("avg_salary"), mean_pay[F.col("currency")]) - 100)
+    )
+
+
 def competition_by(jobs: DataFrame, label: str) -> DataFrame:
     """Postings, applications and applications per posting for each value of a label column.
 
@@ -79,33 +93,57 @@ def competition_by(jobs: DataFrame, label: str) -> DataFrame:
 def skill_applicant_correlation(jobs: DataFrame) -> DataFrame:
     """Mean applicants with and without each skill, and the skill's correlation with applicants.
 
-    The postings without a skill are never listed: their count and sum are the overall ones minus
-    the skill's, which is all that the point-biserial form of Pearson's correlation needs.
+    Postings without an applicant count are left out. The correlation is Pearson's, between having
+    the skill (1 or 0) and the count; it is null if either is constant.
     """
-    applicants = F.col("applicants")
-    counted = jobs.where(applicants.isNotNull())
-    totals = F.struct(
-        F.count("*").alias("n_postings"),
-        F.sum(applicants).alias("applicants"),
-        F.when(F.min(applicants) < F.max(applicants), F.stddev_pop(applicants)).alias("deviation"),
+    share = F.col("share")
+    difference = F.col("avg_with") - F.col("avg_without")
+    correlation = ratio(difference * F.sqrt(share * (1 - share)), F.sqrt("variance"))
+    return _contrast_by_skill(jobs, F.col("applicants")).select(
+        "skill", "n_postings", "avg_with", "avg_without", correlation.alias("correlation")
+    )
+
+
+def skill_trends(jobs: DataFrame) -> DataFrame:
+    """The skills ranked by how fast their share of the dated postings grows, to spot emerging ones.
+
+    `points_per_year` is the slope, in percentage points, of the least-squares line through having
+    the skill (1 or 0) against the posting date. It is null if all postings have one date.
+    """
+    share = F.col("share")
+    difference = F.coalesce(F.col("avg_with") - F.col("avg_without"), F.lit(0.0))
+    slope = percent(365 * difference * share * (1 - share), F.col("variance"))
+    trends = _contrast_by_skill(jobs, day_number(F.col("date_posted"))).select(
+        "skill", "n_postings", (100 * share).alias("share_pct"), slope.alias("points_per_year")
     )
+    return trends.orderBy(F.desc("points_per_year"))
+
+
+def _contrast_by_skill(jobs: DataFrame, measure: Column) -> DataFrame:
+    """Compare the postings with each skill against the others, among those that have a measure.
+
+    The columns are `skill`, `n_postings`, their `share` of all, the means `avg_with` and
+    `avg_without`, and the measure's overall `variance` (null if it is constant). The postings
+    without a skill are never listed: their count and sum are the overall ones minus the skill's.
+    """
+    value = F.col("value")
+    measured = jobs.withColumn("value", measure).where(value.isNotNull())
+    sums = [F.count("*").alias("n_postings"), F.sum(value).alias("value")]
+    variance = F.when(F.min(value) < F.max(value), F.var_pop(value)).alias("variance")
     skills = (
-        counted.select(F.explode(skill_set()).alias("skill"), applicants)
+        measured.withColumn("skill", F.explode(skill_set()))
         .groupBy("skill")
-        .agg(F.count("*").alias("n_postings"), F.sum(applicants).alias("applicants"))
-        .withColumn("total", overall(counted, totals))
+        .agg(*sums)
+        .withColumn("total", overall(measured, F.struct(*sums, variance)))
     )
     n_with, n_all = F.col("n_postings"), F.col("total.n_postings")
-    avg_with = ratio(applicants, n_with)
-    avg_without = ratio(F.col("total.applicants") - applicants, n_all - n_with)
-    skill_deviation = F.sqrt(ratio(n_with, n_all) * ratio(n_all - n_with, n_all))
-    correlation = ratio((avg_with - avg_without) * skill_deviation, F.col("total.deviation"))
     return skills.select(
         "skill",
         "n_postings",
-        avg_with.alias("avg_with"),
-        avg_without.alias("avg_without"),
-        correlation.alias("correlation"),
+        ratio(n_with, n_all).alias("share"),
+        ratio(value, n_with).alias("avg_with"),
+        ratio(F.col("total.value") - value, n_all - n_with).alias("avg_without"),
+        "total.variance",
     )
 
 

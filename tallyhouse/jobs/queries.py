@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import cleaning, insights, prediction, reports
+from tallyhouse.jobs import audits, cleaning, insights, prediction, reports
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.schemas import JOB_POSTINGS
 from tallyhouse.sources.warehouse import CLEAN_POSTINGS, JOBS, Warehouse
@@ -23,7 +23,7 @@ def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would the currency repair make of each salary text?"""
-    return cleaning.salary_repair_preview(read_raw(spark, data_dir, JOB_POSTINGS))
+    return audits.salary_repair_preview(read_raw(spark, data_dir, JOB_POSTINGS))
 
 
 def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,12 @@ def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clean postings are surplus copies?"""
-    return cleaning.surplus_postings(read_raw(spark, data_dir, JOB_POSTINGS))
+    return audits.surplus_postings(read_raw(spark, data_dir, JOB_POSTINGS))
+
+
+def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw counts and dates are missing, and how many cannot be read?"""
+    return audits.conversion_losses(read_raw(spark, data_dir, JOB_POSTINGS))
 
 
 def applicants_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +111,16 @@ def skill_applicant_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return insights.skill_applicant_correlation(clean_postings(spark, data_dir))
 
 
+def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which skills are asked for more and more, and which less and less?"""
+    return insights.skill_trends(clean_postings(spark, data_dir))
+
+
+def skill_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which skills come with higher pay?"""
+    return insights.skill_pay(clean_postings(spark, data_dir))
+
+
 def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which skills are often asked for together?"""
     return insights.frequent_skill_sets(clean_postings(spark, data_dir))

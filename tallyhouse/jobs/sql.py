@@ -89,7 +89,8 @@ WEEKEND_APPLICANTS = f"""{_TABLES}
 
 _PAID = f"""{_TABLES},
     quoted AS (
-        SELECT *, string_split(translate(salary, ', ' || chr(160), ''), '-') AS ends FROM jobs),
+        SELECT *, string_split(translate(salary, ', ' || chr(160), ''), '-') AS ends
+        FROM numbered),
     paid AS (
         SELECT *, left(ends[1], 1) AS currency, list_avg([
             TRY_CAST(regexp_extract(x, '[0-9]+') AS DOUBLE) * if(x ILIKE '%k', 1000, 1)
@@ -105,6 +106,25 @@ SALARY_LEVELS = _PAID + " UNION ALL ".join(
     for grain, label in {"location": "job_location", "remote": "remote", "all": "NULL"}.items()
 )
 
+SKILL_PAY = f"""{_PAID},
+    means AS (SELECT currency, avg(pay) AS mean FROM paid GROUP BY currency)
+    SELECT currency, skill, count(*) AS n_postings, avg(pay) AS avg_salary,
+        100 * avg_salary / max(mean) - 100 AS premium_pct
+    FROM paid JOIN skills USING (posting) JOIN means USING (currency) GROUP BY currency, skill"""
+
+SKILL_TRENDS = f"""{_TABLES},
+    dated AS (
+        SELECT posting, CAST(date_posted - DATE '1970-01-01' AS HUGEINT) AS day
+        FROM numbered WHERE date_posted IS NOT NULL),
+    sums AS (
+        SELECT skill, count(*) AS n_with, sum(day) AS sum_with, (SELECT count(*) FROM dated) AS n,
+            (SELECT sum(day) FROM dated) AS total, (SELECT sum(day * day) FROM dated) AS squares
+        FROM skills JOIN dated USING (posting) GROUP BY skill)
+    SELECT skill, n_with AS n_postings, 100 * n_with / n AS share_pct,
+        36500 * {sql.ratio("n * sum_with - n_with * total", "n * squares - total * total")}
+            AS points_per_year
+    FROM sums"""
+
 SKILL_APPLICANT_CORRELATION = f"""{_TABLES},
     sums AS (
         SELECT skill, count(*) AS n_with, sum(applicants) AS sum_with,

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import UnreadableValueError
-from tallyhouse.jobs import cleaning, reports
+from tallyhouse.jobs import audits, cleaning, reports
 from tallyhouse.plans import steps
 from tallyhouse.sources.schemas import JOB_POSTINGS
 from tallyhouse.sources.warehouse import CLEAN_POSTINGS, JOBS, Warehouse
@@ -20,8 +20,8 @@ DATED = "jobs_dated"
 UNREADABLE_DATES = "jobs_unreadable_dates"
 
 AUDITS = {
-    UNREADABLE_DATES: cleaning.unreadable_dates,
-    "jobs_duplicate_audit": cleaning.surplus_postings,
+    UNREADABLE_DATES: audits.unreadable_dates,
+    "jobs_duplicate_audit": audits.surplus_postings,
 }
 
 REPORTS = {
@@ -58,7 +58,7 @@ def store_clean(
     date ends the run before anything is written.
     """
     [postings] = steps.read_checked(spark, data_dir, [JOB_POSTINGS])
-    if strict_dates and (offender := cleaning.unreadable_dates(postings).first()):
+    if strict_dates and (offender := audits.unreadable_dates(postings).first()):
         raise UnreadableValueError(f"Unreadable posting date: {offender.date_posted!r}")
     warehouse = Warehouse(spark, output_dir, JOBS)
     staged = warehouse.table(STAGED).replace(postings)
@@ -80,7 +80,7 @@ def check_posted_dates(
     [postings] = steps.read_checked(spark, data_dir, [JOB_POSTINGS])
     warehouse = Warehouse(spark, output_dir, JOBS)
     staged = warehouse.table(STAGED).replace(postings)
-    offenders = warehouse.table(UNREADABLE_DATES).replace(cleaning.unreadable_dates(staged))
+    offenders = warehouse.table(UNREADABLE_DATES).replace(audits.unreadable_dates(staged))
     if offenders.isEmpty():
         warehouse.table(DATED).replace(cleaning.parse_posted_date(staged, strict=True))
     else:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.duplicates import duplicate_audit
 from tallyhouse.plans import steps
-from tallyhouse.sales import cleaning, reports
+from tallyhouse.sales import audits, cleaning, reports
 from tallyhouse.sales.cleaning import in_scope
 from tallyhouse.sources.schemas import SALES_EXTRACTS
 from tallyhouse.sources.scratch import materialize
@@ -18,8 +18,8 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import CLEAN_SALES, MERGED_SALES, SALES, Warehouse
 
 AUDITS = {
-    "sales_staged_duplicates": cleaning.remaining_copies,
-    "sales_date_format_violations": cleaning.date_format_violations,
+    "sales_staged_duplicates": audits.remaining_copies,
+    "sales_date_format_violations": audits.date_format_violations,
 }
 
 REPORTS = {
@@ -116,7 +116,7 @@ def audit_duplicates(
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
     merged = warehouse.stored_or(MERGED_SALES, lambda: cleaning.merge_lines(extracts))
-    if n_surplus := cleaning.remaining_copies(merged).count():
+    if n_surplus := audits.remaining_copies(merged).count():
         raise ValueError(f"The merged sales table holds {n_surplus} surplus copies")
     return duplicate_audit(cleaning.raw_lines(extracts))
 
@@ -126,9 +126,9 @@ def reconcile_cleaning(
 ) -> DataFrame:
     """Store the lines that cleaning drops, with the reason; count the raw rows by outcome."""
     extracts, warehouse = _open(spark, data_dir, output_dir)
-    outcomes = materialize(cleaning.line_outcomes(extracts))
-    warehouse.table("sales_dropped_lines").replace(cleaning.dropped_lines(outcomes))
-    return cleaning.outcome_totals(outcomes)
+    outcomes = materialize(audits.line_outcomes(extracts))
+    warehouse.table("sales_dropped_lines").replace(audits.dropped_lines(outcomes))
+    return audits.outcome_totals(outcomes)
 
 
 def _open(

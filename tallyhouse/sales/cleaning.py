@@ -7,21 +7,15 @@ as two different cables in one order, are different sales and both stay.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
-from tallyhouse.functions.text import matches
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import CategoryRule
-from tallyhouse.operators.duplicates import (
-    count_copies,
-    duplicate_audit,
-    merge_extracts,
-    possible_copies,
-)
-from tallyhouse.operators.summaries import with_required_rows
+from tallyhouse.operators.duplicates import merge_extracts
 from tallyhouse.sources.schemas import SALES_LINE_COLUMNS
 
 # Order times that are left out of every analysis.
@@ -43,8 +37,14 @@ PRODUCT_RULES = (
     CategoryRule("Machine"),
 )
 
-DROPPED_OUTCOMES = ("duplicate", "blank", "malformed_date", "excluded_time")
-KEPT_OUTCOMES = ("kept_without_time", "kept")
+# How the raw columns that are not text are read, and the names that two of them take.
+PARSERS = {
+    "order_id": partial(parsing.whole_number, data_type="bigint"),
+    "quantity_ordered": parsing.whole_number,
+    "price_each": parsing.money,
+    "order_date": parsing.month_first_time,
+}
+TYPED_NAMES = {"quantity_ordered": "quantity", "order_date": "order_ts"}
 
 
 def clean_sales(extracts: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES) -> DataFrame:
@@ -73,15 +73,8 @@ def type_lines(merged: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES
         merged.transform(cleaning.drop_blank_rows, SALES_LINE_COLUMNS)
         .transform(cleaning.drop_malformed, "order_date", parsing.MONTH_FIRST_TIME_SHAPE)
         .transform(cleaning.exclude_values, "order_date", excluded_times)
-        .transform(cleaning.parse_order_time, "order_date")
-        .select(
-            parsing.whole_number(F.col("order_id"), "bigint").alias("order_id"),
-            "product",
-            parsing.whole_number(F.col("quantity_ordered")).alias("quantity"),
-            parsing.money(F.col("price_each")).alias("price_each"),
-            F.col("order_date").alias("order_ts"),
-            "purchase_address",
-        )
+        .withColumns({name: parse(F.col(name)) for name, parse in PARSERS.items()})
+        .withColumnsRenamed(TYPED_NAMES)
     )
 
 
@@ -94,64 +87,3 @@ def classify_lines(typed: DataFrame, rules: Sequence[CategoryRule] = PRODUCT_RUL
 def in_scope(sales: DataFrame, excluded_year: int = OUT_OF_SCOPE_YEAR) -> DataFrame:
     """The clean lines without those of the out-of-scope year. Undated lines stay."""
     return cleaning.exclude_year(sales, "order_ts", excluded_year)
-
-
-def remaining_copies(merged: DataFrame) -> DataFrame:
-    """The surplus copies in a stored merged table, which should have none."""
-    return duplicate_audit(possible_copies(merged))
-
-
-def date_format_violations(merged: DataFrame) -> DataFrame:
-    """The order dates of the non-blank lines that cleaning drops for their shape."""
-    lines = cleaning.drop_blank_rows(merged, SALES_LINE_COLUMNS)
-    return cleaning.format_violations(lines, "order_date", parsing.MONTH_FIRST_TIME_SHAPE)
-
-
-def category_preview(typed: DataFrame, rules: Sequence[CategoryRule] = PRODUCT_RULES) -> DataFrame:
-    """Each product name beside the category it would get, and its number of lines."""
-    names = typed.groupBy("product").agg(F.count("*").alias("n_lines"))
-    proposed = cleaning.categorize_products(names, "product", rules, into="product_new")
-    return proposed.select("product", "product_new", "n_lines")
-
-
-def line_outcomes(extracts: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES) -> DataFrame:
-    """What cleaning does with every raw row: the six fields, `outcome` and `n_rows`.
-
-    Each different dropped line has a row per outcome. The kept lines, which are most of the input,
-    are only counted: their fields are null, so that they collapse before the second shuffle.
-    """
-    copies = count_copies(extracts, SALES_LINE_COLUMNS)
-    first_copy = F.struct(_outcome(excluded_times).alias("outcome"), F.lit(1).alias("n_rows"))
-    n_surplus = F.col("n_copies") - 1
-    surplus = F.struct(F.lit("duplicate").alias("outcome"), n_surplus.alias("n_rows"))
-    outcomes = copies.select(*SALES_LINE_COLUMNS, F.inline(F.array(first_copy, surplus)))
-    is_dropped = F.col("outcome").isin(*DROPPED_OUTCOMES)
-    return (
-        outcomes.where(F.col("n_rows") > 0)
-        .transform(cleaning.rewrite, SALES_LINE_COLUMNS, lambda field: F.when(is_dropped, field))
-        .groupBy(*SALES_LINE_COLUMNS, "outcome")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
-
-
-def dropped_lines(outcomes: DataFrame) -> DataFrame:
-    """The rows of `line_outcomes` that stand for dropped lines."""
-    return outcomes.where(F.col("outcome").isin(*DROPPED_OUTCOMES))
-
-
-def outcome_totals(outcomes: DataFrame) -> DataFrame:
-    """The number of raw rows with each of the six outcomes, 0 for one that does not occur."""
-    totals = outcomes.groupBy("outcome").agg(F.sum("n_rows").alias("n_rows"))
-    return with_required_rows(totals, ["outcome"], DROPPED_OUTCOMES + KEPT_OUTCOMES, ["n_rows"])
-
-
-def _outcome(excluded_times: Sequence[str]) -> Column:
-    """The fate of a line's first copy, with the rules in the order of `type_lines`."""
-    order_date = F.col("order_date")
-    return (
-        F.when(cleaning.all_blank(SALES_LINE_COLUMNS), "blank")
-        .when(~matches(order_date, parsing.MONTH_FIRST_TIME_SHAPE), "malformed_date")
-        .when(order_date.isin(list(excluded_times)), "excluded_time")
-        .when(parsing.month_first_time(order_date).isNull(), "kept_without_time")
-        .otherwise("kept")
-    )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.measures import MONEY_TOTAL, ratio
+from tallyhouse.functions.dates import month_start, months_apart
+from tallyhouse.functions.measures import MONEY_TOTAL, percent, ratio
 from tallyhouse.operators.cleaning import city_of
 from tallyhouse.operators.clustering import assign_clusters
 from tallyhouse.sales.reports import line_value
@@ -75,27 +75,49 @@ def buyer_value(typed: DataFrame) -> DataFrame:
     )
 
 
-def monthly_buyers(typed: DataFrame) -> DataFrame:
-    """The exact number of buyers in each month, divided into new and returning ones.
+def _active_months(typed: DataFrame) -> DataFrame:
+    """One row per buyer and month with an order, with the buyer's `first_month`.
 
-    Lines are first reduced to one row per buyer and month, so no buyer has more rows than the
+    Lines are reduced to these rows first, so the window sees no more rows of one buyer than the
     calendar has months.
     """
     month = month_start(F.col("order_ts")).alias("order_month")
     active = typed.select(buyer().alias("buyer"), month).dropna().distinct()
-    is_new = F.col("order_month") == F.min("order_month").over(Window.partitionBy("buyer"))
+    return active.withColumn("first_month", F.min("order_month").over(Window.partitionBy("buyer")))
+
+
+def monthly_buyers(typed: DataFrame) -> DataFrame:
+    """The exact number of buyers in each month, divided into new and returning ones."""
+    is_new = F.col("order_month") == F.col("first_month")
     return (
-        active.withColumn("is_new", is_new)
+        _active_months(typed)
         .groupBy("order_month")
         .agg(
             F.count("*").alias("n_buyers"),
-            F.count_if("is_new").alias("n_new"),
-            F.count_if(~F.col("is_new")).alias("n_returning"),
+            F.count_if(is_new).alias("n_new"),
+            F.count_if(~is_new).alias("n_returning"),
         )
         .orderBy("order_month")
     )
 
 
+def cohort_retention(typed: DataFrame) -> DataFrame:
+    """Of the buyers who first ordered in one month, how many order 0, 1, 2... months later.
+
+    This tells growth from new buyers apart from growth from loyal ones. A month in which no one of
+    the cohort orders has no row.
+    """
+    months_later = months_apart(F.col("first_month"), F.col("order_month")).alias("months_later")
+    cohort_size = F.max("n_buyers").over(Window.partitionBy("first_month"))
+    return (
+        _active_months(typed)
+        .groupBy("first_month", months_later)
+        .agg(F.count("*").alias("n_buyers"))
+        .withColumn("retained_pct", percent(F.col("n_buyers"), cohort_size))
+        .orderBy("first_month", "months_later")
+    )
+
+
 def customer_segments(typed: DataFrame, n_segments: int = 5) -> DataFrame:
     """Group the buyers by how often they order and how much they spend.
 

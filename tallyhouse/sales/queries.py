@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sales import cleaning, customers, forecast, insights, reports
+from tallyhouse.sales import audits, cleaning, customers, forecast, insights, reports
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.schemas import SALES_EXTRACTS
 from tallyhouse.sources.warehouse import CLEAN_SALES, MERGED_SALES, SALES, Warehouse
@@ -40,12 +40,27 @@ def in_scope_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which order dates have the wrong shape?"""
-    return cleaning.date_format_violations(merged_lines(spark, data_dir))
+    return audits.date_format_violations(merged_lines(spark, data_dir))
 
 
 def category_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which category would each product name get?"""
-    return cleaning.category_preview(typed_lines(spark, data_dir))
+    return audits.category_preview(typed_lines(spark, data_dir))
+
+
+def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw numbers and dates are missing, and how many cannot be read?"""
+    return audits.conversion_losses(read_raw(spark, data_dir, SALES_EXTRACTS))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines count more than once because their copies differ in padding or case?"""
+    return audits.near_duplicates(merged_lines(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a month's revenue only comes in later extracts?"""
+    return audits.late_arrivals(read_raw(spark, data_dir, SALES_EXTRACTS))
 
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +256,8 @@ def buyer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers order each month, and how many of them are new?"""
     return customers.monthly_buyers(typed_lines(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new buyers come back in the months after?"""
+    return customers.cohort_retention(typed_lines(spark, data_dir))

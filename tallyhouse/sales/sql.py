@@ -66,6 +66,35 @@ CLEANING_OUTCOMES = f"""
         ('kept_without_time'), ('kept')) AS outcomes(outcome)
     LEFT JOIN judged ON fate = outcome GROUP BY outcome"""
 
+CONVERSION_LOSSES = sql.conversion_losses(
+    "sales_extracts",
+    {
+        "order_id": sql.whole_number("order_id", "BIGINT"),
+        "quantity_ordered": sql.whole_number("quantity_ordered"),
+        "price_each": sql.money("price_each"),
+        "order_date": f"if({_WELL_SHAPED}, {_ORDER_TS}, NULL)",
+    },
+)
+
+_RAW_VALUE = f"""{sql.whole_number("quantity_ordered")}
+    * CAST({sql.money("price_each")} AS DECIMAL(24, 2))"""
+
+NEAR_DUPLICATES = f"""{_TABLES},
+    normalized AS (SELECT lower({sql.trimmed("COLUMNS(*)")}) FROM merged)
+    SELECT {_FIELDS}, count(*) AS n_forms,
+        {sql.money_sum(_RAW_VALUE)} - max({_RAW_VALUE}) AS surplus_revenue
+    FROM normalized GROUP BY {_FIELDS} HAVING n_forms > 1"""
+
+LATE_ARRIVALS = f"""
+    WITH first_seen AS (
+        SELECT CAST(date_trunc('month', {_ORDER_TS}) AS DATE) AS order_month, {_RAW_VALUE} AS value,
+            min({sql.iso_date("(extract_month || '-01')")}) AS arrived
+        FROM sales_extracts WHERE {_WELL_SHAPED} AND order_date <> {_EXCLUDED_TIME}
+        GROUP BY {_FIELDS})
+    SELECT order_month, CAST(date_diff('month', order_month, arrived) AS INTEGER) AS months_late,
+        count(*) AS n_lines, {sql.money_sum("value")} AS revenue
+    FROM first_seen WHERE order_month IS NOT NULL GROUP BY ALL"""
+
 LOAD_LOG = f"""
     WITH numbered AS (
         SELECT extract_month,
@@ -255,6 +284,16 @@ MONTHLY_BUYERS = f"""{_DATED_LINES},
         n_buyers - n_new AS n_returning
     FROM dated JOIN firsts USING (buyer) GROUP BY order_month"""
 
+COHORT_RETENTION = f"""{_DATED_LINES},
+    firsts AS (
+        SELECT buyer, min(order_month) AS first_month,
+            count(*) OVER (PARTITION BY min(order_month)) AS cohort_size
+        FROM dated WHERE buyer IS NOT NULL GROUP BY buyer)
+    SELECT first_month,
+        CAST(date_diff('month', first_month, order_month) AS INTEGER) AS months_later,
+        count(DISTINCT buyer) AS n_buyers, 100 * n_buyers / max(cohort_size) AS retained_pct
+    FROM dated JOIN firsts USING (buyer) GROUP BY first_month, order_month"""
+
 EXACT_CUSTOMERS = f"""{_DATED_LINES}
     SELECT order_month, grouping(city) = 1 AS all_cities, city, count(*) AS n_lines,
         count(DISTINCT order_id) AS n_orders, count(DISTINCT buyer) AS n_buyers
