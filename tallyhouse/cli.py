@@ -1,19 +1,22 @@
-"""The command line."""
+"""Clean raw sales, hospital and job-posting exports with Spark, and report on them."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import ColumnMismatchError, ConcurrentChangeError, UnreadableValueError
 from tallyhouse.hospital import queries as hospital_queries
 from tallyhouse.jobs import queries as jobs_queries
 from tallyhouse.plans import hospital, jobs, sales, sales_loads
 from tallyhouse.plans.refresh import refresh_domains, register_views
 from tallyhouse.sales import queries as sales_queries
+from tallyhouse.sales.cleaning import OUT_OF_SCOPE_YEAR
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import child_path
 from tallyhouse.sources.keyed_tables import read_table
@@ -29,19 +32,26 @@ from tallyhouse.streaming.skill_demand import maintain_skill_demand
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 PLANS = {
+    "sales-clean": sales.store_clean,
     "sales-reports": sales.run_reports,
     "sales-merge": sales.store_merged,
     "sales-load": sales_loads.load_incrementally,
     "sales-purge-year": sales.purge_year,
     "sales-duplicates": sales.audit_duplicates,
     "sales-reconcile": sales.reconcile_cleaning,
+    "hospital-clean-visits": hospital.store_clean_encounters,
+    "hospital-clean-procedures": hospital.store_clean_procedures,
     "hospital-reports": hospital.run_reports,
     "hospital-ingest": hospital.ingest_deliveries,
     "hospital-upsert": hospital.upsert_encounters,
+    "jobs-clean": jobs.store_clean,
     "jobs-reports": jobs.run_reports,
     "jobs-check-dates": jobs.check_posted_dates,
 }
 
+# The arguments that some plans take besides the two folders.
+PLAN_ARGUMENTS = ("year", "strict_dates")
+
 # Each stream, the tables that it reads as they arrive, and those that it reads once.
 STREAMS = {
     "daily-revenue": (maintain_daily_revenue, [SALES_EXTRACTS], []),
@@ -60,11 +70,24 @@ CSV_EXPORT_OPTIONS = {
 
 QUERY_MODULES = {"sales": sales_queries, "hospital": hospital_queries, "jobs": jobs_queries}
 
+# Problems with the input or the stored tables, which need a message but no stack trace.
+EXPECTED_ERRORS = (
+    ColumnMismatchError,
+    ConcurrentChangeError,
+    FileNotFoundError,
+    UnreadableValueError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then show its result or save it."""
     options = _parser().parse_args(arguments)
-    result = options.command(SparkSession.getActiveSession() or build_session(), options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    try:
+        result = options.command(SparkSession.getActiveSession() or build_session(), options)
+    except EXPECTED_ERRORS as error:
+        raise SystemExit(f"tallyhouse: {error}") from error
     if options.save_to:
         result.write.options(**CSV_EXPORT_OPTIONS).save(options.save_to, options.format)
     else:
@@ -72,43 +95,74 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse")
-    commands = parser.add_subparsers(required=True)
-
-    def add(name: str, command: Command, purpose: str | None = None) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose or command.__doc__)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--rows", type=int, default=30, help="how many result rows to show")
+    output.add_argument("--save-to", help="write the whole result to this new folder instead")
+    output.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    asking = argparse.ArgumentParser(add_help=False, parents=[output])
+    asking.add_argument("data_dir", help="the folder of raw tables, or the output of a refresh")
+    storing = argparse.ArgumentParser(add_help=False, parents=[output])
+    storing.add_argument("data_dir", help="the folder of raw tables")
+    storing.add_argument("output_dir", help="the folder for stored tables")
+
+    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, *parents: argparse.ArgumentParser):
+        purpose = _purpose(command).format(name=name)
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(command=command)
-        added.add_argument("--rows", type=int, default=30, help="how many result rows to show")
-        added.add_argument("--save-to", help="write the whole result to this new folder instead")
-        added.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         return added
 
-    refresh = add("refresh", _refresh)
+    refresh = add("refresh", _refresh, storing)
     refresh.add_argument("--domains", nargs="+", choices=DOMAINS, default=DOMAINS)
     refresh.add_argument("--force", action="store_true", help="rebuild up-to-date tables too")
-    run = add("run", _run)
-    run.add_argument("plan", choices=PLANS)
-    stream = add("stream", _stream)
-    stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("--poll", help="keep looking for new files, for example every '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
-    for storing in (refresh, run, stream):
-        storing.add_argument("data_dir", help="the folder of raw tables")
-        storing.add_argument("output_dir", help="the folder for stored tables")
+
+    plans = _add_jobs(add("run", _run), "PLAN", PLANS, storing)
+    plans["sales-purge-year"].add_argument(
+        "--year", type=int, default=OUT_OF_SCOPE_YEAR, help="the year to delete"
+    )
+    plans["jobs-clean"].add_argument(
+        "--strict-dates", action="store_true", help="fail on an unreadable posting date"
+    )
+
+    streams = {name: maintain for name, (maintain, _, _) in STREAMS.items()}
+    for stream in _add_jobs(add("stream", _stream), "STREAM", streams, storing).values():
+        stream.add_argument("--poll", help="keep looking for new files, say every '1 minute'")
+        stream.add_argument("--files-per-batch", type=int, help="the most files in one batch")
 
     for domain, module in QUERY_MODULES.items():
-        query = add(domain, _query, f"Answer one {domain} question from the raw tables.")
-        query.set_defaults(queries=_queries_in(module))
-        query.add_argument("query", choices=_queries_in(module))
-        query.add_argument("data_dir", help="the folder of raw tables")
-    add("table", _table).add_argument("path", help="the table's folder")
-    sql = add("sql", _sql)
+        _add_jobs(add(domain, _query), "QUESTION", questions_in(module), asking)
+    add("table", _table, output).add_argument("path", help="the table's folder")
+    sql = add("sql", _sql, output)
     sql.add_argument("output_dir", help="the folder of stored tables")
     sql.add_argument("statement")
     return parser
 
 
-def _queries_in(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def _add_jobs(
+    command: argparse.ArgumentParser,
+    kind: str,
+    functions: Mapping[str, Callable[..., DataFrame]],
+    arguments: argparse.ArgumentParser,
+) -> dict[str, argparse.ArgumentParser]:
+    """Offer each function under its name, with its docstring as the help."""
+    choices = command.add_subparsers(required=True, metavar=kind, dest="name")
+    parsers = {}
+    for name, job in functions.items():
+        parsers[name] = choices.add_parser(
+            name, help=_purpose(job), description=inspect.getdoc(job), parents=[arguments]
+        )
+        parsers[name].set_defaults(job=job)
+    return parsers
+
+
+def _purpose(function: Callable[..., DataFrame]) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def questions_in(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions that a domain's `queries` module defines, by name."""
     functions = inspect.getmembers(module, inspect.isfunction)
     return {name: query for name, query in functions if query.__module__ == module.__name__}
 
@@ -122,12 +176,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a plan that stores its results."""
-    return PLANS[options.plan](spark, options.data_dir, options.output_dir)
+    arguments = {name: getattr(options, name) for name in PLAN_ARGUMENTS if name in options}
+    return options.job(spark, options.data_dir, options.output_dir, **arguments)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Feed newly arrived Parquet files into a stored table."""
-    maintain, arriving, static = STREAMS[options.stream]
+    maintain, arriving, static = STREAMS[options.name]
     streams = [
         read_arrivals(
             spark, child_path(options.data_dir, f"{raw.name}.parquet"), raw, options.files_per_batch
@@ -139,7 +194,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return options.queries[options.query](spark, options.data_dir)
+    """Answer one question about the {name} data."""
+    return options.job(spark, options.data_dir)
 
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

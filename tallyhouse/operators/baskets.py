@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio
+from tallyhouse.operators.spreading import spread
 from tallyhouse.operators.summaries import overall
 from tallyhouse.sources.scratch import materialize
 
+# The items of a longer basket are shared out among several tasks, this many to each.
+ITEMS_PER_TASK = 32
+
 
 def companions(lines: DataFrame, basket: str, item: str, is_anchor: Column) -> DataFrame:
     """For each other item, `line_pairs`: how often one of its lines meets an anchor line.
@@ -35,7 +39,8 @@ def association_rules(lines: DataFrame, basket: str, item: str) -> DataFrame:
 
     The columns are `item`, `partner`, `n_baskets`, `line_pairs`, `confidence` and `lift`. Neither
     lines nor baskets are paired up. Each basket is reduced to a line count per item, at most as
-    long as the catalogue; equal baskets are merged; and only the different kinds are expanded.
+    long as the catalogue; equal baskets are merged; and only the different kinds are expanded,
+    a long one by many tasks.
     """
     kinds = materialize(
         _basket_contents(lines, basket, item)
@@ -44,11 +49,10 @@ def association_rules(lines: DataFrame, basket: str, item: str) -> DataFrame:
         .agg(F.collect_list(F.struct(F.col(item).alias("name"), "n_lines")).alias("contents"))
         .transform(_merge_equal, F.col("contents"))
     )
-    singles = _extend(kinds, "one")
-    holding = singles.groupBy("one.name").agg(F.sum("weight"))
+    holding = kinds.select(F.inline("remaining"), "weight").groupBy("name").agg(F.sum("weight"))
     line_pairs = F.col("weight") * F.col("one.n_lines") * F.col("other.n_lines")
     pairs = (
-        _extend(singles, "other")
+        _extend(_first_items(kinds, "one"), "other")
         .groupBy(F.col("one.name").alias("item"), F.col("other.name").alias("partner"))
         .agg(F.sum("weight").alias("n_baskets"), F.sum(line_pairs).alias("line_pairs"))
     )
@@ -90,10 +94,11 @@ def frequent_item_sets(
     frequent_items = overall(
         item_counts.toDF("item", "n_rows").where(is_frequent), F.collect_list("item")
     )
-    baskets = materialize(_merge_equal(rows, F.array_intersect(frequent_items, items)))
+    merged = _merge_equal(rows, F.array_intersect(frequent_items, items))
+    baskets = materialize(merged).where(F.size("remaining") > 1)
 
     levels = []
-    candidates = _extend(baskets, "item_1")
+    candidates = _first_items(baskets, "item_1")
     for size in range(2, max_size + 1):
         members = [f"item_{position}" for position in range(1, size + 1)]
         candidates = _extend(candidates, members[-1])
@@ -119,8 +124,19 @@ def _merge_equal(rows: DataFrame, items: Column) -> DataFrame:
     return rows.groupBy(F.sort_array(items).alias("remaining")).agg(F.count("*").alias("weight"))
 
 
-def _extend(candidates: DataFrame, member: str) -> DataFrame:
-    """Extend each candidate set by each item of its basket that sorts after its last one."""
-    extended = candidates.select("*", F.posexplode("remaining").alias("index", member))
+def _first_items(baskets: DataFrame, member: str) -> DataFrame:
+    """Start a candidate set at each item of each basket, sharing long baskets out among tasks."""
+    starts = F.sequence(F.lit(1), F.size("remaining"), F.lit(ITEMS_PER_TASK))
+    shares = spread(baskets.withColumn("start", F.explode(starts)), "start", "remaining")
+    tails = shares.withColumn("remaining", F.slice("remaining", "start", F.size("remaining")))
+    return _extend(tails.drop("start"), member, F.slice("remaining", 1, ITEMS_PER_TASK))
+
+
+def _extend(candidates: DataFrame, member: str, choices: Column | str = "remaining") -> DataFrame:
+    """Extend each candidate set by each item of its basket that sorts after its last one.
+
+    `choices` may narrow those items down to the first few.
+    """
+    extended = candidates.select("*", F.posexplode(choices).alias("index", member))
     later_items = F.slice("remaining", F.col("index") + 2, F.size("remaining"))
     return extended.withColumn("remaining", later_items).drop("index")

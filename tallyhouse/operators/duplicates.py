@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import require_columns
 from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.spreading import spread
 from tallyhouse.sources.scratch import materialize
 
-COPIES_PER_BLOCK = 50_000
-
 
 def merge_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
     """One copy of every row in any of the extracts. Extracts whose columns differ are refused."""
@@ -95,22 +94,18 @@ def repeated_rows(
     return count_copies(rows, columns).where(F.col("n_copies") > allowed)
 
 
-def number_surplus(
-    repeated: DataFrame, allowed: int, block_size: int = COPIES_PER_BLOCK
-) -> DataFrame:
+def number_surplus(repeated: DataFrame, allowed: int) -> DataFrame:
     """Expand the result of `repeated_rows` to one row per surplus copy.
 
-    The numbers are dealt out to the tasks in blocks, so a row with billions of copies is expanded
-    by the whole cluster. The partition count is explicit because the blocks are so small that
-    adaptive execution would put them back into one task.
+    The numbers of n copies are dealt out to the tasks in blocks of about the square root of n. So
+    a row with billions of copies is expanded by the whole cluster, and no array grows large.
     """
     columns = [name for name in repeated.columns if name != "n_copies"]
     n_copies, first = F.col("n_copies"), F.col("first_in_block")
-    block_starts = F.sequence(F.lit(allowed + 1).cast("long"), n_copies, F.lit(block_size))
-    blocks = repeated.withColumn("first_in_block", F.explode(block_starts)).repartition(
-        repeated.sparkSession.sparkContext.defaultParallelism, first, *columns
-    )
-    numbers = F.sequence(first, F.least(first + (block_size - 1), n_copies))
+    block_size = F.ceil(F.sqrt(n_copies))
+    block_starts = F.sequence(F.lit(allowed + 1).cast("long"), n_copies, block_size)
+    blocks = spread(repeated.withColumn("first_in_block", F.explode(block_starts)), first, *columns)
+    numbers = F.sequence(first, F.least(first + block_size - 1, n_copies))
     return blocks.select(*columns, F.explode(numbers).alias("copy_number"))
 
 

@@ -54,20 +54,21 @@ def maintain_alerts(
         alerts.start_empty(StructType.fromDDL(ALERT_COLUMNS))
 
     def handle(batch: DataFrame) -> None:
-        visits = clean_encounters(batch, patients, organizations, payers)
-        arrived = history.prepare(_as_history(visits))
+        visits = _as_history(clean_encounters(batch, patients, organizations, payers))
+        if not history.exists():
+            history.start_empty(visits.schema)
+        arrived = history.prepare(visits)
+        alerts.upsert(changed_alerts(history.read(), history.rows_of(arrived)))
         history.append_prepared(arrived)
-        all_visits = history.read()
-        alerts.upsert(changed_alerts(all_visits, history.rows_of(arrived)))
         if len(history.current().folders) >= MAX_HISTORY_FOLDERS:
-            by_time = all_visits.distinct().repartitionByRange("start_ts", "encounter_id")
+            by_time = history.read().distinct().repartitionByRange("start_ts", "encounter_id")
             history.replace(by_time.sortWithinPartitions("period"))
 
     run_batches(encounters, handle, warehouse.stream_checkpoint(ALERTS), poll)
     return alerts.read()
 
 
-def changed_alerts(all_visits: DataFrame, arrived: DataFrame) -> DataFrame:
+def changed_alerts(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The alerts in which an arrived visit is the readmission or the visit before it.
 
     A period is longer than the readmission limit, so the other visit of such an alert lies in the
@@ -78,8 +79,9 @@ def changed_alerts(all_visits: DataFrame, arrived: DataFrame) -> DataFrame:
     nearby = arrived.select(
         "patient_id", F.explode(F.sequence(period - 1, period + 1)).alias("period")
     ).distinct()
-    periods = [row.period for row in nearby.select(period).distinct().collect()]
-    around = skew_join(all_visits.where(period.isin(periods)), nearby, nearby.columns, "left_semi")
+    touched = arrived.select(period).distinct().collect()
+    periods = sorted({row.period + step for row in touched for step in (-1, 0, 1)})
+    around = skew_join(earlier.where(period.isin(periods)), nearby, nearby.columns, "left_semi")
     candidates = (
         around.withColumn("is_new", F.lit(False))
         .unionByName(arrived.withColumn("is_new", F.lit(True)))

@@ -38,3 +38,32 @@ def test_a_stream_takes_up_where_it_left_off(tmp_path, output_dir, capsys):
         write_rows(tmp_path / "job_postings.parquet" / f"{number}.parquet", JOB_POSTINGS, [posting])
         main(["stream", "skill-demand", str(tmp_path), output_dir])
     assert "4200" in capsys.readouterr().out
+
+
+def test_a_plan_takes_its_own_arguments(awkward_dir, output_dir, tmp_path):
+    export = str(tmp_path / "export")
+    main(["run", "sales-purge-year", awkward_dir, output_dir, "--year=2019", "--save-to", export])
+    years = set(pd.read_parquet(export).order_ts.dt.year)
+    assert 2020 in years and 2019 not in years
+
+
+def test_bad_input_ends_with_a_message(awkward_dir, output_dir):
+    with pytest.raises(SystemExit, match="Unreadable posting date"):
+        main(["run", "jobs-clean", awkward_dir, output_dir, "--strict-dates"])
+    with pytest.raises(SystemExit, match="holds neither job_postings.parquet"):
+        main(["jobs", "top_skills", output_dir])
+
+
+@pytest.mark.parametrize(
+    ("command", "purpose"),
+    [
+        ([], "question about the hospital data"),
+        (["run"], "Merge, stage, audit and clean"),
+        (["stream"], "Feed a stream of raw postings"),
+        (["sales"], "Which category earns most?"),
+    ],
+)
+def test_help_says_what_each_job_does(command, purpose, capsys):
+    with pytest.raises(SystemExit):
+        main([*command, "--help"])
+    assert purpose in " ".join(capsys.readouterr().out.split())

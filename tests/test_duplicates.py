@@ -54,9 +54,9 @@ def test_hashes_only_narrow_down_the_audit(spark, broadcast_limit, n_candidates)
 
 
 def test_a_huge_group_of_copies_is_numbered_by_all_tasks(spark):
-    n_copies = 100_003
+    n_copies, n_tasks = 100_003, int(spark.conf.get("spark.sql.shuffle.partitions"))
     repeated = duplicates.repeated_rows(spark.range(n_copies).select(F.lit("same").alias("a")))
-    surplus = duplicates.number_surplus(repeated, allowed=1, block_size=500)
+    surplus = duplicates.number_surplus(repeated, allowed=1)
     numbers = surplus.select("copy_number", F.spark_partition_id().alias("task")).toPandas()
     assert sorted(numbers.copy_number) == list(range(2, n_copies + 1))
-    assert numbers.task.value_counts().max() < 3 * n_copies / spark.sparkContext.defaultParallelism
+    assert numbers.task.value_counts().max() < 3 * n_copies / n_tasks

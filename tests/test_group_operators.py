@@ -93,7 +93,9 @@ def test_companions_equal_a_self_join(spark, order_lines):
     assert dict(tuples(found)) == expected
 
 
-def test_association_rules_equal_a_self_join(spark, order_lines):
+@pytest.mark.parametrize("items_per_task", [2, baskets.ITEMS_PER_TASK])
+def test_association_rules_equal_a_self_join(spark, order_lines, monkeypatch, items_per_task):
+    monkeypatch.setattr(baskets, "ITEMS_PER_TASK", items_per_task)
     holding = defaultdict(set)
     for order, item in order_lines:
         if None not in (order, item):
