@@ -21,7 +21,7 @@ def is_blank(text: Column) -> Column:
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. Unlike `$`, this lets no final line break through."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def equals_ignoring_case(text: Column, word: str) -> Column:

@@ -33,18 +33,31 @@ PROCEDURE_NAMES = {
     "stop_time": "procedure_stop",
 }
 
+# What the times are called once they are typed.
+TYPED_NAMES = {
+    "start_time": "start_ts",
+    "stop_time": "stop_ts",
+    "procedure_start": "start_ts",
+    "procedure_stop": "stop_ts",
+}
+
 
 def clean_encounters(
     encounters: DataFrame, patients: DataFrame, organizations: DataFrame, payers: DataFrame
 ) -> DataFrame:
-    """The clean visits: one typed row per exported visit, with patient, hospital and payer."""
-    return type_encounters(encounter_facts(encounters, patients, organizations, payers))
+    """The clean visits: one typed row per exported visit, with patient, hospital and payer.
+
+    These are the rows of `type_encounters`. Here each table is typed before the joins, so a patient
+    is cleaned once, not once per visit, and narrower rows are shuffled.
+    """
+    visits, people = _type_visits(encounters), _type_patients(patients)
+    return encounter_facts(visits, people, organizations, payers).withColumnsRenamed(TYPED_NAMES)
 
 
 def encounter_facts(
     encounters: DataFrame, patients: DataFrame, organizations: DataFrame, payers: DataFrame
 ) -> DataFrame:
-    """Each visit with its patient, hospital and payer, still as raw text."""
+    """Each visit with its patient, hospital and payer. No value is changed."""
     return join_parties(encounters, patients, organizations, payers).select(
         "encounter_id",
         "patient_id",
@@ -62,10 +75,11 @@ def join_parties(
 ) -> DataFrame:
     """Add demographics, `org_name` and `payer_name` to any rows that have a visit's raw keys."""
     visits = normalize_headers(encounters, VISIT_KEYS)
+    # The small tables come first, so that their keys are not carried through the large join.
     parties = {
-        "patient_id": patients.select("id", *DEMOGRAPHICS),
         "organization_id": organizations.select("id", "org_name"),
         "payer_id": payers.select("id", payers["pay_name"].alias("payer_name")),
+        "patient_id": patients.select("id", *DEMOGRAPHICS),
     }
     joined = visits
     for key, party in parties.items():
@@ -74,14 +88,16 @@ def join_parties(
 
 
 def type_encounters(facts: DataFrame) -> DataFrame:
-    """Strip digits from the names of `encounter_facts`, and type its dates, times and costs."""
-    return (
-        facts.transform(cleaning.strip_digits, NAMES)
-        .transform(cleaning.parse_dates, LIFE_DATES)
-        .transform(cleaning.parse_iso_times, VISIT_TIMES)
-        .transform(cleaning.parse_amounts, VISIT_COSTS)
-        .withColumnsRenamed({"start_time": "start_ts", "stop_time": "stop_ts"})
-    )
+    """Strip digits from the names of raw `encounter_facts`, and type its dates, times and costs."""
+    return _type_visits(_type_patients(facts)).withColumnsRenamed(TYPED_NAMES)
+
+
+def _type_patients(rows: DataFrame) -> DataFrame:
+    return cleaning.parse_dates(cleaning.strip_digits(rows, NAMES), LIFE_DATES)
+
+
+def _type_visits(rows: DataFrame) -> DataFrame:
+    return cleaning.parse_amounts(cleaning.parse_iso_times(rows, VISIT_TIMES), VISIT_COSTS)
 
 
 def each_visit_once(visits: DataFrame, *columns: str) -> DataFrame:
@@ -110,8 +126,9 @@ def procedure_facts(procedures: DataFrame, patients: DataFrame, encounters: Data
     visits = encounters.select(
         encounters["id"].alias("encounter_id"), "encounter_class", "payer_coverage"
     )
-    joined = skew_join(performed, visits, ["encounter_id"], other_repeats=True)
-    return skew_join(joined, people, ["patient_id"], keys_from=performed).select(
+    joined = skew_join(performed, people, ["patient_id"])
+    joined = skew_join(joined, visits, ["encounter_id"], keys_from=performed, other_repeats=True)
+    return joined.select(
         "encounter_id",
         *people.columns,
         "encounter_class",
@@ -127,7 +144,7 @@ def type_procedures(facts: DataFrame) -> DataFrame:
         facts.transform(cleaning.strip_digits, NAMES)
         .transform(cleaning.parse_iso_times, PROCEDURE_TIMES)
         .transform(cleaning.parse_amounts, ["base_cost", "payer_coverage"])
-        .withColumnsRenamed({"procedure_start": "start_ts", "procedure_stop": "stop_ts"})
+        .withColumnsRenamed(TYPED_NAMES)
     )
 
 

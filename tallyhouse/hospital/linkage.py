@@ -22,7 +22,7 @@ def link_patients(patients: DataFrame) -> DataFrame:
     Records that agree are never compared in pairs. Each group of them is stood for by its smallest
     id, and a record that belongs to two groups connects the two.
     """
-    keys = _match_keys(patients)
+    keys = _match_keys(materialize(_comparable_records(patients)))
     groups = (
         keys.groupBy(*_MATCH_KEY)
         .agg(F.min("patient_id").alias("group_id"), F.count("*").alias("n_members"))
@@ -69,15 +69,19 @@ def _comparable(text: Column) -> Column:
     return ascii_lower(F.trim(text))
 
 
-def _match_keys(patients: DataFrame) -> DataFrame:
-    """Up to two keys per record, one with its last name and one with its address."""
-    records = patients.select(
+def _comparable_records(patients: DataFrame) -> DataFrame:
+    """The compared fields, without stray digits in names, outer spaces or ASCII capitals."""
+    return patients.select(
         F.col("id").alias("patient_id"),
         "birth_date",
         _comparable(without_digits(F.col("first_name"))).alias("first_name"),
         _comparable(without_digits(F.col("last_name"))).alias("last_name"),
         _comparable(F.col("address")).alias("address"),
     )
+
+
+def _match_keys(records: DataFrame) -> DataFrame:
+    """Up to two keys per record, one with its last name and one with its address."""
     keys = records.unpivot(
         ["patient_id", "birth_date", "first_name"], ["last_name", "address"], "matched_on", "detail"
     )

@@ -23,8 +23,7 @@ READMISSION_DAYS = 30
 
 def dated(visits: DataFrame) -> DataFrame:
     """The visits that have a start, with its calendar day as `visit_day`."""
-    with_start = visits.where(F.col("start_ts").isNotNull())
-    return with_start.withColumn("visit_day", F.col("start_ts").cast("date"))
+    return visits.where(F.col("start_ts").isNotNull()).withColumn("visit_day", _visit_day())
 
 
 def visit_order() -> Column:
@@ -76,15 +75,10 @@ def admissions_over_time(visits: DataFrame, days: int = READMISSION_DAYS) -> Dat
 
 def care_episodes(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """One row per episode: an admission and the unbroken run of readmissions that follows it."""
-    daily = (
-        dated(each_visit_once(visits, "patient_id", "start_ts", "total_claim_cost"))
-        .groupBy("patient_id", "visit_day")
-        .agg(
-            F.min(visit_order()).alias("first_visit"),
-            F.max("start_ts").alias("last_start_ts"),
-            F.count("*").alias("n_visits"),
-            F.sum("total_claim_cost").alias("claim"),
-        )
+    daily = _per_day(
+        each_visit_once(visits, "patient_id", "start_ts", "total_claim_cost"),
+        last_start_ts=F.max("start_ts"),
+        claim=F.sum("total_claim_cost"),
     )
     so_far = _history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     episode_number = F.sum("n_admissions").over(so_far).cast("int")
@@ -112,6 +106,10 @@ def with_previous_visit(distinct_visits: DataFrame, *details: str) -> DataFrame:
     return paired.withColumn("gap_days", F.datediff("visit_day", "previous.start_ts"))
 
 
+def _visit_day() -> Column:
+    return F.col("start_ts").cast("date")
+
+
 def _history() -> WindowSpec:
     return Window.partitionBy("patient_id").orderBy("first_visit")
 
@@ -122,11 +120,21 @@ def _n_admissions(days: int) -> Column:
     return F.when(gap <= days, 0).otherwise(1)
 
 
+def _per_day(visits: DataFrame, *by: str, **measures: Column) -> DataFrame:
+    """`first_visit`, `n_visits` and the measures per patient, `visit_day` and the columns in `by`.
+
+    Undated visits are dropped afterwards, as groups. A filter on the visits would be pushed down
+    to the raw text, and every start would be parsed twice.
+    """
+    daily = visits.groupBy("patient_id", _visit_day().alias("visit_day"), *by).agg(
+        F.min(visit_order()).alias("first_visit"),
+        F.count("*").alias("n_visits"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    return daily.where(F.col("first_visit.start_ts").isNotNull())
+
+
 def _daily_readmissions(visits: DataFrame, days: int, *by: str) -> DataFrame:
     """`n_visits` and `n_readmissions` per patient, day and the columns in `by`."""
-    daily = (
-        dated(visits)
-        .groupBy("patient_id", "visit_day", *by)
-        .agg(F.min(visit_order()).alias("first_visit"), F.count("*").alias("n_visits"))
-    )
+    daily = _per_day(visits, *by)
     return daily.withColumn("n_readmissions", F.col("n_visits") - _n_admissions(days))

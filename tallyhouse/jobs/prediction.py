@@ -13,7 +13,7 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,9 @@ PREDICT_FROM = date(2024, 10, 1)
 
 TRAIT_COLUMNS = ("job_title", "company", "job_location", "experience_level", "remote", "easy_apply")
 
+# The trait that every posting has. Its factor is the count from which the others start.
+BASELINE = "posting"
+
 # The size of the model. Rarer traits have no factor of their own, but their postings still count.
 N_TRAITS = 512
 
@@ -37,12 +40,12 @@ class ApplicantModel:
     """The fitted factors, and the encoding of the traits that they belong to."""
 
     encoder: CountVectorizerModel
-    regression: LinearRegressionModel
+    regression: GeneralizedLinearRegressionModel
 
     def factors(self) -> dict[str, float]:
         """The factor of each trait that the model knows."""
         weights = zip(self.encoder.vocabulary, self.regression.coefficients.toArray())
-        return {trait: math.exp(weight) for trait, weight in weights if trait}
+        return {trait: math.exp(weight) for trait, weight in weights if trait != BASELINE}
 
     def predict(self, jobs: DataFrame) -> DataFrame:
         """Add `predicted_applicants`, the typical (median) count for such a posting."""
@@ -55,19 +58,21 @@ class ApplicantModel:
 
 def fit_applicant_model(jobs: DataFrame, n_traits: int = N_TRAITS) -> ApplicantModel | None:
     """Fit the model to the clean postings that have an applicant count; None if none has."""
-    training = jobs.where(F.col("applicants").isNotNull()).select(
-        _traits().alias("traits"), F.log1p(F.greatest("applicants", F.lit(0))).alias("label")
-    )
-    n_postings = training.count()
-    if not n_postings:
-        return None
-    counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    log_count = F.log1p(F.greatest("applicants", F.lit(0)))
+    observed = _examples(jobs.where(F.col("applicants").isNotNull()), _traits(), log_count, 1)
+    counts = observed.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     vocabulary = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(n_traits)]
+    if not vocabulary:
+        return None
+
+    # The ridge, as examples in which a trait on its own has no effect. The baseline is left free.
+    each_trait = jobs.sparkSession.createDataFrame(pa.table({"trait": vocabulary})).coalesce(1)
+    alone = F.array_remove(F.array("trait"), BASELINE)
+    prior = _examples(each_trait, alone, F.lit(0.0), PRIOR_POSTINGS)
+
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
-    ridge = LinearRegression(
-        solver="normal", regParam=PRIOR_POSTINGS / n_postings, standardization=False
-    )
-    return ApplicantModel(encoder, ridge.fit(encoder.transform(training)))
+    least_squares = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight")
+    return ApplicantModel(encoder, least_squares.fit(encoder.transform(observed.union(prior))))
 
 
 def applicant_prediction(jobs: DataFrame, predict_from: date = PREDICT_FROM) -> DataFrame:
@@ -86,12 +91,16 @@ def applicant_factors(jobs: DataFrame) -> DataFrame:
     return jobs.sparkSession.createDataFrame(table).orderBy(F.desc("factor"), "trait")
 
 
+def _examples(rows: DataFrame, traits: Column, label: Column, weight: int) -> DataFrame:
+    return rows.select(traits.alias("traits"), label.alias("label"), F.lit(weight).alias("weight"))
+
+
 def _traits() -> Column:
-    """A posting's traits, such as 'remote=Yes' and 'skill=SQL'; [''] if it has none.
+    """A posting's traits, such as 'remote=Yes' and 'skill=SQL', after the baseline.
 
     They are put together as one text and split once, which is far cheaper than mapping an array.
     """
     values = {name: F.trim(name) for name in TRAIT_COLUMNS}
     values["skill"] = F.replace("required_skills", F.lit(SKILL_SEPARATOR), F.lit("\nskill="))
     traits = [F.concat(F.lit(f"{kind}="), value) for kind, value in values.items()]
-    return F.split(F.concat_ws("\n", *traits), "\n")
+    return F.split(F.concat_ws("\n", F.lit(BASELINE), *traits), "\n")

@@ -35,6 +35,11 @@ UNREADABLE_DATES = f"""
     SELECT date_posted, count(*) AS n_postings FROM job_postings
     WHERE date_posted IS NOT NULL AND {sql.iso_date("date_posted")} IS NULL GROUP BY date_posted"""
 
+CONVERSION_LOSSES = sql.conversion_losses(
+    "job_postings",
+    {"applicants": sql.whole_number("applicants"), "date_posted": sql.iso_date("date_posted")},
+)
+
 SALARY_REPAIR_PREVIEW = f"""
     SELECT salary, {_REPAIRED_SALARY} AS salary_new,
         salary IS DISTINCT FROM salary_new AS is_changed, count(*) AS n_postings

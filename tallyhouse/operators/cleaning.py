@@ -6,8 +6,6 @@ None of them shuffles, so a chain of them runs as a single pass over the data.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,12 +31,12 @@ class CategoryRule(NamedTuple):
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Drop the rows where the condition is true. Rows where it is null stay."""
-    return rows.where(~condition.eqNullSafe(True))
+    return rows.where(F.coalesce(~condition, F.lit(True)))
 
 
 def all_blank(columns: Iterable[str]) -> Column:
-    """Whether every one of the columns is null or empty."""
-    return reduce(and_, (text.is_blank(F.col(name)) for name in columns))
+    """Whether every one of the text columns is null or empty."""
+    return F.greatest(*columns, F.lit("")) == ""
 
 
 def drop_blank_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -156,10 +154,10 @@ def categorize_products(
     # A column of its own makes sure that a name is lower-cased once, not once per rule.
     searched = F.col("searched_name")
     last_word = F.substring_index(column, " ", -1)
-    category = F.when(searched.isNull(), searched)
+    category = F.when(F.isnull(searched), searched)
     for rule in rules:
         outcome = last_word if rule.category is None else rule.category
-        category = category.when(searched.contains(rule.keyword.lower()), outcome)
+        category = category.when(F.contains(searched, F.lit(rule.keyword.lower())), outcome)
     return (
         rows.withColumn("searched_name", text.searchable(F.col(column)))
         .withColumn(into or column, category)

@@ -23,11 +23,12 @@ def merge_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
     """One copy of every row in any of the extracts. Extracts whose columns differ are refused."""
     if not extracts:
         raise ValueError("There are no extracts to merge")
-    aligned = [
-        require_columns(extract, extracts[0].schema, f"Extract {number}")
-        for number, extract in enumerate(extracts, start=1)
-    ]
-    stacked = reduce(DataFrame.union, aligned)
+    first, *others = extracts
+    aligned = (
+        require_columns(extract, first.schema, f"Extract {number}")
+        for number, extract in enumerate(others, start=2)
+    )
+    stacked = reduce(DataFrame.union, aligned, first)
     return stacked.select(_packed(stacked.columns)).distinct().select("row.*")
 
 

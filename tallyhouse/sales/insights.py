@@ -20,35 +20,43 @@ from tallyhouse.sales.reports import (
 def city_profile(sales: DataFrame) -> DataFrame:
     """Each city's orders, mean order values, evening orders, busiest hour and product variety.
 
-    All 27 distinct counts come from one pass: each order is reduced to a row with a bit for every
-    hour in which it has a line, and each category to a row of its own.
+    Lines without an order id are left out. All figures come from one pass, in which a line counts
+    twice: toward its order, a row with a bit for every hour in which the order has a line, and
+    toward its category and price, a row with the units sold. Only the few latter rows carry money.
     """
-    order_or_product = (
+    in_morning = F.col("hour").between(*MORNING_HOURS)
+    orders_and_articles = (
         sales.where(F.col("order_id").isNotNull())
-        .withColumn("hour_bit", F.expr("shiftleft(1, hour(order_ts))"))
-        .groupingSets([["city", "order_id"], ["city", "product"]], "city", "order_id", "product")
+        .withColumn("hour", F.hour("order_ts"))
+        .groupingSets(
+            [["city", "order_id"], ["city", "product", "price_each"]],
+            "city",
+            "order_id",
+            "product",
+            "price_each",
+        )
         .agg(
-            revenue(),
-            F.sum(F.when(ordered_during(MORNING_HOURS), line_value())).alias("morning_revenue"),
-            F.bit_or("hour_bit").alias("hours"),
+            F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours"),
+            F.sum("quantity").alias("units"),
+            F.sum(F.when(in_morning, F.col("quantity"))).alias("morning_units"),
         )
     )
-    is_order = F.col("order_id").isNotNull()
+    order_hours = F.when(F.col("order_id").isNotNull(), F.col("hours"))
 
     def orders_during(first: int, last: int) -> Column:
         hours = sum(1 << hour for hour in range(first, last + 1))
-        return F.count_if(is_order & (F.col("hours").bitwiseAND(hours) != 0))
+        return F.count_if(order_hours.bitwiseAND(hours) != 0)
 
-    def per_order(amount: str, n_orders: Column) -> Column:
-        return ratio(F.sum(F.when(is_order, F.col(amount))), n_orders)
+    def per_order(units: str, n_orders: Column) -> Column:
+        return ratio(F.sum(F.col(units) * F.col("price_each")), n_orders)
 
-    cities = order_or_product.groupBy("city").agg(
+    cities = orders_and_articles.groupBy("city").agg(
         F.count("order_id").alias("n_orders"),
-        per_order("revenue", F.count("order_id")).alias("avg_order_value"),
-        per_order("morning_revenue", orders_during(*MORNING_HOURS)).alias("morning_value"),
+        per_order("units", F.count("order_id")).alias("avg_order_value"),
+        per_order("morning_units", orders_during(*MORNING_HOURS)).alias("morning_value"),
         orders_during(*EVENING_HOURS).alias("evening_orders"),
         F.array(*(orders_during(hour, hour) for hour in range(24))).alias("hourly_orders"),
-        F.count("product").alias("n_products"),
+        F.count_distinct("product").alias("n_products"),
     )
     peak = F.array_max("hourly_orders")
     peak_hour = F.when(peak > 0, F.array_position("hourly_orders", peak) - 1)

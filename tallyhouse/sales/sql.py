@@ -41,6 +41,7 @@ _TABLES = f"""
 """
 
 MERGED_LINES = f"{_TABLES} SELECT * FROM merged"
+TYPED_LINES = f"{_TABLES} SELECT * FROM typed"
 CLEAN_LINES = f"{_TABLES} SELECT * FROM sales"
 IN_SCOPE_LINES = f"{_TABLES} SELECT * FROM in_scope"
 DUPLICATE_AUDIT = sql.surplus_copies("sales_extracts", _FIELDS, allowed=1)

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a join whose smaller side fits a task use a hash table instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark reports mean block sizes, which would hide a skewed join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression slows down planning.

@@ -18,6 +18,9 @@ from tallyhouse.operators.columns import LEADING_BYTE_ORDER_MARK
 # quantifiers keep matching linear and off the stack, however long the field.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
+# A field of a good line and the comma after it. The group is the text without enclosing quotes.
+_FIELD_CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
+
 
 def numbered_lines(files: DataFrame, text_column: str, header: Sequence[str]) -> DataFrame:
     """Replace each file's text by rows of `line_number`, `line` and `reason`.
@@ -64,20 +67,15 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Split the good `numbered_lines` into text columns. Empty fields, quoted or not, are null."""
-    line = F.col("line")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(line.contains('"'), F.transform(quoted_fields, _unquote))
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD_CONTENT))
+    doubled_quote, quote, empty = F.lit('""'), F.lit('"'), F.lit("")
     values = {
-        name: F.nullif(F.get("fields", index), F.lit("")) for index, name in enumerate(columns)
+        name: F.replace(F.nullif(F.get("fields", index), empty), doubled_quote, quote)
+        for index, name in enumerate(columns)
     }
     return (
         lines.where(F.col("reason").isNull())
-        .withColumn("fields", fields.otherwise(F.split(line, ",")))
+        .withColumn("fields", fields)
         .withColumns(values)
         .drop("line", "reason", "fields")
     )
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)

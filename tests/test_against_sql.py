@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyhouse.cli import QUERY_MODULES, questions_in
 from tallyhouse.hospital import queries as hospital
 from tallyhouse.hospital import sql as hospital_sql
 from tallyhouse.jobs import queries as jobs
@@ -24,14 +25,28 @@ def stated_queries(queries, statements):
     """The queries of a module that have a statement of the same name."""
     return [
         pytest.param(query, getattr(statements, name.upper()), id=f"{queries.__package__}.{name}")
-        for name, query in vars(queries).items()
-        if callable(query) and hasattr(statements, name.upper())
+        for name, query in questions_in(queries).items()
+        if hasattr(statements, name.upper())
     ]
 
 
 HOSPITAL_QUERIES = stated_queries(hospital, hospital_sql)
 QUERIES = stated_queries(sales, sales_sql) + HOSPITAL_QUERIES + stated_queries(jobs, jobs_sql)
 
+# SQL cannot state these. They are checked in test_estimates.py and test_labels.py.
+UNSTATED_QUERIES = {
+    sales.approx_customers,
+    sales.customer_segments,
+    sales.demand_forecast,
+    hospital.approx_percentiles,
+    hospital.readmission_risk,
+    jobs.applicant_factors,
+    jobs.applicant_prediction,
+    jobs.competition_by_company,
+    jobs.competition_by_experience,
+    jobs.standardize_labels,
+}
+
 STORED_RESULTS = {
     sales_plans.store_clean: sales_sql.CLEAN_LINES,
     sales_plans.store_merged: sales_sql.MERGED_LINES,
@@ -53,6 +68,11 @@ STORED_RESULTS = {
 }
 
 
+def test_no_query_goes_unchecked():
+    offered = {query for x in QUERY_MODULES.values() for query in questions_in(x).values()}
+    assert offered - {case.values[0] for case in QUERIES} == UNSTATED_QUERIES
+
+
 @pytest.mark.parametrize(("query", "statement"), QUERIES)
 def test_query(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), data_dir, statement)
