@@ -108,8 +108,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser):
-        purpose = _purpose(command).format(name=name)
+    def add(
+        name: str, command: Command, *parents: argparse.ArgumentParser, purpose: str = ""
+    ) -> argparse.ArgumentParser:
+        purpose = purpose or _purpose(command)
         added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(command=command)
         return added
@@ -132,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--files-per-batch", type=int, help="the most files in one batch")
 
     for domain, module in QUERY_MODULES.items():
-        _add_jobs(add(domain, _query), "QUESTION", questions_in(module), asking)
+        ask = add(domain, _query, purpose=f"Answer one question about the {domain} data.")
+        _add_jobs(ask, "QUESTION", questions_in(module), asking)
     add("table", _table, output).add_argument("path", help="the table's folder")
     sql = add("sql", _sql, output)
     sql.add_argument("output_dir", help="the folder of stored tables")
@@ -194,7 +197,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Answer one question about the {name} data."""
     return options.job(spark, options.data_dir)
 
 

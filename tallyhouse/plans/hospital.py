@@ -41,7 +41,12 @@ def store_clean_encounters(
     output_dir: str | None = None,
     note: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Join, stage, audit and clean the visits; return the stored table, published with `note`."""
+    """Join, stage, audit and clean the visits; return the stored clean table.
+
+    The joined table keeps the raw text, so a value that cleaning turns into null can be looked up.
+    Visits exported more than twice are listed for review, but stay. `note` is published together
+    with the clean table.
+    """
     raw = steps.read_checked(spark, data_dir, VISIT_INPUTS)
     warehouse = Warehouse(spark, output_dir, HOSPITAL)
     staged = steps.stage_snapshot(warehouse, "encounters_joined", cleaning.encounter_facts(*raw))
@@ -56,7 +61,11 @@ def store_clean_procedures(
     output_dir: str | None = None,
     note: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Join, stage and clean the procedures; return the stored table, published with `note`."""
+    """Join, stage and clean the procedures; return the stored clean table.
+
+    Each procedure gets its visit's class and coverage, which the insurance reports need. The joined
+    table keeps the raw text. `note` is published together with the clean table.
+    """
     raw = steps.read_checked(spark, data_dir, PROCEDURE_INPUTS)
     warehouse = Warehouse(spark, output_dir, HOSPITAL)
     staged = steps.stage_snapshot(warehouse, "procedures_joined", cleaning.procedure_facts(*raw))
@@ -64,7 +73,11 @@ def store_clean_procedures(
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store both clean tables, their six reports and a summary per class; return the summary."""
+    """Store both clean tables, their six reports and a summary per class; return the summary.
+
+    The reports cover readmissions, stays, costs and insurance. They read one stored version of the
+    clean tables, so they agree with each other.
+    """
     warehouse = Warehouse(spark, output_dir, HOSPITAL)
     builds = (store_clean_encounters, store_clean_procedures)
     visits, procedures = steps.run_together(
@@ -86,7 +99,11 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def ingest_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the delivered CSV files that are new; return every visit delivered so far, as text."""
+    """Load the delivered CSV files that are new; return every visit delivered so far, as text.
+
+    A file with a wrong header, or a line that does not have exactly the visit's fields, is stored
+    in `delivery_rejects` with the reason, so that the sender can be asked to deliver it again.
+    """
     [files] = steps.read_checked(spark, data_dir, [ENCOUNTER_FILES])
     visits = load_files(Warehouse(spark, output_dir, HOSPITAL), files)
     return visits.select("file_id", "line_number", *deliveries.VISIT_FIELDS)

@@ -52,10 +52,10 @@ def store_clean(
     note: Mapping[str, Any] | None = None,
     strict_dates: bool = False,
 ) -> DataFrame:
-    """Stage, audit and clean the postings; return the stored table, published with `note`.
+    """Stage, audit and clean the postings; return the stored clean table.
 
     Unreadable dates and surplus copies are stored for review. With `strict_dates`, an unreadable
-    date ends the run before anything is written.
+    date ends the run before anything is written. `note` is published together with the clean table.
     """
     [postings] = steps.read_checked(spark, data_dir, [JOB_POSTINGS])
     if strict_dates and (offender := audits.unreadable_dates(postings).first()):
@@ -67,7 +67,11 @@ def store_clean(
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the clean table and its eleven reports; return each report's rows and totals."""
+    """Store the clean table and its eleven reports; return each report's rows and totals.
+
+    All reports read one stored version of the clean postings, so they agree with each other. The
+    totals are read back from the stored reports, for reconciling them.
+    """
     warehouse = Warehouse(spark, output_dir, JOBS)
     jobs = store_clean(spark, data_dir, warehouse.output_dir)
     return steps.control_totals(steps.store_reports(warehouse, (jobs, REPORTS)), CONTROL_TOTALS)
@@ -76,7 +80,11 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def check_posted_dates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Return the unreadable posting dates; only if there are none, publish a date-typed table."""
+    """Return the unreadable posting dates; only if there are none, publish a date-typed table.
+
+    The usual cleaning turns such dates into null. This is for readers who must not lose any date:
+    the conversion is refused as a whole, and the staged postings stay as they came.
+    """
     [postings] = steps.read_checked(spark, data_dir, [JOB_POSTINGS])
     warehouse = Warehouse(spark, output_dir, JOBS)
     staged = warehouse.table(STAGED).replace(postings)

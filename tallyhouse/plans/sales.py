@@ -74,7 +74,11 @@ def store_clean(
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the clean table and its 25 reports; return each report's rows and revenue total."""
+    """Store the clean table and its 25 reports; return each report's rows and revenue total.
+
+    All reports read one stored version of the clean lines, so they agree with each other. The
+    totals are read back from the stored reports: those that cover all lines must show the same one.
+    """
     warehouse = Warehouse(spark, output_dir, SALES)
     sales = store_clean(spark, data_dir, warehouse.output_dir)
     stored = steps.store_reports(warehouse, (sales, REPORTS), (in_scope(sales), IN_SCOPE_REPORTS))
@@ -82,7 +86,11 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def store_merged(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one copy of every raw line, and return a working copy that has files of its own."""
+    """Store one copy of every raw line, and return a working copy that has files of its own.
+
+    The extracts overlap, so counting them as they are would inflate every figure. Nothing else is
+    dropped or typed, and an extract whose columns differ is refused before anything is written.
+    """
     extracts, warehouse = _open(spark, data_dir, output_dir)
     merged = warehouse.table(MERGED_SALES).replace(cleaning.merge_lines(extracts))
     staged = warehouse.table(f"{MERGED_SALES}_staged")
@@ -124,7 +132,11 @@ def audit_duplicates(
 def reconcile_cleaning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the lines that cleaning drops, with the reason; count the raw rows by outcome."""
+    """Store the lines that cleaning drops, with the reason; count the raw rows by outcome.
+
+    Every raw row has exactly one outcome, so the counts explain the whole gap between the size of
+    the extracts and that of the clean table.
+    """
     extracts, warehouse = _open(spark, data_dir, output_dir)
     outcomes = materialize(audits.line_outcomes(extracts))
     warehouse.table("sales_dropped_lines").replace(audits.dropped_lines(outcomes))

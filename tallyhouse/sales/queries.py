@@ -34,7 +34,7 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_scope_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines without those of the out-of-scope year."""
+    """The clean lines without those of 2020, into which the December extract runs."""
     return cleaning.in_scope(clean_lines(spark, data_dir))
 
 
@@ -169,37 +169,37 @@ def early_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which month in scope earns most?"""
+    """Which month earns most, leaving out 2020?"""
     return reports.best_month(in_scope_lines(spark, data_dir))
 
 
 def month_product_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How does the revenue in scope divide by month, category and city?"""
+    """How does the revenue divide by month, category and city, leaving out 2020?"""
     return reports.month_product_city(in_scope_lines(spark, data_dir))
 
 
 def price_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Between which prices does each category sell in scope?"""
+    """Between which prices does each category sell, leaving out 2020?"""
     return reports.price_range(in_scope_lines(spark, data_dir))
 
 
 def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much does each year in scope bring in?"""
+    """How much does each year other than 2020 bring in?"""
     return reports.revenue_by_year(in_scope_lines(spark, data_dir))
 
 
 def lines_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines in scope does each category have?"""
+    """How many lines does each category have, leaving out 2020?"""
     return reports.lines_by_product(in_scope_lines(spark, data_dir))
 
 
 def revenue_by_city_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the revenue in scope does each city bring?"""
+    """How much does each city bring in, leaving out 2020?"""
     return reports.revenue_by_city(in_scope_lines(spark, data_dir))
 
 
 def order_totals_max_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which orders in scope are worth most, and how large is their largest line?"""
+    """Which orders are worth most, and how large is their largest line, leaving out 2020?"""
     return reports.order_totals_max_quantity(in_scope_lines(spark, data_dir))
 
 
@@ -219,7 +219,7 @@ def underperforming_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which category and city carried the best and the worst month in scope?"""
+    """Which category and city carried the best and the worst month, leaving out 2020?"""
     return insights.month_drivers(in_scope_lines(spark, data_dir))
 
 

@@ -75,7 +75,10 @@ def maintain_claim_checks(
 
 
 def replay_claim_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks after streaming all the visits and procedures of a data folder."""
+    """Stream all the visits and procedures of a data folder; return the check of each claim.
+
+    This shows what the live stream would have made of a past period, without touching its table.
+    """
     return maintain_claim_checks(
         replay(spark, data_dir, ENCOUNTERS), replay(spark, data_dir, PROCEDURES)
     )

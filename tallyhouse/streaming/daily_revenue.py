@@ -38,5 +38,8 @@ def maintain_daily_revenue(
 
 
 def replay_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily totals after streaming all the extracts of a data folder."""
+    """Stream all the extracts of a data folder; return the lines and revenue per day and category.
+
+    This shows what the live stream would have made of a past period, without touching its table.
+    """
     return maintain_daily_revenue(replay(spark, data_dir, SALES_EXTRACTS))

@@ -98,7 +98,10 @@ def changed_alerts(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts after streaming all the visits of a data folder."""
+    """Stream all the visits of a data folder; return each readmission with the visit before it.
+
+    This shows what the live stream would have made of a past period, without touching its table.
+    """
     static = read_all(spark, data_dir, STATIC_INPUTS)
     return maintain_alerts(replay(spark, data_dir, ENCOUNTERS), *static)
 

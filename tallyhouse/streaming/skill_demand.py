@@ -31,5 +31,8 @@ def maintain_skill_demand(
 
 
 def replay_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly totals after streaming all the postings of a data folder."""
+    """Stream all the postings of a data folder; return the demand per week and skill.
+
+    This shows what the live stream would have made of a past period, without touching its table.
+    """
     return maintain_skill_demand(replay(spark, data_dir, JOB_POSTINGS))

@@ -5,13 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.hospital import cleaning, linkage, readmissions, reports
+from tallyhouse.hospital import cleaning, linkage, readmissions, reports, stays
 from tallyhouse.sources import schemas
 from tests.support import assert_same_rows, frame, tuples
 
 VISIT_COLUMNS = (
     "encounter_id string, patient_id string, encounter_class string, start_ts timestamp_ntz, "
-    "stop_ts timestamp_ntz, total_claim_cost decimal(12,2)"
+    "stop_ts timestamp_ntz, total_claim_cost decimal(12,2), org_name string"
 )
 
 
@@ -90,3 +90,37 @@ def test_records_are_linked_through_moves_and_changes_of_name(spark):
     columns = "id string, birth_date string, first_name string, last_name string, address string"
     expected = [(x, "1", 4) for x in "1234"] + [(x, x, 1) for x in "5678"]
     assert_same_rows(tuples(linkage.link_patients(frame(spark, records, columns))), expected)
+
+
+def stay(name, first_day, last_day, hospital="North", patient="p", visit_class="inpatient"):
+    """A visit between two days of 2021, counted from 1."""
+    start, stop = (datetime(2020, 12, 31, 12) + timedelta(day) for day in (first_day, last_day))
+    return name, patient, visit_class, start, stop, None, hospital
+
+
+def test_the_census_counts_the_stays_open_at_midnight(visits):
+    long = stay("long", 1, 4)
+    rows = visits(long, long, stay("night", 3, 4), stay("brief", 9, 9), stay("backward", 3, 2))
+    census = sorted((day.day, *counts) for _, day, *counts in tuples(stays.daily_census(rows)))
+    assert census == [(1, 1, 0, 1), (2, 0, 0, 1), (3, 1, 0, 2), (4, 0, 2, 0), (9, 1, 1, 0)]
+
+
+def test_a_return_is_held_against_the_hospital_that_discharged(visits):
+    rows = visits(
+        stay("first", 1, 50, "North"),
+        stay("back on day 30", 80, 81, "South", visit_class=" Inpatient"),
+        stay("transferred", 81, 82, "East"),
+        stay("check-up", 90, 90, "East", visit_class="wellness"),
+        stay("someone else", 90, 91, "East", patient="q"),
+        stay("back on day 31", 113, 114, "North"),
+    )
+    expected = [("North", 2, 1, 50.0), ("South", 1, 0, 0.0), ("East", 2, 0, 0.0)]
+    assert_same_rows(tuples(stays.returns_after_discharge(rows)), expected)
+
+
+def test_merged_records_reveal_a_return(spark, visits):
+    rows = visits(stay("a", 1, 1, patient="old"), stay("b", 9, 9, patient="new"))
+    persons = frame(spark, [("new", "new"), ("old", "new")], "patient_id string, person_id string")
+    assert tuples(readmissions.readmissions_by_class(rows)) == []
+    merged = linkage.merge_records(rows, persons)
+    assert tuples(readmissions.readmissions_by_class(merged)) == [("inpatient", 1)]

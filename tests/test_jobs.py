@@ -87,3 +87,20 @@ def test_competition_counts_spellings_together(jobs):
 def test_rankings_descend_with_null_last(spark, awkward_dir, query, column):
     ranks = [(row[column] is not None, row[column]) for row in query(spark, awkward_dir).collect()]
     assert ranks == sorted(ranks, reverse=True)
+
+
+def test_a_trend_is_the_slope_of_a_fitted_line(jobs):
+    days, lists = [1, 2, 10, 25, 31], ["Old, All", "All, Old", "All", "New, New, All", "All, New"]
+    postings = jobs(required_skills=lists, date_posted=[f"2024-01-{day:02d}" for day in days])
+    slopes = {
+        skill: 36500 * statistics.linear_regression(days, [skill in x for x in lists]).slope
+        for skill in ("New", "All", "Old")
+    }
+    found = dict(tuples(insights.skill_trends(postings).select("skill", "points_per_year")))
+    assert list(found) == list(slopes) and found == pytest.approx(slopes)
+
+
+def test_a_premium_is_measured_within_its_currency(jobs):
+    postings = jobs(salary=["$50k - $70k", "$20k", "£10k"], required_skills=["R, R", None, "R"])
+    expected = [("$", "R", 1, 60000.0, 50.0), ("£", "R", 1, 10000.0, 0.0)]
+    assert_same_rows(tuples(insights.skill_pay(postings)), expected)

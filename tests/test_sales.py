@@ -1,12 +1,15 @@
-"""Sales cleaning and reports on cases worked out by hand, and their ordering."""
+"""Sales cleaning and reports on cases worked out by hand, and their ordering.
 
-from datetime import datetime
+The orders and addresses are made up for the tests.
+"""
+
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse.functions.dates import DAY_NAMES, MONTH_NAMES
-from tallyhouse.sales import cleaning, insights, queries, reports
+from tallyhouse.sales import audits, cleaning, customers, insights, queries, reports
 from tallyhouse.sources.schemas import SALES_EXTRACTS
 from tallyhouse.sources.scratch import materialize
 from tests.support import frame, tuples
@@ -108,3 +111,36 @@ def test_reports_are_sorted_with_null_lowest(awkward_sales, report, column, desc
 def test_days_and_months_are_in_calendar_order(awkward_sales):
     assert [row[0] for row in reports.by_weekday(awkward_sales).collect()] == [None, *DAY_NAMES]
     assert [row[0] for row in reports.by_month(awkward_sales).collect()] == [None, *MONTH_NAMES]
+
+
+def test_padded_and_recased_copies_are_near_duplicates(spark):
+    rest = ("2", "1.25", "03/07/19 09:05", None, "2019-03")
+    names = ["USB Cable", "USB Cable", " usb cable", "USB Cable ", "USB  Cable"]
+    extracts = frame(spark, [("1", name, *rest) for name in names], SALES_EXTRACTS.schema)
+    found = audits.near_duplicates(cleaning.merge_lines(extracts))
+    assert tuples(found.select("product", "n_forms", "surplus_revenue")) == [("usb cable", 3, 5)]
+
+
+def test_a_line_is_late_only_if_its_first_copy_is(spark):
+    arrivals = [("1", "2019-12"), ("1", "2020-01"), ("2", "2020-02"), ("3", "by hand")]
+    lines = [(order, "TV", "1", "10", "12/31/19 23:59", None, month) for order, month in arrivals]
+    found = audits.late_arrivals(frame(spark, lines, SALES_EXTRACTS.schema))
+    assert tuples(found) == [(date(2019, 12, 1), late, 1, 10) for late in (None, 0, 2)]
+
+
+def test_missing_and_unreadable_values_are_told_apart(spark):
+    prices = [{"price_each": text} for text in [None, "", "$4", " ", "4.5"]]
+    losses = audits.conversion_losses(frame(spark, prices, SALES_EXTRACTS.schema))
+    assert ("price_each", 5, 2, 2, " ") in tuples(losses)
+
+
+def test_a_buyer_stays_in_the_cohort_of_the_first_order(spark):
+    orders = [("a", 1), ("a", 1), ("b", 1), ("a", 3), ("c", 3), ("", 3), (None, 1)]
+    lines = [(address, datetime(2019, month, 15)) for address, month in orders]
+    typed = frame(spark, lines, "purchase_address string, order_ts timestamp_ntz")
+    january, march = date(2019, 1, 1), date(2019, 3, 1)
+    assert tuples(customers.cohort_retention(typed)) == [
+        (january, 0, 2, 100),
+        (january, 2, 1, 50),
+        (march, 0, 1, 100),
+    ]
