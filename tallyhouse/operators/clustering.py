@@ -16,6 +16,10 @@ from tallyhouse.sources.scratch import materialize
 GRID_RESOLUTIONS = (32, 32**2, 32**3)
 MIN_CELLS_PER_CLUSTER = 10
 
+# Spark's k-means ignores weights when it picks its first centres, so it would start among the
+# sparse outer cells. The cells are therefore split into about this many points of similar weight.
+N_FITTED_POINTS = 40_000
+
 
 def assign_clusters(
     rows: DataFrame, features: Sequence[Column], k: int, label: str, seed: int = 1
@@ -56,11 +60,14 @@ def _fit_centres(rows: DataFrame, point: Sequence[Column], k: int, seed: int) ->
         cell = [(F.rint(x * resolution) / resolution).alias(axis) for x, axis in zip(point, axes)]
         # Sorted, so that the random start does not depend on how the input was partitioned.
         cells = materialize(rows.groupBy(*cell).count().orderBy(*axes))
-        n_cells = cells.count()
+        n_cells, n_rows = cells.agg(F.count("*"), F.sum("count")).first()
         if not 0 < n_cells < MIN_CELLS_PER_CLUSTER * k:
             break
     if not n_cells:
         return []
+    n_points = F.ceil(F.col("count") * min(1.0, N_FITTED_POINTS / n_rows)).cast("int")
+    weights = F.array_repeat(F.col("count") / n_points, n_points)
     vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(cells)
-    model = KMeans(k=k, weightCol="count", seed=seed, maxIter=100, tol=0.002).fit(vectors)
+    points = vectors.select("features", F.explode(weights).alias("weight"))
+    model = KMeans(k=k, weightCol="weight", seed=seed, maxIter=100, tol=0.002).fit(points)
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)

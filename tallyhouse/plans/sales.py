@@ -14,7 +14,6 @@ from tallyhouse.sales import audits, cleaning, reports
 from tallyhouse.sales.cleaning import in_scope
 from tallyhouse.sources.schemas import SALES_EXTRACTS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import CLEAN_SALES, MERGED_SALES, SALES, Warehouse
 
 AUDITS = {

@@ -65,7 +65,7 @@ def load_extracts(
                 "n_stored": n_stored,
             }
             table.append_prepared(load, entry)
-    return load_log(table)
+    return load_log(table).orderBy("extract_month")
 
 
 def load_log(table: Table) -> DataFrame:

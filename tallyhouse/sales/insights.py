@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import exact_mean, money_sum, ratio
 from tallyhouse.operators.baskets import association_rules
 from tallyhouse.operators.summaries import overall, with_required_rows
-from tallyhouse.sales.reports import (
-    EVENING_HOURS,
-    MORNING_HOURS,
-    line_value,
-    ordered_during,
-    revenue,
-)
+from tallyhouse.sales.reports import EVENING_HOURS, MORNING_HOURS, revenue
 
 
 def city_profile(sales: DataFrame) -> DataFrame:

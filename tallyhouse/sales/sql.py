@@ -53,7 +53,7 @@ CATEGORY_PREVIEW = f"""{_TABLES}
     SELECT product, {_CATEGORY} AS product_new, count(*) AS n_lines FROM typed GROUP BY product"""
 
 CLEANING_OUTCOMES = f"""
-    WITH judged AS (
+    WITH fates AS (
         SELECT CASE
             WHEN row_number() OVER (PARTITION BY {_FIELDS}) > 1 THEN 'duplicate'
             WHEN {_IS_BLANK} THEN 'blank'
@@ -65,7 +65,7 @@ CLEANING_OUTCOMES = f"""
     SELECT outcome, count(fate) AS n_rows
     FROM (VALUES ('duplicate'), ('blank'), ('malformed_date'), ('excluded_time'),
         ('kept_without_time'), ('kept')) AS outcomes(outcome)
-    LEFT JOIN judged ON fate = outcome GROUP BY outcome"""
+    LEFT JOIN fates ON fate = outcome GROUP BY outcome"""
 
 CONVERSION_LOSSES = sql.conversion_losses(
     "sales_extracts",

@@ -20,6 +20,9 @@ from tallyhouse.sources.schemas import RawTable
 # Quotes are escaped by doubling. A line or header that does not fit fails the job.
 CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
 
+# Whether quoted fields may hold line breaks. If they may, each file is read by one task.
+MULTI_LINE_SETTING = "spark.tallyhouse.csvMultiLine"
+
 
 def locate(spark: SparkSession, data_dir: str, table: RawTable) -> str:
     """The path of a raw table."""
@@ -84,7 +87,8 @@ def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[RawTable])
 
 def _read_export(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
     names = {**{name: name for name in table.columns}, **table.headers}
-    export = spark.read.options(**CSV_OPTIONS).csv(str(path))
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    export = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(str(path))
     file_stem = F.regexp_replace(export.metadataColumn("_metadata")["file_name"], r"\.csv.*", "")
     export = normalize_headers(export, names)
     if table.extract_column and table.extract_column not in export.columns:

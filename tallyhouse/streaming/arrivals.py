@@ -39,4 +39,5 @@ def replay(
         folder = child_path(scratch_folder(spark), table.name)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
         rows = spark.read.schema(table.schema).parquet(folder)
-    return read_arrivals(spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
+    files_per_batch = max(1, round(len(rows.inputFiles()) / n_batches))
+    return read_arrivals(spark, folder, table, files_per_batch)

@@ -1,13 +1,16 @@
 """CSV exports on disk and CSV files held as text. The damaged files are made up for the tests."""
 
+import csv
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import ColumnMismatchError
 from tallyhouse.sources import csv_text, raw
-from tallyhouse.sources.schemas import PAYERS, SALES_EXTRACTS
-from tests.support import bag, frame, tuples
+from tallyhouse.sources.schemas import ENCOUNTERS, JOB_POSTINGS, PAYERS, SALES_EXTRACTS
+from tests.awkward_data import rows_of
+from tests.support import bag, frame, session_settings, tuples
 
 PAYER_HEADER = "Id,PAY_NAME,ADDRESS,CITY,STATE_HEADQUARTERED,ZIP,PHONE"
 SALES_HEADER = "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address"
@@ -85,3 +88,21 @@ def test_whole_files_are_rejected(spark):
 def test_a_very_long_field_is_read_whole(spark):
     records, _ = parse(spark, 'Id,Name\n1,"' + 'a,""' * 200_000 + '"')
     assert records == [(0, 2, "1", 'a,"' * 200_000)]
+
+
+@pytest.mark.parametrize("table", [SALES_EXTRACTS, ENCOUNTERS, JOB_POSTINGS])
+def test_awkward_values_survive_a_csv_export(spark, tmp_path, table):
+    rows = rows_of(table)
+    with open(tmp_path / f"{table.name}.csv", "w", newline="", encoding="utf-8-sig") as export:
+        csv.writer(export).writerows([table.columns, *rows])
+    expected = Counter(tuple(value or None for value in row) for row in rows)
+    assert bag(raw.read_raw(spark, tmp_path, table)) == expected
+
+
+def test_a_large_export_without_line_breaks_can_be_split(spark, tmp_path):
+    lines = [PAYER_HEADER, *(f"{n},Fund,,,,," for n in range(500))]
+    (tmp_path / "payers.csv").write_text("\n".join(lines))
+    settings = {raw.MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "1k"}
+    with session_settings(spark, settings):
+        tasks = bag(raw.read_raw(spark, tmp_path, PAYERS).select(F.spark_partition_id()))
+    assert len(tasks) > 1 and tasks.total() == 500
