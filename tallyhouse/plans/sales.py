@@ -63,12 +63,12 @@ def store_clean(
     """Merge, stage, audit and clean the extracts; return the stored clean lines.
 
     The audits of the staged copy, for duplicates and for malformed dates, are stored before the
-    clean table is published with the given `note`. The clean table has one part per year.
+    clean table is published with the given `note`.
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
     staged = steps.stage_snapshot(warehouse, MERGED_SALES, cleaning.merge_lines(extracts))
     return steps.publish_audited(
-        warehouse, CLEAN_SALES, staged, cleaning.clean_merged, AUDITS, F.year("order_ts"), note
+        warehouse, CLEAN_SALES, staged, cleaning.clean_merged, AUDITS, note=note
     )
 
 

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.summaries import with_required_rows
@@ -51,7 +51,6 @@ def publish_audited(
     staged: DataFrame,
     clean: Transform,
     audits: Mapping[str, Transform],
-    part_by: Column | None = None,
     note: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Store each audit of a staged table, and only then publish its cleaned rows as `name`."""
@@ -60,7 +59,7 @@ def publish_audited(
     def store(audit: str) -> DataFrame:
         return warehouse.table(audit).replace(audits[audit](staged))
 
-    writes = [partial(table.prepare, clean(staged), part_by), *(partial(store, x) for x in audits)]
+    writes = [partial(table.prepare, clean(staged)), *(partial(store, x) for x in audits)]
     prepared, *_ = run_together(warehouse.spark, writes)
     return table.replace_prepared(prepared, note)
 

@@ -107,11 +107,10 @@ def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_history(visits: DataFrame) -> DataFrame:
-    """Each dated visit once, with only what alerts need, sorted by its `period`."""
+    """The dated visits, with only what alerts need, sorted by their `period`."""
     period = F.floor(day_number(F.col("start_ts")) / (READMISSION_DAYS + 1))
     return (
         visits.where(F.col("start_ts").isNotNull())
         .select("encounter_id", "patient_id", "encounter_class", "start_ts", period.alias("period"))
-        .distinct()
         .sortWithinPartitions("period")
     )
