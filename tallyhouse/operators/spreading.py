@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+
+def n_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions or, where that is not set, its number of cores."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(partitions or spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows that are about to be expanded out to all tasks, by the hash of some columns.
 
     The number of partitions is explicit, because adaptive execution sees only how small the rows
-    still are and would put them back into one task. It is the session's number of shuffle
-    partitions or, where that is not set, the number of cores.
+    still are and would put them back into one task.
     """
-    spark = rows.sparkSession
-    n_tasks = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return rows.repartition(int(n_tasks or spark.sparkContext.defaultParallelism), *by)
+    return rows.repartition(n_tasks(rows.sparkSession), *by)

@@ -46,15 +46,20 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a small file appear with all its content at once. False if the name is taken."""
-        draft = self._hadoop_path(self._path, f".draft-{uuid.uuid4().hex}")
-        target = self._hadoop_path(self._path, name)
-        stream = self._files.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._files.create(self._hadoop_path(self._path, name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a small file appear with all its content at once. False if the name is taken."""
+        draft_name = f".draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft_name, text.encode())
+        draft = self._hadoop_path(self._path, draft_name)
+        target = self._hadoop_path(self._path, name)
         return not self._files.exists(target) and self._files.rename(draft, target)
 
 
