@@ -12,6 +12,9 @@ Pairs are counted only if no bound rules them out, and every bound is safe:
    filters), and their bitmaps must not differ in more bits than the sets may in shingles.
 4. Each set first meets one leader per rare shingle. After that only pairs that are not yet
    connected are tried, so a large group of near copies is linked without listing its pairs.
+
+The two joins over all shingles and all documents are salted. In the later, smaller ones both sides
+are stored tables, which lets adaptive execution split the partitions of a hot shingle or leader.
 """
 
 from __future__ import annotations
@@ -75,11 +78,11 @@ def similarity_groups(
     joinable = _fetch_fragments(rows, _sharing_enough(sets, members, threshold), shingle_words)
     groups = _link(joinable, threshold, block_size)
 
-    linked = sets.join(groups, "set_id")
-    smallest = linked.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    components = skew_join(groups, store(smallest), ["group"]).drop("group")
+    linked = store(sets.join(groups, "set_id").select("digest", "doc_id", "group"))
+    smallest = store(linked.groupBy("group").agg(F.min("doc_id").alias("component_id")))
+    components = linked.join(smallest, "group").select("digest", "component_id")
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-    by_digest = store(sets.join(components, "set_id", "left").select("digest", component_id))
+    by_digest = store(sets.join(components, "digest", "left").select("digest", component_id))
     columns = [*ROW_KEY, F.col("size").alias("n_shingles")]
     grouped = skew_join(members.where(can_link), by_digest, ["digest"])
     alone = members.where(~can_link).select(*columns, F.col("doc_id").alias("component_id"))
@@ -202,7 +205,7 @@ def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     lists = postings.groupBy("shingle").agg(
         F.min("entry").alias("leader"), F.min("entry.size").alias("least"), F.count("*").alias("n")
     )
-    led = skew_join(postings, store(lists.where("n > 1")), ["shingle"])
+    led = postings.join(store(lists.where("n > 1")), "shingle")
     has_partner = _is_enough(F.col("entry.n_left"), F.col("entry.size") + F.col("least"), threshold)
     return store(led.where(has_partner).select("shingle", "entry", "leader"))
 
@@ -217,7 +220,7 @@ def _unconnected_pairs(postings: DataFrame, groups: DataFrame, block_size: int)
         F.ceil((F.sum("count") - F.max("count")) / block_size).alias("n_left_blocks"),
         F.ceil(F.sum("count") / block_size).alias("n_right_blocks"),
     )
-    mixed = store(skew_join(entries, store(lists.where("n_left_blocks > 0")), ["shingle"]))
+    mixed = store(entries.join(store(lists.where("n_left_blocks > 0")), "shingle"))
     cell = ["shingle", "left_block", "right_block"]
 
     def side(rows: DataFrame, name: str, other: str) -> DataFrame:
@@ -253,12 +256,12 @@ def _count_overlaps(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> D
         .distinct()
     )
     every_fragment = F.explode(F.sequence(F.lit(0), F.lit(N_FRAGMENTS - 1)))
-    parts = wanted = store(candidates).withColumn("fragment", every_fragment)
+    parts = store(candidates).withColumn("fragment", every_fragment)
     for end in ("low", "high"):
         segments = sets.select(
             F.col("set_id").alias(end), F.posexplode("fragments").alias("fragment", f"of_{end}")
         )
-        parts = skew_join(parts, segments, [end, "fragment"], keys_from=wanted)
+        parts = parts.join(segments, [end, "fragment"])
     partial_overlap = F.size(F.array_intersect("of_low", "of_high"))
     totals = parts.groupBy("low", "high", "both").agg(F.sum(partial_overlap).alias("overlap"))
     return totals.where(_is_enough(F.col("overlap"), F.col("both"), threshold)).select("low", "high")
