@@ -1,7 +1,8 @@
 """Read HTML, however broken, into a tree of layout nodes and a list of text blocks.
 
 A node is a container, or any element with a class or id that breaks the text. Plain paragraphs,
-headings and list items are content of the node around them.
+headings and list items are content of the node around them. Furniture within a line, such as a
+button or a hidden span, is skipped.
 """
 
 from __future__ import annotations
@@ -42,10 +43,12 @@ _CLOSES = {
 
 # Elements, ARIA roles and words in class names by which a page declares its furniture.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
@@ -62,6 +65,7 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -133,18 +137,21 @@ class _Open(NamedTuple):
     tag: str
     node: int
     in_link: bool
+    is_muted: bool
     block_depth: int
 
 
 class _Builder:
     def __init__(self) -> None:
         self.page = Page([Node(Element("body", "body", True), 0, "")], [])
-        self._stack = [_Open("", 0, False, 0)]
+        self._stack = [_Open("", 0, False, False, 0)]
         self._pieces: list[str] = []
         self._n_unnamed: Counter[tuple[int, str]] = Counter()
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(text := unescape(text))
+        if self._stack[-1].is_muted:
+            return
+        self._pieces.append(text := unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)))
         if self._stack[-1].in_link:
             self.page.nodes[self._stack[-1].node].n_link_chars += len(" ".join(text.split()))
 
@@ -158,7 +165,7 @@ class _Builder:
         element = _element(tag, attributes)
         self.page.language = self.page.language or element.language
         is_block = tag in _BLOCKS
-        if is_block or element.is_node:
+        if is_block:
             self.end_block()
         if tag in _VOID or tag in _UNFRAMED or (tag == "svg" and attributes.endswith("/")):
             return
@@ -168,24 +175,25 @@ class _Builder:
                 del self._stack[self._stack[-1].block_depth :]
         if len(self._stack) > MAX_DEPTH:
             return
-        _, node, in_link, block_depth = self._stack[-1]
+        _, node, in_link, is_muted, block_depth = self._stack[-1]
         if is_block:
             self.page.nodes[node].style.append(element.label)
             block_depth = len(self._stack)
+        else:
+            is_muted |= element.is_furniture or element.suggests_furniture
         if element.is_node:
             node = self._add_node(element, node)
         self.page.nodes[node].holds_headline |= tag == "h1"
-        self._stack.append(_Open(tag, node, in_link or tag == "a", block_depth))
+        self._stack.append(_Open(tag, node, in_link or tag == "a", is_muted, block_depth))
 
     def end(self, tag: str) -> None:
         """Close the innermost such element. An inline end tag never closes a block."""
         is_block = tag in _BLOCKS
         if is_block:
             self.end_block()
-        for depth in range(len(self._stack) - 1, 0 if is_block else self._stack[-1].block_depth, -1):
+        outermost = 0 if is_block else self._stack[-1].block_depth
+        for depth in range(len(self._stack) - 1, outermost, -1):
             if self._stack[depth].tag == tag:
-                if self._stack[depth - 1].node != self._stack[-1].node:
-                    self.end_block()
                 del self._stack[depth:]
                 return
 
@@ -209,7 +217,6 @@ def _element(tag: str, attributes: str) -> Element:
     is_furniture = is_hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
     suggests_furniture = tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
     marks_article = tag in ("article", "main") or role == "main"
-    is_node = tag in _CONTAINERS or is_furniture or (tag in _BLOCKS and bool(words))
     if tag == "meta" and values.get("http-equiv", "").lower() == "content-language":
         language = values.get("content", "")
     else:
@@ -217,7 +224,7 @@ def _element(tag: str, attributes: str) -> Element:
     return Element(
         tag,
         ".".join([tag, *words]),
-        (is_node or suggests_furniture) and tag not in _VOID,
+        tag in _CONTAINERS or (tag in _PARAGRAPHS and (is_furniture or bool(words))),
         is_furniture,
         suggests_furniture,
         marks_article or values.get("itemprop") == "articleBody",
