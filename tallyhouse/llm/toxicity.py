@@ -3,6 +3,9 @@
 The model is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss so that
 a score is a probability. A feature says whether an n-gram occurs anywhere in the text, so one
 insult weighs as much in a long text as in a short one.
+
+The model has a fixed number of hashed slots, but each slot belongs to one n-gram. Otherwise a very
+long text would hit the slots of insults by collision alone.
 """
 
 from __future__ import annotations
@@ -18,11 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.tasks import compute, store, sum_over_slices
+from tallyhouse.llm.tasks import compute, map_slices, store, sum_over_slices
 from tallyhouse.llm.texts import Texts
 
 NGRAM_WIDTHS = (4, 5, 6)
-FEATURE_BITS = 20
+SLOT_BITS = 20
 
 # Imagined occurrences of every n-gram, shared between the classes in proportion to their sizes.
 PRIOR_COUNT = 2.0
@@ -33,12 +36,33 @@ MIN_G_STATISTIC = 10.83
 # Pulls the weights toward 0. It is divided by the number of examples, so it matters only for few.
 PENALTY = 10.0
 
+_HASH_BITS = 63
+_SLOT_SHIFT = _HASH_BITS - SLOT_BITS
+
+
+@dataclass(frozen=True)
+class Features:
+    """For each slot, the hash of the n-gram that owns it and its value: 0 if it is unused."""
+
+    ngrams: np.ndarray
+    values: np.ndarray
+
+    def find(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The used slots of each text, each once and in ascending order, and the texts' offsets."""
+        is_used, keys = self.values != 0, []
+        for hashes, offsets in texts.character_ngrams(NGRAM_WIDTHS, _HASH_BITS):
+            slots = hashes >> _SLOT_SHIFT
+            found = np.flatnonzero(is_used[slots])
+            found = found[self.ngrams[slots[found]] == hashes[found]]
+            keys.append(arrays.owners_of(found.searchsorted(offsets)) << SLOT_BITS | slots[found])
+        return _by_text(keys, len(texts))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What each hashed n-gram adds to the log-odds of a text, and the log-odds without any."""
+    """What each n-gram adds to the log-odds of a text, and the log-odds without any."""
 
-    weights: np.ndarray
+    weights: Features
     intercept: float
 
     def score(self, text: Column | str) -> Column:
@@ -46,8 +70,8 @@ class ToxicityModel:
         weights = SparkSession.active().sparkContext.broadcast(self.weights)
 
         def evidence(column: pa.Array) -> pa.Array:
-            features, offsets = _present_features(Texts.of(column), weights.value != 0)
-            return pa.array(arrays.row_sums(weights.value[features], offsets))
+            slots, offsets = weights.value.find(Texts.of(column))
+            return pa.array(arrays.row_sums(weights.value.values[slots], offsets))
 
         return 1 / (1 + F.exp(-self.intercept - compute(evidence, "double", text)))
 
@@ -63,63 +87,97 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     examples = store(examples.where(is_known).select(label, "text"))
     n_by_label = dict(examples.groupBy("label").count().collect())
     n_harmless, n_toxic = n_by_label.get(0, 0), n_by_label.get(1, 0)
-    ratios = log_count_ratios(_count_by_label(examples))
-    if not ratios.any():
+    ratios = _telling_ngrams(examples)
+    if not ratios.values.any():
         return ToxicityModel(ratios, math.log((n_toxic + 1) / (n_harmless + 1)))
 
     weight = F.when(label == 1, n_harmless / n_toxic).otherwise(1.0)
-    vectors = store(examples.select("label", weight.alias("weight"), _scaled_features(ratios)))
+    vectors = store(examples.select("label", weight.alias("weight"), _vectors(ratios)))
     fitted = LogisticRegression(
         weightCol="weight", regParam=PENALTY / (2 * n_harmless), standardization=False, maxIter=40
     ).fit(vectors)
-    weights = ratios.copy()
-    weights[ratios != 0] *= fitted.coefficients.toArray()
-    return ToxicityModel(weights, fitted.intercept)
-
-
-def log_count_ratios(counts: np.ndarray) -> np.ndarray:
-    """The log of each feature's share in row 1 of the counts over its share in row 0."""
-    if not counts.any(axis=1).all():
-        return np.zeros(counts.shape[1])
-    class_shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-    expected = np.maximum(counts.sum(axis=0), 1) * class_shares
-    g_statistic = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-    harmless, toxic = counts / class_shares + PRIOR_COUNT
-    return np.where(g_statistic > MIN_G_STATISTIC, np.log(toxic / harmless), 0.0)
-
-
-def _count_by_label(examples: DataFrame) -> np.ndarray:
-    def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        features, offsets = _present_features(Texts.of(batch["text"]), np.ones(len(total[0]), bool))
-        labels = np.repeat(batch["label"].to_numpy(), np.diff(offsets))
-        np.add.at(total.ravel(), labels << FEATURE_BITS | features, 1.0)
-
-    return sum_over_slices(examples, count, (2, 1 << FEATURE_BITS))
-
-
-def _scaled_features(ratios: np.ndarray) -> Column:
-    """Sparse vectors with one place for each n-gram whose ratio is not 0."""
-    shared = SparkSession.active().sparkContext.broadcast((ratios, np.cumsum(ratios != 0)))
+    weights = ratios.values.copy()
+    weights[weights != 0] *= fitted.coefficients.toArray()
+    return ToxicityModel(Features(ratios.ngrams, weights), fitted.intercept)
+
+
+def log_count_ratios(counts: np.ndarray, class_totals: np.ndarray) -> np.ndarray:
+    """The log of each feature's share of the toxic counts (row 1) over that of the harmless."""
+    harmless, toxic = counts * (class_totals.sum() / class_totals[:, None]) + PRIOR_COUNT
+    is_telling = _g_statistics(counts, class_totals) > MIN_G_STATISTIC
+    return np.where(is_telling, np.log(toxic / harmless), 0.0)
+
+
+def _g_statistics(counts: np.ndarray, class_totals: np.ndarray) -> np.ndarray:
+    expected = np.outer(class_totals / class_totals.sum(), np.maximum(counts.sum(axis=0), 1))
+    return 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+
+
+def _telling_ngrams(examples: DataFrame) -> Features:
+    """In each slot that tells the classes apart, the n-gram that does so most, with its ratio."""
+    features = Features(np.zeros(1 << SLOT_BITS, np.int64), np.zeros(1 << SLOT_BITS))
+    by_slot = sum_over_slices(examples, _count_slots, (2, 1 << SLOT_BITS))
+    totals = by_slot.sum(axis=1)
+    if not totals.all():
+        return features
+    counts = _count_ngrams(examples, _g_statistics(by_slot, totals) > MIN_G_STATISTIC)
+    n_texts = F.col("harmless") + F.col("toxic")
+    surprise = F.abs(F.col("toxic") - n_texts * float(totals[1] / totals.sum())) / F.sqrt(n_texts)
+    owner = F.max(F.struct(surprise, "ngram", "harmless", "toxic")).alias("owner")
+    owners = counts.groupBy(F.shiftright("ngram", _SLOT_SHIFT)).agg(owner).select("owner.*").toArrow()
+    ngrams, *by_class = (owners[name].to_numpy() for name in ("ngram", "harmless", "toxic"))
+    features.ngrams[ngrams >> _SLOT_SHIFT] = ngrams
+    features.values[ngrams >> _SLOT_SHIFT] = log_count_ratios(np.array(by_class), totals)
+    return features
+
+
+def _count_slots(total: np.ndarray, batch: pa.RecordBatch) -> None:
+    ngrams = Texts.of(batch["text"]).character_ngrams(NGRAM_WIDTHS, SLOT_BITS)
+    keys = [arrays.owners_of(offsets) << SLOT_BITS | slots for slots, offsets in ngrams]
+    slots, offsets = _by_text(keys, len(batch))
+    labels = np.repeat(batch["label"].to_numpy(), np.diff(offsets))
+    np.add.at(total.ravel(), labels << SLOT_BITS | slots, 1.0)
+
+
+def _count_ngrams(examples: DataFrame, is_wanted: np.ndarray) -> DataFrame:
+    """In how many `harmless` and `toxic` texts each `ngram` of the wanted slots occurs."""
+    wanted = examples.sparkSession.sparkContext.broadcast(is_wanted)
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, owners = [], []
+        for hashes, offsets in Texts.of(batch["text"]).character_ngrams(NGRAM_WIDTHS, _HASH_BITS):
+            places = np.flatnonzero(wanted.value[hashes >> _SLOT_SHIFT])
+            found.append(hashes[places])
+            owners.append(arrays.owners_of(places.searchsorted(offsets)))
+        ngrams, numbers = np.unique(np.concatenate(found), return_inverse=True)
+        present = arrays.sorted_set(np.concatenate(owners) << 32 | numbers)
+        counts = np.zeros((2, len(ngrams)), np.int64)
+        np.add.at(counts, (batch["label"].to_numpy()[present >> 32], present & 0xFFFFFFFF), 1)
+        return pa.record_batch({"ngram": ngrams, "harmless": counts[0], "toxic": counts[1]})
+
+    counted = map_slices(examples, count, "ngram long, harmless long, toxic long")
+    return counted.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("harmless", "toxic")))
+
+
+def _vectors(ratios: Features) -> Column:
+    """Sparse vectors with one place for each used slot."""
+    shared = SparkSession.active().sparkContext.broadcast((ratios, np.flatnonzero(ratios.values)))
 
     def vectors(column: pa.Array) -> pa.Array:
-        scales, n_used = shared.value
-        features, offsets = _present_features(Texts.of(column), scales != 0)
+        features, used = shared.value
+        slots, offsets = features.find(Texts.of(column))
         return arrays.to_structs(
             type=np.zeros(len(column), np.int8),
-            size=np.full(len(column), n_used[-1], np.int32),
-            indices=arrays.to_lists((n_used[features] - 1).astype(np.int32), offsets),
-            values=arrays.to_lists(scales[features], offsets),
+            size=np.full(len(column), len(used), np.int32),
+            indices=arrays.to_lists(used.searchsorted(slots).astype(np.int32), offsets),
+            values=arrays.to_lists(features.values[slots], offsets),
         )
 
     return compute(vectors, VectorUDT(), "text").alias("features")
 
 
-def _present_features(texts: Texts, is_used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The used n-grams of each text, each once and in ascending order, and the texts' offsets."""
-    keys = []
-    for features, offsets in texts.character_ngrams(NGRAM_WIDTHS, FEATURE_BITS):
-        found = np.flatnonzero(is_used[features])
-        keys.append(arrays.owners_of(found.searchsorted(offsets)) << FEATURE_BITS | features[found])
+def _by_text(keys: list[np.ndarray], n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different slots of each text, from keys that hold a text's number above a slot."""
     present = arrays.sorted_set(np.concatenate(keys))
-    offsets = present.searchsorted(np.arange(len(texts) + 1) << FEATURE_BITS)
-    return present & ((1 << FEATURE_BITS) - 1), offsets
+    offsets = present.searchsorted(np.arange(n_texts + 1) << SLOT_BITS)
+    return present & ((1 << SLOT_BITS) - 1), offsets
