@@ -19,7 +19,6 @@ from pyspark.sql.types import DataType
 
 from tallyhouse.llm.arrays import offsets_of, starts_run
 from tallyhouse.llm.texts import Texts
-from tallyhouse.operators.spreading import n_tasks
 from tallyhouse.sources.folders import Folder, TemporaryFolder, child_path
 from tallyhouse.sources.scratch import materialize, shared_folder
 
@@ -29,6 +28,9 @@ SLICE_SIZE = 1 << 19
 # A table of a few numbers per row is broadcast up to this many rows: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# An array that tasks add up is cut into one block per core, and into this many at least.
+MIN_SUMMED_BLOCKS = 8
+
 PARCEL_SCHEMA = "bucket long, records binary"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -72,7 +74,7 @@ def sum_over_slices(
     Each task adds up its own slices. The tasks' arrays are cut into blocks, and each block is
     summed by a task of its own, so the caller receives one array however many tasks there are.
     """
-    n_blocks = 2 * n_tasks(rows.sparkSession)
+    n_blocks = max(rows.sparkSession.sparkContext.defaultParallelism, MIN_SUMMED_BLOCKS)
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
