@@ -6,8 +6,9 @@ mostly share their anchor and travel together as a *segment*. The suffixes of th
 partitioned by anchor, and each partition gets a suffix array in which equal windows are adjacent.
 
 Two things keep this affordable and balanced, and neither changes the result. The anchors go ahead
-alone, so that text is sent only where another document has the same anchor. And the segments of an
-anchor that would crowd its partition are combined by Spark's aggregation instead.
+alone, so that text is sent only where another document has the same anchor. And an anchor that
+would crowd its partition is salted over several; the windows that are the earliest in each of those
+then meet in a second set of suffix arrays, partitioned by their whole content.
 """
 
 from __future__ import annotations
@@ -19,35 +20,43 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.recfunctions import repack_fields
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.documents import ROW_KEY, keyed, with_facts
 from tallyhouse.llm.suffix_array import SuffixArray
-from tallyhouse.llm.tasks import PARCEL_SCHEMA, compute, map_buckets, map_slices, pack, store
+from tallyhouse.llm.tasks import (
+    PARCEL_SCHEMA,
+    SLICE_SIZE,
+    compute,
+    map_buckets,
+    map_slices,
+    pack,
+    store,
+)
 from tallyhouse.llm.texts import CONTINUATION_BYTES, Texts
-from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.spreading import n_tasks
 
 MIN_BYTES = 50
 
-# An anchor is crowded if a sample shows it in more segments than this. Only the most frequent are
-# listed, which bounds the broadcast; any other holds under a millionth of all segments.
+# An anchor that a sample shows in more segments than this is salted into pieces of that size. Only
+# the commonest are listed, which bounds the broadcast; any other has under a millionth of them all.
 CROWDED_ABOVE = 5_000
 SAMPLED_PER_CROWDED_ANCHOR = 25
 MAX_CROWDED_ANCHORS = 1_000_000
 
-# What one call in a worker holds: the anchors of so much text, or so many segments to sort.
+# What one call in a worker holds: the anchors or spans of so much text, or so many segments to sort.
 TEXT_BYTES_PER_BUCKET = 8 << 20
 SEGMENTS_PER_SUFFIX_ARRAY = 30_000
 
-_SEGMENT = np.dtype(
-    [("doc_id", "i8"), ("text_key", "i4"), ("start", "i4"), ("n_windows", "i2"), ("anchor", "i4")]
-)
-_SEGMENT_SCHEMA = "doc_id long, text_key int, start int, n_windows short, anchor int"
-_SPAN_SCHEMA = "doc_id long, text_key int, start long, end long"
+_HASHED_AT_ONCE = 1 << 15
+
+# The layouts of the records that are shuffled. A segment's `route` decides its partition.
+_ROW = [("doc_id", "i8"), ("text_key", "i4")]
+_PLACE = np.dtype([("start", "i4"), ("n_windows", "i2"), ("route", "u4"), ("is_salted", "?")])
+_SEGMENT = np.dtype([*_ROW, *_PLACE.descr])
+_SPAN = np.dtype([*_ROW, ("start", "i4"), ("end", "i4")])
 
 
 def repeated_spans(
@@ -62,13 +71,12 @@ def repeated_spans(
     """
     windows = _Windows(min_bytes)
     rows = keyed(docs).where(F.col("doc_id").isNotNull())
-    crowded = _crowded_anchors(rows, windows, crowded_above)
-    found = _sort_suffixes(rows, _shared_segments(rows, windows, crowded), windows)
-    if len(crowded.value):
-        found = store(found).union(_combine_crowded(rows, windows, crowded))
-    by_document = found.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("all"))
-    spans = compute(_merge_spans, "array<struct<start: long, end: long>>", "all")
-    return store(by_document.select(*ROW_KEY, spans.alias("spans")))
+    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = max(n_bytes // TEXT_BYTES_PER_BUCKET, n_tasks(docs.sparkSession))
+    shared = _shared_segments(rows, windows, n_buckets, crowded_above)
+    spans = _sort_suffixes(rows, shared, windows, n_buckets)
+    schema = "doc_id long, text_key int, spans array<struct<start: long, end: long>>"
+    return store(map_buckets(spans, _SPAN, _merge_spans, schema))
 
 
 def cut_repeats(
@@ -129,101 +137,142 @@ class _Windows:
         """The layout of a segment together with its bytes, which are padded with zeros."""
         return np.dtype([*_SEGMENT.descr, ("content", "u1", (self.length + self.per_segment - 1,))])
 
-    def segments(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The segments of some documents, their 64-bit anchors and their places in the batch."""
+    def runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Where a text starts or the anchor changes, and the anchors from there on.
+
+        The bytes are hashed in pieces that fit the processor's cache.
+        """
+        blocks, n_windows = texts.eight_bytes(), len(texts.data) - self.length + 1
+        starts_text = np.zeros(len(blocks) + 1, bool)
+        starts_text[texts.offsets] = True
+        starts, anchors = [texts.offsets[:0]], [blocks[:0]]
+        for first in range(0, n_windows, _HASHED_AT_ONCE):
+            end = min(first + _HASHED_AT_ONCE, n_windows)
+            covered = blocks[first : end + self.length - 8].copy()
+            hashes = arrays.window_hashes(covered, self.anchor_blocks, step=8)
+            minima = arrays.window_minima(hashes, self.per_segment)
+            is_new = arrays.starts_run(minima)
+            is_new[0] = minima[0] not in anchors[-1][-1:]
+            edges = np.flatnonzero(is_new | starts_text[first:end])
+            starts.append(first + edges)
+            anchors.append(minima[edges])
+        return np.concatenate(starts), arrays.mix(np.concatenate(anchors))
+
+    def segments(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The segments of some documents, and their 64-bit anchors."""
         texts = Texts.of(batch["text"])
-        hashes = arrays.window_hashes(texts.eight_bytes().copy(), self.anchor_blocks, step=8)
-        anchors = arrays.window_minima(hashes, self.per_segment)
-        is_edge = arrays.starts_run(anchors)
-        is_edge[texts.offsets[texts.offsets < len(anchors)]] = True
-        runs = np.flatnonzero(is_edge)
+        runs, anchors = self.runs(texts)
         owners = arrays.owners_of(runs.searchsorted(texts.offsets))
         last_window = texts.offsets[owners + 1] - self.length
-        ends = np.minimum(np.append(runs, len(anchors))[1:], last_window + 1)
+        ends = np.minimum(np.append(runs, len(texts.data))[1:], last_window + 1)
 
         n_pieces = np.maximum(-((runs - ends) // self.per_segment), 0)
         starts = np.repeat(runs, n_pieces) + self.per_segment * arrays.ranges(0, n_pieces)
-        owners, anchors = np.repeat(owners, n_pieces), arrays.mix(anchors[starts]).view(np.int64)
-        segments = np.empty(len(starts), _SEGMENT)
+        owners, anchors = np.repeat(owners, n_pieces), np.repeat(anchors, n_pieces)
+        segments = np.zeros(len(starts), _SEGMENT)
         for name in ROW_KEY:
             segments[name] = batch[name].to_numpy()[owners]
         segments["start"] = starts - texts.offsets[owners]
         segments["n_windows"] = np.minimum(np.repeat(ends, n_pieces) - starts, self.per_segment)
-        segments["anchor"] = anchors >> 32
-        return segments, anchors, starts
+        segments["route"] = anchors >> 32
+        return segments, anchors.view(np.int64)
 
     def contents(self, texts: Texts, starts: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
         """The padded bytes of the segments that start at these positions of the batch."""
         (width,) = self.with_content["content"].shape
         matrix = sliding_window_view(np.pad(texts.to_numpy(), (0, width)), width)[starts]
-        matrix *= np.arange(width, dtype=np.int16) < n_windows[:, None] + (self.length - 1)
+        matrix *= np.tri(width, dtype=np.uint8).take(n_windows + (self.length - 2), axis=0)
         return matrix
 
 
-def _crowded_anchors(rows: DataFrame, windows: _Windows, above: int) -> Broadcast[pd.Index]:
+def _crowded_anchors(rows: DataFrame, windows: _Windows, above: int) -> pd.Series:
+    """For each crowded anchor, the number of pieces to salt it into."""
+
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"anchor": windows.segments(batch)[1]})
 
     fraction = min(1.0, SAMPLED_PER_CROWDED_ANCHOR / above)
     sampled = map_slices(rows.sample(fraction, seed=0), anchors, "anchor long")
-    counts = sampled.groupBy("anchor").count().where(F.col("count") > above * fraction)
-    listed = counts.orderBy(F.desc("count")).limit(MAX_CROWDED_ANCHORS).toArrow()
-    return rows.sparkSession.sparkContext.broadcast(pd.Index(listed["anchor"].to_numpy()))
+    n_pieces = F.ceil(F.count("*") / (above * fraction)).alias("n_pieces")
+    crowded = sampled.groupBy("anchor").agg(n_pieces).where("n_pieces > 1")
+    listed = crowded.orderBy(F.desc("n_pieces")).limit(MAX_CROWDED_ANCHORS).toArrow()
+    return pd.Series(listed["n_pieces"].to_numpy(), listed["anchor"].to_numpy())
 
 
-def _shared_segments(rows: DataFrame, windows: _Windows, crowded: Broadcast[pd.Index]) -> DataFrame:
-    """Per document, the `segments` whose anchor is not crowded and is also another document's."""
-    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(n_bytes // TEXT_BYTES_PER_BUCKET, 2 * n_tasks(rows.sparkSession))
+def _shared_segments(
+    rows: DataFrame, windows: _Windows, n_buckets: int, crowded_above: int
+) -> DataFrame:
+    """Per document, the `places` of the segments whose anchor is crowded or another document's."""
+    crowded = rows.sparkSession.sparkContext.broadcast(_crowded_anchors(rows, windows, crowded_above))
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
-        segments, anchors, _ = windows.segments(batch)
-        ordinary = np.flatnonzero(crowded.value.get_indexer(anchors) < 0)
-        return pack(segments.take(ordinary), anchors[ordinary] % n_buckets)
-
-    def keep_shared(segments: np.ndarray) -> pa.Table:
-        order = np.argsort(segments["anchor"])
-        is_first = arrays.starts_run(segments["anchor"][order])
+        segments, anchors = windows.segments(batch)
+        listed = crowded.value.index.get_indexer(anchors)
+        salted = np.flatnonzero(listed >= 0)
+        piece = _by_document(segments[salted], crowded.value.to_numpy()[listed[salted]])
+        anchors[salted] = arrays.mix((anchors[salted] + piece).view(np.uint64))
+        segments["route"][salted], segments["is_salted"][salted] = anchors[salted] >> 32, True
+        return pack(segments, anchors % n_buckets)
+
+    def return_shared(segments: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(segments["route"])
+        is_first = arrays.starts_run(segments["route"][order])
         groups = np.cumsum(is_first)
         is_shared = np.zeros(len(order) + 1, bool)
         is_shared[groups[arrays.starts_run(segments["doc_id"][order]) & ~is_first]] = True
-        shared = segments.take(np.sort(order[is_shared[groups]]))
-        return pa.table({name: shared[name].copy() for name in _SEGMENT.names})
+        is_wanted = segments["is_salted"].copy()
+        is_wanted[order[is_shared[groups]]] = True
+        wanted = segments.compress(is_wanted)
+        return pack(wanted, _by_document(wanted, n_buckets))
 
-    parcels = map_slices(rows, send, PARCEL_SCHEMA)
-    shared = map_buckets(parcels, _SEGMENT, keep_shared, _SEGMENT_SCHEMA)
-    listed = F.collect_list(F.struct("start", "n_windows", "anchor"))
-    return store(shared.groupBy(*ROW_KEY).agg(listed.alias("segments")))
+    def list_places(segments: np.ndarray) -> pa.RecordBatch:
+        segments, keys, offsets = _group_by_row(segments)
+        places = repack_fields(segments[list(_PLACE.names)]).tobytes()
+        return keys.append_column("places", Texts(places, offsets * _PLACE.itemsize).to_arrow())
 
+    by_anchor = map_slices(rows, send, PARCEL_SCHEMA, 4 * SLICE_SIZE)
+    by_document = map_buckets(by_anchor, _SEGMENT, return_shared, PARCEL_SCHEMA)
+    schema = "doc_id long, text_key int, places binary"
+    return store(map_buckets(by_document, _SEGMENT, list_places, schema))
 
-def _sort_suffixes(rows: DataFrame, shared: DataFrame, windows: _Windows) -> DataFrame:
-    """Send the text of the shared segments to their partitions, and return the repeated spans."""
-    n_segments = shared.agg(F.sum(F.size("segments"))).first()[0] or 0
-    n_buckets = max(n_segments // SEGMENTS_PER_SUFFIX_ARRAY, 2 * n_tasks(rows.sparkSession))
+
+def _sort_suffixes(
+    rows: DataFrame, shared: DataFrame, windows: _Windows, n_buckets: int
+) -> DataFrame:
+    """Send the text of the shared segments to their partitions; return parcels of repeated spans."""
+    n_segments = (shared.agg(F.sum(F.octet_length("places"))).first()[0] or 0) // _PLACE.itemsize
+    n_partitions = max(n_segments // SEGMENTS_PER_SUFFIX_ARRAY, n_tasks(rows.sparkSession))
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
-        listed, offsets = arrays.from_lists(batch["segments"])
-        texts, owners = Texts.of(batch["text"]), arrays.owners_of(offsets)
-        segments = np.empty(len(listed), windows.with_content)
+        texts, listed = Texts.of(batch["text"]), Texts.of(batch["places"])
+        owners = arrays.owners_of(listed.offsets // _PLACE.itemsize)
+        segments = np.empty(len(owners), windows.with_content)
         for name in ROW_KEY:
             segments[name] = batch[name].to_numpy()[owners]
-        for name in listed.type.names:
-            segments[name] = listed.field(name)
+        segments[list(_PLACE.names)] = np.frombuffer(listed.data, _PLACE)
         starts = texts.offsets[owners] + segments["start"]
         segments["content"] = windows.contents(texts, starts, segments["n_windows"])
-        return pack(segments, segments["anchor"].astype(np.int64) % n_buckets)
-
-    wanted = rows.join(shared, ROW_KEY).select(*ROW_KEY, "segments", "text")
-    return map_buckets(
-        map_slices(wanted, send, PARCEL_SCHEMA),
-        windows.with_content,
-        lambda segments: _repeats_in_partition(segments, windows.length),
-        _SPAN_SCHEMA,
-    )
-
-
-def _repeats_in_partition(segments: np.ndarray, length: int) -> pa.Table:
-    """Build the suffix array of the different segments and read the earliest document off it."""
+        return pack(segments, segments["route"].astype(np.int64) % n_partitions)
+
+    def search(segments: np.ndarray) -> pa.RecordBatch:
+        repeats = _find_repeats(segments, windows.length)
+        spans = _as_spans(segments, repeats, windows.length)
+        undecided = _salted_firsts(segments, repeats, windows.length)
+        found = pack(spans, _by_document(spans, n_buckets))
+        sent_on = pack(undecided, undecided["route"].astype(np.int64) % n_partitions)
+        holds_spans = np.arange(len(found) + len(sent_on)) < len(found)
+        return pa.concat_batches([found, sent_on]).append_column("holds_spans", pa.array(holds_spans))
+
+    wanted = rows.join(shared, ROW_KEY).select(*ROW_KEY, "places", "text")
+    parcels = map_slices(wanted, send, PARCEL_SCHEMA, 6 * SLICE_SIZE)
+    schema = f"{PARCEL_SCHEMA}, holds_spans boolean"
+    first = store(map_buckets(parcels, windows.with_content, search, schema))
+    second = map_buckets(first.where("NOT holds_spans"), windows.with_content, search, schema)
+    return first.where("holds_spans").union(second)
+
+
+def _find_repeats(segments: np.ndarray, length: int) -> np.ndarray:
+    """Whether an earlier document has each window, by the suffix array of the different segments."""
     contents = repack_fields(segments[["n_windows", "content"]])
     as_texts = Texts(contents.tobytes(), np.arange(len(contents) + 1) * contents.itemsize)
     kinds = as_texts.to_arrow().dictionary_encode().indices.to_numpy()
@@ -235,61 +284,60 @@ def _repeats_in_partition(segments: np.ndarray, length: int) -> pa.Table:
     earliest = np.minimum.reduceat(different["doc_id"][suffixes.rows], np.flatnonzero(is_new))
     first_seen = np.full((len(different), different["n_windows"].max()), np.iinfo(np.int64).max)
     first_seen[suffixes.rows, suffixes.columns] = earliest[np.cumsum(is_new) - 1]
+    return first_seen.take(kinds, axis=0) < segments["doc_id"][:, None]
 
-    # The windows of a segment all overlap, so those that repeat cover a single span.
-    repeats = first_seen[kinds] < segments["doc_id"][:, None]
+
+def _as_spans(segments: np.ndarray, repeats: np.ndarray, length: int) -> np.ndarray:
+    """The windows of a segment all overlap, so those that repeat cover a single span."""
     found = np.flatnonzero(repeats.any(axis=1))
-    repeats, starts = repeats[found], segments["start"][found]
-    last = repeats.shape[1] - 1 - repeats[:, ::-1].argmax(axis=1)
-    span = {"start": starts + repeats.argmax(axis=1), "end": starts + last + length}
-    return pa.table({name: segments[name][found] for name in ROW_KEY} | span)
-
-
-def _combine_crowded(rows: DataFrame, windows: _Windows, crowded: Broadcast[pd.Index]) -> DataFrame:
-    """The repeated spans under crowded anchors: of whole segments, then of the others' windows."""
-
-    def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
-        segments, anchors, starts = windows.segments(batch)
-        chosen = np.flatnonzero(crowded.value.get_indexer(anchors) >= 0)
-        sizes = segments["n_windows"][chosen] + (windows.length - 1)
-        data = Texts.of(batch["text"]).to_numpy()[arrays.ranges(starts[chosen], sizes)]
-        places = {name: segments[name][chosen] for name in (*ROW_KEY, "start")}
-        content = Texts(data.tobytes(), arrays.offsets_of(sizes)).to_arrow()
-        return pa.record_batch(places | {"content": content})
-
-    def compared(pieces: DataFrame) -> DataFrame:
-        pieces = store(pieces)
-        ids = pieces.groupBy("content").agg(
-            F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
-        )
-        shared = store(ids.where(F.col("earliest") < F.col("latest")).drop("latest"))
-        return skew_join(pieces, shared, ["content"], "left")
-
-    start, size = F.col("start").cast("long"), F.octet_length("content")
-    is_repeat = (F.col("earliest") < F.col("doc_id")).eqNullSafe(True)
-    schema = "doc_id long, text_key int, start int, content binary"
-    segments = store(compared(map_slices(rows, extract, schema)))
-    shifts = F.explode(F.sequence(F.lit(0), size - windows.length))
-    window = F.col("content").substr(F.col("shift") + 1, F.lit(windows.length))
-    single_windows = (
-        segments.where(~is_repeat)
-        .withColumn("shift", shifts)
-        .select(*ROW_KEY, (start + F.col("shift")).alias("start"), window.alias("content"))
-    )
-    repeats = segments.unionByName(compared(single_windows)).where(is_repeat)
-    return repeats.select(*ROW_KEY, start, (start + size).alias("end"))
-
-
-def _merge_spans(lists: pa.ListArray) -> pa.Array:
-    """Sort each row's spans and merge those that overlap or touch."""
-    spans, offsets = arrays.from_lists(lists)
+    spans, repeats = np.empty(len(found), _SPAN), repeats.take(found, axis=0)
+    for name in (*ROW_KEY, "start"):
+        spans[name] = segments[name][found]
+    spans["end"] = spans["start"] + repeats.shape[1] - 1 - repeats[:, ::-1].argmax(axis=1) + length
+    spans["start"] += repeats.argmax(axis=1)
+    return spans
+
+
+def _salted_firsts(segments: np.ndarray, repeats: np.ndarray, length: int) -> np.ndarray:
+    """As segments of their own, the windows that only another piece can still show to repeat."""
+    segments, repeats = segments[segments["is_salted"]], repeats[segments["is_salted"]]
+    rows, shifts = np.nonzero(~repeats & (np.arange(repeats.shape[1]) < segments["n_windows"][:, None]))
+    contents = sliding_window_view(segments["content"], length, axis=1)[rows, shifts]
+    starts = np.arange(len(rows) + 1) * length
+    single = np.zeros(len(rows), segments.dtype)
+    for name in ROW_KEY:
+        single[name] = segments[name][rows]
+    single["start"], single["n_windows"] = segments["start"][rows] + shifts, 1
+    single["route"] = Texts(contents.tobytes(), starts).hashes(starts[:-1], starts[1:]) >> 32
+    single["content"][:, :length] = contents
+    return single
+
+
+def _merge_spans(spans: np.ndarray) -> pa.RecordBatch:
+    """Per document, the spans in order, with those that overlap or touch made one."""
+    spans, keys, offsets = _group_by_row(spans)
     row_base = arrays.owners_of(offsets) << 32
-    starts, ends = (np.sort(row_base + spans.field(name).to_numpy()) for name in ("start", "end"))
+    starts, ends = np.sort(row_base + spans["start"]), np.sort(row_base + spans["end"])
     is_gap = np.ones(len(starts) + 1, bool)
     is_gap[1:-1] = starts[1:] > ends[:-1]
     starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]
     merged = arrays.to_structs(start=starts & 0xFFFFFFFF, end=ends & 0xFFFFFFFF)
-    return arrays.to_lists(merged, starts.searchsorted(np.arange(len(offsets)) << 32))
+    lists = arrays.to_lists(merged, starts.searchsorted(np.arange(len(offsets)) << 32))
+    return keys.append_column("spans", lists)
+
+
+def _by_document(records: np.ndarray, n_buckets: np.ndarray | int) -> np.ndarray:
+    return arrays.mix(records["doc_id"].astype(np.uint64)).view(np.int64) % n_buckets
+
+
+def _group_by_row(records: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch, np.ndarray]:
+    """The records sorted by row key, the different keys, and the offsets of their records."""
+    documents = pd.factorize(records["doc_id"])[0]
+    numbers = documents << 32 | records["text_key"].astype(np.uint32)
+    order = np.argsort(numbers)
+    firsts = np.flatnonzero(arrays.starts_run(numbers[order]))
+    keys = pa.record_batch({name: records[name][order[firsts]] for name in ROW_KEY})
+    return records.take(order), keys, np.append(firsts, len(records))
 
 
 def _without_spans(texts: Texts, lists: pa.ListArray, whole_characters: bool) -> pa.Array:

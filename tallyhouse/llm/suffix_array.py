@@ -24,9 +24,9 @@ class SuffixArray:
         self._width = strings.shape[1]
         padded = np.pad(strings, ((0, 0), (0, self._width + 1)))
         self._bytes = padded.ravel()
-        is_smaller, is_needed = _classify(padded, self._width, n_starts)
-        sorted_directly = self._sort_directly(np.flatnonzero(is_needed & is_smaller))
-        order = self._induce(sorted_directly, (is_needed & ~is_smaller).ravel())
+        n_starts = np.ascontiguousarray(n_starts)
+        direct, is_induced = _classify(padded, self._width, n_starts)
+        order = self._induce(self._sort_directly(direct), is_induced)
         rows, columns = np.divmod(order, padded.shape[1])
         wanted = columns < n_starts[rows]
         self._order, self.rows, self.columns = order[wanted], rows[wanted], columns[wanted]
@@ -66,14 +66,21 @@ class SuffixArray:
 def _classify(
     padded: np.ndarray, width: int, n_starts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which suffixes are not greater than their successors, and which must be sorted.
+    """The suffixes to sort directly, being no greater than their successors, and those to induce.
 
     A wanted suffix that is greater is induced from its successor, so that one is needed as well.
     """
-    is_smaller = np.ones(padded.shape, bool)
+    by_column = np.ascontiguousarray(padded[:, : width + 1].T)
+    is_smaller = np.ones(by_column.shape, bool)
     for column in reversed(range(width)):
-        here, following = padded[:, column], padded[:, column + 1]
-        is_smaller[:, column] = (here < following) | (here == following) & is_smaller[:, column + 1]
-    columns = np.arange(padded.shape[1])
-    last_needed = (is_smaller & (columns >= n_starts[:, None] - 1)).argmax(axis=1)
-    return is_smaller, columns <= last_needed[:, None]
+        here, following = by_column[column], by_column[column + 1]
+        is_smaller[column] = (here < following) | (here == following) & is_smaller[column + 1]
+    direct, is_induced = [], np.zeros(padded.shape, bool)
+    is_needed = np.ones(len(padded), bool)
+    for column in range(width + 1):
+        direct.append(np.flatnonzero(is_needed & is_smaller[column]) * padded.shape[1] + column)
+        is_induced[:, column] = needs_successor = is_needed & ~is_smaller[column]
+        is_needed = needs_successor | (column + 1 < n_starts)
+        if not is_needed.any():
+            break
+    return np.concatenate(direct), is_induced.ravel()

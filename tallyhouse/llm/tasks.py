@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,20 +99,25 @@ def sum_over_slices(
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row of PARCEL_SCHEMA per bucket, which shuffles far cheaper than one per record."""
-    order = np.argsort(buckets, kind="stable")
+    """One compressed row of PARCEL_SCHEMA per bucket: far cheaper to shuffle than one per record."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(starts_run(buckets[order]))
     parcels = Texts(records.take(order).tobytes(), np.append(firsts, len(order)) * records.itemsize)
-    return pa.record_batch({"bucket": buckets[order[firsts]], "records": parcels.to_arrow()})
+    compressed = Texts.joining(map(zstandard.ZstdCompressor(level=1).compress, parcels))
+    return pa.record_batch({"bucket": buckets[order[firsts]], "records": compressed.to_arrow()})
 
 
 def map_buckets(
-    parcels: DataFrame, layout: np.dtype, function: Callable[[np.ndarray], pa.Table], schema: str
+    parcels: DataFrame,
+    layout: np.dtype,
+    function: Callable[[np.ndarray], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
     """The rows that `function` makes of all the records that were packed for each bucket."""
 
     def unpacked(bucket: pa.Table) -> pa.Table:
-        return function(np.frombuffer(Texts.of(bucket["records"].combine_chunks()).data, layout))
+        data = b"".join(map(zstandard.ZstdDecompressor().decompress, bucket["records"].to_pylist()))
+        return pa.table(function(np.frombuffer(data, layout)))
 
     return parcels.groupBy("bucket").applyInArrow(unpacked, schema)
 
