@@ -10,7 +10,8 @@ with one page. So link text and furniture that the markup declares count as unim
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 import xxhash
@@ -31,11 +32,20 @@ MIN_RELATIVE_IMPORTANCE = 0.5
 # With n different layouts, the entropy of a node's presentation weighs 1 - ATTENUATION ** n.
 ATTENUATION = 0.9
 
+# The trees are broadcast up to this many nodes in all, about 20 MB. Beyond, pages are shuffled.
+MAX_BROADCAST_NODES = 100_000
+
+# The repetition and variety of a site's nodes, by the hash of their paths.
+Entropies = Mapping[int, tuple[float, float]]
+
+_NODE = ["host", "path"]
 _OUTLINE = "array<struct<path: long, style: long, blocks: array<struct<block: long, size: long>>>>"
 
 
 def extract_main_text(
-    pages: DataFrame, min_relative_importance: float = MIN_RELATIVE_IMPORTANCE
+    pages: DataFrame,
+    min_relative_importance: float = MIN_RELATIVE_IMPORTANCE,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
     """`page_id`, `url`, the main `text` and its `n_chars`; one row per row of `pages`.
 
@@ -43,26 +53,17 @@ def extract_main_text(
     `html` and for a page of nothing but furniture. Copies of a page on one host count as one page,
     and a page whose address is null or has no host is a site of its own.
     """
-
-    def prune(column: pa.Array, entropies: pa.Array) -> pa.Array:
-        texts = []
-        for html, nodes in zip(Texts.of(column).strings(), entropies.to_pylist()):
-            by_path = {node["path"]: (node["repetition"], node["variety"]) for node in nodes or ()}
-            texts.append(main_text(parse(html), by_path, min_relative_importance))
-        return pa.array(texts, pa.string())
-
     pages = _identified(pages)
     outlines = _outlines(pages)
-    on_pages = skew_join(outlines.select("page", "node", "path"), _merge(outlines), ["node"])
-    entropies = F.collect_list(F.struct("path", "repetition", "variety")).alias("entropies")
-    mapped = skew_join(pages, store(on_pages.groupBy("page").agg(entropies)), ["page"], "left")
-    text = compute(prune, "string", "html", "entropies").alias("text")
-    return mapped.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+    trees = _merge(outlines)
+    if trees.count() <= max_broadcast_nodes:
+        pruned = _prune_by_broadcast(pages, trees, min_relative_importance)
+    else:
+        pruned = _prune_by_join(pages, outlines, trees, min_relative_importance)
+    return pruned.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def main_text(
-    page: Page, entropies: Mapping[int, tuple[float, float]], min_relative_importance: float
-) -> str:
+def main_text(page: Page, entropies: Entropies, min_relative_importance: float) -> str:
     """Prune one page, given the repetition and variety of the nodes that its site shares."""
     nodes = page.nodes
     own, whole = _importances(nodes, entropies)
@@ -84,9 +85,7 @@ def main_text(
     return "\n".join(text for node, text in page.blocks if node in kept and own[node] >= limit)
 
 
-def _importances(
-    nodes: list[Node], entropies: Mapping[int, tuple[float, float]]
-) -> tuple[list[float], list[float]]:
+def _importances(nodes: list[Node], entropies: Entropies) -> tuple[list[float], list[float]]:
     """The importance of each node's own text, and the composite importance of its whole branch."""
     own, whole = [0.0] * len(nodes), [0.0] * len(nodes)
     n_chars, important_chars = [0] * len(nodes), [0.0] * len(nodes)
@@ -123,13 +122,46 @@ def _up_to_story(nodes: list[Node], main: int) -> list[int]:
     return stem
 
 
+def _prune_by_broadcast(pages: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
+    by_host = defaultdict(dict)
+    for node in trees.toArrow().to_pylist():
+        by_host[node["host"]][node["path"]] = node["repetition"], node["variety"]
+    shared = pages.sparkSession.sparkContext.broadcast(by_host)
+
+    def prune(html: pa.Array, hosts: pa.Array) -> pa.Array:
+        return _prune(html, (shared.value.get(host, {}) for host in hosts.to_pylist()), threshold)
+
+    return pages.withColumn("text", compute(prune, "string", "html", "host"))
+
+
+def _prune_by_join(
+    pages: DataFrame, outlines: DataFrame, trees: DataFrame, threshold: float
+) -> DataFrame:
+    def prune(html: pa.Array, node_lists: pa.Array) -> pa.Array:
+        entropies = (
+            {node["path"]: (node["repetition"], node["variety"]) for node in nodes or ()}
+            for nodes in node_lists.to_pylist()
+        )
+        return _prune(html, entropies, threshold)
+
+    on_pages = skew_join(outlines.select("page", *_NODE), trees, _NODE)
+    nodes = F.collect_list(F.struct("path", "repetition", "variety")).alias("nodes")
+    mapped = skew_join(pages, store(on_pages.groupBy("page").agg(nodes)), ["page"], "left")
+    return mapped.withColumn("text", compute(prune, "string", "html", "nodes"))
+
+
+def _prune(html: pa.Array, entropies: Iterable[Entropies], threshold: float) -> pa.Array:
+    pages = map(parse, Texts.of(html).strings())
+    return pa.array([main_text(*pair, threshold) for pair in zip(pages, entropies)], pa.string())
+
+
 def _identified(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     return rows.withColumn("page", F.xxhash64("host", "html"))
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """For each different page and each `node` on it: its `style` and its `blocks`, as hashes."""
+    """For each different page and each node on it: its `style` and its `blocks`, as hashes."""
 
     def outline(page: Page) -> list[tuple[int, int, list[tuple[int, int]]]]:
         styles, blocks = {}, {}
@@ -150,11 +182,11 @@ def _outlines(pages: DataFrame) -> DataFrame:
     nodes = pages.where(F.col("host").isNotNull()).select(
         "host", "page", F.inline(compute(outline_all, _OUTLINE, "html"))
     )
-    return store(nodes.withColumn("node", F.xxhash64("host", "path")).drop("host").distinct())
+    return store(nodes.distinct())
 
 
 def _merge(outlines: DataFrame) -> DataFrame:
-    """The style trees of all sites: each `node` that is on several pages, with two entropies.
+    """The style trees of all sites: each node that is on several pages, with two entropies.
 
     Both are to the base of the node's number of pages. `repetition` is the entropy of where a
     block occurs, averaged over the node's text: 1 if every block is on every page, 0 if each is on
@@ -162,25 +194,25 @@ def _merge(outlines: DataFrame) -> DataFrame:
     """
     n = F.col("count")
     layouts = (
-        outlines.groupBy("node", "style")
+        outlines.groupBy(*_NODE, "style")
         .count()
-        .groupBy("node")
+        .groupBy(*_NODE)
         .agg(F.sum(n).alias("n_pages"), F.count("*").alias("n_styles"), _mean_log(n, n, "of_style"))
     )
     contents = (
-        outlines.select("node", F.inline("blocks"))
-        .groupBy("node", "block", "size")
+        outlines.select(*_NODE, F.inline("blocks"))
+        .groupBy(*_NODE, "block", "size")
         .count()
-        .groupBy("node")
+        .groupBy(*_NODE)
         .agg(_mean_log(n, n * F.col("size"), "of_block"))
     )
     log_pages = F.log("n_pages")
     variety = (1 - F.col("of_style") / log_pages) * (1 - F.pow(ATTENUATION, "n_styles"))
     repetition = F.coalesce(F.col("of_block") / log_pages, F.lit(0.0))
-    shared = layouts.where(F.col("n_pages") > 1).join(contents, "node", "left")
+    shared = layouts.where(F.col("n_pages") > 1).join(contents, _NODE, "left")
     # Rounded, so that the order of summation cannot tip a comparison.
     entropies = {"repetition": F.round(repetition, 9), "variety": F.round(variety, 9)}
-    return store(shared.withColumns(entropies).select("node", *entropies))
+    return store(shared.withColumns(entropies).select(*_NODE, *entropies))
 
 
 def _mean_log(value: Column, weight: Column, name: str) -> Column:
