@@ -19,6 +19,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
+def null_if_spaces(text: Column) -> Column:
+    """The text as it is, or null if it is empty or holds only spaces."""
+    return F.when(F.trim(text) != "", text)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. Unlike `$`, this lets no final line break through."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
@@ -64,7 +69,7 @@ def distinct_items(text: Column, separator: str) -> Column:
 def decomposed(text: Column) -> Column:
     """The canonical Unicode decomposition (NFD), in which accents are characters of their own."""
     call = F.java_method(F.lit(UNICODE_NORMALIZER), F.lit("decompose"), text, F.lit(False))
-    return F.when(text.isNotNull(), call)
+    return F.when(F.octet_length(text) > F.length(text), call).otherwise(text)
 
 
 def fold_label(text: Column) -> Column:

@@ -24,8 +24,8 @@ def skill_set() -> Column:
     return distinct_items(F.col("required_skills"), SKILL_SEPARATOR)
 
 
-def with_pay(jobs: DataFrame) -> DataFrame:
-    """The postings whose salary is readable, with `currency` and `pay` (a range's midpoint)."""
+def with_optional_pay(jobs: DataFrame) -> DataFrame:
+    """Add `currency` and `pay` (a range's midpoint). Both are null if the salary is unreadable."""
     quote = F.col("quote")
 
     def amount(end: int) -> Column:
@@ -35,12 +35,17 @@ def with_pay(jobs: DataFrame) -> DataFrame:
     midpoint = ((amount(1) + amount(-1)) / 2).cast("decimal(14,1)")
     return (
         jobs.withColumn("quote", F.regexp_replace("salary", SALARY_FILLER, ""))
-        .where(matches(quote, SALARY_SHAPE))
+        .withColumn("quote", F.when(matches(quote, SALARY_SHAPE), quote))
         .withColumns({"currency": quote.substr(1, 1), "pay": midpoint})
         .drop("quote")
     )
 
 
+def with_pay(jobs: DataFrame) -> DataFrame:
+    """The postings whose salary is readable, with `currency` and `pay`."""
+    return with_optional_pay(jobs).where(F.col("currency").isNotNull())
+
+
 def salary_levels(jobs: DataFrame) -> DataFrame:
     """Mean pay per currency: overall, by location and by remote flag. Nothing is converted."""
     grain = (

@@ -1,33 +1,29 @@
 """Learn what draws applicants to a posting.
 
-Each trait of a posting (its level, its company, a skill and so on) multiplies the applications by
-some factor. A ridge regression on the logarithm of the applications estimates those factors. It is
-solved from the normal equations, in one pass over the postings.
+Each trait of a posting (its level, its company, its pay, a skill and so on) multiplies the
+applications by some factor. A ridge regression on the logarithm of the applications estimates a
+factor for every trait, however rare; the fewer postings have it, the nearer to 1 it stays.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import distinct_items, fold_label
+from tallyhouse.jobs.insights import with_optional_pay
 from tallyhouse.jobs.reports import SKILL_SEPARATOR
+from tallyhouse.operators.ridge import AdditiveModel, fit_ridge
 
 PREDICT_FROM = date(2024, 10, 1)
 
 TRAIT_COLUMNS = ("job_title", "company", "job_location", "experience_level", "remote", "easy_apply")
 
-# The trait that every posting has. Its factor is the count from which the others start.
-BASELINE = "posting"
-
-# The size of the model. Rarer traits have no factor of their own, but their postings still count.
-N_TRAITS = 512
+# Salaries of one currency are the same trait if they round down to the same multiple of this.
+PAY_BAND = 10_000
 
 # Each factor is pulled toward 1 as if this many postings had shown the trait to make no difference.
 PRIOR_POSTINGS = 5
@@ -35,72 +31,47 @@ PRIOR_POSTINGS = 5
 LARGEST_COUNT = 2**31 - 1
 
 
-@dataclass(frozen=True)
-class ApplicantModel:
-    """The fitted factors, and the encoding of the traits that they belong to."""
-
-    encoder: CountVectorizerModel
-    regression: GeneralizedLinearRegressionModel
-
-    def factors(self) -> dict[str, float]:
-        """The factor of each trait that the model knows."""
-        weights = zip(self.encoder.vocabulary, self.regression.coefficients.toArray())
-        return {trait: math.exp(weight) for trait, weight in weights if trait != BASELINE}
-
-    def predict(self, jobs: DataFrame) -> DataFrame:
-        """Add `predicted_applicants`, the typical (median) count for such a posting."""
-        encoded = self.encoder.transform(jobs.withColumn("traits", _traits()))
-        log_count = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(LARGEST_COUNT)))
-        return self.regression.transform(encoded).select(
-            *jobs.columns, F.expm1(log_count).alias("predicted_applicants")
-        )
-
-
-def fit_applicant_model(jobs: DataFrame, n_traits: int = N_TRAITS) -> ApplicantModel | None:
-    """Fit the model to the clean postings that have an applicant count; None if none has."""
+def fit_applicant_model(jobs: DataFrame) -> AdditiveModel:
+    """Fit the logarithm of the applications to the clean postings that have an applicant count."""
+    observed = with_traits(jobs.where(F.col("applicants").isNotNull()))
     log_count = F.log1p(F.greatest("applicants", F.lit(0)))
-    observed = _examples(jobs.where(F.col("applicants").isNotNull()), _traits(), log_count, 1)
-    counts = observed.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    vocabulary = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(n_traits)]
-    if not vocabulary:
-        return None
-
-    # The ridge, as examples in which a trait on its own has no effect. The baseline is left free.
-    each_trait = jobs.sparkSession.createDataFrame(pa.table({"trait": vocabulary})).coalesce(1)
-    alone = F.array_remove(F.array("trait"), BASELINE)
-    prior = _examples(each_trait, alone, F.lit(0.0), PRIOR_POSTINGS)
-
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
-    least_squares = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight")
-    return ApplicantModel(encoder, least_squares.fit(encoder.transform(observed.union(prior))))
+    return fit_ridge(observed, F.col("traits"), log_count, PRIOR_POSTINGS)
 
 
 def applicant_prediction(jobs: DataFrame, predict_from: date = PREDICT_FROM) -> DataFrame:
-    """Predict the applications of the postings from a day on, learning only from earlier ones."""
+    """The median applications to expect of the postings from a day on, going by earlier ones."""
     model = fit_applicant_model(jobs.where(F.col("date_posted") < predict_from))
-    later = jobs.where(F.col("date_posted") >= predict_from)
-    return model.predict(later) if model else later.withColumn("predicted_applicants", F.lit(0.0))
+    later = with_traits(jobs.where(F.col("date_posted") >= predict_from))
+    log_count = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(LARGEST_COUNT)))
+    predicted = F.expm1(log_count).alias("predicted_applicants")
+    return model.predict(later, "traits").select(*jobs.columns, predicted)
 
 
 def applicant_factors(jobs: DataFrame) -> DataFrame:
-    """By what factor each common trait multiplies the applications, other things being equal."""
-    model = fit_applicant_model(jobs)
-    factors = model.factors() if model else {}
-    schema = pa.schema({"trait": pa.string(), "factor": pa.float64()})
-    table = pa.table([list(factors), list(factors.values())], schema=schema)
-    return jobs.sparkSession.createDataFrame(table).orderBy(F.desc("factor"), "trait")
+    """By what factor each trait multiplies the applications, other things being equal.
 
-
-def _examples(rows: DataFrame, traits: Column, label: Column, weight: int) -> DataFrame:
-    return rows.select(traits.alias("traits"), label.alias("label"), F.lit(weight).alias("weight"))
+    `n_postings` says on how many postings a factor rests.
+    """
+    factors = fit_applicant_model(jobs).effects.select(
+        F.col("feature").alias("trait"),
+        F.exp("effect").alias("factor"),
+        F.col("n_examples").alias("n_postings"),
+    )
+    return factors.orderBy(F.desc("factor"), "trait")
 
 
-def _traits() -> Column:
-    """A posting's traits, such as 'remote=Yes' and 'skill=SQL', after the baseline.
+def with_traits(jobs: DataFrame) -> DataFrame:
+    """Add `traits`, such as 'remote=yes', 'salary=£40000+' and 'skill=sql'.
 
-    They are put together as one text and split once, which is far cheaper than mapping an array.
+    Case, accents and outer spaces do not count, and a blank value is no trait.
     """
-    values = {name: F.trim(name) for name in TRAIT_COLUMNS}
-    values["skill"] = F.replace("required_skills", F.lit(SKILL_SEPARATOR), F.lit("\nskill="))
-    traits = [F.concat(F.lit(f"{kind}="), value) for kind, value in values.items()]
-    return F.split(F.concat_ws("\n", F.lit(BASELINE), *traits), "\n")
+    band = F.concat("currency", (F.floor(F.col("pay") / PAY_BAND) * PAY_BAND), F.lit("+"))
+    values = {name: F.col(f"folded_{name}") for name in TRAIT_COLUMNS} | {"salary": band}
+    labels = [F.when(x != "", F.concat(F.lit(f"{kind}="), x)) for kind, x in values.items()]
+    skills = F.transform(
+        distinct_items(F.col("folded_required_skills"), SKILL_SEPARATOR),
+        lambda skill: F.concat(F.lit("skill="), skill),
+    )
+    traits = F.concat(F.array_compact(F.array(*labels)), F.coalesce(skills, F.array()))
+    folded = {f"folded_{x}": fold_label(F.col(x)) for x in (*TRAIT_COLUMNS, "required_skills")}
+    return with_optional_pay(jobs).withColumns(folded).select(*jobs.columns, traits.alias("traits"))

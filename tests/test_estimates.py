@@ -212,5 +212,34 @@ def test_planted_factors_are_found(spark):
         count = 100 * 2 ** (("Doubles" in skills) - ("Halves" in skills)) * pick.uniform(0.8, 1.2)
         rows.append({"required_skills": ", ".join(skills) or None, "applicants": str(int(count))})
     found = prediction.applicant_factors(clean_jobs(frame(spark, rows, JOB_POSTINGS.schema)))
-    expected = {"skill=Doubles": 2, "skill=Neutral": 1, "skill=Halves": 0.5}
-    assert dict(tuples(found)) == pytest.approx(expected, rel=0.05)
+    expected = {"skill=doubles": 2, "skill=neutral": 1, "skill=halves": 0.5}
+    assert dict(tuples(found.drop("n_postings"))) == pytest.approx(expected, rel=0.05)
+
+
+def test_the_rarest_of_thousands_of_traits_has_its_factor(spark):
+    def postings(copies, company, applicants, day):
+        usual = clean_jobs(frame(spark, [{"date_posted": day}], JOB_POSTINGS.schema))
+        numbered = usual.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        return numbered.withColumns({"company": F.expr(company), "applicants": F.lit(applicants)})
+
+    clean = (
+        postings(5000 * 16, "concat('Firm ', n % 5000)", 99, "2024-01-01")
+        .union(postings(15, "'Rare'", 799, "2024-01-01"))
+        .union(postings(1, "'RARE'", None, "2024-11-01"))
+    )
+    factors = tuples(prediction.applicant_factors(clean))
+    # 15 postings against a prior of 5 show three quarters of the effect.
+    assert len(factors) == 5001 and factors[0] == ("company=rare", pytest.approx(8**0.75, 0.01), 15)
+    [predicted] = prediction.applicant_prediction(clean).collect()
+    assert predicted.predicted_applicants == pytest.approx(100 * 8**0.75, 0.01)
+
+
+def test_traits_are_trimmed_and_folded_and_include_pay(spark):
+    posting = {
+        "company": " Café\nskill=x ",
+        "remote": " ",
+        "salary": "£40k - £55k",
+        "required_skills": "SQL,  sql , , R",
+    }
+    [row] = prediction.with_traits(frame(spark, [posting], JOB_POSTINGS.schema)).collect()
+    assert row.traits == ["company=cafe\nskill=x", "salary=£40000+", "skill=sql", "skill=r"]
