@@ -1,24 +1,19 @@
-"""K-means for tables with very many rows and two or three features."""
+"""K-means on standardized features."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
-# Grid cells per standard deviation, from coarse to fine. A finer grid is only tried if the points
-# crowd into fewer than MIN_CELLS_PER_CLUSTER cells per cluster.
-GRID_RESOLUTIONS = (32, 32**2, 32**3)
-MIN_CELLS_PER_CLUSTER = 10
-
-# Spark's k-means ignores weights when it picks its first centres, so it would start among the
-# sparse outer cells. The cells are therefore split into about this many points of similar weight.
-N_FITTED_POINTS = 40_000
+# The fit ends when no centre moves by more than this many standard deviations.
+TOLERANCE = 0.002
+MAX_ITERATIONS = 100
 
 
 def assign_clusters(
@@ -27,10 +22,7 @@ def assign_clusters(
     """Add the column `label`: which of k clusters of the standardized features a row is nearest.
 
     Features must not be null. Clusters are numbered by the sum of their centre's coordinates.
-
-    The rows are read three times (scale, grid, assignment) instead of once per iteration, because
-    the centres are fitted to the weighted cells of a fine grid. The number of cells depends on how
-    far the points spread, not on how many there are.
+    The centres are fitted to every row, in the same way for a table of any size.
     """
     point = _standardized(rows, features)
     centres = _fit_centres(rows, point, k, seed)
@@ -55,19 +47,10 @@ def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
 
 
 def _fit_centres(rows: DataFrame, point: Sequence[Column], k: int, seed: int) -> list[list[float]]:
-    axes = [f"axis_{index}" for index in range(len(point))]
-    for resolution in GRID_RESOLUTIONS:
-        cell = [(F.rint(x * resolution) / resolution).alias(axis) for x, axis in zip(point, axes)]
-        # Sorted, so that the random start does not depend on how the input was partitioned.
-        cells = materialize(rows.groupBy(*cell).count().orderBy(*axes))
-        n_cells, n_rows = cells.agg(F.count("*"), F.sum("count")).first()
-        if not 0 < n_cells < MIN_CELLS_PER_CLUSTER * k:
-            break
-    if not n_cells:
+    # Sorted, so that the random start does not depend on the order of the input.
+    points = materialize(rows.select(F.array(*point).alias("point")).orderBy("point"))
+    if points.isEmpty():
         return []
-    n_points = F.ceil(F.col("count") * min(1.0, N_FITTED_POINTS / n_rows)).cast("int")
-    weights = F.array_repeat(F.col("count") / n_points, n_points)
-    vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(cells)
-    points = vectors.select("features", F.explode(weights).alias("weight"))
-    model = KMeans(k=k, weightCol="weight", seed=seed, maxIter=100, tol=0.002).fit(points)
+    vectors = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
     return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
