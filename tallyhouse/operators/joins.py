@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -91,18 +92,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def _salt(
     spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Mapping[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of `spread` one salt, and its partners in `copied` every salt.
-
-    The salt is the row's input partition. That separates identical rows, which a hash would not,
-    and unlike a random number it comes out the same when a lost task is run again.
-    """
+    """Give each hot row of `spread` one salt, and its partners in `copied` every salt."""
     key_hash = _key_hash(keys)
     pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     n_salts = F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)
-    one_salt = F.spark_partition_id() % n_salts
+    one_salt = F.pmod(_stable_place(spread), n_salts).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return spread.withColumn(name, one_salt), copied.withColumn(name, every_salt)
 
 
+def _stable_place(rows: DataFrame) -> Column:
+    """A number that separates identical rows, and comes out the same when a lost task is run again.
+
+    Rows that come straight from a scan have a fixed position. After a shuffle only their partition
+    is fixed, but that shuffle has also broken up the runs in which a hot key was stored.
+    """
+    if re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()):
+        return F.spark_partition_id()
+    return F.xxhash64(F.monotonically_increasing_id())
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)

@@ -54,6 +54,17 @@ def test_a_hot_key_is_spread_from_either_side(spark, as_if_large, lookup):
     assert largest_task_share(joins.skew_join(lookup, rows, ["key"], other_repeats=True)) < 1 / 5
 
 
+def test_a_hot_key_in_one_input_partition_is_spread(spark, as_if_large, lookup):
+    key = F.when(F.col("id") < N_ROWS / 3, 7).otherwise(F.col("id") % 1000)
+    rows = spark.range(N_ROWS, numPartitions=3).select(key.alias("key"))
+    assert largest_task_share(joins.skew_join(rows, lookup, ["key"])) < 1 / 5
+
+
+def test_shuffled_rows_are_not_salted_by_their_unstable_order(spark, as_if_large, lookup):
+    rows = with_hot_key(spark, N_ROWS, 7).repartition(8, "value")
+    assert "monotonically" not in final_plan(joins.skew_join(rows, lookup, ["key"]))
+
+
 def test_only_a_small_side_is_broadcast(spark, lookup):
     rows = with_hot_key(spark, N_ROWS, 7)
     assert "BroadcastHashJoin" in final_plan(joins.skew_join(rows, lookup, ["key"]))
