@@ -10,23 +10,34 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.errors import ColumnMismatchError
 from tallyhouse.operators.columns import normalize_headers, require_columns
 from tallyhouse.sources.folders import Folder, child_path
 from tallyhouse.sources.schemas import RawTable
 
+EXTENSIONS = ("parquet", "csv")
+
 # Quotes are escaped by doubling. A line or header that does not fit fails the job.
 CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
 
-# Whether quoted fields may hold line breaks. If they may, each file is read by one task.
+# Set to false, this promises that no quoted field holds a line break and saves the search for them.
 MULTI_LINE_SETTING = "spark.tallyhouse.csvMultiLine"
 
+# What the reader is told to put where a file lacks a column: by type, a value above any real one.
+_ABSENT = {
+    "string": r"'\U0010FFFF absent'",
+    "bigint": "9223372036854775783L",
+    "timestamp_ntz": "TIMESTAMP_NTZ '+200000-01-01 00:00:00'",
+}
+
 
 def locate(spark: SparkSession, data_dir: str, table: RawTable) -> str:
     """The path of a raw table."""
-    for extension in ("parquet", "csv"):
+    for extension in EXTENSIONS:
         path = child_path(data_dir, f"{table.name}.{extension}")
         if Folder(spark, path).exists():
             return path
@@ -55,17 +66,22 @@ def check_columns(spark: SparkSession, data_dir: str, table: RawTable) -> None:
     """Refuse an input whose columns are not the declared ones.
 
     Spark fills a declared column that a Parquet file lacks with nulls, so whatever stores its
-    results calls this first. In a table of stacked extracts, a file of each extract is checked.
+    results calls this first. Every file is checked, by the executors. The search for such a file
+    is a filter that the footers of all complete files rule out, so no data of theirs is read.
     """
     path = locate(spark, data_dir, table)
-    rows = read_raw(spark, data_dir, table)
     if not is_parquet(path):
+        _read_files(spark, path, table, multi_line=False)
         return
     require_columns(spark.read.parquet(path, mergeSchema=True), table.schema, path)
-    if table.extract_column and len(rows.inputFiles()) > 1:
-        first_files = rows.groupBy(table.extract_column).agg(F.min("_metadata.file_path"))
-        for file in {unquote(file) for _, file in first_files.collect()}:
-            require_columns(spark.read.option("basePath", path).parquet(file), table.schema, file)
+    marking, lacks_column = StructType(), F.lit(False)
+    for field in table.schema:
+        absent = _ABSENT[field.dataType.simpleString()]
+        marking.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+        lacks_column |= F.col(field.name) == F.expr(absent)
+    incomplete = spark.read.schema(marking).parquet(path).where(lacks_column)
+    if file := incomplete.agg(F.min("_metadata.file_path")).first()[0]:
+        raise ColumnMismatchError(f"{unquote(file)} lacks some of the columns {table.columns}")
 
 
 def ingest_csv(spark: SparkSession, paths: Sequence[str], table: RawTable) -> DataFrame:
@@ -85,10 +101,38 @@ def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[RawTable])
     return str(files.agg(digest).first()[0])
 
 
+def has_tables(spark: SparkSession, data_dir: str, tables: Iterable[RawTable]) -> bool:
+    """Whether the folder holds every one of the raw tables."""
+    folder = Folder(spark, data_dir)
+    return all(any(folder.holds(f"{table.name}.{x}") for x in EXTENSIONS) for table in tables)
+
+
 def _read_export(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
+    """A file with quoted line breaks must be read by one task. All others are split as usual."""
+    broken = _files_with_quoted_line_breaks(spark, path)
+    if not broken:
+        return _read_files(spark, path, table, multi_line=False)
+    is_broken = F.col("_metadata.file_path").isin(broken)
+    plain = _read_files(spark, path, table, multi_line=False, only=~is_broken)
+    return plain.union(_read_files(spark, path, table, multi_line=True, only=is_broken))
+
+
+def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """Such a break leaves a line with an odd number of quotes, which any split can see."""
+    if spark.conf.get(MULTI_LINE_SETTING, "true") == "false":
+        return []
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    odd_lines = spark.read.text(str(path)).where(n_quotes % 2 == 1)
+    return [file for (file,) in odd_lines.select("_metadata.file_path").distinct().collect()]
+
+
+def _read_files(
+    spark: SparkSession, path: str, table: RawTable, multi_line: bool, only: Column | None = None
+) -> DataFrame:
     names = {**{name: name for name in table.columns}, **table.headers}
-    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
     export = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(str(path))
+    if only is not None:
+        export = export.where(only)
     file_stem = F.regexp_replace(export.metadataColumn("_metadata")["file_name"], r"\.csv.*", "")
     export = normalize_headers(export, names)
     if table.extract_column and table.extract_column not in export.columns:

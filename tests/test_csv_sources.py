@@ -99,10 +99,11 @@ def test_awkward_values_survive_a_csv_export(spark, tmp_path, table):
     assert bag(raw.read_raw(spark, tmp_path, table)) == expected
 
 
-def test_a_large_export_without_line_breaks_can_be_split(spark, tmp_path):
-    lines = [PAYER_HEADER, *(f"{n},Fund,,,,," for n in range(500))]
-    (tmp_path / "payers.csv").write_text("\n".join(lines))
-    settings = {raw.MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "1k"}
-    with session_settings(spark, settings):
-        tasks = bag(raw.read_raw(spark, tmp_path, PAYERS).select(F.spark_partition_id()))
-    assert len(tasks) > 1 and tasks.total() == 500
+def test_only_files_with_quoted_line_breaks_are_read_in_one_piece(spark, tmp_path):
+    lines = [PAYER_HEADER, *(f'{n},"Fund",,,,,' for n in range(500))]
+    write(tmp_path / "payers.csv" / "plain.csv", "\n".join(lines))
+    write(tmp_path / "payers.csv" / "with break.csv", f'{PAYER_HEADER}\n0,"Two\nlines",,,,,')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        payers = raw.read_raw(spark, tmp_path, PAYERS)
+        assert bag(payers.select("pay_name")) == {("Fund",): 500, ("Two\nlines",): 1}
+        assert max(bag(payers.select(F.spark_partition_id())).values()) < 100
