@@ -38,9 +38,14 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(child_path(data_dir, f"{table}.parquet"))
 
 
+def default_tokenizer() -> str:
+    """The path of TOKENIZER_FILE in the folder $TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """The tokenizer at a path; by default TOKENIZER_FILE in the folder $TOKENIZER_DIR."""
-    return Vocabulary.load(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """The tokenizer at a path, or the default one."""
+    return Vocabulary.load(path or default_tokenizer())
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
