@@ -144,7 +144,8 @@ def _sharing_enough(sets: DataFrame, members: DataFrame, threshold: Fraction) ->
     """The sets that their probes do not prove to be unlike every other."""
     firsts = broadcast_if_few(sets.select("set_id", *ROW_KEY))
     probes = members.join(firsts, ROW_KEY).select("set_id", F.explode("probe").alias("shingle"))
-    holders = probes.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id"))
+    holder = F.min("set_id").alias("set_id")
+    holders = probes.groupBy("shingle").agg(F.count("*").alias("n"), holder)
     unshared = holders.where("n = 1").groupBy("set_id").agg(F.count("*").alias("n_unshared"))
     most_shared = F.col("size") - F.coalesce("n_unshared", F.lit(0))
     possible = _at_least(most_shared, threshold, F.col("size"))
@@ -152,7 +153,7 @@ def _sharing_enough(sets: DataFrame, members: DataFrame, threshold: Fraction) ->
 
 
 def _fetch_fragments(rows: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """For the given sets, `size`, all `fragments`, and a `bitmap` in which a shingle flips a bit."""
+    """The sets' `size`, all `fragments`, and a `bitmap` in which each shingle flips a bit."""
 
     def bitmap(shingles: np.ndarray) -> np.ndarray:
         counts = np.bincount(shingles % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
@@ -211,9 +212,9 @@ def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _unconnected_pairs(postings: DataFrame, groups: DataFrame, block_size: int) -> DataFrame:
-    """Under each shingle, the entries outside its largest group paired with those of other groups."""
+    """Under each shingle, the entries outside its largest group, paired with other groups'."""
     entries = postings.select("shingle", "entry", "entry.set_id").join(groups, "set_id", "left")
-    entries = store(entries.select("shingle", "entry", F.coalesce("group", "set_id").alias("group")))
+    entries = store(entries.withColumn("group", F.coalesce("group", "set_id")).drop("set_id"))
     by_group = entries.groupBy("shingle", "group").count()
     lists = by_group.groupBy("shingle").agg(
         F.max_by("group", "count").alias("largest"),
@@ -248,11 +249,13 @@ def _count_overlaps(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> D
         F.bit_count(left["bitmap"][word].bitwiseXOR(right["bitmap"][word]))
         for word in range(BITMAP_WORDS)
     )
-    most_shared = F.least(left["n_left"], right["n_left"], F.shiftright(both_sizes - n_differing, 1))
+    by_bitmaps = F.shiftright(both_sizes - n_differing, 1)
+    most_shared = F.least(left["n_left"], right["n_left"], by_bitmaps)
     ids = left["set_id"], right["set_id"]
     candidates = (
         pairs.where((ids[0] != ids[1]) & _is_enough(most_shared, both_sizes, threshold))
-        .select(F.least(*ids).alias("low"), F.greatest(*ids).alias("high"), both_sizes.alias("both"))
+        .select(F.least(*ids), F.greatest(*ids), both_sizes)
+        .toDF("low", "high", "both")
         .distinct()
     )
     every_fragment = F.explode(F.sequence(F.lit(0), F.lit(N_FRAGMENTS - 1)))
@@ -264,7 +267,8 @@ def _count_overlaps(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> D
         parts = parts.join(segments, [end, "fragment"])
     partial_overlap = F.size(F.array_intersect("of_low", "of_high"))
     totals = parts.groupBy("low", "high", "both").agg(F.sum(partial_overlap).alias("overlap"))
-    return totals.where(_is_enough(F.col("overlap"), F.col("both"), threshold)).select("low", "high")
+    links = totals.where(_is_enough(F.col("overlap"), F.col("both"), threshold))
+    return links.select("low", "high")
 
 
 def _is_enough(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:

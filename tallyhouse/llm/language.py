@@ -103,7 +103,8 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     evidence = store(pages.select("page_id", "url", host, _read_page(pages, model).alias("read")))
     evidence = evidence.select("page_id", "url", "host", "read.*")
 
-    declared = F.coalesce(F.array_position(F.lit(list(model.languages)), F.col("declared_lang")), F.lit(0))
+    position = F.array_position(F.lit(list(model.languages)), F.col("declared_lang"))
+    declared = F.coalesce(position, F.lit(0))
     evidence = evidence.withColumn("declared", declared)
     by_declaration = np.zeros((1 + n_languages, n_languages))
     for row in _sum_votes(evidence, "declared", "votes", n_languages).collect():
@@ -171,7 +172,8 @@ def _fuse(languages: Sequence[str], by_declaration: np.ndarray) -> Column:
             others = np.maximum(votes - own, 0)
             prior = _smoothed(others, others.sum(axis=1, keepdims=True), prior)
         declared = columns[-1].to_numpy()
-        declaration = _smoothed(by_declaration[declared] - own, declaring_votes - own, assumed[declared])
+        declaring_alike = by_declaration[declared] - own
+        declaration = _smoothed(declaring_alike, declaring_votes - own, assumed[declared])
         declaration[declared == 0] = 1
         posterior = _softmax(likelihoods + np.log(prior) + np.log(declaration))
         best = pa.array(languages).take(posterior.argmax(axis=1))

@@ -178,7 +178,8 @@ def _train(
     training: DataFrame, symbol_weights: np.ndarray, n_states: int, n_passes: int
 ) -> HiddenMarkovModel:
     # States start out random but slow to change, so that they first settle on kinds of text.
-    counts = np.random.default_rng(0).exponential(size=(1 + n_states + len(symbol_weights), n_states))
+    shape = 1 + n_states + len(symbol_weights), n_states
+    counts = np.random.default_rng(0).exponential(size=shape)
     split_counts(counts)[1][:] = 4 * n_states * np.eye(n_states) + 1
     model = _reestimate(counts, symbol_weights)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(N_WARM_UP_PARTS))

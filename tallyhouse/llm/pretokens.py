@@ -79,7 +79,7 @@ class Splitter:
                 case {"type": "NFC"}:
                     text = unicodedata.normalize("NFC", text)
                 case {"type": "Lowercase"}:
-                    # Letter by letter, so a sigma at the end of a word does not take its final form.
+                    # Letter by letter, so a sigma that ends a word does not take its final form.
                     text = text.replace("Σ", "σ").lower()
                 case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
                     text = _uneven_white_space().sub(" ", text)

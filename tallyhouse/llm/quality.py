@@ -40,10 +40,8 @@ SYMBOLS = b"#*$%&|<>"
 
 _WORDS_AND_MARKS = byte_classes(WHITE_SPACE, PUNCTUATION)
 _LINES = byte_classes(b"\n")
-_MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "log_ratio double"
-)
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = ", ".join([*(f"{name} long" for name in _COUNTS), "log_ratio double"])
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -72,9 +70,10 @@ def judge_quality(
     measured = docs.select("doc_id", _measures(docs, log_ratios).alias("measures"))
     return measured.select(
         "doc_id",
-        "measures.*",
+        *(F.col("measures")[name].alias(name) for name in _COUNTS),
         _fails_base(F.col("measures")).alias("base_failed"),
         _is_kept(F.col("measures"), min_log_ratio).alias("kept"),
+        "measures.log_ratio",
     )
 
 

@@ -46,7 +46,7 @@ CROWDED_ABOVE = 5_000
 SAMPLED_PER_CROWDED_ANCHOR = 25
 MAX_CROWDED_ANCHORS = 1_000_000
 
-# What one call in a worker holds: the anchors or spans of so much text, or so many segments to sort.
+# What a worker holds at once: the anchors or spans of so much text, or so many segments to sort.
 TEXT_BYTES_PER_BUCKET = 8 << 20
 SEGMENTS_PER_SUFFIX_ARRAY = 30_000
 
@@ -203,7 +203,8 @@ def _shared_segments(
     rows: DataFrame, windows: _Windows, n_buckets: int, crowded_above: int
 ) -> DataFrame:
     """Per document, the `places` of the segments whose anchor is crowded or another document's."""
-    crowded = rows.sparkSession.sparkContext.broadcast(_crowded_anchors(rows, windows, crowded_above))
+    n_pieces = _crowded_anchors(rows, windows, crowded_above)
+    crowded = rows.sparkSession.sparkContext.broadcast(n_pieces)
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         segments, anchors = windows.segments(batch)
@@ -239,7 +240,7 @@ def _shared_segments(
 def _sort_suffixes(
     rows: DataFrame, shared: DataFrame, windows: _Windows, n_buckets: int
 ) -> DataFrame:
-    """Send the text of the shared segments to their partitions; return parcels of repeated spans."""
+    """Send the shared segments' text to their partitions; return parcels of repeated spans."""
     n_segments = (shared.agg(F.sum(F.octet_length("places"))).first()[0] or 0) // _PLACE.itemsize
     n_partitions = max(n_segments // SEGMENTS_PER_SUFFIX_ARRAY, n_tasks(rows.sparkSession))
 
@@ -261,7 +262,8 @@ def _sort_suffixes(
         found = pack(spans, _by_document(spans, n_buckets))
         sent_on = pack(undecided, undecided["route"].astype(np.int64) % n_partitions)
         holds_spans = np.arange(len(found) + len(sent_on)) < len(found)
-        return pa.concat_batches([found, sent_on]).append_column("holds_spans", pa.array(holds_spans))
+        both = pa.concat_batches([found, sent_on])
+        return both.append_column("holds_spans", pa.array(holds_spans))
 
     wanted = rows.join(shared, ROW_KEY).select(*ROW_KEY, "places", "text")
     parcels = map_slices(wanted, send, PARCEL_SCHEMA, 6 * SLICE_SIZE)
@@ -272,7 +274,7 @@ def _sort_suffixes(
 
 
 def _find_repeats(segments: np.ndarray, length: int) -> np.ndarray:
-    """Whether an earlier document has each window, by the suffix array of the different segments."""
+    """Whether an earlier document has each window, by a suffix array of the different segments."""
     contents = repack_fields(segments[["n_windows", "content"]])
     as_texts = Texts(contents.tobytes(), np.arange(len(contents) + 1) * contents.itemsize)
     kinds = as_texts.to_arrow().dictionary_encode().indices.to_numpy()
@@ -301,7 +303,8 @@ def _as_spans(segments: np.ndarray, repeats: np.ndarray, length: int) -> np.ndar
 def _salted_firsts(segments: np.ndarray, repeats: np.ndarray, length: int) -> np.ndarray:
     """As segments of their own, the windows that only another piece can still show to repeat."""
     segments, repeats = segments[segments["is_salted"]], repeats[segments["is_salted"]]
-    rows, shifts = np.nonzero(~repeats & (np.arange(repeats.shape[1]) < segments["n_windows"][:, None]))
+    is_window = np.arange(repeats.shape[1]) < segments["n_windows"][:, None]
+    rows, shifts = np.nonzero(is_window & ~repeats)
     contents = sliding_window_view(segments["content"], length, axis=1)[rows, shifts]
     starts = np.arange(len(rows) + 1) * length
     single = np.zeros(len(rows), segments.dtype)

@@ -52,7 +52,8 @@ class SuffixArray:
             while len(bucket[-1]):
                 longer = bucket[-1] - 1
                 bucket.append(longer[is_induced[longer] & (self._bytes[longer] == byte)])
-            order.append(np.concatenate([*bucket, sorted_directly[bounds[byte] : bounds[byte + 1]]]))
+            bucket.append(sorted_directly[bounds[byte] : bounds[byte + 1]])
+            order.append(np.concatenate(bucket))
 
             longer = order[-1] - 1
             longer = longer[is_induced[longer] & (self._bytes[longer] > byte)]

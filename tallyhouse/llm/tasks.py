@@ -99,7 +99,7 @@ def sum_over_slices(
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One compressed row of PARCEL_SCHEMA per bucket: far cheaper to shuffle than one per record."""
+    """One compressed row of PARCEL_SCHEMA per bucket, which is far cheaper than one per record."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(starts_run(buckets[order]))
     parcels = Texts(records.take(order).tobytes(), np.append(firsts, len(order)) * records.itemsize)

@@ -124,7 +124,8 @@ def _telling_ngrams(examples: DataFrame) -> Features:
     n_texts = F.col("harmless") + F.col("toxic")
     surprise = F.abs(F.col("toxic") - n_texts * float(totals[1] / totals.sum())) / F.sqrt(n_texts)
     owner = F.max(F.struct(surprise, "ngram", "harmless", "toxic")).alias("owner")
-    owners = counts.groupBy(F.shiftright("ngram", _SLOT_SHIFT)).agg(owner).select("owner.*").toArrow()
+    slot = F.shiftright("ngram", _SLOT_SHIFT)
+    owners = counts.groupBy(slot).agg(owner).select("owner.*").toArrow()
     ngrams, *by_class = (owners[name].to_numpy() for name in ("ngram", "harmless", "toxic"))
     features.ngrams[ngrams >> _SLOT_SHIFT] = ngrams
     features.values[ngrams >> _SLOT_SHIFT] = log_count_ratios(np.array(by_class), totals)
@@ -156,7 +157,7 @@ def _count_ngrams(examples: DataFrame, is_wanted: np.ndarray) -> DataFrame:
         return pa.record_batch({"ngram": ngrams, "harmless": counts[0], "toxic": counts[1]})
 
     counted = map_slices(examples, count, "ngram long, harmless long, toxic long")
-    return counted.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("harmless", "toxic")))
+    return counted.groupBy("ngram").agg(*(F.sum(x).alias(x) for x in ("harmless", "toxic")))
 
 
 def _vectors(ratios: Features) -> Column:
