@@ -10,10 +10,15 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import ColumnMismatchError, ConcurrentChangeError, UnreadableValueError
+from tallyhouse.errors import (
+    ColumnMismatchError,
+    ConcurrentChangeError,
+    InputChangedError,
+    UnreadableValueError,
+)
 from tallyhouse.hospital import queries as hospital_queries
 from tallyhouse.jobs import queries as jobs_queries
-from tallyhouse.plans import hospital, jobs, sales, sales_loads
+from tallyhouse.plans import hospital, jobs, profile, restatement, sales, sales_loads
 from tallyhouse.plans.refresh import refresh_domains, register_views
 from tallyhouse.sales import queries as sales_queries
 from tallyhouse.sales.cleaning import OUT_OF_SCOPE_YEAR
@@ -34,6 +39,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 PLANS = {
     "sales-clean": sales.store_clean,
     "sales-reports": sales.run_reports,
+    "sales-standardized": sales.run_standardized_report,
     "sales-merge": sales.store_merged,
     "sales-load": sales_loads.load_incrementally,
     "sales-purge-year": sales.purge_year,
@@ -42,11 +48,15 @@ PLANS = {
     "hospital-clean-visits": hospital.store_clean_encounters,
     "hospital-clean-procedures": hospital.store_clean_procedures,
     "hospital-reports": hospital.run_reports,
+    "hospital-standardized": hospital.run_standardized_report,
     "hospital-ingest": hospital.ingest_deliveries,
     "hospital-upsert": hospital.upsert_encounters,
+    "hospital-restate": restatement.restate_claims,
     "jobs-clean": jobs.store_clean,
     "jobs-reports": jobs.run_reports,
+    "jobs-standardized": jobs.run_standardized_report,
     "jobs-check-dates": jobs.check_posted_dates,
+    "profile": profile.profile_raw_tables,
 }
 
 # The arguments that some plans take besides the two folders.
@@ -75,6 +85,7 @@ EXPECTED_ERRORS = (
     ColumnMismatchError,
     ConcurrentChangeError,
     FileNotFoundError,
+    InputChangedError,
     UnreadableValueError,
 )
 
@@ -131,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     streams = {name: maintain for name, (maintain, _, _) in STREAMS.items()}
     for stream in _add_jobs(add("stream", _stream), "STREAM", streams, storing).values():
         stream.add_argument("--poll", help="keep looking for new files, say every '1 minute'")
-        stream.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+        stream.add_argument("--batch-bytes", type=int, help="the most file bytes in one batch")
 
     for domain, module in QUERY_MODULES.items():
         ask = add(domain, _query, purpose=f"Answer one question about the {domain} data.")
@@ -165,9 +176,12 @@ def _purpose(function: Callable[..., DataFrame]) -> str:
 
 
 def questions_in(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions that a domain's `queries` module defines, by name."""
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return {name: query for name, query in functions if query.__module__ == module.__name__}
+    """The public functions that a domain's `queries` module defines, by name."""
+    return {
+        name: query
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -188,7 +202,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     maintain, arriving, static = STREAMS[options.name]
     streams = [
         read_arrivals(
-            spark, child_path(options.data_dir, f"{raw.name}.parquet"), raw, options.files_per_batch
+            spark, child_path(options.data_dir, f"{raw.name}.parquet"), raw, options.batch_bytes
         )
         for raw in arriving
     ]

@@ -11,3 +11,7 @@ class UnreadableValueError(ValueError):
 
 class ConcurrentChangeError(RuntimeError):
     """Another writer changed a table while this change was being prepared."""
+
+
+class InputChangedError(RuntimeError):
+    """A job cannot go on from where it stopped, because its input is no longer the same."""

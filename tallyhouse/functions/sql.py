@@ -16,6 +16,21 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
+def folded(text: str) -> str:
+    """Without outer spaces, accents and case; null if nothing else is there."""
+    return f"lower(strip_accents(nullif({trimmed(text)}, '')))"
+
+
+def standardized(relation: str, column: str, within: str = "true") -> str:
+    """A statement for the relation with each label replaced by its most frequent variant."""
+    return f"""
+        SELECT * EXCLUDE (n_alike) REPLACE (first(if({folded(column)} IS NULL, NULL, {column}))
+            OVER variants AS {column})
+        FROM (SELECT *, count(*) OVER (PARTITION BY {within}, {column}) AS n_alike FROM {relation})
+        WINDOW variants AS (
+            PARTITION BY {within}, {folded(column)} ORDER BY n_alike DESC, {column})"""
+
+
 def without_digits(text: str) -> str:
     """Without ASCII digits."""
     return f"translate({text}, '{string.digits}', '')"

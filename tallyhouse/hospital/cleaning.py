@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.text import without_digits
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.columns import normalize_headers
 from tallyhouse.operators.joins import skew_join
@@ -18,6 +19,17 @@ DEMOGRAPHICS = (*NAMES, *LIFE_DATES, "race", "gender", "state_name", "county")
 VISIT_TIMES = ("start_time", "stop_time")
 VISIT_COSTS = ("base_encounter_cost", "total_claim_cost", "payer_coverage")
 PROCEDURE_TIMES = ("procedure_start", "procedure_stop")
+HOSPITAL_KEY = ("organization_id", "org_name")
+FACTS = (
+    "encounter_id",
+    "patient_id",
+    *DEMOGRAPHICS,
+    "org_name",
+    "payer_name",
+    "encounter_class",
+    *VISIT_TIMES,
+    *VISIT_COSTS,
+)
 
 # Every raw table calls its key `id`. These names tell the keys apart and pair them up for joins.
 VISIT_KEYS = {
@@ -54,20 +66,19 @@ def clean_encounters(
     return encounter_facts(visits, people, organizations, payers).withColumnsRenamed(TYPED_NAMES)
 
 
+def identified_visits(
+    encounters: DataFrame, patients: DataFrame, organizations: DataFrame, payers: DataFrame
+) -> DataFrame:
+    """The clean visits with `organization_id` and `payer_id`, since names need not be unique."""
+    joined = join_parties(_type_visits(encounters), _type_patients(patients), organizations, payers)
+    return joined.select(*FACTS, "organization_id", "payer_id").withColumnsRenamed(TYPED_NAMES)
+
+
 def encounter_facts(
     encounters: DataFrame, patients: DataFrame, organizations: DataFrame, payers: DataFrame
 ) -> DataFrame:
     """Each visit with its patient, hospital and payer. No value is changed."""
-    return join_parties(encounters, patients, organizations, payers).select(
-        "encounter_id",
-        "patient_id",
-        *DEMOGRAPHICS,
-        "org_name",
-        "payer_name",
-        "encounter_class",
-        *VISIT_TIMES,
-        *VISIT_COSTS,
-    )
+    return join_parties(encounters, patients, organizations, payers).select(*FACTS)
 
 
 def join_parties(
@@ -148,6 +159,12 @@ def type_procedures(facts: DataFrame) -> DataFrame:
     )
 
 
+def name_preview(facts: DataFrame) -> DataFrame:
+    """Each patient in `encounter_facts`, with the names before and after cleaning and its rows."""
+    patients = facts.groupBy("patient_id", *NAMES).count().withColumnRenamed("count", "n_rows")
+    return cleaning.preview_changes(patients, dict.fromkeys(NAMES, without_digits))
+
+
 def missing_date_labels(facts: DataFrame) -> DataFrame:
     """The raw birth and death dates of `encounter_facts`, each beside its display text."""
     dates = facts.select("encounter_id", "patient_id", *LIFE_DATES)

@@ -1,14 +1,24 @@
 """The hospital questions, each as a function of a session and a folder. None publishes anything.
 
 Given a folder of raw tables, a question joins and cleans them first. Given the output folder of a
-refresh, it starts from the stored clean tables instead. Audits and linkage need the raw tables.
+refresh, it starts from the stored clean tables instead. Audits, previews, linkage and the questions
+that need a hospital's id or a procedure's code always read the raw tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.hospital import audits, cleaning, linkage, readmissions, reports, risk, stays
+from tallyhouse.hospital import (
+    audits,
+    cleaning,
+    comparisons,
+    linkage,
+    readmissions,
+    reports,
+    risk,
+    stays,
+)
 from tallyhouse.sources.raw import read_all, read_raw
 from tallyhouse.sources.schemas import (
     ENCOUNTERS,
@@ -17,6 +27,7 @@ from tallyhouse.sources.schemas import (
     PROCEDURES,
     VISIT_INPUTS,
 )
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import CLEAN_ENCOUNTERS, CLEAN_PROCEDURES, HOSPITAL, Warehouse
 
 
@@ -24,6 +35,7 @@ def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined and typed visits."""
     return Warehouse(spark, data_dir, HOSPITAL).stored_or(
         CLEAN_ENCOUNTERS,
+        VISIT_INPUTS,
         lambda: cleaning.clean_encounters(*read_all(spark, data_dir, VISIT_INPUTS)),
     )
 
@@ -32,6 +44,7 @@ def clean_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined and typed procedures."""
     return Warehouse(spark, data_dir, HOSPITAL).stored_or(
         CLEAN_PROCEDURES,
+        PROCEDURE_INPUTS,
         lambda: cleaning.clean_procedures(*read_all(spark, data_dir, PROCEDURE_INPUTS)),
     )
 
@@ -42,6 +55,11 @@ def missing_date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.missing_date_labels(cleaning.encounter_facts(*raw))
 
 
+def name_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would each visiting patient's names be without their digits?"""
+    return cleaning.name_preview(cleaning.encounter_facts(*read_all(spark, data_dir, VISIT_INPUTS)))
+
+
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which visits were exported more than twice?"""
     return audits.visit_duplicates(*read_all(spark, data_dir, VISIT_INPUTS))
@@ -84,12 +102,12 @@ def readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each hospital's discharged inpatients are back within 30 days?"""
-    return stays.returns_after_discharge(clean_visits(spark, data_dir))
+    return stays.returns_after_discharge(_identified_visits(spark, data_dir))
 
 
 def daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many beds does each hospital have in use each night?"""
-    return stays.daily_census(clean_visits(spark, data_dir))
+    return stays.daily_census(_identified_visits(spark, data_dir))
 
 
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +132,8 @@ def cost_coverage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """How does each procedure's coverage relate to the total?"""
-    return reports.coverage_ratio(clean_procedures(spark, data_dir))
+    needed = ["encounter_id", "encounter_class", "payer_coverage"]
+    return reports.coverage_ratio(materialize(clean_procedures(spark, data_dir).select(*needed)))
 
 
 def covered_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +146,16 @@ def procedure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.procedure_coverage(clean_procedures(spark, data_dir))
 
 
+def coverage_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many procedures does insurance cover, and with how much, when each counts once?"""
+    return comparisons.coverage_without_copies(*read_all(spark, data_dir, PROCEDURE_INPUTS))
+
+
+def performance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hospitals charge more, or keep patients longer, than their mix of visits explains?"""
+    return comparisons.performance_scorecard(_identified_visits(spark, data_dir))
+
+
 def patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which patient records belong to one person?"""
     return linkage.link_patients(read_raw(spark, data_dir, PATIENTS))
@@ -136,3 +165,7 @@ def readmissions_across_records(spark: SparkSession, data_dir: str) -> DataFrame
     """How many returns does each class have once the records of one person are taken together?"""
     visits = linkage.merge_records(clean_visits(spark, data_dir), patient_linkage(spark, data_dir))
     return readmissions.readmissions_by_class(visits)
+
+
+def _identified_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.identified_visits(*read_all(spark, data_dir, VISIT_INPUTS))

@@ -139,33 +139,86 @@ CARE_EPISODES = f"""{_VISITS},
         {sql.money_sum("total_claim_cost")} AS total_claim
     FROM numbered GROUP BY ALL"""
 
-_STAYS = f"""{_VISITS},
+_IDENTIFIED = f"""{_VISITS},
+    identified AS (
+        SELECT DISTINCT v.*, e.organization AS organization_id, e.payer AS payer_id
+        FROM distinct_visits v JOIN encounters e ON e.id = v.encounter_id)
+"""
+
+_STAYS = f"""{_IDENTIFIED},
     stays AS (
-        SELECT patient_id, org_name, encounter_class, CAST(start_ts AS DATE) AS first_day,
+        SELECT patient_id, organization_id, org_name, CAST(start_ts AS DATE) AS first_day,
             CAST(stop_ts AS DATE) AS last_day
-        FROM distinct_visits WHERE start_ts <= stop_ts)
+        FROM identified
+        WHERE start_ts <= stop_ts
+            AND {sql.ascii_lower(sql.trimmed("encounter_class"))} = 'inpatient')
 """
 
 DAILY_CENSUS = f"""{_STAYS},
     days AS (
         SELECT *, first_day + CAST(unnest(range(last_day - first_day + 1)) AS INTEGER) AS census_day
         FROM stays)
-    SELECT org_name, census_day, count(*) FILTER (census_day = first_day) AS n_admitted,
+    SELECT organization_id, org_name, census_day,
+        count(*) FILTER (census_day = first_day) AS n_admitted,
         count(*) FILTER (census_day = last_day) AS n_discharged,
         count(*) FILTER (census_day < last_day) AS n_present
     FROM days GROUP BY ALL"""
 
 RETURNS_AFTER_DISCHARGE = f"""{_STAYS},
-    inpatient AS (
-        FROM stays WHERE {sql.ascii_lower(sql.trimmed("encounter_class"))} = 'inpatient'),
     discharges AS (
-        SELECT org_name, EXISTS (
-            FROM inpatient later WHERE later.patient_id = stay.patient_id
+        SELECT organization_id, org_name, EXISTS (
+            FROM stays later WHERE later.patient_id = stay.patient_id
                 AND later.first_day - stay.last_day BETWEEN 1 AND 30) AS returned
-        FROM inpatient stay)
-    SELECT org_name, count(*) AS n_discharges, count(*) FILTER (returned) AS n_returns,
-        100 * n_returns / n_discharges AS return_pct
-    FROM discharges GROUP BY org_name"""
+        FROM stays stay)
+    SELECT organization_id, org_name, count(*) AS n_discharges,
+        count(*) FILTER (returned) AS n_returns, 100 * n_returns / n_discharges AS return_pct
+    FROM discharges GROUP BY organization_id, org_name"""
+
+PERFORMANCE_SCORECARD = f"""{_IDENTIFIED},
+    compared AS (
+        SELECT *, avg(cost) OVER peers AS peer_cost, avg(stay) OVER peers AS peer_stay
+        FROM (
+            SELECT *, total_claim_cost AS cost, date_sub('hour', start_ts, stop_ts) / 24 AS stay,
+                year(start_ts) - year(birth_date) AS age
+            FROM identified)
+        WINDOW peers AS (
+            PARTITION BY if(age >= 0, age // 10, NULL), {sql.folded("encounter_class")}))
+    SELECT organization_id, org_name, count(*) AS n_visits,
+        avg(cost) AS avg_cost, avg(peer_cost) FILTER (cost IS NOT NULL) AS expected_cost,
+        avg(stay) AS avg_stay_days, avg(peer_stay) FILTER (stay IS NOT NULL) AS expected_stay_days
+    FROM compared GROUP BY organization_id, org_name"""
+
+STANDARDIZED_CLASSES = f"""{_VISITS},
+    standardized AS ({sql.standardized("distinct_visits", "encounter_class")})
+    SELECT s.encounter_class, count(*) AS n_visits, count(DISTINCT s.patient_id) AS n_patients,
+        count(*) FILTER (gap_days <= 30) AS readmission_count,
+        avg(date_sub('hour', s.start_ts, s.stop_ts)) / 24 AS avg_stay_days,
+        avg(s.total_claim_cost) AS avg_cost
+    FROM standardized s LEFT JOIN histories USING (encounter_id) GROUP BY s.encounter_class"""
+
+NAME_PREVIEW = f"""{_VISITS}
+    SELECT patient_id, first_name, {sql.without_digits("first_name")} AS first_name_new,
+        last_name, {sql.without_digits("last_name")} AS last_name_new, count(*) AS n_rows
+    FROM joined GROUP BY ALL"""
+
+COVERAGE_WITHOUT_COPIES = f"""
+    WITH performed AS (
+        SELECT e.id, e.encounter_class, x.code, {sql.money("payer_coverage")} AS coverage
+        FROM (SELECT DISTINCT * FROM patient_procedures) x
+        JOIN (SELECT DISTINCT * FROM encounters) e ON e.id = x.encounter
+        JOIN patients p ON p.id = x.patient),
+    grouped AS (
+        SELECT unnest(['all', 'class', 'procedure']) AS grain,
+            unnest([NULL, encounter_class, code]) AS group_label, id, coverage
+        FROM performed
+        UNION ALL SELECT 'all', NULL, NULL, NULL),
+    per_visit AS (SELECT *, count(id) AS n FROM grouped GROUP BY ALL)
+    SELECT grain, group_label, CAST(sum(n) AS BIGINT) AS n_procedures, count(id) AS n_visits,
+        CAST(sum(if(coverage > 0, n, 0)) AS BIGINT) AS n_covered,
+        CAST(sum(if(coverage = 0, n, 0)) AS BIGINT) AS n_uncovered,
+        {sql.ratio("100 * n_covered", "n_procedures")} AS covered_pct,
+        {sql.money_sum("if(coverage > 0, coverage, NULL)")} AS covered_amount
+    FROM per_visit GROUP BY grain, group_label"""
 
 LENGTH_OF_STAY = f"""{_VISITS}
     SELECT encounter_class, avg(date_sub('hour', start_ts, stop_ts)) / 24 AS avg_stay_days
@@ -296,3 +349,21 @@ CURRENT_VISITS = f"""
     FROM winners
     UNION ALL
     SELECT {_FIELD_LIST}, NULL, 'kept' FROM exported ANTI JOIN winners USING (encounter_id)"""
+
+_CLAIMS = f"""{_IDENTIFIED}
+    SELECT CAST(date_trunc('month', start_ts) AS DATE) AS visit_month, payer_id,
+        coalesce(total_claim_cost, 0) AS claim, coalesce(payer_coverage, 0) AS covered
+    FROM identified"""
+
+RESTATED_CLAIMS = f"""
+    WITH corrected AS (SELECT * RENAME (encounter_id AS id) FROM ({CURRENT_VISITS})),
+    claims AS (
+        SELECT *, true AS old FROM ({_CLAIMS})
+        UNION ALL SELECT *, false FROM ({_CLAIMS.replace("encounters e", "corrected e")}))
+    SELECT visit_month, payer_id,
+        count(*) FILTER (old) AS visits_before, count(*) FILTER (NOT old) AS visits_after,
+        {sql.money_sum("if(old, claim, 0)")} AS claim_before,
+        {sql.money_sum("if(old, 0, claim)")} AS claim_after,
+        {sql.money_sum("if(old, covered, 0)")} AS covered_before,
+        {sql.money_sum("if(old, 0, covered)")} AS covered_after
+    FROM claims GROUP BY ALL"""

@@ -1,8 +1,8 @@
-"""Questions about the time between admission and discharge. Each takes the clean visits.
+"""Questions about the time between admission and discharge. Each takes the identified visits.
 
-A stay is a visit that has both times and does not stop before it starts; its copies count once.
-Stays are turned into counts per day before any window, so a window sees no more rows of one
-hospital or patient than the calendar allows. Hospitals of one name count as one.
+A stay is a visit of one class (in any case or padding) that has both times and does not stop before
+it starts; its copies count once. Stays are turned into counts per day before any window, so a
+window sees no more rows of one hospital or patient than the calendar allows.
 """
 
 from __future__ import annotations
@@ -13,52 +13,50 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_number
 from tallyhouse.functions.measures import count_sum, percent
 from tallyhouse.functions.text import equals_ignoring_case
-from tallyhouse.hospital.cleaning import each_visit_once
+from tallyhouse.hospital.cleaning import HOSPITAL_KEY, each_visit_once
 from tallyhouse.hospital.readmissions import READMISSION_DAYS
+from tallyhouse.operators.spreading import explode_range
 
+INPATIENT = "inpatient"
 
-def daily_census(visits: DataFrame) -> DataFrame:
+
+def daily_census(visits: DataFrame, visit_class: str = INPATIENT) -> DataFrame:
     """Per hospital and day: stays that began, stays that ended, and stays still open at midnight.
 
     The last is the number of beds in use. Days on which all three are 0 have no row. A stay is
-    never expanded into its days: the census is the running sum of admissions less discharges.
+    never expanded into its days: the census is the running sum of admissions less discharges, and
+    the days between two changes are filled in by many tasks.
     """
-    calendar = Window.partitionBy("org_name").orderBy("day")
-    day, n_present = F.col("day"), F.col("n_present")
-    unchanged_until = F.when(n_present > 0, F.date_sub("next_day", 1)).otherwise(day)
+    calendar = Window.partitionBy("organization_id").orderBy("day")
+    n_present, days_later = F.col("n_present"), F.col("days_later")
+    days_to_next = F.datediff(F.lead("day").over(calendar), "day")
+    changes = (
+        _daily_movements(visits, visit_class, *HOSPITAL_KEY)
+        .withColumn("n_present", F.sum(F.col("n_admitted") - F.col("n_discharged")).over(calendar))
+        .withColumn("n_quiet_days", F.when(n_present > 0, days_to_next - 1).otherwise(0))
+    )
 
     def on_its_day(count: str) -> Column:
-        return F.when(F.col("census_day") == day, F.col(count)).otherwise(0).alias(count)
+        return F.when(days_later == 0, F.col(count)).otherwise(0).alias(count)
 
-    return (
-        _daily_movements(visits, "org_name")
-        .withColumns(
-            {
-                "n_present": F.sum(F.col("n_admitted") - F.col("n_discharged")).over(calendar),
-                "next_day": F.lead(day).over(calendar),
-            }
-        )
-        .withColumn("census_day", F.explode(F.sequence(day, unchanged_until)))
-        .select(
-            "org_name",
-            "census_day",
-            on_its_day("n_admitted"),
-            on_its_day("n_discharged"),
-            n_present,
-        )
+    return explode_range(changes, F.lit(0), F.col("n_quiet_days"), "days_later").select(
+        *HOSPITAL_KEY,
+        F.date_add("day", days_later.cast("int")).alias("census_day"),
+        on_its_day("n_admitted"),
+        on_its_day("n_discharged"),
+        n_present,
     )
 
 
 def returns_after_discharge(
-    visits: DataFrame, visit_class: str = "inpatient", days: int = READMISSION_DAYS
+    visits: DataFrame, visit_class: str = INPATIENT, days: int = READMISSION_DAYS
 ) -> DataFrame:
     """Per hospital, the discharges after which the patient is admitted again within `days`.
 
-    This is how readmissions are usually reported. Unlike in `readmissions`, only stays of one class
-    (in any case or padding) count, the clock starts at discharge, and the return is held against
-    the hospital that discharged. An admission on the day of discharge is taken as a transfer.
+    This is how readmissions are usually reported. Unlike in `readmissions`, only stays count, the
+    clock starts at discharge, and the return is held against the hospital that discharged. An
+    admission on the day of discharge is taken as a transfer.
     """
-    of_class = visits.where(equals_ignoring_case(F.trim("encounter_class"), visit_class))
     later_days = (
         Window.partitionBy("patient_id")
         .orderBy(day_number(F.col("day")).desc())
@@ -67,19 +65,20 @@ def returns_after_discharge(
     next_admission = F.min(F.when(F.col("n_admitted") > 0, F.col("day"))).over(later_days)
     n_returned = F.when(F.datediff("next_admission", "day") <= days, F.col("n_discharged"))
     return (
-        _daily_movements(of_class, "patient_id", "org_name")
+        _daily_movements(visits, visit_class, "patient_id", *HOSPITAL_KEY)
         .withColumn("next_admission", next_admission)
         .where(F.col("n_discharged") > 0)
-        .groupBy("org_name")
+        .groupBy(*HOSPITAL_KEY)
         .agg(F.sum("n_discharged").alias("n_discharges"), count_sum(n_returned).alias("n_returns"))
         .withColumn("return_pct", percent(F.col("n_returns"), F.col("n_discharges")))
     )
 
 
-def _daily_movements(visits: DataFrame, *by: str) -> DataFrame:
+def _daily_movements(visits: DataFrame, visit_class: str, *by: str) -> DataFrame:
     """`n_admitted` and `n_discharged` per `day` and the columns in `by`."""
+    of_class = visits.where(equals_ignoring_case(F.trim("encounter_class"), visit_class))
     return (
-        each_visit_once(visits, *by, "start_ts", "stop_ts")
+        each_visit_once(of_class, *by, "start_ts", "stop_ts")
         .where(F.col("start_ts") <= F.col("stop_ts"))
         .unpivot(list(by), ["start_ts", "stop_ts"], "end", "time")
         .groupBy(*by, F.col("time").cast("date").alias("day"))

@@ -17,7 +17,9 @@ from tallyhouse.sources.warehouse import CLEAN_POSTINGS, JOBS, Warehouse
 def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired and typed postings."""
     return Warehouse(spark, data_dir, JOBS).stored_or(
-        CLEAN_POSTINGS, lambda: cleaning.clean_jobs(read_raw(spark, data_dir, JOB_POSTINGS))
+        CLEAN_POSTINGS,
+        [JOB_POSTINGS],
+        lambda: cleaning.clean_jobs(read_raw(spark, data_dir, JOB_POSTINGS)),
     )
 
 

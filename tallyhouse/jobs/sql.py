@@ -181,3 +181,14 @@ CONTROL_TOTALS = " UNION ALL ".join(
         CAST(sum({count}) AS BIGINT) AS count_total FROM ({statement})"""
     for name, (statement, applicants, count) in _REPORTS.items()
 )
+
+RANKED_LABELS = f"""{_TABLES},
+    labels AS (
+        SELECT 'job_location' AS field_name, job_location AS label, applicants FROM jobs
+        UNION ALL SELECT 'job_title', job_title, applicants FROM jobs
+        UNION ALL SELECT 'skill', skill, applicants FROM mentions)
+    SELECT field_name, label, count(*) AS demand_count, {_APPLICANTS},
+        if(label IS NULL, NULL,
+            rank() OVER (PARTITION BY field_name, label IS NULL ORDER BY count(*) DESC)
+        ) AS demand_rank
+    FROM ({sql.standardized("labels", "label", within="field_name")}) GROUP BY field_name, label"""

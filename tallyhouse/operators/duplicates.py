@@ -6,16 +6,15 @@ join, and Spark groups a struct faster than several text columns when nearly eve
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import require_columns
 from tallyhouse.operators.joins import fits_broadcast
-from tallyhouse.operators.spreading import spread
+from tallyhouse.operators.spreading import explode_range
 from tallyhouse.sources.scratch import materialize
 
 
@@ -43,19 +42,15 @@ def unseen_rows(rows: DataFrame, known: DataFrame, arrival: str) -> DataFrame:
     return offered.join(known.select(whole_row), "row", "left_anti").select("row.*", arrival)
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together in a partition, without a shuffle.
+def first_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of one copy of each row, for a stream: only a digest of the row enters state.
 
-    A table's `distinct` does this by itself. A stream's does not, and would send every copy of a
-    row to the one task that keeps its state.
+    A stream has no aggregation before the shuffle, so all copies of a row would meet in one task.
+    They are therefore first thinned to one per input partition.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows
+    digest = F.unhex(F.md5(F.to_json(F.struct("*")))).alias("digest")
+    narrow = rows.select(*columns, digest, F.spark_partition_id().alias("origin"))
+    return narrow.dropDuplicates(["digest", "origin"]).dropDuplicates(["digest"]).select(*columns)
 
 
 def duplicate_audit(
@@ -66,7 +61,7 @@ def duplicate_audit(
     Copies are counted before the shuffle and numbered afterwards. A window over the columns would
     instead shuffle every copy and sort all copies of a row in one task.
     """
-    return number_surplus(repeated_rows(rows, columns, allowed), allowed)
+    return number_surplus(count_copies(rows, columns), allowed)
 
 
 def possible_copies(rows: DataFrame) -> DataFrame:
@@ -95,19 +90,11 @@ def repeated_rows(
     return count_copies(rows, columns).where(F.col("n_copies") > allowed)
 
 
-def number_surplus(repeated: DataFrame, allowed: int) -> DataFrame:
-    """Expand the result of `repeated_rows` to one row per surplus copy.
-
-    The numbers of n copies are dealt out to the tasks in blocks of about the square root of n. So
-    a row with billions of copies is expanded by the whole cluster, and no array grows large.
-    """
-    columns = [name for name in repeated.columns if name != "n_copies"]
-    n_copies, first = F.col("n_copies"), F.col("first_in_block")
-    block_size = F.ceil(F.sqrt(n_copies))
-    block_starts = F.sequence(F.lit(allowed + 1).cast("long"), n_copies, block_size)
-    blocks = spread(repeated.withColumn("first_in_block", F.explode(block_starts)), first, *columns)
-    numbers = F.sequence(first, F.least(first + block_size - 1, n_copies))
-    return blocks.select(*columns, F.explode(numbers).alias("copy_number"))
+def number_surplus(counted: DataFrame, allowed: int = 1) -> DataFrame:
+    """Expand rows with `n_copies` to one row per copy beyond the first `allowed`."""
+    repeated = counted.where(F.col("n_copies") > allowed)
+    numbered = explode_range(repeated, F.lit(allowed + 1), F.col("n_copies"), "copy_number")
+    return numbered.drop("n_copies")
 
 
 def _packed(columns: Sequence[str]) -> Column:

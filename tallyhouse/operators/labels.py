@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold_label
+from tallyhouse.functions.text import fold_label, null_if_spaces
+from tallyhouse.operators.cleaning import rewrite
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.scratch import materialize
 
@@ -23,15 +24,23 @@ def standard_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(F.trim("spelling") != "")
         .groupBy("field_name", "spelling")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("folded", fold_label(F.col("spelling")))
     )
+    return choose_spellings(spellings).select(
+        "field_name", "spelling", "standard_spelling", "n_rows", "n_variants"
+    )
+
+
+def choose_spellings(counted: DataFrame) -> DataFrame:
+    """Add `standard_spelling` and `n_variants` to rows of `field_name`, `spelling` and `n_rows`.
+
+    The standard spelling of a blank one is null.
+    """
+    spelling = null_if_spaces(F.col("spelling"))
     variants = Window.partitionBy("field_name", "folded")
-    most_frequent = F.min(F.struct(-F.col("n_rows"), "spelling")).over(variants)
-    return spellings.select(
-        "field_name",
-        "spelling",
+    most_frequent = F.min(F.struct(-F.col("n_rows"), spelling.alias("spelling"))).over(variants)
+    return counted.withColumn("folded", fold_label(spelling)).select(
+        *counted.columns,
         most_frequent["spelling"].alias("standard_spelling"),
-        "n_rows",
         F.count("*").over(variants).alias("n_variants"),
     )
 
@@ -51,3 +60,8 @@ def apply_standard_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFra
             .select(*rows.columns)
         )
     return standardized
+
+
+def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `apply_standard_spellings`, but a label that is empty or only spaces becomes null."""
+    return rewrite(apply_standard_spellings(rows, columns), columns, null_if_spaces)

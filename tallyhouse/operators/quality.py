@@ -1,4 +1,4 @@
-"""Measure what lenient cleaning throws away."""
+"""Measure what raw text holds, and what lenient cleaning throws away."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import count_sum
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.cleaning import Rewrite
+from tallyhouse.operators.summaries import with_required_rows
 
 
 def conversion_losses(rows: DataFrame, parsers: Mapping[str, Rewrite]) -> DataFrame:
@@ -31,3 +33,35 @@ def conversion_losses(rows: DataFrame, parsers: Mapping[str, Rewrite]) -> DataFr
 
     columns = F.array(*(figures(name, parse) for name, parse in parsers.items()))
     return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """For each text column: its null, empty, padded and non-ASCII values, and its exact variety.
+
+    `n_distinct` and `top_value` leave out null and empty values; ties go to the smallest. It takes
+    one scan, and values are counted before they are examined, so each is examined once.
+    """
+    value, n = F.col("value"), F.col("count")
+    kinds = {
+        "n_rows": F.lit(True),
+        "n_null": value.isNull(),
+        "n_empty": value == "",
+        "n_padded": value.startswith(" ") | value.endswith(" "),
+        "n_non_ascii": F.octet_length(value) > F.length(value),
+    }
+    commonest = F.min(F.when(value != "", F.struct(-n, value)))
+    profile = (
+        rows.unpivot([], rows.columns, "column_name", "value")
+        .groupBy("column_name", value)
+        .count()
+        .groupBy("column_name")
+        .agg(
+            *(count_sum(F.when(is_kind, n)).alias(name) for name, is_kind in kinds.items()),
+            F.count_if(value != "").alias("n_distinct"),
+            commonest["value"].alias("top_value"),
+            F.max(F.when(value != "", n)).alias("top_count"),
+            F.max(F.length(value)).alias("max_length"),
+        )
+    )
+    counts = [*kinds, "n_distinct", "top_count"]
+    return with_required_rows(profile, ["column_name"], rows.columns, counts)

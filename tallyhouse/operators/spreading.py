@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def n_tasks(spark: SparkSession) -> int:
@@ -18,3 +19,15 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     still are and would put them back into one task.
     """
     return rows.repartition(n_tasks(rows.sparkSession), *by)
+
+
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every number from `first` to `last`, in the new column `name`.
+
+    A range of n numbers is dealt out to the tasks in blocks of about the square root of n. So one
+    with billions is expanded by the whole cluster, and no array grows large.
+    """
+    block_size, start = F.ceil(F.sqrt(last - first + 1)), F.col(name)
+    blocks = rows.withColumn(name, F.explode(F.sequence(first.cast("long"), last, block_size)))
+    numbers = F.sequence(start, F.least(start + block_size - 1, last))
+    return spread(blocks, *blocks.columns).withColumn(name, F.explode(numbers))

@@ -9,11 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.hospital import audits, cleaning, deliveries, readmissions, reports
+from tallyhouse.hospital import audits, cleaning, comparisons, deliveries, readmissions, reports
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.labels import standardize
 from tallyhouse.plans import steps
 from tallyhouse.sources.csv_text import rejected_lines
 from tallyhouse.sources.keyed_tables import KeyedTable
 from tallyhouse.sources.schemas import ENCOUNTER_FILES, ENCOUNTERS, PROCEDURE_INPUTS, VISIT_INPUTS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import CLEAN_ENCOUNTERS, CLEAN_PROCEDURES, HOSPITAL, Warehouse
 
 VISIT_AUDITS = {"hospital_duplicate_audit": audits.joined_duplicates}
@@ -28,9 +31,12 @@ PROCEDURE_REPORTS = {
     "hospital_procedure_coverage": reports.procedure_coverage,
 }
 
+DELIVERED_VISITS = "delivered_visits"
+CURRENT_VISITS = "encounters_current"
+
 # The tables that a delivered file adds to, and how each picks its rows from the file's lines.
 DELIVERY_TABLES = {
-    "delivered_visits": deliveries.delivered_visits,
+    DELIVERED_VISITS: deliveries.delivered_visits,
     "delivery_rejects": rejected_lines,
 }
 
@@ -96,6 +102,22 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return warehouse.report("hospital_class_summary").replace(summary)
 
 
+def run_standardized_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each clean visit once, with one spelling per class; return the stored class figures.
+
+    The standard reports count copies and compare classes exactly. Here a copy is never a
+    readmission, each class takes its variant with the most visits, and a blank one becomes null.
+    """
+    raw = steps.read_checked(spark, data_dir, VISIT_INPUTS)
+    warehouse = Warehouse(spark, output_dir, HOSPITAL)
+    distinct = materialize(cleaning.clean_encounters(*raw).distinct())
+    standardized = standardize(distinct, ["encounter_class"])
+    visits = warehouse.table("visits_standardized").replace(standardized)
+    return warehouse.report("hospital_standardized").replace(comparisons.class_figures(visits))
+
+
 def ingest_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -120,17 +142,18 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         table = warehouse.table(name)
         if not table.exists():
             return candidates
-        return candidates.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+        loaded = table.read().select("file_id").distinct()
+        return skew_join(candidates, loaded, ["file_id"], "left_anti")
 
     new_files = not_in("delivered_files", files)
+    lines = materialize(deliveries.delivered_lines(new_files))
 
     def add_lines(name: str) -> None:
-        lines = deliveries.delivered_lines(not_in(name, new_files))
-        warehouse.table(name).append(DELIVERY_TABLES[name](lines))
+        warehouse.table(name).append(DELIVERY_TABLES[name](not_in(name, lines)))
 
     steps.run_together(warehouse.spark, [partial(add_lines, name) for name in DELIVERY_TABLES])
     warehouse.table("delivered_files").append(new_files.drop("csv_text"))
-    return warehouse.table("delivered_visits").read()
+    return warehouse.table(DELIVERED_VISITS).read()
 
 
 def upsert_encounters(
@@ -138,25 +161,27 @@ def upsert_encounters(
 ) -> DataFrame:
     """Apply the delivered files to the stored visits; return the newest version of each visit.
 
-    The first run starts the table from the export. Delivered visits without an id cannot be
-    applied and are stored apart.
+    The first run starts the table from the export, and each run applies only what has been
+    delivered since the last. Delivered visits without an id cannot be applied and are stored apart.
     """
     encounters, files = steps.read_checked(spark, data_dir, [ENCOUNTERS, ENCOUNTER_FILES])
     warehouse = Warehouse(spark, output_dir, HOSPITAL)
-    current = KeyedTable(warehouse.table("encounters_current"), ["encounter_id"])
+    current = KeyedTable(warehouse.table(CURRENT_VISITS), ["encounter_id"])
+    delivered = warehouse.table(DELIVERED_VISITS)
+    without_id = warehouse.table(f"{DELIVERED_VISITS}_without_id")
 
     def start_from_export() -> None:
         if not current.exists():
             current.replace(deliveries.exported_versions(encounters))
 
-    load_changes = partial(load_files, warehouse, files)
-    changes, _ = steps.run_together(spark, [load_changes, start_from_export])
-    without_id = changes.where(F.col("encounter_id").isNull())
-    steps.run_together(
-        spark,
-        [
-            partial(warehouse.table("delivered_visits_without_id").replace, without_id),
-            partial(current.upsert, deliveries.newer_versions(current.read(), changes)),
-        ],
-    )
+    def apply_changes() -> None:
+        changes, latest = delivered.added_since(current.note().get("applied", 0))
+        current.upsert(deliveries.newer_versions(current.read(), changes), {"applied": latest})
+
+    def set_aside() -> None:
+        changes, latest = delivered.added_since(without_id.current().note.get("applied", 0))
+        without_id.append(changes.where(F.col("encounter_id").isNull()), note={"applied": latest})
+
+    steps.run_together(spark, [partial(load_files, warehouse, files), start_from_export])
+    steps.run_together(spark, [apply_changes, set_aside])
     return current.read().select(*deliveries.VISIT_FIELDS, "file_id", "change_kind")

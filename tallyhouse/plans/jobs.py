@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import UnreadableValueError
-from tallyhouse.jobs import audits, cleaning, reports
+from tallyhouse.jobs import audits, cleaning, demand, reports
 from tallyhouse.plans import steps
 from tallyhouse.sources.schemas import JOB_POSTINGS
 from tallyhouse.sources.warehouse import CLEAN_POSTINGS, JOBS, Warehouse
@@ -77,6 +77,20 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return steps.control_totals(steps.store_reports(warehouse, (jobs, REPORTS)), CONTROL_TOTALS)
 
 
+def run_standardized_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the standard label of each location, title and skill; return their stored ranking.
+
+    The standard reports compare labels exactly, which splits a skill's demand among its spellings.
+    """
+    [postings] = steps.read_checked(spark, data_dir, [JOB_POSTINGS])
+    warehouse = Warehouse(spark, output_dir, JOBS)
+    spellings = demand.mentioned_spellings(cleaning.clean_jobs(postings))
+    stored = warehouse.table("jobs_spellings").replace(spellings)
+    return warehouse.report("jobs_standardized").replace(demand.ranked_labels(stored))
+
+
 def check_posted_dates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

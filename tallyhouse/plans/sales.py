@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.duplicates import duplicate_audit
+from tallyhouse.operators.duplicates import count_copies, number_surplus
+from tallyhouse.operators.labels import standardize
 from tallyhouse.plans import steps
-from tallyhouse.sales import audits, cleaning, reports
+from tallyhouse.sales import audits, cleaning, insights, reports
 from tallyhouse.sales.cleaning import in_scope
+from tallyhouse.sources.raw import fingerprint
 from tallyhouse.sources.schemas import SALES_EXTRACTS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import CLEAN_SALES, MERGED_SALES, SALES, Warehouse
@@ -21,36 +24,41 @@ AUDITS = {
     "sales_date_format_violations": audits.date_format_violations,
 }
 
-REPORTS = {
-    "sales_revenue_by_city": reports.revenue_by_city,
+# The reports, by the smallest table that they can be computed from.
+ORDER_REPORTS = {
     "sales_order_totals": reports.order_totals,
-    "sales_units_by_product": reports.units_by_product,
-    "sales_revenue_by_product": reports.revenue_by_product,
-    "sales_top_product": reports.top_product,
+    "sales_top_companion": reports.top_companion,
+}
+HOURLY_REPORTS = {
     "sales_by_hour": reports.by_hour,
     "sales_evening_by_city": reports.evening_by_city,
     "sales_by_day_of_month": reports.by_day_of_month,
+    "sales_by_weekday": reports.by_weekday,
+    "sales_weekend_split": reports.weekend_split,
+    "sales_morning_avg_quantity": reports.morning_avg_quantity,
+}
+MONTHLY_REPORTS = {
+    "sales_revenue_by_city": reports.revenue_by_city,
+    "sales_units_by_product": reports.units_by_product,
+    "sales_revenue_by_product": reports.revenue_by_product,
+    "sales_top_product": reports.top_product,
     "sales_bottom_product": reports.bottom_product,
     "sales_product_share": reports.product_share,
     "sales_bulk_revenue": reports.bulk_revenue,
-    "sales_top_companion": reports.top_companion,
-    "sales_by_weekday": reports.by_weekday,
-    "sales_weekend_split": reports.weekend_split,
     "sales_by_month": reports.by_month,
-    "sales_morning_avg_quantity": reports.morning_avg_quantity,
     "sales_top_city_share": reports.top_city_share,
     "sales_lines_by_month": reports.lines_by_month,
 }
 
 # These are computed without the out-of-scope year.
-IN_SCOPE_REPORTS = {
+IN_SCOPE_ORDER_REPORTS = {"sales_order_totals_max_quantity": reports.order_totals_max_quantity}
+IN_SCOPE_MONTHLY_REPORTS = {
     "sales_best_month": reports.best_month,
     "sales_month_product_city": reports.month_product_city,
     "sales_price_range": reports.price_range,
     "sales_revenue_by_year": reports.revenue_by_year,
     "sales_lines_by_product": reports.lines_by_product,
     "sales_revenue_by_city_in_scope": reports.revenue_by_city,
-    "sales_order_totals_max_quantity": reports.order_totals_max_quantity,
 }
 
 
@@ -66,7 +74,7 @@ def store_clean(
     clean table is published with the given `note`.
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
-    staged = steps.stage_snapshot(warehouse, MERGED_SALES, cleaning.merge_lines(extracts))
+    staged = steps.stage_snapshot(warehouse, MERGED_SALES, cleaning.merge_lines(extracts), note)
     return steps.publish_audited(
         warehouse, CLEAN_SALES, staged, cleaning.clean_merged, AUDITS, note=note
     )
@@ -77,13 +85,37 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     All reports read one stored version of the clean lines, so they agree with each other. The
     totals are read back from the stored reports: those that cover all lines must show the same one.
+    Only the three reports on orders read the lines themselves; the others share two summaries.
     """
     warehouse = Warehouse(spark, output_dir, SALES)
     sales = store_clean(spark, data_dir, warehouse.output_dir)
-    stored = steps.store_reports(warehouse, (sales, REPORTS), (in_scope(sales), IN_SCOPE_REPORTS))
+    summaries = reports.hourly_summary(sales), reports.monthly_summary(sales)
+    hourly, monthly = steps.run_together(spark, [partial(materialize, x) for x in summaries])
+    stored = steps.store_reports(
+        warehouse,
+        (sales, ORDER_REPORTS),
+        (in_scope(sales), IN_SCOPE_ORDER_REPORTS),
+        (hourly, HOURLY_REPORTS),
+        (monthly, MONTHLY_REPORTS),
+        (in_scope(monthly), IN_SCOPE_MONTHLY_REPORTS),
+    )
     return steps.control_totals(stored, {"revenue_total": ["revenue"]})
 
 
+def run_standardized_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the clean lines with one spelling per city and category; return their stored totals.
+
+    The standard reports compare labels exactly, which splits a city's revenue among its spellings.
+    Here each label takes the variant with the most lines, and a blank one becomes null.
+    """
+    extracts, warehouse = _open(spark, data_dir, output_dir)
+    sales = materialize(cleaning.clean_sales(extracts))
+    lines = warehouse.table("sales_standardized").replace(standardize(sales, ["city", "product"]))
+    return warehouse.report("sales_standardized").replace(insights.city_product_totals(lines))
+
+
 def store_merged(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one copy of every raw line, and return a working copy that has files of its own.
 
@@ -106,12 +138,17 @@ def purge_year(
 ) -> DataFrame:
     """Store a copy of the clean lines, delete one year from it and return what remains.
 
-    The year is a part of its own, so the delete rewrites no data and happens all at once.
+    The year is a part of its own, so the delete rewrites no data and happens all at once. It is
+    final: the copy is stored again only if the input has changed, and then without deleted years.
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
     table = warehouse.table("sales_in_scope")
-    table.replace(cleaning.clean_sales(extracts), part_by=F.year("order_ts"))
-    return table.drop_part(str(year))
+    inputs, before = fingerprint(spark, data_dir, [SALES_EXTRACTS]), table.current().note
+    deleted = before.get("deleted_years", [])
+    if before.get("inputs") != inputs:
+        lines = reduce(in_scope, deleted, cleaning.clean_sales(extracts))
+        table.replace(lines, F.year("order_ts"), {"inputs": inputs, "deleted_years": deleted})
+    return table.drop_part(str(year), {"inputs": inputs, "deleted_years": sorted({*deleted, year})})
 
 
 def audit_duplicates(
@@ -122,10 +159,12 @@ def audit_duplicates(
     The stored merged table is checked if there is one. No table is changed.
     """
     extracts, warehouse = _open(spark, data_dir, output_dir)
-    merged = warehouse.stored_or(MERGED_SALES, lambda: cleaning.merge_lines(extracts))
+    counted = materialize(count_copies(cleaning.raw_lines(extracts)))
+    stored = warehouse.table(MERGED_SALES)
+    merged = stored.read() if stored.exists() else counted.drop("n_copies")
     if n_surplus := audits.remaining_copies(merged).count():
         raise ValueError(f"The merged sales table holds {n_surplus} surplus copies")
-    return duplicate_audit(cleaning.raw_lines(extracts))
+    return number_surplus(counted)
 
 
 def reconcile_cleaning(

@@ -20,10 +20,6 @@ LOG_SCHEMA = (
     "extract_month string, n_read bigint, n_inserted bigint, n_skipped bigint, n_stored bigint"
 )
 
-# This many waiting extracts are compared with the table at once. It is also the most work that a
-# stop can undo.
-EXTRACTS_PER_PASS = 12
-
 # How a raw order date starts in each month.
 MONTH_PREFIXES = [f"{month:02d}/" for month in range(1, 13)]
 
@@ -41,13 +37,12 @@ def load_incrementally(
     return load_extracts(Warehouse(spark, output_dir, SALES).table(LOADED), extracts)
 
 
-def load_extracts(
-    table: Table, extracts: DataFrame, extracts_per_pass: int = EXTRACTS_PER_PASS
-) -> DataFrame:
+def load_extracts(table: Table, extracts: DataFrame, extracts_per_pass: int = 1) -> DataFrame:
     """Load each extract that the table's log lacks, in order of `extract_month`; return the log.
 
     Every extract becomes a version of its own, which holds its new lines and its log entry. So a
-    stopped load leaves no trace, and a restart goes on with the first unfinished extract.
+    stopped load leaves no trace, and a restart goes on with the first unfinished extract. Several
+    `extracts_per_pass` share one job, which is faster but lets a failure undo all of them.
     """
     if not table.exists():
         table.start_empty(raw_lines(extracts).schema)

@@ -38,10 +38,12 @@ def read_checked(spark: SparkSession, data_dir: str, tables: Sequence[RawTable])
     return read_all(spark, data_dir, tables)
 
 
-def stage_snapshot(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+def stage_snapshot(
+    warehouse: Warehouse, name: str, rows: DataFrame, note: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Store rows as the table `name`, and return the working copy `<name>_staged` of it."""
     stored = warehouse.table(name)
-    stored.replace(rows)
+    stored.replace(rows, note=note)
     return warehouse.table(f"{name}_staged").snapshot_of(stored)
 
 

@@ -19,7 +19,7 @@ from tallyhouse.operators.duplicates import (
     repeated_rows,
 )
 from tallyhouse.operators.summaries import with_required_rows
-from tallyhouse.sales.cleaning import EXCLUDED_TIMES, PARSERS, PRODUCT_RULES, type_lines
+from tallyhouse.sales.cleaning import EXCLUDED_TIMES, PARSERS, PRODUCT_RULES, drop_junk, type_lines
 from tallyhouse.sales.reports import revenue
 from tallyhouse.sources.schemas import SALES_LINE_COLUMNS
 
@@ -45,6 +45,16 @@ def category_preview(typed: DataFrame, rules: Sequence[CategoryRule] = PRODUCT_R
     return proposed.select("product", "product_new", "n_lines")
 
 
+def order_time_preview(merged: DataFrame) -> DataFrame:
+    """Each well-shaped or null order date beside the time it would become, and its lines.
+
+    An impossible time shows as null. Excluded times are still listed.
+    """
+    texts = drop_junk(merged, excluded_times=()).groupBy("order_date").count()
+    order_ts = parsing.month_first_time(F.col("order_date")).alias("order_ts")
+    return texts.select("order_date", order_ts, F.col("count").alias("n_lines"))
+
+
 def line_outcomes(extracts: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES) -> DataFrame:
     """What cleaning does with every raw row: the six fields, `outcome` and `n_rows`.
 
@@ -82,12 +92,13 @@ def conversion_losses(extracts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(merged: DataFrame) -> DataFrame:
-    """The lines that survive merging in several forms, which differ only in padding or case.
+    """The lines that survive cleaning in several forms, which differ only in padding or case.
 
     Merging compares exactly, so each form counts as a sale. Each such line is listed once, trimmed
     and in lower case, with its number of forms and the revenue that the further forms add.
     """
-    normalized = cleaning.rewrite(merged, SALES_LINE_COLUMNS, lambda field: F.lower(F.trim(field)))
+    kept = drop_junk(merged)
+    normalized = cleaning.rewrite(kept, SALES_LINE_COLUMNS, lambda field: F.lower(F.trim(field)))
     value = parsing.whole_number(F.col("quantity_ordered")) * parsing.money(F.col("price_each"))
     # Narrow enough for the product to keep its cents.
     n_further = (F.col("n_copies") - 1).cast("decimal(14,0)")

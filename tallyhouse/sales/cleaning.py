@@ -57,6 +57,12 @@ def clean_merged(merged: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIM
     return classify_lines(type_lines(merged, excluded_times))
 
 
+def clean_month(merged: DataFrame, month: int) -> DataFrame:
+    """The clean lines of one month of any year, picked by a filter that reaches the scan."""
+    of_month = merged.where(F.col("order_date").startswith(f"{month:02d}/"))
+    return clean_merged(of_month).where(F.col("order_ts").isNotNull())
+
+
 def raw_lines(extracts: DataFrame) -> DataFrame:
     """The six text fields of each line, without the extract that brought it."""
     return extracts.select(*SALES_LINE_COLUMNS)
@@ -67,12 +73,19 @@ def merge_lines(*extracts: DataFrame) -> DataFrame:
     return raw_lines(merge_extracts([extract.drop("extract_month") for extract in extracts]))
 
 
-def type_lines(merged: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES) -> DataFrame:
-    """Drop junk rows and type the rest, keeping the product name and the address as written."""
+def drop_junk(lines: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES) -> DataFrame:
+    """The raw lines that are not blank and whose date is neither malformed nor excluded."""
     return (
-        merged.transform(cleaning.drop_blank_rows, SALES_LINE_COLUMNS)
+        lines.transform(cleaning.drop_blank_rows, SALES_LINE_COLUMNS)
         .transform(cleaning.drop_malformed, "order_date", parsing.MONTH_FIRST_TIME_SHAPE)
         .transform(cleaning.exclude_values, "order_date", excluded_times)
+    )
+
+
+def type_lines(merged: DataFrame, excluded_times: Sequence[str] = EXCLUDED_TIMES) -> DataFrame:
+    """Drop junk rows and type the rest, keeping the product name and the address as written."""
+    return (
+        drop_junk(merged, excluded_times)
         .withColumns({name: parse(F.col(name)) for name, parse in PARSERS.items()})
         .withColumnsRenamed(TYPED_NAMES)
     )

@@ -156,3 +156,17 @@ def basket_pairs(sales: DataFrame) -> DataFrame:
             "line_pairs": "pair_frequency",
         }
     )
+
+
+def city_product_totals(sales: DataFrame) -> DataFrame:
+    """Lines, units and revenue per city and category, with subtotals that `grain` tells apart."""
+    measures = ["n_lines", "units", "revenue"]
+    grain = F.lit(["city_product", "city", "product", "all"])[F.grouping_id()]
+    totals = (
+        sales.groupBy("city", "product")
+        .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("units"), revenue())
+        .cube("city", "product")
+        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in measures))
+    )
+    key = ["grain", "city", "product"]
+    return with_required_rows(totals, key, ["all"], ["n_lines"]).select(*key, *measures)

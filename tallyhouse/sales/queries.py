@@ -17,7 +17,9 @@ from tallyhouse.sources.warehouse import CLEAN_SALES, MERGED_SALES, SALES, Wareh
 def merged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of each raw line."""
     return Warehouse(spark, data_dir, SALES).stored_or(
-        MERGED_SALES, lambda: cleaning.merge_lines(read_raw(spark, data_dir, SALES_EXTRACTS))
+        MERGED_SALES,
+        [SALES_EXTRACTS],
+        lambda: cleaning.merge_lines(read_raw(spark, data_dir, SALES_EXTRACTS)),
     )
 
 
@@ -29,7 +31,7 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of all years."""
     return Warehouse(spark, data_dir, SALES).stored_or(
-        CLEAN_SALES, lambda: cleaning.classify_lines(typed_lines(spark, data_dir))
+        CLEAN_SALES, [SALES_EXTRACTS], lambda: cleaning.classify_lines(typed_lines(spark, data_dir))
     )
 
 
@@ -48,6 +50,11 @@ def category_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.category_preview(typed_lines(spark, data_dir))
 
 
+def order_time_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which time would each order date text become?"""
+    return audits.order_time_preview(merged_lines(spark, data_dir))
+
+
 def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw numbers and dates are missing, and how many cannot be read?"""
     return audits.conversion_losses(read_raw(spark, data_dir, SALES_EXTRACTS))
@@ -160,7 +167,7 @@ def lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was ordered in December?"""
-    return reports.in_month(clean_lines(spark, data_dir))
+    return cleaning.clean_month(merged_lines(spark, data_dir), month=12)
 
 
 def early_days(spark: SparkSession, data_dir: str) -> DataFrame:

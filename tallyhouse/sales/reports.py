@@ -1,4 +1,4 @@
-"""The standard sales reports. Each takes the clean lines.
+"""The standard sales reports. Each takes the clean lines, or a summary that has its keys.
 
 `product` is the category. Labels are grouped exactly as written, and null is a group of its own.
 Revenue is the exact sum of quantity times price over the lines that have both, returns included.
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
-from tallyhouse.functions.measures import exact_mean, money_sum, percent, rounded_percent
+from tallyhouse.functions.measures import money_sum, percent, ratio, rounded_percent
 from tallyhouse.functions.text import equals_ignoring_case
 from tallyhouse.operators.baskets import companions
 from tallyhouse.operators.summaries import bottom_k, overall, top_k
@@ -35,8 +35,50 @@ def ordered_during(hours: tuple[int, int]) -> Column:
     return F.hour("order_ts").between(*hours)
 
 
-def _n_lines(having: str = "*") -> Column:
-    return F.count(having).alias("n_lines")
+def hourly_summary(sales: DataFrame) -> DataFrame:
+    """The lines added up per hour and city. The reports by time of day take it in their place."""
+    past_the_hour = F.make_dt_interval(mins=F.minute("order_ts"), secs=F.second("order_ts"))
+    return _summary(sales, F.col("order_ts") - past_the_hour, "city")
+
+
+def monthly_summary(sales: DataFrame) -> DataFrame:
+    """The lines added up per month, category, city and quantity, for the reports by those."""
+    month = dates.month_start(F.col("order_ts")).cast("timestamp_ntz")
+    return _summary(sales, month, "product", "city", "quantity")
+
+
+def _summary(sales: DataFrame, period: Column, *keys: str) -> DataFrame:
+    sums = ("value", "units", "n_all", "n_with_quantity", "n_with_id")
+    return _measured(sales).groupBy(period.alias("order_ts"), *keys).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        F.max("max_price").alias("max_price"),
+        F.min("min_price").alias("min_price"),
+    )
+
+
+def _measured(sales: DataFrame) -> DataFrame:
+    """A summary as it is, or clean lines as a summary with one line to a row."""
+    if "n_all" in sales.columns:
+        return sales
+    return sales.withColumns(
+        {
+            "value": line_value(),
+            "units": F.col("quantity"),
+            "n_all": F.lit(1),
+            "n_with_quantity": F.col("quantity").isNotNull().cast("int"),
+            "n_with_id": F.col("order_id").isNotNull().cast("int"),
+            "max_price": F.col("price_each"),
+            "min_price": F.col("price_each"),
+        }
+    )
+
+
+def _revenue() -> Column:
+    return money_sum("value").alias("revenue")
+
+
+def _n_lines(counted: str = "n_all") -> Column:
+    return F.sum(counted).alias("n_lines")
 
 
 def _month_number() -> Column:
@@ -49,7 +91,7 @@ def _month_name() -> Column:
 
 def revenue_by_city(sales: DataFrame) -> DataFrame:
     """The revenue of each city. Cities of one name in different states count as one."""
-    return sales.groupBy("city").agg(revenue())
+    return _measured(sales).groupBy("city").agg(_revenue())
 
 
 def top_city_share(sales: DataFrame, k: int = 3) -> DataFrame:
@@ -61,8 +103,8 @@ def top_city_share(sales: DataFrame, k: int = 3) -> DataFrame:
 
 def evening_by_city(sales: DataFrame, hours: tuple[int, int] = EVENING_HOURS) -> DataFrame:
     """The number of lines with a quantity, per city and evening hour."""
-    evening = sales.where(ordered_during(hours))
-    return evening.groupBy("city", F.hour("order_ts").alias("order_hour")).agg(_n_lines("quantity"))
+    evening, hour = _measured(sales).where(ordered_during(hours)), F.hour("order_ts")
+    return evening.groupBy("city", hour.alias("order_hour")).agg(_n_lines("n_with_quantity"))
 
 
 def order_totals(sales: DataFrame) -> DataFrame:
@@ -78,22 +120,22 @@ def order_totals_max_quantity(sales: DataFrame) -> DataFrame:
 
 def lines_per_checkout(typed: DataFrame) -> DataFrame:
     """The number of lines with an order id, per time and address. Takes the typed lines."""
-    return typed.groupBy("order_ts", "purchase_address").agg(_n_lines("order_id"))
+    return typed.groupBy("order_ts", "purchase_address").agg(F.count("order_id").alias("n_lines"))
 
 
 def units_by_product(sales: DataFrame) -> DataFrame:
     """The units sold of each category, net of returns."""
-    return sales.groupBy("product").agg(F.sum("quantity").alias("units"))
+    return _measured(sales).groupBy("product").agg(F.sum("units").alias("units"))
 
 
 def lines_by_product(sales: DataFrame) -> DataFrame:
     """The number of lines with an order id in each category."""
-    return sales.groupBy("product").agg(_n_lines("order_id"))
+    return _measured(sales).groupBy("product").agg(_n_lines("n_with_id"))
 
 
 def revenue_by_product(sales: DataFrame) -> DataFrame:
     """The revenue of each category."""
-    return sales.groupBy("product").agg(revenue())
+    return _measured(sales).groupBy("product").agg(_revenue())
 
 
 def top_product(sales: DataFrame, k: int = 1) -> DataFrame:
@@ -119,13 +161,14 @@ def product_share(sales: DataFrame) -> DataFrame:
 
 def bulk_revenue(sales: DataFrame, above: int = 1) -> DataFrame:
     """The revenue from lines of more than `above` units, per category and quantity."""
-    return sales.where(F.col("quantity") > above).groupBy("product", "quantity").agg(revenue())
+    bulk = _measured(sales).where(F.col("quantity") > above)
+    return bulk.groupBy("product", "quantity").agg(_revenue())
 
 
 def price_range(sales: DataFrame) -> DataFrame:
     """The highest and the lowest unit price in each category."""
-    return sales.groupBy("product").agg(
-        F.max("price_each").alias("max_price"), F.min("price_each").alias("min_price")
+    return _measured(sales).groupBy("product").agg(
+        F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price")
     )
 
 
@@ -145,64 +188,63 @@ def top_companion(sales: DataFrame, anchor: str = "Cable", k: int = 1) -> DataFr
 
 def by_hour(sales: DataFrame) -> DataFrame:
     """Revenue and lines by hour of the day, latest hour first."""
-    hours = sales.groupBy(F.hour("order_ts").alias("order_hour")).agg(revenue(), _n_lines())
-    return hours.orderBy(F.desc("order_hour"))
+    hours = _measured(sales).groupBy(F.hour("order_ts").alias("order_hour"))
+    return hours.agg(_revenue(), _n_lines()).orderBy(F.desc("order_hour"))
 
 
 def morning_avg_quantity(sales: DataFrame, hours: tuple[int, int] = MORNING_HOURS) -> DataFrame:
     """The mean quantity of a line ordered in the morning."""
-    return sales.where(ordered_during(hours)).agg(exact_mean("quantity").alias("avg_quantity"))
+    mean = ratio(F.sum("units"), F.sum("n_with_quantity"))
+    return _measured(sales).where(ordered_during(hours)).agg(mean.alias("avg_quantity"))
 
 
 def by_weekday(sales: DataFrame) -> DataFrame:
     """The number of lines with a quantity on each day of the week, from Sunday to Saturday."""
-    days = sales.groupBy(F.dayofweek("order_ts").alias("day")).agg(_n_lines("quantity"))
+    day = F.dayofweek("order_ts").alias("day")
+    days = _measured(sales).groupBy(day).agg(_n_lines("n_with_quantity"))
     return days.orderBy("day").select(dates.day_name(F.col("day")).alias("day_name"), "n_lines")
 
 
 def weekend_split(sales: DataFrame) -> DataFrame:
     """Revenue on weekdays and on weekends. Undated lines count as weekday sales."""
     day_type = F.when(dates.is_weekend(F.col("order_ts")), "Weekend").otherwise("Weekday")
-    return sales.groupBy(day_type.alias("day_type")).agg(revenue()).orderBy("day_type")
+    return _measured(sales).groupBy(day_type.alias("day_type")).agg(_revenue()).orderBy("day_type")
 
 
 def by_day_of_month(sales: DataFrame) -> DataFrame:
     """Revenue and lines on day 1 to 31, with the months pooled."""
     day = F.dayofmonth("order_ts").alias("day_of_month")
-    return sales.groupBy(day).agg(revenue(), _n_lines()).orderBy("day_of_month")
+    return _measured(sales).groupBy(day).agg(_revenue(), _n_lines()).orderBy("day_of_month")
 
 
 def by_month(sales: DataFrame) -> DataFrame:
     """Lines and revenue of each month in calendar order, with the years pooled."""
-    months = sales.groupBy(_month_number()).agg(_n_lines(), revenue())
+    months = _measured(sales).groupBy(_month_number()).agg(_n_lines(), _revenue())
     return months.orderBy("month_number").select(_month_name(), "n_lines", "revenue")
 
 
 def lines_by_month(sales: DataFrame) -> DataFrame:
     """The months ranked by their number of lines with an order id."""
-    months = sales.groupBy(_month_number()).agg(_n_lines("order_id"))
+    months = _measured(sales).groupBy(_month_number()).agg(_n_lines("n_with_id"))
     return months.select(_month_name(), "n_lines").orderBy(F.desc("n_lines"))
 
 
 def best_month(sales: DataFrame, k: int = 1) -> DataFrame:
     """The k months with the highest revenue."""
-    months = sales.groupBy(_month_number()).agg(revenue()).select(_month_name(), "revenue")
+    totals = _measured(sales).groupBy(_month_number()).agg(_revenue())
+    months = totals.select(_month_name(), "revenue")
     return top_k(months, "revenue", "month_name", k)
 
 
 def month_product_city(sales: DataFrame) -> DataFrame:
     """Revenue per month, category and city, smallest first."""
-    return sales.groupBy(_month_number(), "product", "city").agg(revenue()).orderBy("revenue")
+    cells = _measured(sales).groupBy(_month_number(), "product", "city")
+    return cells.agg(_revenue()).orderBy("revenue")
 
 
 def revenue_by_year(sales: DataFrame) -> DataFrame:
     """The revenue of each year."""
-    return sales.groupBy(F.year("order_ts").alias("order_year")).agg(revenue())
-
-
-def in_month(sales: DataFrame, month: int = 12) -> DataFrame:
-    """The lines of one month of any year."""
-    return sales.where(F.month("order_ts") == month)
+    return _measured(sales).groupBy(F.year("order_ts").alias("order_year")).agg(_revenue())
 
 
 def early_days(sales: DataFrame, before: int = 10) -> DataFrame:

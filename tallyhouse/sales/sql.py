@@ -27,13 +27,15 @@ _REVENUE = f"{sql.money_sum(_VALUE)} AS revenue"
 
 _TABLES = f"""
     WITH merged AS (SELECT DISTINCT {_FIELDS} FROM sales_extracts),
+    kept AS (
+        FROM merged
+        WHERE NOT {_IS_BLANK}
+            AND (order_date IS NULL OR ({_WELL_SHAPED} AND order_date <> {_EXCLUDED_TIME}))),
     typed AS (
         SELECT {sql.whole_number("order_id", "BIGINT")} AS order_id, product,
             {sql.whole_number("quantity_ordered")} AS quantity,
             {sql.money("price_each")} AS price_each, {_ORDER_TS} AS order_ts, purchase_address
-        FROM merged
-        WHERE NOT {_IS_BLANK}
-            AND (order_date IS NULL OR ({_WELL_SHAPED} AND order_date <> {_EXCLUDED_TIME}))),
+        FROM kept),
     sales AS (
         SELECT order_id, {_CATEGORY} AS product, quantity, price_each, order_ts, {_CITY} AS city
         FROM typed),
@@ -52,6 +54,16 @@ DATE_FORMAT_VIOLATIONS = f"""{_TABLES}
 CATEGORY_PREVIEW = f"""{_TABLES}
     SELECT product, {_CATEGORY} AS product_new, count(*) AS n_lines FROM typed GROUP BY product"""
 
+ORDER_TIME_PREVIEW = f"""{_TABLES}
+    SELECT order_date, {_ORDER_TS} AS order_ts, count(*) AS n_lines FROM merged
+    WHERE NOT {_IS_BLANK} AND (order_date IS NULL OR {_WELL_SHAPED}) GROUP BY order_date"""
+
+STANDARDIZED_TOTALS = f"""{_TABLES},
+    by_city AS ({sql.standardized("sales", "city")})
+    SELECT ['city_product', 'city', 'product', 'all'][grouping(city, product) + 1] AS grain,
+        city, product, count(*) AS n_lines, CAST(sum(quantity) AS BIGINT) AS units, {_REVENUE}
+    FROM ({sql.standardized("by_city", "product")}) GROUP BY CUBE (city, product)"""
+
 CLEANING_OUTCOMES = f"""
     WITH fates AS (
         SELECT CASE
@@ -81,7 +93,7 @@ _RAW_VALUE = f"""{sql.whole_number("quantity_ordered")}
     * CAST({sql.money("price_each")} AS DECIMAL(24, 2))"""
 
 NEAR_DUPLICATES = f"""{_TABLES},
-    normalized AS (SELECT lower({sql.trimmed("COLUMNS(*)")}) FROM merged)
+    normalized AS (SELECT lower({sql.trimmed("COLUMNS(*)")}) FROM kept)
     SELECT {_FIELDS}, count(*) AS n_forms,
         {sql.money_sum(_RAW_VALUE)} - max({_RAW_VALUE}) AS surplus_revenue
     FROM normalized GROUP BY {_FIELDS} HAVING n_forms > 1"""

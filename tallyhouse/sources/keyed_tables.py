@@ -2,50 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import Table
 
 _SETTLED, _CHANGED = "settled", "changed"
-_WRITTEN_IN = "written_in_version"
+_WRITTEN_IN, _IS_REMOVED = "written_in_version", "is_removed"
 
 
 class KeyedTable:
     """A table in which the row written last for a key is the one that counts.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. After
-    `compact_after` upserts they are folded into the settled rows, which keeps reads cheap. Null is
-    a key value like any other.
+    An upsert writes only the changed rows. Every `compact_after` upserts they are folded into the
+    settled rows if they number at least half of those, so all rewriting together stays in
+    proportion to what was upserted. Null is a key value like any other.
     """
 
     def __init__(self, table: Table, key: Sequence[str], compact_after: int = 24):
         self._table = table
         self._key = list(key)
-        self._note = {"key": self._key}
         self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether the table has been started."""
         return self._table.exists()
 
-    def replace(self, rows: DataFrame) -> None:
+    def note(self) -> Mapping[str, Any]:
+        """What was published together with the latest change."""
+        return self._table.current().note
+
+    def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
         """Make `rows`, which hold each key once, the whole table."""
-        self._table.replace(self._stamped(rows), F.lit(_SETTLED), self._note)
+        self._table.replace(self._stamped(rows), F.lit(_SETTLED), self._with_key(note))
 
     def start_empty(self, schema: StructType) -> None:
         """Make this an empty table with the given columns."""
-        stamped = StructType([*schema, StructField(_WRITTEN_IN, LongType())])
-        self._table.start_empty(stamped, self._note)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace `rows`, which hold each key once. Doing it twice changes nothing."""
-        self._table.append(self._stamped(rows), F.lit(_CHANGED), self._note)
-        if list(self._table.current().folders.values()).count(_CHANGED) >= self._compact_after:
-            self.replace(self.read())
+        stamped = StructType(list(schema)).add(_WRITTEN_IN, "long").add(_IS_REMOVED, "boolean")
+        self._table.start_empty(stamped, self._with_key(None))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        note: Mapping[str, Any] | None = None,
+        removed_keys: DataFrame | None = None,
+    ) -> None:
+        """Insert or replace `rows` and remove other keys, each once. A repeat changes nothing."""
+        changes = self._stamped(rows)
+        if removed_keys is not None:
+            removals = self._stamped(removed_keys, is_removed=True)
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._table.append(changes, F.lit(_CHANGED), self._with_key(note))
+        if self._is_worth_compacting():
+            self.replace(self.read(), note)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -54,17 +67,27 @@ class KeyedTable:
         changed = self._table.rows_of(version, [_CHANGED])
         parts = set(version.folders.values())
         if _CHANGED not in parts:
-            return settled.drop(_WRITTEN_IN)
+            return settled.drop(_WRITTEN_IN, _IS_REMOVED)
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc(_WRITTEN_IN))
         ranked = changed.withColumn(_WRITTEN_IN, F.row_number().over(newest_first))
-        rows = ranked.where(F.col(_WRITTEN_IN) == 1)
+        rows = ranked.where((F.col(_WRITTEN_IN) == 1) & ~F.col(_IS_REMOVED))
         if _SETTLED in parts:
             same_key = [settled[name].eqNullSafe(changed[name]) for name in self._key]
             rows = settled.join(changed, same_key, "left_anti").unionByName(rows)
-        return rows.drop(_WRITTEN_IN)
+        return rows.drop(_WRITTEN_IN, _IS_REMOVED)
+
+    def _is_worth_compacting(self) -> bool:
+        n_upserts = list(self._table.current().folders.values()).count(_CHANGED)
+        if not n_upserts or n_upserts % self._compact_after:
+            return False
+        return 2 * self._table.read([_CHANGED]).count() >= self._table.read([_SETTLED]).count()
+
+    def _stamped(self, rows: DataFrame, is_removed: bool = False) -> DataFrame:
+        version = F.lit(self._table.current().number + 1).cast("long")
+        return rows.withColumns({_WRITTEN_IN: version, _IS_REMOVED: F.lit(is_removed)})
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_WRITTEN_IN, F.lit(self._table.current().number + 1).cast("long"))
+    def _with_key(self, note: Mapping[str, Any] | None) -> dict[str, Any]:
+        return {**(note or {}), "key": self._key}
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -62,11 +62,7 @@ class Table:
 
     def current(self) -> Version:
         """The latest version, or an empty version 0 if there is none."""
-        latest = self._latest_number()
-        if not latest:
-            return Version()
-        stored = json.loads(self._versions.read_text(_version_file(latest)))
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        return self._version(self._latest_number())
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, or only those in some parts. Later changes do not affect them."""
@@ -88,6 +84,12 @@ class Table:
         ]
         return self.spark.read.schema(version.schema).parquet(*paths)
 
+    def added_since(self, number: int) -> tuple[DataFrame, int]:
+        """The rows appended after a version, and the number of the version that they lead up to."""
+        latest, earlier = self.published(), self._version(number).folders
+        added = {folder: part for folder, part in latest.folders.items() if folder not in earlier}
+        return self.rows_of(replace(latest, folders=added)), latest.number
+
     def notes(self, schema: str) -> DataFrame:
         """The note of every version, one row each, read under the given schema."""
         versions = self.spark.read.schema(f"note struct<{schema}>").json(self._versions.uri())
@@ -162,22 +164,29 @@ class Table:
         folders = {_locate(root, folder): part for folder, part in version.folders.items()}
         return self.replace_prepared(Version(self.current().number + 1, version.schema, folders))
 
-    def drop_part(self, part: str) -> DataFrame:
+    def drop_part(self, part: str, note: Mapping[str, Any] | None = None) -> DataFrame:
         """Take one part out of the table without rewriting the others; return what remains."""
         version = self.published()
         if None in version.folders.values():
             raise ValueError(f"{self.path} is not stored in parts")
         kept = {folder: held for folder, held in version.folders.items() if held != part}
-        return self.replace_prepared(Version(version.number + 1, version.schema, kept))
+        return self.replace_prepared(Version(version.number + 1, version.schema, kept), note)
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the latest version does not use.
+        """The data folders, and the dropped parts of others, that the latest version does not use.
 
         A retention job may remove them once no writer, reader or snapshot needs them any more.
         """
-        in_use = {folder.removeprefix(_DATA).split("/")[0] for folder in self.current().folders}
-        written = Folder(self.spark, self._locate(_DATA)).names()
-        return [self._locate(_DATA + name) for name in written if name not in in_use]
+        in_use = self.current().folders
+        in_parts = {folder.rpartition("/")[0] for folder in in_use}
+        candidates = []
+        for name in Folder(self.spark, self._locate(_DATA)).names():
+            if (folder := _DATA + name) in in_parts:
+                inside = Folder(self.spark, self._locate(folder)).names()
+                candidates += [child_path(folder, part) for part in inside if "=" in part]
+            else:
+                candidates.append(folder)
+        return [self._locate(folder) for folder in candidates if folder not in in_use]
 
     def _publish(self, version: Version) -> None:
         text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
@@ -185,6 +194,12 @@ class Table:
             raise ConcurrentChangeError(f"{self.path} was changed by another writer")
         log.info("Published version %d of %s", version.number, self.path)
 
+    def _version(self, number: int) -> Version:
+        if not number:
+            return Version()
+        stored = json.loads(self._versions.read_text(_version_file(number)))
+        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+
     def _has_version(self, number: int) -> bool:
         return self._versions.holds(_version_file(number))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import child_path
+from tallyhouse.sources.raw import fingerprint, has_tables
+from tallyhouse.sources.schemas import RawTable
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
@@ -36,10 +38,21 @@ class Warehouse:
         """The table of that name, whether or not it exists yet."""
         return Table(self.spark, child_path(self.path, name))
 
-    def stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The rows of a table if it has been published, otherwise those that `compute` returns."""
+    def stored_or(
+        self, name: str, inputs: Sequence[RawTable], compute: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """The rows of a table if it is up to date, otherwise those that `compute` returns.
+
+        If the raw `inputs` lie in the output folder too, the table must have been built from them.
+        """
         table = self.table(name)
-        return table.read() if table.exists() else compute()
+        if not table.exists():
+            return compute()
+        if has_tables(self.spark, self.output_dir, inputs):
+            built_from = table.current().note.get("inputs")
+            if built_from != fingerprint(self.spark, self.output_dir, inputs):
+                return compute()
+        return table.read()
 
     def report(self, name: str) -> Table:
         """The table that holds one stored report."""

@@ -3,41 +3,62 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.folders import child_path
-from tallyhouse.sources.raw import check_columns, is_parquet, locate, read_raw
+from tallyhouse.errors import InputChangedError
+from tallyhouse.sources.folders import Folder, child_path
+from tallyhouse.sources.raw import check_columns, fingerprint, read_raw
 from tallyhouse.sources.schemas import RawTable
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
+# The most Parquet bytes in a batch, unless one file is larger. The session setting overrides it.
+BATCH_BYTES_SETTING = "spark.tallyhouse.streamBatchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
+
+# However small a table is, its replay has about this many batches.
+MIN_REPLAY_BATCHES = 3
+
+_MANIFEST = "pieces.txt"
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: RawTable, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: RawTable, batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files in a folder, and those that land there later, under the declared schema."""
     reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes or _max_batch_bytes(spark))
     # By default Spark ignores a file that is dated a week before the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(str(folder))
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: RawTable, n_batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """All the rows that a raw table holds now, as a stream of about `n_batches` batches.
+def replay(warehouse: Warehouse, data_dir: str, table: RawTable) -> DataFrame:
+    """All the rows of a raw table, in any format and any number of files, as a stream.
 
-    A batch is made of whole files. So a table of too few files, or a CSV export, is first copied
-    to a scratch folder in smaller pieces; such a replay cannot be resumed by a later application.
+    A batch is made of whole files, so the table is first cut into pieces. They are kept in the
+    warehouse, where a later application finds them and resumes. It is refused if the table has
+    changed meanwhile.
     """
+    spark = warehouse.spark
     check_columns(spark, data_dir, table)
-    folder, rows = locate(spark, data_dir, table), read_raw(spark, data_dir, table)
-    if len(rows.inputFiles()) < max(n_batches, 2) or not is_parquet(folder):
-        folder = child_path(scratch_folder(spark), table.name)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
-        rows = spark.read.schema(table.schema).parquet(folder)
-    files_per_batch = max(1, round(len(rows.inputFiles()) / n_batches))
-    return read_arrivals(spark, folder, table, files_per_batch)
+    inputs = fingerprint(spark, data_dir, [table])
+    home = Folder(spark, child_path(warehouse.path, "stream_inputs", table.name))
+    if not home.holds(_MANIFEST):
+        name, rows = uuid.uuid4().hex, read_raw(spark, data_dir, table)
+        rows_per_piece = math.ceil(rows.count() / MIN_REPLAY_BATCHES)
+        rows.write.option("maxRecordsPerFile", rows_per_piece).parquet(child_path(home.uri(), name))
+        home.publish_text(_MANIFEST, f"{name} {inputs}")
+    name, cut_from = home.read_text(_MANIFEST).split()
+    if cut_from != inputs:
+        raise InputChangedError(f"{table.name} has changed; replay it into a new output folder")
+
+    pieces = child_path(home.uri(), name)
+    n_bytes = spark.read.format("binaryFile").load(pieces).agg(F.sum("length")).first()[0]
+    batch_bytes = min(n_bytes // MIN_REPLAY_BATCHES, _max_batch_bytes(spark))
+    return read_arrivals(spark, pieces, table, batch_bytes)
+
+
+def _max_batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY_TOTAL
 from tallyhouse.functions.parsing import money
-from tallyhouse.operators.duplicates import thin_copies
+from tallyhouse.operators.duplicates import first_copies
 from tallyhouse.sources.schemas import ENCOUNTERS, PROCEDURES
 from tallyhouse.sources.warehouse import HOSPITAL, Warehouse
 from tallyhouse.streaming.arrivals import replay
@@ -31,8 +31,7 @@ def claim_checks(encounters: DataFrame, procedures: DataFrame) -> DataFrame:
     )
     items = (
         procedures.where(F.col("encounter").isNotNull())
-        .transform(thin_copies)
-        .distinct()
+        .transform(first_copies, "encounter", "base_cost")
         .select(
             F.col("encounter").alias("encounter_id"),
             F.lit(False).alias("is_visit"),
@@ -74,11 +73,14 @@ def maintain_claim_checks(
     return maintain_totals(checks, KEY, warehouse, "hospital_claim_checks", poll)
 
 
-def replay_claim_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_claim_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream all the visits and procedures of a data folder; return the check of each claim.
 
-    This shows what the live stream would have made of a past period, without touching its table.
+    This shows what the live stream would have made of a past period. Given the same `output_dir`
+    again, which must not be the live stream's, a stopped replay goes on with its next batch.
     """
-    return maintain_claim_checks(
-        replay(spark, data_dir, ENCOUNTERS), replay(spark, data_dir, PROCEDURES)
-    )
+    warehouse = Warehouse(spark, output_dir, HOSPITAL)
+    streams = [replay(warehouse, data_dir, table) for table in (ENCOUNTERS, PROCEDURES)]
+    return maintain_claim_checks(*streams, warehouse.output_dir)

@@ -1,45 +1,95 @@
-"""Daily revenue per product category, kept up to date as sales lines arrive."""
+"""Daily revenue per product category, kept up to date as sales lines arrive.
+
+The stream holds no state. The lines seen so far lie in a table that is sorted by day, and since
+copies have the same day, a batch is compared only with the days that it touches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.duplicates import thin_copies
-from tallyhouse.sales.cleaning import clean_sales
+from tallyhouse.functions.dates import day_number
+from tallyhouse.functions.measures import money_sum
+from tallyhouse.functions.parsing import month_first_time
+from tallyhouse.operators.duplicates import unseen_rows
+from tallyhouse.sales.cleaning import clean_merged, drop_junk, raw_lines
 from tallyhouse.sales.reports import revenue
+from tallyhouse.sources.keyed_tables import KeyedTable
 from tallyhouse.sources.schemas import SALES_EXTRACTS
 from tallyhouse.sources.warehouse import SALES, Warehouse
 from tallyhouse.streaming.arrivals import replay
-from tallyhouse.streaming.running import maintain_totals
+from tallyhouse.streaming.running import run_batches
 
+TOTALS = "sales_daily_revenue"
 KEY = ("order_day", "product")
 
+# The day number of undated lines. Two-digit years start at day 0.
+_NO_DAY = -1
 
-def daily_revenue(extracts: DataFrame) -> DataFrame:
-    """Lines and revenue per day and category, from raw extracts in a table or a stream.
 
-    In a stream, the lines seen so far are remembered, so a line that comes again counts once.
-    """
-    return (
-        clean_sales(thin_copies(extracts))
-        .withColumn("order_day", F.col("order_ts").cast("date"))
-        .groupBy(*KEY)
-        .agg(F.count("*").alias("n_lines"), revenue())
-    )
+def daily_revenue(merged: DataFrame) -> DataFrame:
+    """Lines and revenue per day and category, from raw lines that hold no copies."""
+    sales = clean_merged(merged).withColumn("order_day", F.col("order_ts").cast("date"))
+    return sales.groupBy(*KEY).agg(F.count("*").alias("n_lines"), revenue())
 
 
 def maintain_daily_revenue(
     extracts: DataFrame, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
-    """Feed a stream of raw extracts into the stored daily totals, and return them."""
+    """Feed a stream of raw extracts into the stored daily totals, and return them.
+
+    The totals are published with the version of the seen lines that they include, so a batch that
+    is repeated after a stop is not added twice.
+    """
     warehouse = Warehouse(extracts.sparkSession, output_dir, SALES)
-    return maintain_totals(daily_revenue(extracts), KEY, warehouse, "sales_daily_revenue", poll)
+    seen, totals = warehouse.table(f"{TOTALS}_lines"), KeyedTable(warehouse.table(TOTALS), KEY)
+    if not seen.exists():
+        totals.start_empty(daily_revenue(raw_lines(extracts)).schema)
+        seen.start_empty(_dated_lines(extracts).schema)
+
+    def handle(batch: DataFrame) -> None:
+        lines = _dated_lines(batch)
+        days = [row.day for row in lines.select("day").distinct().collect()]
+        known = raw_lines(seen.read().where(F.col("day").isin(days)))
+        new_lines = seen.prepare(unseen_rows(lines, known, "day").sortWithinPartitions("day"))
+        if totals.note().get("includes", 0) < new_lines.number:
+            changed = _added_up(totals.read(), daily_revenue(seen.rows_of(new_lines)))
+            totals.upsert(changed, {"includes": new_lines.number})
+        seen.append_prepared(new_lines)
+
+    run_batches(extracts, handle, warehouse.stream_checkpoint(TOTALS), poll)
+    return totals.read()
 
 
-def replay_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_daily_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream all the extracts of a data folder; return the lines and revenue per day and category.
 
-    This shows what the live stream would have made of a past period, without touching its table.
+    This shows what the live stream would have made of a past period. Given the same `output_dir`
+    again, which must not be the live stream's, a stopped replay goes on with its next batch.
     """
-    return maintain_daily_revenue(replay(spark, data_dir, SALES_EXTRACTS))
+    warehouse = Warehouse(spark, output_dir, SALES)
+    return maintain_daily_revenue(replay(warehouse, data_dir, SALES_EXTRACTS), warehouse.output_dir)
+
+
+def _dated_lines(extracts: DataFrame) -> DataFrame:
+    day = day_number(month_first_time(F.col("order_date")))
+    return drop_junk(raw_lines(extracts)).withColumn("day", F.coalesce(day, F.lit(_NO_DAY)))
+
+
+def _added_up(totals: DataFrame, additions: DataFrame) -> DataFrame:
+    """The new totals of the keys that have an addition."""
+    return (
+        additions.withColumn("is_changed", F.lit(True))
+        .unionByName(totals, allowMissingColumns=True)
+        .groupBy(*KEY)
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            money_sum("revenue").alias("revenue"),
+            F.bool_or("is_changed").alias("is_changed"),
+        )
+        .where("is_changed")
+        .drop("is_changed")
+    )

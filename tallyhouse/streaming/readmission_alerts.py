@@ -17,7 +17,7 @@ from tallyhouse.hospital.cleaning import clean_encounters
 from tallyhouse.hospital.readmissions import READMISSION_DAYS, with_previous_visit
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.keyed_tables import KeyedTable
-from tallyhouse.sources.raw import read_all
+from tallyhouse.sources.raw import check_columns, read_all
 from tallyhouse.sources.schemas import ENCOUNTERS, ORGANIZATIONS, PATIENTS, PAYERS
 from tallyhouse.sources.warehouse import HOSPITAL, Warehouse
 from tallyhouse.streaming.arrivals import replay
@@ -30,7 +30,8 @@ ALERT_COLUMNS = (
 )
 STATIC_INPUTS = (PATIENTS, ORGANIZATIONS, PAYERS)
 
-# Every batch adds a folder to the stored visits. At this many, they are rewritten as one.
+# Every batch adds a folder to the stored visits. They are rewritten as one when there are this many
+# and they stem from at least half of all batches, so the rewrites grow rarer as the history grows.
 MAX_HISTORY_FOLDERS = 64
 
 
@@ -60,7 +61,7 @@ def maintain_alerts(
         arrived = history.prepare(visits)
         alerts.upsert(changed_alerts(history.read(), history.rows_of(arrived)))
         history.append_prepared(arrived)
-        if len(history.current().folders) >= MAX_HISTORY_FOLDERS:
+        if len(history.current().folders) >= max(MAX_HISTORY_FOLDERS, arrived.number / 2):
             by_time = history.read().distinct().repartitionByRange("start_ts", "encounter_id")
             history.replace(by_time.sortWithinPartitions("period"))
 
@@ -97,13 +98,17 @@ def changed_alerts(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream all the visits of a data folder; return each readmission with the visit before it.
 
-    This shows what the live stream would have made of a past period, without touching its table.
+    This shows what the live stream would have made of a past period. Given the same `output_dir`
+    again, which must not be the live stream's, a stopped replay goes on with its next batch.
     """
+    for table in STATIC_INPUTS:
+        check_columns(spark, data_dir, table)
+    warehouse = Warehouse(spark, output_dir, HOSPITAL)
     static = read_all(spark, data_dir, STATIC_INPUTS)
-    return maintain_alerts(replay(spark, data_dir, ENCOUNTERS), *static)
+    return maintain_alerts(replay(warehouse, data_dir, ENCOUNTERS), *static, warehouse.output_dir)
 
 
 def _as_history(visits: DataFrame) -> DataFrame:

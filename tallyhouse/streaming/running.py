@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.keyed_tables import KeyedTable
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import is_local, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 # Without a watermark, state grows with the data, so it is kept on disk instead of on the heap.
@@ -67,10 +67,12 @@ def run_batches(
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for a stream to copy as it starts.
 
-    Adaptive execution cannot merge state partitions, so by default there is one per core.
+    Adaptive execution cannot merge state partitions, so a local session gets one per core. On a
+    cluster, whose cores come and go, their number is left to Spark's setting.
     """
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -30,9 +30,13 @@ def maintain_skill_demand(
     return maintain_totals(totals, KEY, warehouse, "jobs_weekly_skill_demand", poll)
 
 
-def replay_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_skill_demand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream all the postings of a data folder; return the demand per week and skill.
 
-    This shows what the live stream would have made of a past period, without touching its table.
+    This shows what the live stream would have made of a past period. Given the same `output_dir`
+    again, which must not be the live stream's, a stopped replay goes on with its next batch.
     """
-    return maintain_skill_demand(replay(spark, data_dir, JOB_POSTINGS))
+    warehouse = Warehouse(spark, output_dir, JOBS)
+    return maintain_skill_demand(replay(warehouse, data_dir, JOB_POSTINGS), warehouse.output_dir)

@@ -15,7 +15,10 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # On tables this small, the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.execution.arrow.pyspark.enabled": "true",

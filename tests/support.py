@@ -119,8 +119,8 @@ def stopped_before_publishing(table_name, version=None):
     publish = Folder.publish_text
 
     def publish_or_stop(folder, name, text):
-        is_due = version is None or int(name.removesuffix(".json")) == version
-        if is_due and folder.uri().endswith(f"/{table_name}/versions"):
+        is_of_table = folder.uri().endswith(f"/{table_name}/versions")
+        if is_of_table and version in (None, int(name.removesuffix(".json"))):
             raise Stopped("stopped for the test")
         return publish(folder, name, text)
 

@@ -11,7 +11,9 @@ from tallyhouse.plans import hospital as hospital_plans
 from tallyhouse.plans import jobs as jobs_plans
 from tallyhouse.plans import sales as sales_plans
 from tallyhouse.plans import sql as plans_sql
+from tallyhouse.plans.profile import profile_raw_tables
 from tallyhouse.plans.refresh import refresh_domains
+from tallyhouse.plans.restatement import restate_claims
 from tallyhouse.plans.sales_loads import load_incrementally
 from tallyhouse.sales import queries as sales
 from tallyhouse.sales import sql as sales_sql
@@ -60,6 +62,11 @@ STORED_RESULTS = {
     hospital_plans.upsert_encounters: hospital_sql.CURRENT_VISITS,
     jobs_plans.store_clean: jobs_sql.CLEAN_POSTINGS,
     jobs_plans.check_posted_dates: jobs_sql.UNREADABLE_DATES,
+    sales_plans.run_standardized_report: sales_sql.STANDARDIZED_TOTALS,
+    hospital_plans.run_standardized_report: hospital_sql.STANDARDIZED_CLASSES,
+    jobs_plans.run_standardized_report: jobs_sql.RANKED_LABELS,
+    restate_claims: hospital_sql.RESTATED_CLAIMS,
+    profile_raw_tables: plans_sql.COLUMN_PROFILES,
     refresh_domains: plans_sql.REFRESH_SUMMARY,
     daily_revenue.replay_daily_revenue: streaming_sql.DAILY_REVENUE,
     skill_demand.replay_skill_demand: streaming_sql.WEEKLY_SKILL_DEMAND,

@@ -19,4 +19,4 @@ def test_every_question_is_explained(domain):
 
 
 def test_every_plan_and_stream_is_explained():
-    assert {*PLANS, *STREAMS} <= set().union(*map(names_on_page, QUERY_MODULES))
+    assert {*PLANS, *STREAMS} <= set().union(*map(names_on_page, [*QUERY_MODULES, "operations"]))

@@ -1,17 +1,18 @@
 """Hospital cleaning and reports on cases worked out by hand. The patients are made up."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.hospital import cleaning, linkage, readmissions, reports, stays
+from tallyhouse.hospital import audits, cleaning, comparisons, linkage, readmissions, reports, stays
 from tallyhouse.sources import schemas
 from tests.support import assert_same_rows, frame, tuples
 
 VISIT_COLUMNS = (
     "encounter_id string, patient_id string, encounter_class string, start_ts timestamp_ntz, "
-    "stop_ts timestamp_ntz, total_claim_cost decimal(12,2), org_name string"
+    "stop_ts timestamp_ntz, total_claim_cost decimal(12,2), organization_id string, org_name string"
 )
 
 
@@ -93,18 +94,35 @@ def test_records_are_linked_through_moves_and_changes_of_name(spark):
 
 
 def stay(name, first_day, last_day, hospital="North", patient="p", visit_class="inpatient"):
-    """A visit between two days of 2021, counted from 1."""
+    """A visit between two days of 2021, counted from 1. All hospitals have the same name."""
     start, stop = (datetime(2020, 12, 31, 12) + timedelta(day) for day in (first_day, last_day))
-    return name, patient, visit_class, start, stop, None, hospital
+    return name, patient, visit_class, start, stop, None, hospital, "General"
 
 
 def test_the_census_counts_the_stays_open_at_midnight(visits):
     long = stay("long", 1, 4)
-    rows = visits(long, long, stay("night", 3, 4), stay("brief", 9, 9), stay("backward", 3, 2))
-    census = sorted((day.day, *counts) for _, day, *counts in tuples(stays.daily_census(rows)))
+    ignored = stay("backward", 3, 2), stay("check-up", 2, 2, visit_class="wellness")
+    rows = visits(long, long, stay("night", 3, 4), stay("brief", 9, 9), *ignored)
+    census = sorted((day.day, *counts) for _, _, day, *counts in tuples(stays.daily_census(rows)))
     assert census == [(1, 1, 0, 1), (2, 0, 0, 1), (3, 1, 0, 2), (4, 0, 2, 0), (9, 1, 1, 0)]
 
 
+def test_hospitals_of_one_name_have_a_census_each(visits):
+    census = stays.daily_census(visits(stay("a", 1, 1, "North"), stay("b", 1, 1, "South")))
+    assert sorted(tuples(census.select("organization_id", "n_admitted"))) == [
+        ("North", 1),
+        ("South", 1),
+    ]
+
+
+def test_an_endless_stay_is_filled_in_by_many_tasks(visits):
+    rows = visits(("a", "p", "inpatient", datetime(2021, 1, 1), datetime(9999, 12, 31), None, "o"))
+    tasks = stays.daily_census(rows).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == (date(9999, 12, 31) - date(2020, 12, 31)).days
+    assert max(sizes) < sum(sizes) / 5
+
+
 def test_a_return_is_held_against_the_hospital_that_discharged(visits):
     rows = visits(
         stay("first", 1, 50, "North"),
@@ -115,7 +133,7 @@ def test_a_return_is_held_against_the_hospital_that_discharged(visits):
         stay("back on day 31", 113, 114, "North"),
     )
     expected = [("North", 2, 1, 50.0), ("South", 1, 0, 0.0), ("East", 2, 0, 0.0)]
-    assert_same_rows(tuples(stays.returns_after_discharge(rows)), expected)
+    assert_same_rows(tuples(stays.returns_after_discharge(rows).drop("org_name")), expected)
 
 
 def test_merged_records_reveal_a_return(spark, visits):
@@ -124,3 +142,105 @@ def test_merged_records_reveal_a_return(spark, visits):
     assert tuples(readmissions.readmissions_by_class(rows)) == []
     merged = linkage.merge_records(rows, persons)
     assert tuples(readmissions.readmissions_by_class(merged)) == [("inpatient", 1)]
+
+
+def test_the_integrity_audit_counts_rows_not_keys(spark):
+    def raw(table, *rows):
+        return frame(spark, rows, table.schema)
+
+    good = {"id": "e1", "patient": "p", "organization": "o", "payer": "y"}
+    backward = {"id": "e2", "start_time": "2021-01-02T00:00", "stop_time": "2021-01-01T00:00"}
+    audit = audits.integrity_audit(
+        raw(schemas.ENCOUNTERS, good, backward, backward, good | {"id": "e3", "payer": "Y"}),
+        raw(schemas.PATIENTS, ("p",), ("q",)),
+        raw(schemas.ORGANIZATIONS, ("o",)),
+        raw(schemas.PAYERS, ("y",)),
+        raw(
+            schemas.PROCEDURES,
+            {"patient": "q", "encounter": "e1"},
+            {"patient": "q", "encounter": "e2"},
+            {"patient": None, "encounter": "gone"},
+        ),
+    )
+    assert {name: (checked, failed) for name, checked, failed in tuples(audit)} == {
+        "encounter_patient": (4, 2),
+        "encounter_organization": (4, 2),
+        "encounter_payer": (4, 3),
+        "encounter_stop_before_start": (4, 2),
+        "procedure_patient": (3, 1),
+        "procedure_encounter": (3, 1),
+        "procedure_patient_mismatch": (3, 1),
+    }
+
+
+def test_admissions_count_each_visit_and_patient_once_a_month(visits):
+    rows = visits(
+        stay("a", 20, 20),
+        stay("a", 20, 20),
+        stay("b", 32, 32),
+        stay("c", 32, 32),
+        stay("d", 40, 40, patient="q"),
+        stay("e", 41, 41, patient="q", visit_class=None),
+        ("undated", "q", "inpatient"),
+    )
+    january, february = date(2021, 1, 1), date(2021, 2, 1)
+    expected = [
+        (january, "inpatient", 1, 1, 0, 0),
+        (february, "inpatient", 3, 2, 2, 1),
+        (february, None, 1, 1, 1, 1),
+    ]
+    assert_same_rows(tuples(readmissions.admissions_over_time(rows)), expected)
+
+
+def test_the_coverage_trend_adds_up_only_visits_with_both_amounts(spark):
+    columns = (
+        "encounter_id string, start_ts timestamp_ntz, payer_name string, "
+        "total_claim_cost decimal(12,2), payer_coverage decimal(12,2)"
+    )
+    paid = ("a", datetime(2021, 5, 1), "Fund", Decimal(100), Decimal(80))
+    rows = [paid, paid, ("b", *paid[1:4]), ("c", None, "Fund", Decimal(300), Decimal(0))]
+    expected = [
+        ("year_payer", 2021, "Fund", 2, 100, 80, 80.0),
+        ("year_payer", None, "Fund", 1, 300, 0, 0.0),
+        ("year", 2021, None, 2, 100, 80, 80.0),
+        ("year", None, None, 1, 300, 0, 0.0),
+        ("payer", None, "Fund", 3, 400, 80, 20.0),
+        ("all", None, None, 3, 400, 80, 20.0),
+    ]
+    assert set(tuples(reports.cost_coverage_trend(frame(spark, rows, columns)))) == set(expected)
+
+
+def test_null_and_negative_coverage_are_neither_covered_nor_uncovered(spark):
+    rows = [("x", Decimal(5)), ("x", Decimal(0)), ("x", Decimal(-1)), ("x", None), (None, None)]
+    procedures = frame(spark, rows, "encounter_class string, payer_coverage decimal(12,2)")
+    expected = [("x", 4, 1, 1, 25.0), (None, 1, 0, 0, 0.0)]
+    assert_same_rows(tuples(reports.procedure_coverage(procedures)), expected)
+
+
+def test_true_coverage_counts_each_procedure_and_visit_once(spark):
+    covered = {"id": "e1", "encounter_class": "x", "payer_coverage": "100"}
+    encounters = [covered, covered, {"id": "e2", "encounter_class": "x", "payer_coverage": "0"}]
+    scan = {"patient": "p", "encounter": "e1", "code": "scan"}
+    procedures = [scan, scan, scan | {"base_cost": "1"}, scan | {"encounter": "e2", "code": None}]
+    result = comparisons.coverage_without_copies(
+        frame(spark, [*procedures, scan | {"patient": "unknown"}], schemas.PROCEDURES.schema),
+        frame(spark, [("p",)], schemas.PATIENTS.schema),
+        frame(spark, encounters, schemas.ENCOUNTERS.schema),
+    )
+    assert set(tuples(result.drop("covered_pct"))) == {
+        ("all", None, 3, 2, 2, 1, 100),
+        ("class", "x", 3, 2, 2, 1, 100),
+        ("procedure", "scan", 2, 1, 2, 0, 100),
+        ("procedure", None, 1, 1, 0, 1, None),
+    }
+
+
+def test_a_hospital_is_measured_against_visits_of_the_same_class_and_age(visits):
+    start = datetime(2021, 1, 1)
+    rows = visits(
+        ("a", "1990", "Inpatient ", start, start + timedelta(1), Decimal(100), "North"),
+        ("b", "1982", "inpatient", start, start + timedelta(3), Decimal(300), "South"),
+        ("c", "1981", "inpatient", start, None, Decimal(900), "South"),
+    ).withColumn("birth_date", F.col("patient_id").cast("date"))
+    expected = [("North", 1, 100.0, 200.0, 1.0, 2.0), ("South", 2, 600.0, 550.0, 3.0, 2.0)]
+    assert_same_rows(tuples(comparisons.performance_scorecard(rows).drop("org_name")), expected)

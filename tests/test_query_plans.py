@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.hospital import queries as hospital
 from tallyhouse.hospital import readmissions
 from tallyhouse.jobs import queries as jobs
+from tallyhouse.plans import sales as sales_plans
 from tallyhouse.sales import queries as sales
 from tests.support import final_plan
 from tests.test_against_sql import QUERIES
@@ -67,6 +69,33 @@ def test_cleaning_shuffles_only_to_merge(spark, awkward_dir, query, n_shuffles):
     assert len(executed(query(spark, awkward_dir), "ShuffleExchangeExec")) == n_shuffles
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "n_scans"),
+    [
+        (sales_plans.run_reports, "/sales_clean/", 5),
+        (sales_plans.audit_duplicates, "/sales_extracts.parquet", 1),
+        (hospital.coverage_ratio, "/patient_procedures.parquet", 1),
+    ],
+)
+def test_steps_share_their_scans(spark, awkward_dir, monkeypatch, job, table, n_scans):
+    computed, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        computed.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    computed.append(job(spark, awkward_dir))
+    readers = [rows for rows in computed if any(table in path for path in rows.inputFiles())]
+    scans = [scan for rows in readers for scan in executed(rows, "FileSourceScanExec")]
+    assert sum(table in scan.relation().inputFiles()[0] for scan in scans) == n_scans
+
+
+def test_the_filter_for_one_month_reaches_the_scan(spark, awkward_dir):
+    [scan] = executed(sales.in_month(spark, awkward_dir), "FileSourceScanExec")
+    assert "StringStartsWith(order_date,12/)" in scan.metadata().apply("PushedFilters")
+
+
 def test_only_the_columns_in_use_are_read(spark, awkward_dir, as_if_large):
     scans = executed(hospital.average_cost(spark, awkward_dir), "FileSourceScanExec")
     columns = sorted(list(scan.requiredSchema().fieldNames()) for scan in scans)

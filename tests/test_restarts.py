@@ -1,17 +1,20 @@
 """Stored plans that are run again, stopped halfway or given bad input."""
 
 import shutil
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ColumnMismatchError, UnreadableValueError
+from tallyhouse.hospital import deliveries
 from tallyhouse.hospital import queries as hospital_queries
 from tallyhouse.hospital import sql as hospital_sql
 from tallyhouse.jobs import queries as jobs_queries
 from tallyhouse.jobs import sql as jobs_sql
-from tallyhouse.plans import hospital, jobs, sales, sales_loads
+from tallyhouse.plans import hospital, jobs, restatement, sales, sales_loads
 from tallyhouse.plans import sql as plans_sql
 from tallyhouse.plans.refresh import CLEAN_TABLES, refresh_domains
 from tallyhouse.sales import queries as sales_queries
@@ -124,6 +127,36 @@ def test_every_extract_must_have_all_columns(spark, tmp_path, output_dir, missin
         assert sales.store_merged(spark, tmp_path, output_dir).count() == 3
 
 
+@pytest.mark.parametrize(
+    ("plan", "table", "missing"),
+    [
+        (sales.store_merged, schemas.SALES_EXTRACTS, "price_each"),
+        (refresh_domains, schemas.JOB_POSTINGS, "company"),
+        (hospital.ingest_deliveries, schemas.ENCOUNTER_FILES, "file_id"),
+        (hospital.ingest_deliveries, schemas.ENCOUNTER_FILES, "received_at"),
+    ],
+)
+def test_every_file_must_have_all_columns(spark, inputs, output_dir, plan, table, missing):
+    folder = Path(inputs) / f"{table.name}.parquet"
+    folder.unlink()
+    short = replace(table, columns=tuple(name for name in table.columns if name != missing))
+    write_rows(folder / "first.parquet", table, rows_of(table))
+    write_rows(folder / "second.parquet", short, [{"extract_month": "2019-01"}])
+    with pytest.raises(ColumnMismatchError, match="second.parquet"):
+        plan(spark, inputs, output_dir)
+    assert not Path(output_dir).exists()
+
+
+def test_a_failing_extract_keeps_the_earlier_ones(spark, inputs, stored):
+    fails = F.raise_error(F.lit("bad extract"))
+    product = F.when(F.col("extract_month") == "2019-03", fails).otherwise(F.col("product"))
+    extracts = read_raw(spark, inputs, schemas.SALES_EXTRACTS).withColumn("product", product)
+    with pytest.raises(Exception, match="bad extract"):
+        sales_loads.load_extracts(stored("loaded"), extracts)
+    log = sales_loads.load_log(stored("loaded"))
+    assert sorted(row.extract_month for row in log.collect()) == ["2019-01", "2019-02"]
+
+
 def test_loading_resumes_with_the_first_unfinished_extract(spark, inputs, output_dir, stored):
     table = stored(f"sales/{sales_loads.LOADED}")
     with stopped_before_publishing(sales_loads.LOADED, version=4):
@@ -162,6 +195,18 @@ def test_a_stopped_purge_leaves_every_row(spark, inputs, output_dir, stored):
     assert_matches_sql(stored("sales/sales_in_scope").read(), inputs, sales_sql.IN_SCOPE_LINES)
 
 
+@pytest.mark.parametrize("input_changes", [False, True])
+def test_a_deleted_year_never_comes_back(spark, inputs, output_dir, stored, input_changes):
+    table = stored("sales/sales_in_scope")
+    sales.purge_year(spark, inputs, output_dir)
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["table_part=2020"]
+    if input_changes:
+        write_raw(inputs, schemas.SALES_EXTRACTS, rows_of(schemas.SALES_EXTRACTS)[10:])
+    with stopped_before_publishing("sales_in_scope", version=3 + input_changes):
+        sales.purge_year(spark, inputs, output_dir)
+    assert_matches_sql(table.read(), inputs, sales_sql.IN_SCOPE_LINES)
+
+
 def test_the_audit_notices_copies_in_the_merged_table(spark, inputs, output_dir, stored):
     merged = sales.store_merged(spark, inputs, output_dir)
     stored("sales/sales_merged").append(merged.limit(2))
@@ -204,6 +249,47 @@ def test_files_may_be_applied_in_any_order(spark, inputs, awkward_dir, output_di
     assert_matches_sql(set_aside.drop("received_at"), awkward_dir, statement)
 
 
+def delivery(file_id, *lines):
+    text = "\n".join([",".join(deliveries.DELIVERY_HEADER), *lines])
+    return file_id, f"{file_id}.csv", datetime(2024, 1, file_id), text
+
+
+def test_a_later_upsert_handles_only_new_files(spark, inputs, output_dir, monkeypatch):
+    offered, newer_versions = [], deliveries.newer_versions
+
+    def recording(stored, changes):
+        offered.append([row.file_id for row in changes.collect()])
+        return newer_versions(stored, changes)
+
+    monkeypatch.setattr(deliveries, "newer_versions", recording)
+    files = [delivery(1, "a" + "," * 13), delivery(2, "b" + "," * 13)]
+    for n_files in (1, 2, 2):
+        write_raw(inputs, schemas.ENCOUNTER_FILES, files[:n_files])
+        hospital.upsert_encounters(spark, inputs, output_dir)
+    assert offered == [[1], [2], []]
+
+
+def test_deliveries_move_add_and_drop_claims_across_stops(spark, inputs, output_dir):
+    def visit(name, month, payer, claim):
+        return f"{name},2021-{month}-05T10:00Z,,p1,o1,{payer},,,,,{claim},1,,"
+
+    def restated(*files):
+        write_raw(inputs, schemas.ENCOUNTER_FILES, files)
+        return sorted(tuples(restatement.restate_claims(spark, inputs, output_dir)))
+
+    january, march = date(2021, 1, 1), date(2021, 3, 1)
+    exported = [visit("a", "01", "y1", 10), visit("a", "01", "y1", 10), visit("b", "01", "y1", 5)]
+    write_raw(inputs, schemas.ENCOUNTERS, [line.split(",") for line in exported])
+    assert restated() == [(january, "y1", 2, 2, 15, 15, 2, 2)]
+
+    first = delivery(1, visit("a", "03", "y1", 20), visit("b", "01", "unknown", 5))
+    with stopped_before_publishing("claim_totals_after"):
+        restated(first)
+    assert restated(first) == [(january, "y1", 2, 0, 15, 0, 2, 0), (march, "y1", 0, 1, 0, 20, 0, 1)]
+    second = delivery(2, visit("b", "01", "y1", 7), visit("c", "01", "y1", ""))
+    assert restated(first, second)[0] == (january, "y1", 2, 2, 15, 7, 2, 2)
+
+
 def test_a_stopped_upsert_leaves_the_previous_table(spark, inputs, output_dir):
     with stopped_before_publishing("encounters_current", version=2):
         hospital.upsert_encounters(spark, inputs, output_dir)
@@ -240,3 +326,10 @@ def test_questions_start_from_the_tables_of_a_refresh(spark, inputs, output_dir)
         jobs_queries.top_skills: jobs_sql.TOP_SKILLS,
     }.items():
         assert_matches_sql(question(spark, output_dir), inputs, statement)
+
+
+def test_questions_notice_raw_data_that_changed_after_a_refresh(spark, inputs):
+    refresh_domains(spark, inputs, inputs, ["jobs"])
+    assert all("/jobs_clean/" in x for x in jobs_queries.clean_postings(spark, inputs).inputFiles())
+    write_raw(inputs, schemas.JOB_POSTINGS, [{"company": "Newcomer", "applicants": "3"}])
+    assert tuples(jobs_queries.applicants_by_company(spark, inputs)) == [("Newcomer", 3)]

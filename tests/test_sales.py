@@ -144,3 +144,62 @@ def test_a_buyer_stays_in_the_cohort_of_the_first_order(spark):
         (january, 2, 1, 50),
         (march, 0, 1, 100),
     ]
+
+
+def test_a_form_that_cleaning_drops_is_no_near_duplicate(spark):
+    line = ("1", "TV", "1", "100", "03/07/19 09:05", "1 A St")
+    padded_date, padded_name = (*line[:4], " 03/07/19 09:05", line[5]), ("1", "tv ", *line[2:])
+
+    def surplus(*lines):
+        merged = cleaning.merge_lines(frame(spark, lines, SALES_EXTRACTS.schema))
+        return tuples(audits.near_duplicates(merged).select("n_forms", "surplus_revenue"))
+
+    assert surplus(line, padded_date) == []
+    assert surplus(line, padded_date, padded_name) == [(2, 100)]
+
+
+def test_a_city_profile_counts_orders_and_takes_the_earliest_peak(sales):
+    lines = sales(
+        at(9, 0, order_id=1),
+        at(9, 30, order_id=1, product="Cable", quantity=2),
+        at(18, 0, order_id=2, product=None, price_each=None),
+        {"order_id": 3, "quantity": 3},
+        at(18, 0, order_id=None),
+        {"order_id": 4, "city": None, "quantity": None},
+    )
+    assert set(tuples(insights.city_profile(lines))) == {
+        ("A", 3, 20.0, 30.0, 1, 9, 2),
+        (None, 1, None, None, 0, None, 1),
+    }
+
+
+def test_a_weak_category_is_strictly_below_both_medians(sales):
+    figures = {"weak": (1, 1), "dear": (1, 90), "tied": (4, 1), "big": (9, 9), "usual": (4, 5)}
+    lines = [
+        {"product": product, "quantity": quantity, "price_each": Decimal(price)}
+        for product, (quantity, price) in figures.items()
+    ]
+    unknown = [{"product": None, "quantity": 0}, {"product": "unpriced", "price_each": None}]
+    assert tuples(insights.underperforming_products(sales(*lines, *unknown))) == [
+        ("weak", 1, 1, 4.0, 20.0)
+    ]
+
+
+def test_buyers_are_addresses_as_written(sales):
+    def order(number, address, month, **line):
+        return {"order_id": number, "city": address, "order_ts": datetime(2019, month, 1), **line}
+
+    typed = sales(
+        order(1, "a", 1),
+        order(1, "a", 1),
+        order(2, "a", 3),
+        order(3, "A", 3, price_each=None),
+        order(4, "", 3),
+        order(5, None, 1),
+        order(None, "b", 3),
+    ).withColumnRenamed("city", "purchase_address")
+    assert tuples(customers.buyer_value(typed)) == [(2, 1, 15.0, 10.0)]
+    assert tuples(customers.monthly_buyers(typed)) == [
+        (date(2019, 1, 1), 1, 1, 0),
+        (date(2019, 3, 1), 3, 2, 1),
+    ]

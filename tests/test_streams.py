@@ -1,19 +1,29 @@
 """Streams whose rows come in any order, in any batches, and across stops."""
 
+import logging
 import random
 import shutil
 
 import pytest
 
 from tallyhouse.cli import STREAMS
-from tallyhouse.operators.duplicates import thin_copies
+from tallyhouse.errors import InputChangedError
+from tallyhouse.operators.duplicates import first_copies
 from tallyhouse.sources import schemas
 from tallyhouse.sources.raw import read_all
-from tallyhouse.streaming import readmission_alerts, sql
-from tallyhouse.streaming.arrivals import read_arrivals, replay
+from tallyhouse.sources.warehouse import JOBS, Warehouse
+from tallyhouse.streaming import claim_check, daily_revenue, readmission_alerts, skill_demand, sql
+from tallyhouse.streaming.arrivals import BATCH_BYTES_SETTING, read_arrivals, replay
 from tallyhouse.streaming.running import STATE_SETTINGS, run_batches
 from tests.awkward_data import rows_of
-from tests.support import assert_matches_sql, stopped_before_publishing, tuples, write_rows
+from tests.support import (
+    assert_matches_sql,
+    session_settings,
+    stopped_before_publishing,
+    tuples,
+    write_raw,
+    write_rows,
+)
 
 
 class Landing:
@@ -106,22 +116,60 @@ def test_procedures_wait_for_their_visit(spark, tmp_path, awkward_dir):
     assert tuples(landing.run().select("n_procedures", "is_short")) == [(2, True)]
 
 
-@pytest.mark.parametrize("n_files", [1, 6])
-def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, n_files):
-    rows = rows_of(schemas.JOB_POSTINGS)
-    for number in range(n_files):
-        path = tmp_path / "job_postings.parquet" / f"{number}.parquet"
-        write_rows(path, schemas.JOB_POSTINGS, rows[number::n_files])
-    sizes = []
-    stream = replay(spark, tmp_path, schemas.JOB_POSTINGS, n_batches=3)
-    run_batches(stream, lambda batch: sizes.append(batch.count()), str(tmp_path / "progress"), None)
-    assert len(sizes) == 3 and sum(sizes) == len(rows)
+@pytest.mark.parametrize(
+    ("run", "table_name", "statement"),
+    [
+        (daily_revenue.replay_daily_revenue, "sales_daily_revenue_lines", sql.DAILY_REVENUE),
+        (skill_demand.replay_skill_demand, "jobs_weekly_skill_demand", sql.WEEKLY_SKILL_DEMAND),
+        (claim_check.replay_claim_checks, "hospital_claim_checks", sql.CLAIM_CHECKS),
+        (readmission_alerts.replay_alerts, "hospital_readmission_alerts", sql.READMISSION_ALERTS),
+    ],
+    ids=["revenue", "skills", "claims", "alerts"],
+)
+def test_a_stopped_replay_of_one_file_goes_on_with_its_next_batch(
+    spark, awkward_dir, output_dir, caplog, run, table_name, statement
+):
+    with stopped_before_publishing(table_name, version=3):
+        run(spark, awkward_dir, output_dir)
+    caplog.clear()
+    with caplog.at_level(logging.INFO, "tallyhouse.streaming.running"):
+        assert_matches_sql(run(spark, awkward_dir, output_dir), awkward_dir, statement)
+    assert [x.args[0] for x in caplog.records if x.name.endswith(".running")] == [1, 2]
+
 
+def batch_sizes(spark, data_dir, output_dir):
+    sizes, warehouse = [], Warehouse(spark, output_dir, JOBS)
+    stream = replay(warehouse, data_dir, schemas.JOB_POSTINGS)
+    run_batches(stream, lambda x: sizes.append(x.count()), warehouse.stream_checkpoint("x"), None)
+    return sizes
 
-def test_copies_in_a_stream_are_thinned_before_any_shuffle(spark, tmp_path):
-    rows = [("same", None)] * 5000 + [("same", ""), (None, None)]
-    write_rows(tmp_path / "in" / "0.parquet", schemas.PAYERS, rows)
+
+def test_a_replay_brings_every_row_in_batches_of_bounded_size(spark, tmp_path):
+    rows = rows_of(schemas.JOB_POSTINGS)
+    for number in range(6):
+        path = tmp_path / "job_postings.parquet" / f"{number}.parquet"
+        write_rows(path, schemas.JOB_POSTINGS, rows[number::6])
+    sizes = batch_sizes(spark, tmp_path, tmp_path / "usual")
+    assert len(sizes) >= 3 and sum(sizes) == len(rows)
+    settings = {BATCH_BYTES_SETTING: "1", "spark.sql.files.minPartitionNum": "6"}
+    with session_settings(spark, settings):
+        sizes = batch_sizes(spark, tmp_path, tmp_path / "small")
+    assert len(sizes) == 6 and sum(sizes) == len(rows)
+
+
+def test_a_replay_refuses_to_go_on_with_other_input(spark, tmp_path, output_dir):
+    write_raw(tmp_path, schemas.JOB_POSTINGS, [{}] * 3)
+    assert batch_sizes(spark, tmp_path, output_dir) == [1, 1, 1]
+    write_raw(tmp_path, schemas.JOB_POSTINGS, [{}] * 4)
+    with pytest.raises(InputChangedError):
+        batch_sizes(spark, tmp_path, output_dir)
+
+
+def test_copies_in_a_stream_are_dropped_by_digest_inside_the_jvm(spark, tmp_path):
+    rows = [("same", None)] * 5000 + [("same", ""), (None, "same"), (None, None)]
+    for number in range(2):
+        write_rows(tmp_path / "in" / f"{number}.parquet", schemas.PAYERS, rows)
     seen = []
-    stream = thin_copies(read_arrivals(spark, tmp_path / "in", schemas.PAYERS))
+    stream = first_copies(read_arrivals(spark, tmp_path / "in", schemas.PAYERS, 1), "id")
     run_batches(stream, lambda batch: seen.extend(tuples(batch)), str(tmp_path / "progress"), None)
-    assert len(seen) == 3 and {row[:2] for row in seen} == set(rows)
+    assert sorted(seen, key=str) == [("same",), ("same",), (None,), (None,)]

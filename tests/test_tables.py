@@ -126,6 +126,14 @@ def test_the_last_upsert_of_a_key_wins(spark, table, compact_after):
     assert len(table.current().folders) <= compact_after
 
 
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, table):
+    keyed = KeyedTable(table, ["id"], compact_after=2)
+    keyed.replace(spark.range(100))
+    keyed.upsert(spark.range(100, 101), removed_keys=spark.range(2))
+    keyed.upsert(spark.range(1))
+    assert ids(keyed.read()) == [0, *range(2, 101)] and not table.superseded_folders()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:")).as_uri()
     rows = scratch.materialize(spark.range(3))
