@@ -96,18 +96,26 @@ class Node:
     holds_headline: bool = False
 
 
+class Block(NamedTuple):
+    """A stretch of text without a break, and the node that holds it."""
+
+    node: int
+    text: str
+    is_headline: bool
+
+
 @dataclass
 class Page:
-    """`nodes` come after their parents, the root first. `blocks` pair a node with some text."""
+    """`nodes` come after their parents, the root first. `blocks` are in page order."""
 
     nodes: list[Node]
-    blocks: list[tuple[int, str]]
+    blocks: list[Block]
     language: str = ""
 
     def visible_text(self) -> str:
         """The text outside declared furniture or, if there is none, all text."""
-        plain = [text for node, text in self.blocks if not self.nodes[node].is_furniture]
-        return "\n".join(plain or [text for _, text in self.blocks])
+        plain = [block for block in self.blocks if not self.nodes[block.node].is_furniture]
+        return "\n".join(block.text for block in plain or self.blocks)
 
 
 def parse(html: str) -> Page:
@@ -151,14 +159,18 @@ class _Builder:
     def add_text(self, text: str) -> None:
         if self._stack[-1].is_muted:
             return
-        self._pieces.append(text := unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)))
+        if "&" in text:
+            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
+        self._pieces.append(text)
         if self._stack[-1].in_link:
             self.page.nodes[self._stack[-1].node].n_link_chars += len(" ".join(text.split()))
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.page.blocks.append((self._stack[-1].node, text))
-            self.page.nodes[self._stack[-1].node].n_chars += len(text)
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            inner = self._stack[-1]
+            is_headline = self._stack[inner.block_depth].tag == "h1"
+            self.page.blocks.append(Block(inner.node, text, is_headline))
+            self.page.nodes[inner.node].n_chars += len(text)
         self._pieces = []
 
     def start(self, tag: str, attributes: str) -> None:

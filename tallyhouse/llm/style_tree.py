@@ -11,7 +11,7 @@ with one page. So link text and furniture that the markup declares count as unim
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import pyarrow as pa
 import xxhash
@@ -32,6 +32,9 @@ MIN_RELATIVE_IMPORTANCE = 0.5
 # With n different layouts, the entropy of a node's presentation weighs 1 - ATTENUATION ** n.
 ATTENUATION = 0.9
 
+# In the choice of the main node, the text of one that holds the headline counts so many times.
+HEADLINE_WEIGHT = 3
+
 # The trees are broadcast up to this many nodes in all, about 20 MB. Beyond, pages are shuffled.
 MAX_BROADCAST_NODES = 100_000
 
@@ -64,7 +67,11 @@ def extract_main_text(
 
 
 def main_text(page: Page, entropies: Entropies, min_relative_importance: float) -> str:
-    """Prune one page, given the repetition and variety of the nodes that its site shares."""
+    """Prune one page, given the repetition and variety of the nodes that its site shares.
+
+    Of what is left, the story runs from its headline to the end of the branch that holds the main
+    node. Unmarked reader comments, which vary as much as the story does, come after that.
+    """
     nodes = page.nodes
     own, whole = _importances(nodes, entropies)
     readable = [index for index, node in enumerate(nodes) if node.n_chars and not node.is_furniture]
@@ -73,16 +80,22 @@ def main_text(page: Page, entropies: Entropies, min_relative_importance: float)
 
     def prominence(index: int) -> tuple[bool, float, int]:
         node = nodes[index]
-        return node.in_article, own[index] * node.n_chars, node.n_chars - node.n_link_chars
+        weight = HEADLINE_WEIGHT if node.holds_headline else 1
+        return node.in_article, weight * own[index] * node.n_chars, node.n_chars - node.n_link_chars
 
     main = max(readable, key=prominence)
     limit = min_relative_importance * own[main]
-    stem = _up_to_story(nodes, main)
-    kept = set(stem)
-    for index, node in enumerate(nodes):
-        if node.parent in kept and not node.is_furniture and whole[index] >= limit:
-            kept.add(index)
-    return "\n".join(text for node, text in page.blocks if node in kept and own[node] >= limit)
+    stem = [main]
+    while stem[-1]:
+        stem.append(nodes[stem[-1]].parent)
+    unpruned = _descend(nodes, stem, lambda at: whole[at] >= limit and not nodes[at].is_furniture)
+    blocks = [block for block in page.blocks if block.node in unpruned and own[block.node] >= limit]
+
+    story = _descend(nodes, [_story_branch(nodes, stem, blocks)], lambda at: True)
+    places = [place for place, block in enumerate(blocks) if block.node in story]
+    headlines = [place for place in range(places[-1] + 1) if blocks[place].is_headline]
+    first = min([places[0], *headlines[-1:]])
+    return "\n".join(block.text for block in blocks[first : places[-1] + 1])
 
 
 def _importances(nodes: list[Node], entropies: Entropies) -> tuple[list[float], list[float]]:
@@ -105,21 +118,27 @@ def _importances(nodes: list[Node], entropies: Entropies) -> tuple[list[float],
     return own, whole
 
 
-def _up_to_story(nodes: list[Node], main: int) -> list[int]:
-    """The main node and its ancestors, up to the one that holds the whole story.
-
-    That is the marked article or else the first that has the headline and no sibling of its kind.
-    """
-
-    def is_whole_story(node: Node) -> bool:
-        if node.in_article:
-            return node.element.marks_article
-        return node.holds_headline and nodes[node.parent].style.count(node.element.label) == 1
-
-    stem = [main]
-    while stem[-1] and not is_whole_story(nodes[stem[-1]]):
-        stem.append(nodes[stem[-1]].parent)
-    return stem
+def _descend(nodes: list[Node], roots: list[int], may_enter: Callable[[int], bool]) -> set[int]:
+    reached = set(roots)
+    for index, node in enumerate(nodes):
+        if node.parent in reached and may_enter(index):
+            reached.add(index)
+    return reached
+
+
+def _story_branch(nodes: list[Node], stem: list[int], blocks: list[Block]) -> int:
+    """Among the main node and its ancestors, the article or else the first that stands alone."""
+    for index in stem:
+        if nodes[index].element.tag == "article":
+            return index
+    with_prose = {block.node for block in blocks if not block.is_headline}
+    for index in stem[:-1]:
+        node, label = nodes[index], nodes[index].element.label
+        is_column = node.holds_headline and label in ("div", "td")
+        is_section = nodes[node.parent].style.count(label) > 1 and not is_column
+        if not is_section and node.parent not in with_prose:
+            return index
+    return stem[-1]
 
 
 def _prune_by_broadcast(pages: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
@@ -167,7 +186,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
         styles, blocks = {}, {}
         for node in page.nodes:
             styles.setdefault(node.path, []).extend(node.style)
-        for node, text in page.blocks:
+        for node, text, _ in page.blocks:
             blocks.setdefault(page.nodes[node].path, {})[_hash(text)] = len(text)
         return [
             (_hash(path), _hash(" ".join(style)), list(blocks.get(path, {}).items()))

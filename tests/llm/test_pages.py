@@ -41,6 +41,9 @@ def extracted(spark, pages, **options):
         ("<div><h1>T</h1><p>see <a>this</a> now<ul><li><a>next<li><a>more", "T\nsee this now"),
         ("<p>one <span hidden>secret</span>sentence<script>never closed", "one sentence"),
         ("<div class=a><h1>T</h1><p>the story</div><div class=b>a remark</div>", "T\nthe story"),
+        ("<main><h1>T</h1><p class=a>lead<div class=b>the story</div><ul>hi", "T\nlead\nthe story"),
+        ("<div class=a>intro<ul><li>a very long list</ul>end</div>", "intro\na very long list\nend"),
+        ("<section><h1>T</h1>first part</section><section>second", "T\nfirst part\nsecond"),
     ],
 )
 def test_a_page_on_its_own(markup, text):
@@ -61,9 +64,9 @@ def test_hostile_markup_takes_linear_time(piece):
 @pytest.mark.parametrize("max_nodes", [0, 100], ids=["joined", "broadcast"])
 def test_only_the_site_reveals_an_unmarked_template(spark, max_nodes):
     def page(number):
-        story = f"<div><h1>{prose(-number, 3)}</h1><p>{prose(number, 20)}<p>The end.</div>"
         template = f"<div><p>{prose('welcome', 40)}<p>Page {number}</div>"
-        return f"<table><tr><td>{template}<td>{story}<div>{prose('legal', 9)}</div></table>"
+        story = f"<h1>{prose(-number, 3)}</h1><p>{prose(number, 20)}{template}<p>The end."
+        return f"<table><tr><td>{story}<div>{prose('legal', 9)}</div></table>"
 
     pages = [(f"https://Site.example:{n}/", page(n)) for n in range(1, 6)]
     pages += [("//b.example", page(9)), (None, page(9))]
