@@ -1,7 +1,7 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes what the one before it kept, and all but the last return the documents' own
-columns. Null and empty texts, which have no words, go in the first stage.
+columns, whatever their names. An empty table stays empty, and a text of any length is read whole.
 """
 
 from __future__ import annotations
@@ -19,27 +19,36 @@ from tallyhouse.llm.token_codec import encode
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike those labelled as good."""
+    """Drop documents that are too short, too repetitive or unlike those labelled as good.
+
+    Null and empty texts are too short. Repeated rows and rows without an id are judged like others.
+    """
     return drop_low_quality(docs, quality_model(docs, read(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
+
+    Of a repeated row one copy stays. Rows without words or without an id link with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document holds for 50 bytes or more; drop texts that this empties."""
+    """Cut out what an earlier document holds for 50 bytes or more; drop texts that this empties.
+
+    Rows of one id do not cut each other. Null texts and rows without an id stay as they are.
+    """
     return remove_repeats(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of a benchmark item."""
+    """Drop documents that hold half or more of a benchmark item. Null and empty texts stay."""
     return drop_contaminated(docs, find_leaks(docs, read(spark, sf_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into `doc_id`, its token `ids` and their number `n_tokens`."""
+    """Turn each row into `doc_id`, its token `ids` (none for a null text) and `n_tokens`."""
     return encode(docs, load_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
