@@ -15,6 +15,9 @@ from tallyhouse.sources.scratch import materialize
 # Sketches of 2^14 hashes count exactly up to that size, and within about 0.8% beyond it.
 SKETCH_SIZE_LOG2 = 14
 
+# A clock that was reset writes the year 70 or, west of Greenwich, 69. Such orders have no month.
+RESET_CLOCK_YEARS = (1970, 2069)
+
 
 def buyer() -> Column:
     """The address as written; null if the line has none."""
@@ -82,7 +85,8 @@ def _active_months(typed: DataFrame) -> DataFrame:
     calendar has months.
     """
     month = month_start(F.col("order_ts")).alias("order_month")
-    active = typed.select(buyer().alias("buyer"), month).dropna().distinct()
+    credible = typed.where(~F.year("order_ts").isin(*RESET_CLOCK_YEARS))
+    active = credible.select(buyer().alias("buyer"), month).dropna().distinct()
     return active.withColumn("first_month", F.min("order_month").over(Window.partitionBy("buyer")))
 
 

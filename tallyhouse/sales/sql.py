@@ -290,22 +290,25 @@ _DATED_LINES = f"""{_TABLES},
         FROM typed WHERE order_ts IS NOT NULL)
 """
 
-MONTHLY_BUYERS = f"""{_DATED_LINES},
-    firsts AS (SELECT buyer, min(order_month) AS first_month FROM dated GROUP BY buyer)
+_CREDIBLE_LINES = f"""{_DATED_LINES},
+    credible AS (FROM dated WHERE year(order_month) NOT IN (1970, 2069))"""
+
+MONTHLY_BUYERS = f"""{_CREDIBLE_LINES},
+    firsts AS (SELECT buyer, min(order_month) AS first_month FROM credible GROUP BY buyer)
     SELECT order_month, count(DISTINCT buyer) AS n_buyers,
         count(DISTINCT buyer) FILTER (order_month = first_month) AS n_new,
         n_buyers - n_new AS n_returning
-    FROM dated JOIN firsts USING (buyer) GROUP BY order_month"""
+    FROM credible JOIN firsts USING (buyer) GROUP BY order_month"""
 
-COHORT_RETENTION = f"""{_DATED_LINES},
+COHORT_RETENTION = f"""{_CREDIBLE_LINES},
     firsts AS (
         SELECT buyer, min(order_month) AS first_month,
             count(*) OVER (PARTITION BY min(order_month)) AS cohort_size
-        FROM dated WHERE buyer IS NOT NULL GROUP BY buyer)
+        FROM credible WHERE buyer IS NOT NULL GROUP BY buyer)
     SELECT first_month,
         CAST(date_diff('month', first_month, order_month) AS INTEGER) AS months_later,
         count(DISTINCT buyer) AS n_buyers, 100 * n_buyers / max(cohort_size) AS retained_pct
-    FROM dated JOIN firsts USING (buyer) GROUP BY first_month, order_month"""
+    FROM credible JOIN firsts USING (buyer) GROUP BY first_month, order_month"""
 
 EXACT_CUSTOMERS = f"""{_DATED_LINES}
     SELECT order_month, grouping(city) = 1 AS all_cities, city, count(*) AS n_lines,

@@ -197,6 +197,7 @@ def test_buyers_are_addresses_as_written(sales):
         order(4, "", 3),
         order(5, None, 1),
         order(None, "b", 3),
+        order(None, "b", 1, order_ts=datetime(1970, 1, 1)),
     ).withColumnRenamed("city", "purchase_address")
     assert tuples(customers.buyer_value(typed)) == [(2, 1, 15.0, 10.0)]
     assert tuples(customers.monthly_buyers(typed)) == [
