@@ -28,6 +28,10 @@ class Folder:
         """Whether there is a folder or a file at this path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path, which must exist, names a single file."""
+        return self._files.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self.exists():

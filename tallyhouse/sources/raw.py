@@ -66,22 +66,15 @@ def check_columns(spark: SparkSession, data_dir: str, table: RawTable) -> None:
     """Refuse an input whose columns are not the declared ones.
 
     Spark fills a declared column that a Parquet file lacks with nulls, so whatever stores its
-    results calls this first. Every file is checked, by the executors. The search for such a file
-    is a filter that the footers of all complete files rule out, so no data of theirs is read.
+    results calls this first. Every file is checked, by the executors.
     """
     path = locate(spark, data_dir, table)
     if not is_parquet(path):
         _read_files(spark, path, table, multi_line=False)
         return
     require_columns(spark.read.parquet(path, mergeSchema=True), table.schema, path)
-    marking, lacks_column = StructType(), F.lit(False)
-    for field in table.schema:
-        absent = _ABSENT[field.dataType.simpleString()]
-        marking.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
-        lacks_column |= F.col(field.name) == F.expr(absent)
-    incomplete = spark.read.schema(marking).parquet(path).where(lacks_column)
-    if file := incomplete.agg(F.min("_metadata.file_path")).first()[0]:
-        raise ColumnMismatchError(f"{unquote(file)} lacks some of the columns {table.columns}")
+    if not Folder(spark, path).is_file():
+        _check_each_file(spark, path, table)
 
 
 def ingest_csv(spark: SparkSession, paths: Sequence[str], table: RawTable) -> DataFrame:
@@ -107,6 +100,18 @@ def has_tables(spark: SparkSession, data_dir: str, tables: Iterable[RawTable]) -
     return all(any(folder.holds(f"{table.name}.{x}") for x in EXTENSIONS) for table in tables)
 
 
+def _check_each_file(spark: SparkSession, path: str, table: RawTable) -> None:
+    """The footers of complete files rule out this filter, so none of their data is read."""
+    marking, lacks_column = StructType(), F.lit(False)
+    for field in table.schema:
+        absent = _ABSENT[field.dataType.simpleString()]
+        marking.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+        lacks_column |= F.col(field.name) == F.expr(absent)
+    incomplete = spark.read.schema(marking).parquet(path).where(lacks_column)
+    if file := incomplete.agg(F.min("_metadata.file_path")).first()[0]:
+        raise ColumnMismatchError(f"{unquote(file)} lacks some of the columns {table.columns}")
+
+
 def _read_export(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
     """A file with quoted line breaks must be read by one task. All others are split as usual."""
     broken = _files_with_quoted_line_breaks(spark, path)
