@@ -227,9 +227,12 @@ def _shared_segments(
         return pack(wanted, _by_document(wanted, n_buckets))
 
     def list_places(segments: np.ndarray) -> pa.RecordBatch:
-        segments, keys, offsets = _group_by_row(segments)
-        places = repack_fields(segments[list(_PLACE.names)]).tobytes()
-        return keys.append_column("places", Texts(places, offsets * _PLACE.itemsize).to_arrow())
+        positions, keys = _positions(segments)
+        order = np.argsort(positions)
+        once = order[arrays.starts_run(positions[order])]
+        places = repack_fields(segments.take(once)[list(_PLACE.names)]).tobytes()
+        offsets = _row_offsets(positions[once], len(keys)) * _PLACE.itemsize
+        return keys.append_column("places", Texts(places, offsets).to_arrow())
 
     by_anchor = map_slices(rows, send, PARCEL_SCHEMA, 4 * SLICE_SIZE)
     by_document = map_buckets(by_anchor, _SEGMENT, return_shared, PARCEL_SCHEMA)
@@ -318,29 +321,31 @@ def _salted_firsts(segments: np.ndarray, repeats: np.ndarray, length: int) -> np
 
 def _merge_spans(spans: np.ndarray) -> pa.RecordBatch:
     """Per document, the spans in order, with those that overlap or touch made one."""
-    spans, keys, offsets = _group_by_row(spans)
-    row_base = arrays.owners_of(offsets) << 32
-    starts, ends = np.sort(row_base + spans["start"]), np.sort(row_base + spans["end"])
+    positions, keys = _positions(spans)
+    starts, ends = np.sort(positions), np.sort(positions + (spans["end"] - spans["start"]))
     is_gap = np.ones(len(starts) + 1, bool)
     is_gap[1:-1] = starts[1:] > ends[:-1]
     starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]
     merged = arrays.to_structs(start=starts & 0xFFFFFFFF, end=ends & 0xFFFFFFFF)
-    lists = arrays.to_lists(merged, starts.searchsorted(np.arange(len(offsets)) << 32))
-    return keys.append_column("spans", lists)
+    return keys.append_column("spans", arrays.to_lists(merged, _row_offsets(starts, len(keys))))
 
 
 def _by_document(records: np.ndarray, n_buckets: np.ndarray | int) -> np.ndarray:
     return arrays.mix(records["doc_id"].astype(np.uint64)).view(np.int64) % n_buckets
 
 
-def _group_by_row(records: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch, np.ndarray]:
-    """The records sorted by row key, the different keys, and the offsets of their records."""
-    documents = pd.factorize(records["doc_id"])[0]
-    numbers = documents << 32 | records["text_key"].astype(np.uint32)
-    order = np.argsort(numbers)
-    firsts = np.flatnonzero(arrays.starts_run(numbers[order]))
-    keys = pa.record_batch({name: records[name][order[firsts]] for name in ROW_KEY})
-    return records.take(order), keys, np.append(firsts, len(records))
+def _positions(records: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Each record's start below the number of its row, in one integer, and the rows' keys."""
+    rows = pd.factorize(records["doc_id"])[0] << 32 | records["text_key"].astype(np.uint32)
+    numbers, different = pd.factorize(rows)
+    examples = np.empty(len(different), np.int64)
+    examples[numbers] = np.arange(len(records))
+    keys = pa.record_batch({name: records[name][examples] for name in ROW_KEY})
+    return numbers << 32 | records["start"], keys
+
+
+def _row_offsets(sorted_positions: np.ndarray, n_rows: int) -> np.ndarray:
+    return sorted_positions.searchsorted(np.arange(n_rows + 1) << 32)
 
 
 def _without_spans(texts: Texts, lists: pa.ListArray, whole_characters: bool) -> pa.Array:
