@@ -57,12 +57,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage by writing them to the shared folder.
 
     Unlike a cache, the result survives lost executors. Unlike a checkpoint, it tells the optimizer
-    its true size, so a later join broadcasts it only if it is small.
+    its true size, so a later join broadcasts it only if it is small. `folder` is an unused scratch
+    folder to write to, such as one that was made outside the current scope.
     """
-    path = child_path(scratch_folder(rows.sparkSession), "rows")
+    path = child_path(folder or scratch_folder(rows.sparkSession), "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
