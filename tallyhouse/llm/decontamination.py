@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.documents import ROW_KEY, keyed, with_facts
-from tallyhouse.llm.tasks import broadcast_if_few, compute, map_slices, store
+from tallyhouse.llm.tasks import broadcast_if_few, compute, keeps_only_result, map_slices, store
 from tallyhouse.llm.texts import Texts, Words, byte_classes
 from tallyhouse.llm.tiling import greedy_tiles
 from tallyhouse.operators.joins import skew_join
@@ -36,6 +36,7 @@ _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]"
 _TILE = pa.struct({"item_word": pa.int64(), "doc_word": pa.int64(), "n_words": pa.int64()})
 
 
+@keeps_only_result
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.documents import ROW_KEY, keyed, with_facts
 from tallyhouse.llm.linking import linked_groups
-from tallyhouse.llm.tasks import broadcast_if_few, compute, store
+from tallyhouse.llm.tasks import broadcast_if_few, compute, keeps_only_result, store
 from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.spreading import spread
@@ -54,6 +54,7 @@ BLOCK_SIZE = 1024
 _FRAGMENT_STARTS = np.arange(N_FRAGMENTS) * (2**63 // N_FRAGMENTS)
 
 
+@keeps_only_result
 def similarity_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,

@@ -30,6 +30,7 @@ from tallyhouse.llm.tasks import (
     PARCEL_SCHEMA,
     SLICE_SIZE,
     compute,
+    keeps_only_result,
     map_buckets,
     map_slices,
     pack,
@@ -59,6 +60,7 @@ _SEGMENT = np.dtype([*_ROW, *_PLACE.descr])
 _SPAN = np.dtype([*_ROW, ("start", "i4"), ("end", "i4")])
 
 
+@keeps_only_result
 def repeated_spans(
     docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_above: int = CROWDED_ABOVE
 ) -> DataFrame:
@@ -76,7 +78,7 @@ def repeated_spans(
     shared = _shared_segments(rows, windows, n_buckets, crowded_above)
     spans = _sort_suffixes(rows, shared, windows, n_buckets)
     schema = "doc_id long, text_key int, spans array<struct<start: long, end: long>>"
-    return store(map_buckets(spans, _SPAN, _merge_spans, schema))
+    return map_buckets(spans, _SPAN, _merge_spans, schema)
 
 
 def cut_repeats(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, wraps
 from itertools import pairwise
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql.types import DataType
 from tallyhouse.llm.arrays import offsets_of, starts_run
 from tallyhouse.llm.texts import Texts
 from tallyhouse.sources.folders import Folder, TemporaryFolder, child_path
-from tallyhouse.sources.scratch import materialize, shared_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 
 # Bytes of text, or list items, that a function gets at a time. A longer row is never cut.
 SLICE_SIZE = 1 << 19
@@ -122,17 +123,29 @@ def map_buckets(
     return parcels.groupBy("bucket").applyInArrow(unpacked, schema)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to the shared folder, and let Spark free the shuffle files that led to them."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP_SETTING)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, folder)
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what an operator returns, then remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        folder = scratch_folder(SparkSession.active())
+        with scratch_scope():
+            return store(operator(*arguments, **options), folder)
+
+    return run
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark a narrow table for broadcast if it is short enough. Otherwise a join shuffles it."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.tasks import compute, map_slices, store, sum_over_slices
 from tallyhouse.llm.texts import Texts
+from tallyhouse.sources.scratch import scratch_scope
 
 NGRAM_WIDTHS = (4, 5, 6)
 SLOT_BITS = 20
@@ -76,6 +77,7 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-self.intercept - compute(evidence, "double", text)))
 
 
+@scratch_scope()
 def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     """Learn from all rows of `text` and `label` (1 for toxic, 0 for harmless).
 
