@@ -27,6 +27,9 @@ from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scop
 # Bytes of text, or list items, that a function gets at a time. A longer row is never cut.
 SLICE_SIZE = 1 << 19
 
+# Unless the session says otherwise, a worker is sent this much at once instead of Spark's 64 MB.
+ARROW_BATCH_BYTES = 8 * SLICE_SIZE
+
 # A table of a few numbers per row is broadcast up to this many rows: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -35,6 +38,7 @@ MIN_SUMMED_BLOCKS = 8
 
 PARCEL_SCHEMA = "bucket long, records binary"
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,7 +54,7 @@ def compute(
         parts = _slices(arrays[0], slice_size)
         return pa.concat_arrays([function(*(array[part] for array in arrays)) for part in parts])
 
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(by_slices, result_type)(*columns)
 
 
@@ -61,7 +65,7 @@ def map_slices(
     slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """The rows that `function` makes of each slice. The last column sizes the slices."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(function, _sliced(batches, slice_size)), schema)
 
 
@@ -92,7 +96,7 @@ def sum_over_slices(
         total = sum(np.frombuffer(part.as_py()) for batch in batches for part in batch["sums"])
         yield pa.record_batch({"block": [key[0].as_py()], "sums": [total.tobytes()]})
 
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare_workers(rows.sparkSession)
     schema = "block long, sums binary"
     blocks = rows.mapInArrow(sum_task, schema).groupBy("block").applyInArrow(sum_block, schema)
     sums = b"".join(block_sums for _, block_sums in sorted(blocks.collect()))
@@ -162,6 +166,12 @@ def _sliced(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     return (batch[part] for batch in batches for part in _slices(batch.columns[-1], size))
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Send the library's source to the executors once, so that it need not be installed there."""

@@ -38,6 +38,15 @@ def test_character_ngrams_do_not_depend_on_the_neighbouring_texts(batch):
     assert ngrams(batch) == [ngrams([text])[0] for text in batch]
 
 
+def test_a_worker_is_sent_only_a_few_megabytes_at_once(spark):
+    def batch_size(column):
+        return pa.array([column.nbytes] * len(column))
+
+    texts = spark.range(2000, numPartitions=1).selectExpr("repeat(string(id % 10), 10000) AS text")
+    sizes = tuples(texts.select(tasks.compute(batch_size, "long", "text", slice_size=1 << 30)))
+    assert max(sizes)[0] < 1.1 * tasks.ARROW_BATCH_BYTES
+
+
 def test_an_operator_leaves_only_its_result_behind(spark):
     files = []
 
