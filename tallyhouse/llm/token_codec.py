@@ -40,14 +40,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode_whole(column: pa.Array) -> pa.Array:
-        tokens, offsets = shared.value.encode(shared.value.splitter.mark(Texts.of(column)))
-        return arrays.to_lists(tokens // 2, offsets)
+    def encode_whole(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, offsets = shared.value.encode(shared.value.splitter.mark(Texts.of(batch["text"])))
+        return batch.select(["doc_id"]).append_column("ids", arrays.to_lists(tokens // 2, offsets))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     is_long = (F.octet_length("text") > leaf_bytes).eqNullSafe(True)
-    ids = compute(encode_whole, "array<int>", "text", slice_size=_MERGE_SLICE_SIZE)
-    single_leaves = texts.where(~is_long).select("doc_id", ids.alias("ids"))
+    # As a column function, this would run again inside every other one that reads the ids.
+    schema = "doc_id long, ids array<int>"
+    single_leaves = map_slices(texts.where(~is_long), encode_whole, schema, _MERGE_SLICE_SIZE)
     return single_leaves.union(_encode_trees(texts.where(is_long), shared, leaf_bytes))
 
 
