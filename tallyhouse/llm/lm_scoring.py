@@ -32,7 +32,7 @@ N_ENDINGS = 1 << 11
 MIN_OWN_COUNT = 5
 
 # The counts of so many of the commonest tokens are broadcast. The others are found by a join.
-MAX_BROADCAST_TOKENS = 1 << 19
+MAX_BROADCAST_TOKENS = 1 << 18
 
 # The first pass updates the model after each of so many parts of the corpus; later ones once.
 N_WARM_UP_PARTS = 8

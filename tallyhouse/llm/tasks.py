@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache, wraps
 from itertools import pairwise
 from pathlib import Path
@@ -99,7 +100,8 @@ def sum_over_slices(
     _prepare_workers(rows.sparkSession)
     schema = "block long, sums binary"
     blocks = rows.mapInArrow(sum_task, schema).groupBy("block").applyInArrow(sum_block, schema)
-    sums = b"".join(block_sums for _, block_sums in sorted(blocks.collect()))
+    with _freeing_shuffles(rows.sparkSession):
+        sums = b"".join(block_sums for _, block_sums in sorted(blocks.collect()))
     return np.frombuffer(sums).reshape(shape) if sums else np.zeros(shape)
 
 
@@ -129,13 +131,8 @@ def map_buckets(
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to the shared folder, and let Spark free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, folder)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -155,6 +152,16 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _slices(column: pa.Array, size: int) -> list[slice]:
     length_of = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     positions = offsets_of(length_of(column).fill_null(0).to_numpy())
