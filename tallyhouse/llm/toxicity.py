@@ -4,8 +4,8 @@ The model is that of Wang and Manning, "Baselines and Bigrams" (2012), with a lo
 a score is a probability. A feature says whether an n-gram occurs anywhere in the text, so one
 insult weighs as much in a long text as in a short one.
 
-The model has a fixed number of hashed slots, but each slot belongs to one n-gram. Otherwise a very
-long text would hit the slots of insults by collision alone.
+N-grams are counted in a table. The model has a fixed number of hashed slots, but each belongs to
+one n-gram. Otherwise a very long text would hit the slots of insults by collision alone.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import count_sum
 from tallyhouse.llm import arrays
-from tallyhouse.llm.tasks import compute, map_slices, store, sum_over_slices
+from tallyhouse.llm.tasks import SLICE_SIZE, compute, map_slices, store
 from tallyhouse.llm.texts import Texts
 from tallyhouse.sources.scratch import scratch_scope
 
@@ -37,8 +38,10 @@ MIN_G_STATISTIC = 10.83
 # Pulls the weights toward 0. It is divided by the number of examples, so it matters only for few.
 PENALTY = 10.0
 
-_HASH_BITS = 63
+# An n-gram's hash and the number of its text in a batch are sorted together as one integer.
+_HASH_BITS, _TEXT_BITS = 43, 20
 _SLOT_SHIFT = _HASH_BITS - SLOT_BITS
+_CLASSES = ("harmless", "toxic")
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,9 @@ class Features:
             found = np.flatnonzero(is_used[slots])
             found = found[self.ngrams[slots[found]] == hashes[found]]
             keys.append(arrays.owners_of(found.searchsorted(offsets)) << SLOT_BITS | slots[found])
-        return _by_text(keys, len(texts))
+        present = arrays.sorted_set(np.concatenate(keys))
+        offsets = present.searchsorted(np.arange(len(texts) + 1) << SLOT_BITS)
+        return present & ((1 << SLOT_BITS) - 1), offsets
 
 
 @dataclass(frozen=True)
@@ -105,61 +110,44 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
 
 def log_count_ratios(counts: np.ndarray, class_totals: np.ndarray) -> np.ndarray:
     """The log of each feature's share of the toxic counts (row 1) over that of the harmless."""
-    harmless, toxic = counts * (class_totals.sum() / class_totals[:, None]) + PRIOR_COUNT
-    is_telling = _g_statistics(counts, class_totals) > MIN_G_STATISTIC
-    return np.where(is_telling, np.log(toxic / harmless), 0.0)
-
-
-def _g_statistics(counts: np.ndarray, class_totals: np.ndarray) -> np.ndarray:
-    expected = np.outer(class_totals / class_totals.sum(), np.maximum(counts.sum(axis=0), 1))
-    return 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    class_shares = class_totals[:, None] / class_totals.sum()
+    expected = class_shares * counts.sum(axis=0)
+    g_statistics = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    harmless, toxic = counts / class_shares + PRIOR_COUNT
+    return np.where(g_statistics > MIN_G_STATISTIC, np.log(toxic / harmless), 0.0)
 
 
 def _telling_ngrams(examples: DataFrame) -> Features:
-    """In each slot that tells the classes apart, the n-gram that does so most, with its ratio."""
+    """In each slot, the n-gram that best tells the classes apart, with its ratio."""
     features = Features(np.zeros(1 << SLOT_BITS, np.int64), np.zeros(1 << SLOT_BITS))
-    by_slot = sum_over_slices(examples, _count_slots, (2, 1 << SLOT_BITS))
-    totals = by_slot.sum(axis=1)
+    sums = [count_sum(name).alias(name) for name in _CLASSES]
+    schema = "ngram long, harmless long, toxic long"
+    counted = map_slices(examples, _count_ngrams, schema, 2 * SLICE_SIZE)
+    counts = store(counted.groupBy("ngram").agg(*sums))
+    totals = np.array(counts.agg(*sums).first())
     if not totals.all():
         return features
-    counts = _count_ngrams(examples, _g_statistics(by_slot, totals) > MIN_G_STATISTIC)
+
     n_texts = F.col("harmless") + F.col("toxic")
     surprise = F.abs(F.col("toxic") - n_texts * float(totals[1] / totals.sum())) / F.sqrt(n_texts)
-    owner = F.max(F.struct(surprise, "ngram", "harmless", "toxic")).alias("owner")
-    slot = F.shiftright("ngram", _SLOT_SHIFT)
-    owners = counts.groupBy(slot).agg(owner).select("owner.*").toArrow()
-    ngrams, *by_class = (owners[name].to_numpy() for name in ("ngram", "harmless", "toxic"))
+    owner = F.max(F.struct(surprise, "ngram", *_CLASSES)).alias("owner")
+    by_slot = counts.groupBy(F.shiftright("ngram", _SLOT_SHIFT)).agg(owner).select("owner.*")
+    ngrams, *by_class = (x.to_numpy() for x in by_slot.select("ngram", *_CLASSES).toArrow().columns)
     features.ngrams[ngrams >> _SLOT_SHIFT] = ngrams
     features.values[ngrams >> _SLOT_SHIFT] = log_count_ratios(np.array(by_class), totals)
     return features
 
 
-def _count_slots(total: np.ndarray, batch: pa.RecordBatch) -> None:
-    ngrams = Texts.of(batch["text"]).character_ngrams(NGRAM_WIDTHS, SLOT_BITS)
-    keys = [arrays.owners_of(offsets) << SLOT_BITS | slots for slots, offsets in ngrams]
-    slots, offsets = _by_text(keys, len(batch))
-    labels = np.repeat(batch["label"].to_numpy(), np.diff(offsets))
-    np.add.at(total.ravel(), labels << SLOT_BITS | slots, 1.0)
-
-
-def _count_ngrams(examples: DataFrame, is_wanted: np.ndarray) -> DataFrame:
-    """In how many `harmless` and `toxic` texts each `ngram` of the wanted slots occurs."""
-    wanted = examples.sparkSession.sparkContext.broadcast(is_wanted)
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, owners = [], []
-        for hashes, offsets in Texts.of(batch["text"]).character_ngrams(NGRAM_WIDTHS, _HASH_BITS):
-            places = np.flatnonzero(wanted.value[hashes >> _SLOT_SHIFT])
-            found.append(hashes[places])
-            owners.append(arrays.owners_of(places.searchsorted(offsets)))
-        ngrams, numbers = np.unique(np.concatenate(found), return_inverse=True)
-        present = arrays.sorted_set(np.concatenate(owners) << 32 | numbers)
-        counts = np.zeros((2, len(ngrams)), np.int64)
-        np.add.at(counts, (batch["label"].to_numpy()[present >> 32], present & 0xFFFFFFFF), 1)
-        return pa.record_batch({"ngram": ngrams, "harmless": counts[0], "toxic": counts[1]})
-
-    counted = map_slices(examples, count, "ngram long, harmless long, toxic long")
-    return counted.groupBy("ngram").agg(*(F.sum(x).alias(x) for x in ("harmless", "toxic")))
+def _count_ngrams(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """In how many `harmless` and `toxic` texts of a batch each `ngram` occurs."""
+    found = Texts.of(batch["text"]).character_ngrams(NGRAM_WIDTHS, _HASH_BITS)
+    keys = [hashes << _TEXT_BITS | arrays.owners_of(offsets) for hashes, offsets in found]
+    present = arrays.sorted_set(np.concatenate(keys))
+    ngrams, texts = present >> _TEXT_BITS, present & ((1 << _TEXT_BITS) - 1)
+    offsets = np.append(np.flatnonzero(arrays.starts_run(ngrams)), len(ngrams))
+    toxic = arrays.row_sums(batch["label"].to_numpy()[texts], offsets)
+    harmless = np.diff(offsets) - toxic
+    return pa.record_batch({"ngram": ngrams[offsets[:-1]], "harmless": harmless, "toxic": toxic})
 
 
 def _vectors(ratios: Features) -> Column:
@@ -177,10 +165,3 @@ def _vectors(ratios: Features) -> Column:
         )
 
     return compute(vectors, VectorUDT(), "text").alias("features")
-
-
-def _by_text(keys: list[np.ndarray], n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different slots of each text, from keys that hold a text's number above a slot."""
-    present = arrays.sorted_set(np.concatenate(keys))
-    offsets = present.searchsorted(np.arange(n_texts + 1) << SLOT_BITS)
-    return present & ((1 << SLOT_BITS) - 1), offsets
