@@ -42,7 +42,7 @@ def extracted(spark, pages, **options):
         ("<p>one <span hidden>secret</span>sentence<script>never closed", "one sentence"),
         ("<div class=a><h1>T</h1><p>the story</div><div class=b>a remark</div>", "T\nthe story"),
         ("<main><h1>T</h1><p class=a>lead<div class=b>the story</div><ul>hi", "T\nlead\nthe story"),
-        ("<div class=a>intro<ul><li>a very long list</ul>end</div>", "intro\na very long list\nend"),
+        ("<div class=a>intro<ul><li>a longer list</ul>end</div>", "intro\na longer list\nend"),
         ("<section><h1>T</h1>first part</section><section>second", "T\nfirst part\nsecond"),
     ],
 )
