@@ -99,8 +99,8 @@ def sum_over_slices(
 
     _prepare_workers(rows.sparkSession)
     schema = "block long, sums binary"
-    blocks = rows.mapInArrow(sum_task, schema).groupBy("block").applyInArrow(sum_block, schema)
     with _freeing_shuffles(rows.sparkSession):
+        blocks = rows.mapInArrow(sum_task, schema).groupBy("block").applyInArrow(sum_block, schema)
         sums = b"".join(block_sums for _, block_sums in sorted(blocks.collect()))
     return np.frombuffer(sums).reshape(shape) if sums else np.zeros(shape)
 
@@ -154,6 +154,7 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of the queries that are both made and run inside the block."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
