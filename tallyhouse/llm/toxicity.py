@@ -32,8 +32,10 @@ SLOT_BITS = 20
 # Imagined occurrences of every n-gram, shared between the classes in proportion to their sizes.
 PRIOR_COUNT = 2.0
 
-# The ratio of an n-gram counts as 0 unless a G-test tells it from chance at the 0.1% level.
+# The ratio of an n-gram counts as 0 unless a G-test tells it from chance at the 0.1% level and one
+# class has it twice as often. With many examples, nearly every n-gram would pass the test alone.
 MIN_G_STATISTIC = 10.83
+MIN_LOG_RATIO = math.log(2)
 
 # Pulls the weights toward 0. It is divided by the number of examples, so it matters only for few.
 PENALTY = 10.0
@@ -114,7 +116,8 @@ def log_count_ratios(counts: np.ndarray, class_totals: np.ndarray) -> np.ndarray
     expected = class_shares * counts.sum(axis=0)
     g_statistics = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     harmless, toxic = counts / class_shares + PRIOR_COUNT
-    return np.where(g_statistics > MIN_G_STATISTIC, np.log(toxic / harmless), 0.0)
+    ratios = np.log(toxic / harmless)
+    return np.where((g_statistics > MIN_G_STATISTIC) & (abs(ratios) >= MIN_LOG_RATIO), ratios, 0.0)
 
 
 def _telling_ngrams(examples: DataFrame) -> Features:
