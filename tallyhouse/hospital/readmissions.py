@@ -77,6 +77,7 @@ def care_episodes(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """One row per episode: an admission and the unbroken run of readmissions that follows it."""
     daily = _per_day(
         each_visit_once(visits, "patient_id", "start_ts", "total_claim_cost"),
+        first_visit=F.min(visit_order()),
         last_start_ts=F.max("start_ts"),
         claim=F.sum("total_claim_cost"),
     )
@@ -88,7 +89,7 @@ def care_episodes(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
         .groupBy("patient_id", "episode_number")
         .agg(
             F.min("first_visit")["encounter_id"].alias("first_encounter_id"),
-            F.min("first_visit")["start_ts"].alias("first_start_ts"),
+            F.min("first_start_ts").alias("first_start_ts"),
             F.max("last_start_ts").alias("last_start_ts"),
             F.sum("n_visits").alias("n_visits"),
             money_sum("claim").alias("total_claim"),
@@ -110,31 +111,36 @@ def _visit_day() -> Column:
     return F.col("start_ts").cast("date")
 
 
-def _history() -> WindowSpec:
-    return Window.partitionBy("patient_id").orderBy("first_visit")
+def _history(*within_day: str) -> WindowSpec:
+    return Window.partitionBy("patient_id").orderBy("visit_day", *within_day)
 
 
-def _n_admissions(days: int) -> Column:
+def _n_admissions(days: int, *within_day: str) -> Column:
     """For a group of same-day visits: 0 if its first visit is a readmission, otherwise 1."""
-    gap = F.datediff("visit_day", F.lag("visit_day").over(_history()))
+    gap = F.datediff("visit_day", F.lag("visit_day").over(_history(*within_day)))
     return F.when(gap <= days, 0).otherwise(1)
 
 
 def _per_day(visits: DataFrame, *by: str, **measures: Column) -> DataFrame:
-    """`first_visit`, `n_visits` and the measures per patient, `visit_day` and the columns in `by`.
+    """`first_start_ts`, `n_visits` and the measures per patient, `visit_day` and the `by` columns.
 
     Undated visits are dropped afterwards, as groups. A filter on the visits would be pushed down
     to the raw text, and every start would be parsed twice.
     """
     daily = visits.groupBy("patient_id", _visit_day().alias("visit_day"), *by).agg(
-        F.min(visit_order()).alias("first_visit"),
+        F.min("start_ts").alias("first_start_ts"),
         F.count("*").alias("n_visits"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-    return daily.where(F.col("first_visit.start_ts").isNotNull())
+    return daily.where(F.col("first_start_ts").isNotNull())
 
 
 def _daily_readmissions(visits: DataFrame, days: int, *by: str) -> DataFrame:
-    """`n_visits` and `n_readmissions` per patient, day and the columns in `by`."""
-    daily = _per_day(visits, *by)
-    return daily.withColumn("n_readmissions", F.col("n_visits") - _n_admissions(days))
+    """`n_visits` and `n_readmissions` per patient, day and the columns in `by`.
+
+    Visit ids matter only if a day has several groups, which may start at one instant. Otherwise
+    they are left out, because Spark must sort the rows to find the minimum of a text.
+    """
+    within_day = {"first_visit": F.min(visit_order())} if by else {}
+    daily = _per_day(visits, *by, **within_day)
+    return daily.withColumn("n_readmissions", F.col("n_visits") - _n_admissions(days, *within_day))

@@ -12,6 +12,7 @@ from tallyhouse.jobs.reports import SKILL_SEPARATOR
 from tallyhouse.operators.baskets import frequent_item_sets
 from tallyhouse.operators.labels import apply_standard_spellings
 from tallyhouse.operators.summaries import overall
+from tallyhouse.sources.scratch import materialize
 
 # Commas, spaces and no-break spaces mean nothing in a salary. What remains must be one amount, or
 # two of one currency joined by a hyphen.
@@ -69,15 +70,11 @@ def salary_levels(jobs: DataFrame) -> DataFrame:
 
 def skill_pay(jobs: DataFrame) -> DataFrame:
     """Mean pay per currency and skill, and by what percentage it exceeds the currency's mean."""
-    paid = with_pay(jobs)
-    currencies = paid.groupBy("currency").agg(exact_mean("pay").alias("mean"))
-    mean_pay = overall(currencies, F.map_from_entries(F.collect_list(F.struct("currency", "mean"))))
-    return (
-        paid.withColumn("skill", F.explode(skill_set()))
-        .groupBy("currency", "skill")
-        .agg(F.count("*").alias("n_postings"), exact_mean("pay").alias("avg_salary"))
-        .withColumn("premium_pct", percent(F.col("avg_salary"), mean_pay[F.col("currency")]) - 100)
-    )
+    measures = [F.count("*").alias("n_postings"), exact_mean("pay").alias("avg_salary")]
+    skills, totals = _by_skill_and_overall(with_pay(jobs), measures, "currency")
+    means = overall(totals, F.map_from_entries(F.collect_list(F.struct("currency", "avg_salary"))))
+    premium = percent(F.col("avg_salary"), means[F.col("currency")]) - 100
+    return skills.withColumn("premium_pct", premium)
 
 
 def competition_by(jobs: DataFrame, label: str) -> DataFrame:
@@ -124,6 +121,20 @@ def skill_trends(jobs: DataFrame) -> DataFrame:
     return trends.orderBy(F.desc("points_per_year"))
 
 
+def _by_skill_and_overall(
+    jobs: DataFrame, measures: list[Column], *by: str
+) -> tuple[DataFrame, DataFrame]:
+    """The measures per `skill` and the columns in `by`, and the same over all postings.
+
+    Every posting also counts under a null skill, so one scan gives both.
+    """
+    skill = F.col("skill")
+    skills_and_null = F.array_append(skill_set(), F.lit(None).cast("string"))
+    mentions = jobs.withColumn("skill", F.explode_outer(skills_and_null))
+    groups = materialize(mentions.groupBy(*by, skill).agg(*measures))
+    return groups.where(skill.isNotNull()), groups.where(skill.isNull())
+
+
 def _contrast_by_skill(jobs: DataFrame, measure: Column) -> DataFrame:
     """Compare the postings with each skill against the others, among those that have a measure.
 
@@ -135,14 +146,10 @@ def _contrast_by_skill(jobs: DataFrame, measure: Column) -> DataFrame:
     measured = jobs.withColumn("value", measure).where(value.isNotNull())
     sums = [F.count("*").alias("n_postings"), F.sum(value).alias("value")]
     variance = F.when(F.min(value) < F.max(value), F.var_pop(value)).alias("variance")
-    skills = (
-        measured.withColumn("skill", F.explode(skill_set()))
-        .groupBy("skill")
-        .agg(*sums)
-        .withColumn("total", overall(measured, F.struct(*sums, variance)))
-    )
+    skills, totals = _by_skill_and_overall(measured, [*sums, variance])
+    total = overall(totals, F.first(F.struct("n_postings", "value", "variance")))
     n_with, n_all = F.col("n_postings"), F.col("total.n_postings")
-    return skills.select(
+    return skills.withColumn("total", total).select(
         "skill",
         "n_postings",
         ratio(n_with, n_all).alias("share"),
