@@ -209,7 +209,7 @@ def _shared_segments(
     crowded = rows.sparkSession.sparkContext.broadcast(n_pieces)
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
-        segments, anchors = windows.segments(batch)
+        segments, anchors = windows.segments(_each_row_once(batch))
         listed = crowded.value.index.get_indexer(anchors)
         salted = np.flatnonzero(listed >= 0)
         piece = _by_document(segments[salted], crowded.value.to_numpy()[listed[salted]])
@@ -250,6 +250,7 @@ def _sort_suffixes(
     n_partitions = max(n_segments // SEGMENTS_PER_SUFFIX_ARRAY, n_tasks(rows.sparkSession))
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
+        batch = _each_row_once(batch)
         texts, listed = Texts.of(batch["text"]), Texts.of(batch["places"])
         owners = arrays.owners_of(listed.offsets // _PLACE.itemsize)
         segments = np.empty(len(owners), windows.with_content)
@@ -333,7 +334,15 @@ def _merge_spans(spans: np.ndarray) -> pa.RecordBatch:
 
 
 def _by_document(records: np.ndarray, n_buckets: np.ndarray | int) -> np.ndarray:
-    return arrays.mix(records["doc_id"].astype(np.uint64)).view(np.int64) % n_buckets
+    """Buckets by the whole row key, so that the many texts of one hot id are spread too."""
+    row_keys = arrays.mix(records["doc_id"].astype(np.uint64)) + records["text_key"].astype("u4")
+    return arrays.mix(row_keys).view(np.int64) % n_buckets
+
+
+def _each_row_once(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Drop further copies of a row, which would all send the same segments to the same buckets."""
+    is_copy = batch.select(ROW_KEY).to_pandas().duplicated().to_numpy()
+    return batch.filter(~is_copy) if is_copy.any() else batch
 
 
 def _positions(records: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:

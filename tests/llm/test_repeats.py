@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,6 +67,28 @@ def test_spans_are_exact_however_anchors_are_salted(spark, length, crowded_above
     )
 
 
+@pytest.mark.parametrize("n_texts", [1, 600], ids=["one_row_repeated", "one_id_repeated"])
+def test_a_hot_id_fills_no_bucket_of_documents(spark, monkeypatch, n_texts):
+    passage, shuffled, map_buckets = prose("shared", 30), [], repeats.map_buckets
+    rows = [(n, f"{n} {passage}") for n in range(600)]
+    rows += [(600, f"{passage} {n % n_texts}") for n in range(600)]
+
+    def recording(parcels, layout, *others):
+        shuffled.append((parcels, layout))
+        return map_buckets(parcels, layout, *others)
+
+    monkeypatch.setattr(repeats, "map_buckets", recording)
+    found = repeats.cut_repeats(documents(spark, rows)).collect()
+    assert Counter((x.row.doc_id, bytes(x.kept)) for x in found) == Counter(
+        (doc_id, kept) for doc_id, _, _, kept in brute_force(rows, 50)
+    )
+    by_document, layout = shuffled[1]
+    n_records = Counter()
+    for bucket, records in by_document.collect():
+        n_records[bucket] += len(zstandard.decompress(records)) // layout.itemsize
+    assert max(n_records.values()) < n_records.total() / 4
+
+
 def test_cut_documents_stay_valid_text_and_emptied_ones_go(spark):
     passage = prose(1, 20)
     # The letters around the passage share one of their two bytes with those in the first text.
