@@ -75,6 +75,9 @@ def test_cleaning_shuffles_only_to_merge(spark, awkward_dir, query, n_shuffles):
         (sales_plans.run_reports, "/sales_clean/", 5),
         (sales_plans.audit_duplicates, "/sales_extracts.parquet", 1),
         (hospital.coverage_ratio, "/patient_procedures.parquet", 1),
+        (jobs.skill_pay, "/job_postings.parquet", 1),
+        (jobs.skill_trends, "/job_postings.parquet", 1),
+        (jobs.skill_applicant_correlation, "/job_postings.parquet", 1),
     ],
 )
 def test_steps_share_their_scans(spark, awkward_dir, monkeypatch, job, table, n_scans):
@@ -91,6 +94,10 @@ def test_steps_share_their_scans(spark, awkward_dir, monkeypatch, job, table, n_
     assert sum(table in scan.relation().inputFiles()[0] for scan in scans) == n_scans
 
 
+def test_visits_are_added_up_per_patient_without_sorting(spark, awkward_dir):
+    assert not executed(hospital.readmissions_by_patient(spark, awkward_dir), "SortAggregateExec")
+
+
 def test_the_filter_for_one_month_reaches_the_scan(spark, awkward_dir):
     [scan] = executed(sales.in_month(spark, awkward_dir), "FileSourceScanExec")
     assert "StringStartsWith(order_date,12/)" in scan.metadata().apply("PushedFilters")
